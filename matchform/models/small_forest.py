@@ -1,0 +1,55 @@
+"""A random forest for one small league, grown inside a task. MLlib cannot fit many models in one job."""
+
+from __future__ import annotations
+
+import numpy as np
+
+# Predictors are cut into as many quantile bins as MLlib uses, so small and large leagues get like models.
+_BINS = 32
+
+
+def _best_splits(bins, wins, node, tried, smallest_leaf):
+    """For each node, the predictor among its ``tried`` ones and the last bin of the left child, by Gini impurity."""
+    n_nodes, per_node = tried.shape
+    slots = (node[:, None] * per_node + np.arange(per_node)) * _BINS + np.take_along_axis(bins, tried[node], axis=1)
+
+    def running_counts(chosen):
+        counts = np.bincount(chosen.ravel(), minlength=tried.size * _BINS)
+        left = counts.reshape(n_nodes, per_node, _BINS).cumsum(axis=2)
+        return left, left[:, :, -1:] - left
+
+    (left, right), (left_wins, right_wins) = running_counts(slots), running_counts(slots[wins])
+    # Within one node, the fall in Gini impurity is proportional to this.
+    gain = (left_wins * right - right_wins * left).astype(float) ** 2 / np.maximum(left * right, 1)
+    gain = np.where(np.minimum(left, right) >= smallest_leaf, gain, 0).reshape(n_nodes, -1)
+    choice, last_left_bin = np.divmod(gain.argmax(axis=1), _BINS)
+    return tried[np.arange(n_nodes), choice], np.where(gain.max(axis=1) > 0, last_left_bin, _BINS)
+
+
+def _tree_win_shares(bins, wins, depth, smallest_leaf, per_split, chance):
+    """Grow one tree, level by level, on the labelled rows; the unlabelled ones after them follow its splits."""
+    labelled, every_row = len(wins), np.arange(len(bins))
+    node = np.zeros(len(bins), dtype=np.intp)
+    for _ in range(depth):
+        tried = chance.random((node.max() + 1, bins.shape[1])).argsort(axis=1)[:, :per_split]
+        predictor, last_left_bin = _best_splits(bins[:labelled], wins, node[:labelled], tried, smallest_leaf)
+        child = 2 * node + (bins[every_row, predictor[node]] > last_left_bin[node])
+        node = (np.cumsum(np.bincount(child[:labelled]) > 0) - 1)[child]
+    leaves = node[:labelled]
+    return (np.bincount(leaves, wins) / np.bincount(leaves))[node[labelled:]]
+
+
+def fit_and_predict(train, labels, test, *, trees, depth, smallest_leaf, per_split, seed) -> np.ndarray:
+    """The class, 0 or 1, of each ``test`` row under a bootstrapped forest fitted on ``train``."""
+    edges = np.quantile(train, np.arange(1, _BINS) / _BINS, axis=0)
+    train_bins, test_bins = (
+        np.column_stack([np.searchsorted(cuts, values) for cuts, values in zip(edges.T, rows.T)]).astype(np.uint8)
+        for rows in (train, test)
+    )
+    chance = np.random.default_rng(seed)
+    votes = np.zeros(len(test))
+    for _ in range(trees):
+        drawn = chance.integers(len(train), size=len(train))
+        bins = np.concatenate([train_bins[drawn], test_bins])
+        votes += _tree_win_shares(bins, labels[drawn] == 1, depth, smallest_leaf, per_split, chance)
+    return (votes > trees / 2).astype(np.int32)
