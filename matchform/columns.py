@@ -6,6 +6,9 @@ TEAM_SEASON = [*LEAGUE_SEASON, "team"]
 # Identifies one side of one fixture in the clean log and in every table derived from it.
 MATCH_KEY = [*TEAM_SEASON, "match_date"]
 
+# The same columns in the order for grouping. Sorts compare their first column fastest, so the most varied leads.
+MATCH_GROUP = ["team", "match_date", *LEAGUE_SEASON]
+
 # Shots, shots on target, shot distance, goals for and against, expected goals for and against, possession.
 MEASURES = ["sh", "sot", "dist", "gf", "ga", "xg", "xga", "poss"]
 

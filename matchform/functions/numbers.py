@@ -1,9 +1,16 @@
 """Arithmetic with explicit rules for missing values and rounding."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def all_known(columns: Sequence[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def nan_to_null(value: Column) -> Column:
     """Null for NaN. Spark's aggregates skip null but let NaN spread."""
     return F.when(~F.isnan(value), value)

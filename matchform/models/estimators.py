@@ -21,6 +21,7 @@ from matchform.runtime import shared_folder
 DEEPEST_TREE = 30
 
 _CHECKPOINT_INTERVAL = 20
+_MOST_ROWS_PER_TASK = 1_000_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -79,20 +80,25 @@ def _classifier(params: TreeParams, seed: int) -> Estimator:
     return classifier.setRawPredictionCol("").setProbabilityCol("")
 
 
-def _training_tasks(n_rows: int) -> int:
-    """Each task adds a fixed cost for its node statistics, so the best number grows with the root of the rows."""
-    return 2 ** round(math.log2(max(1.0, math.sqrt(n_rows) / 40)))
+def _training_tasks(n_rows: int, one_of_many: bool) -> int:
+    """Each task adds a fixed cost for its node statistics, so the best number grows with the root of the rows.
+
+    Fits that run side by side fill the cluster together, so each of them does better with fewer tasks.
+    """
+    fastest = math.sqrt(n_rows) / (160 if one_of_many else 40)
+    return max(2 ** round(math.log2(max(1.0, fastest))), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
 
 @contextmanager
-def training_set(rows: DataFrame, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
+def training_set(rows: DataFrame, keep: Sequence[str] = (), one_of_many: bool = False) -> Iterator[DataFrame]:
     """Cache the predictors, the label and ``keep``, in a layout that depends on the rows alone.
 
     MLlib draws its samples by position. A fixed layout therefore gives the same model for any input order or
     cluster size, and also when a lost executor's partitions are computed again.
     """
     shared_folder(rows.sparkSession)
-    laid_out = rows.repartition(_training_tasks(rows.count()), *MATCH_KEY).sortWithinPartitions(*MATCH_KEY, *keep)
+    tasks = _training_tasks(rows.count(), one_of_many)
+    laid_out = rows.repartition(tasks, *MATCH_KEY).sortWithinPartitions(*MATCH_KEY, *keep)
     label = F.col(LABEL).cast("double").alias(LABEL, metadata=_BINARY_LABEL)
     cached = laid_out.select(*PREDICTORS, label, *keep).persist()
     try:
@@ -109,9 +115,11 @@ def fit_prepared(prepared: DataFrame, params: TreeParams, seed: int) -> Pipeline
     return Pipeline(stages=[assembler, _classifier(params, seed)]).fit(prepared)
 
 
-def fit(rows: DataFrame, params: TreeParams = FIXED_FOREST, seed: int = EXPERIMENT_SEED) -> PipelineModel | None:
+def fit(
+    rows: DataFrame, params: TreeParams = FIXED_FOREST, seed: int = EXPERIMENT_SEED, one_of_many: bool = False
+) -> PipelineModel | None:
     """Fit one ensemble on model-table rows. Without rows there is no model."""
-    with training_set(rows) as prepared:
+    with training_set(rows, one_of_many=one_of_many) as prepared:
         return fit_prepared(prepared, params, seed)
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.columns import CLEAN_LOG, MATCH_KEY, MEASURES, TEAM_SEASON
-from matchform.functions.numbers import finite, nan_to_null
+from matchform.columns import CLEAN_LOG, MATCH_GROUP, MATCH_KEY, MEASURES, TEAM_SEASON
+from matchform.functions.numbers import all_known, finite, nan_to_null
 from matchform.functions.parsing import iso_date, kickoff_hour, round_number
 from matchform.operators.keyed import latest_per_key, lookup
 from matchform.runtime import materialize
@@ -64,12 +64,15 @@ def usable_rows(log: DataFrame, aliases: DataFrame, precedence: Sequence[str] =
     typed["day_code"] = F.weekday("parsed.match_date")
     typed.update({name: finite(F.col(name)) for name, kind in log.dtypes if name in MEASURES and kind == "double"})
     rows = _with_parsed(with_short_name(log, aliases, "team", precedence)).where(F.isnull("reason"))
-    return rows.withColumns(typed).select(*CLEAN_LOG, *precedence)
+    columns = [typed[name].alias(name) if name in typed else name for name in (*CLEAN_LOG, *precedence)]
+    # No key is null here. Saying so keeps later joins from adding null checks to one branch of a plan only,
+    # which would stop Spark from sharing one scan and one shuffle among the branches.
+    return rows.select(columns).where(all_known(MATCH_KEY))
 
 
 def clean_log(log: DataFrame, aliases: DataFrame, precedence: Sequence[str] = SCRAPE_ORDER) -> DataFrame:
     """One usable row per team and match: the version that is greatest in the ``precedence`` columns."""
-    return latest_per_key(usable_rows(log, aliases, precedence), MATCH_KEY, precedence)
+    return latest_per_key(usable_rows(log, aliases, precedence), MATCH_GROUP, precedence)
 
 
 def unreadable_rows(log: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.columns import LABEL, LEAGUE_SEASON, MATCH_KEY, MEASURES, MODEL_TABLE, REQUIRED_DIFFERENCES
-from matchform.functions.numbers import round_hundredths
+from matchform.functions.numbers import all_known, round_hundredths
 from matchform.functions.outcomes import is_home, promoted_matchup, win_label
 from matchform.operators.cleaning import team_seasons
 from matchform.operators.form import FORMS, with_form, with_streak
@@ -69,7 +69,7 @@ def with_rank_features(sides: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def is_model_row() -> Column:
     """Whether a compared side enters the model table: the home view, with every required difference known."""
-    return is_home() & F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_DIFFERENCES))
+    return is_home() & all_known(REQUIRED_DIFFERENCES)
 
 
 def model_rows(sides: DataFrame, ranks: DataFrame) -> DataFrame:

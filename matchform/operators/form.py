@@ -35,7 +35,6 @@ FORM_VARIANTS = {
 
 
 def _season_so_far() -> WindowSpec:
-    # The sort compares its first column fastest, so the one with the most distinct values leads.
     return Window.partitionBy("team", "comp", "season").orderBy("match_date")
 
 

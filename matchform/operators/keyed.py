@@ -19,7 +19,8 @@ _SALTED_KEYS = 50_000
 def _pick(rows: DataFrame, key: Sequence[str], by: Callable, order: Sequence[str], *totals: Column) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in key])
     picked = rows.groupBy(*key).agg(by(values, F.struct(*order)).alias("_picked"), *totals)
-    return picked.select(*key, "_picked.*", *picked.columns[len(key) + 1 :])
+    unpacked = [name if name in key else f"_picked.{name}" for name in rows.columns]
+    return picked.selectExpr(*unpacked, *picked.columns[len(key) + 1 :])
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.columns import LEAGUE_SEASON, MATCH_KEY
+from matchform.columns import LEAGUE_SEASON, MATCH_GROUP, MATCH_KEY
 from matchform.functions.outcomes import is_home
 
 
@@ -34,8 +34,8 @@ def mirrored_rows(clean: DataFrame) -> DataFrame:
 def with_named_flag(clean: DataFrame) -> DataFrame:
     """Add ``named``: whether any row of the same league, season and day has this team as its opponent."""
     mentions = clean.select(*LEAGUE_SEASON, F.col("opponent").alias("team"), "match_date").distinct()
-    marked = clean.join(mentions.withColumn("named", F.lit(True)), MATCH_KEY, "left")
-    return marked.withColumn("named", F.isnotnull("named"))
+    marked = clean.join(mentions.withColumn("named", F.lit(True)), MATCH_GROUP, "left")
+    return marked.select(*clean.columns, F.isnotnull("named").alias("named"))
 
 
 def home_pairs(clean: DataFrame, own: Sequence[str], both: Sequence[str]) -> DataFrame:

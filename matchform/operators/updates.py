@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.columns import CLEAN_LOG, LEAGUE_SEASON, MATCH_KEY, TEAM_SEASON
+from matchform.columns import CLEAN_LOG, LEAGUE_SEASON, MATCH_GROUP, MATCH_KEY, TEAM_SEASON
 from matchform.operators.cleaning import team_seasons
 from matchform.operators.features import compared_sides, model_rows
 from matchform.operators.keyed import latest_per_key
@@ -33,7 +33,7 @@ def merge_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     versions = stored.unionByName(updates.withColumn("origin", F.lit("inserted")))
     in_original_log = F.bool_or(F.col("origin") != "inserted").alias("_original")
     origin = F.when(F.isnull("update_id"), "kept").when(F.col("_original"), "updated").otherwise("inserted")
-    merged = latest_per_key(versions, MATCH_KEY, UPDATE_ORDER, in_original_log)
+    merged = latest_per_key(versions, MATCH_GROUP, UPDATE_ORDER, in_original_log)
     return merged.withColumn("origin", origin).drop("_original")
 
 

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One feature run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,7 +24,7 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "12g",
         "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC "
-        "-XX:+UseTransparentHugePages",
+        "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         # Small, well-compressed files would otherwise be read by a single task.
         "spark.sql.files.openCostInBytes": "256k",

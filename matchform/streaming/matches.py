@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from matchform.columns import LEAGUE_SEASON, MATCH_KEY, TEAM_SEASON
+from matchform.columns import LEAGUE_SEASON, MATCH_GROUP, TEAM_SEASON
 from matchform.operators.cleaning import SCRAPE_ORDER, unreadable_rows, usable_rows
 from matchform.operators.form import current_form
 from matchform.operators.keyed import latest_per_key
@@ -58,7 +58,7 @@ def _maintain(
     def update(batch: DataFrame, _batch_id: int) -> None:
         arrived = usable_rows(batch, aliases, precedence)
         partitions = clean.partitions_of(arrived)
-        clean.rewrite(partitions, lambda stored: latest_per_key(stored.unionByName(arrived), MATCH_KEY, precedence))
+        clean.rewrite(partitions, lambda stored: latest_per_key(stored.unionByName(arrived), MATCH_GROUP, precedence))
         touched = arrived.select(*scope).distinct()
         derived.replace(touched, derive(clean.read(partitions).join(touched, list(scope), "left_semi")))
 
