@@ -14,6 +14,8 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

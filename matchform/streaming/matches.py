@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchform.columns import LEAGUE_SEASON, MATCH_GROUP, TEAM_SEASON
@@ -18,11 +19,22 @@ from matchform.operators.keyed import latest_per_key
 from matchform.operators.pairing import home_pairs
 from matchform.operators.updates import UPDATE_ORDER, apply_updates
 from matchform.plans.updates import open_stored_log
+from matchform.runtime import run_together
+from matchform.sources import files
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import OutputFolder, read_table, table_path
 from matchform.streaming.arrivals import Feed, append_batch, no_rows
 
 
+def _quarantine(rejected: DataFrame, path: str, batch_id: int) -> None:
+    """Append the rejected updates that no earlier batch has brought."""
+    spark, new = rejected.sparkSession, rejected.dropDuplicates(["update_id"])
+    if files.exists(spark, path):
+        known = spark.read.schema("update_id bigint, batch bigint").parquet(path).where(F.col("batch") != batch_id)
+        new = new.join(known, "update_id", "left_anti")
+    append_batch(new, path, batch_id)
+
+
 def stream_match_upserts(spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed) -> StreamingQuery:
     """Keep ``stored_log`` current as update files arrive. Unreadable updates go to ``rejected_update_batches``."""
     out = OutputFolder(spark, output_dir)
@@ -30,9 +42,11 @@ def stream_match_upserts(spark: SparkSession, data_dir: str, output_dir: str, *,
     aliases = read_table(spark, data_dir, "team_aliases")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rejected = unreadable_rows(batch).dropDuplicates(["update_id"])
-        append_batch(rejected, out.table_path("rejected_update_batches"), batch_id)
-        apply_updates(log, usable_rows(batch, aliases, UPDATE_ORDER))
+        steps = [
+            lambda: apply_updates(log, usable_rows(batch, aliases, UPDATE_ORDER)),
+            lambda: _quarantine(unreadable_rows(batch), out.table_path("rejected_update_batches"), batch_id),
+        ]
+        run_together(batch.sparkSession, steps)
 
     return feed.start(feed.read(spark, "match_updates"), merge)
 

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchform.columns import PREDICTORS
+from matchform.plans.definitions import definition
 from matchform.sources.schemas import SCHEMAS
 
 LEAGUE = "Test Premier League"
@@ -59,6 +60,12 @@ def run_sql(data_dir, query):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def features_of(log, data_dir, scratch):
+    """The model table of ``log`` by its SQL definition, with the aliases and prior ranks of ``data_dir``."""
+    lookups = {name: run_sql(data_dir, f"FROM {name}") for name in ("team_aliases", "prior_ranks")}
+    return run_sql(write_tables(scratch, match_log=numbered(log), **lookups), definition("match_features"))
+
+
 def _close(one, other):
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-12)
