@@ -1,3 +1 @@
 """Football match analytics on Spark: stored pages to match log, pre-match features, models and predictions."""
-
-__version__ = "0.1.0"

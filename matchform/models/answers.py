@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from matchform.functions.outcomes import outcome_text
 from matchform.models.estimators import with_prediction
-from matchform.operators.requests import check_fields, error_text, is_ok, with_fixture
+from matchform.operators.requests import FIXTURE_KEY, check_fields, error_text, is_ok, with_fixture
+from matchform.runtime import spread
 
 
 def answer_requests(requests: DataFrame, index: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """One row per request: ``Win`` or ``Non-Win`` for its fixture in ``index``, or a message on what is wrong."""
-    scored = with_prediction(with_fixture(check_fields(requests), index), model)
-    prediction = F.when(is_ok(), outcome_text(F.col("predicted")))
-    return scored.select("request_id", "status", "match_date", prediction.alias("prediction"), error_text().alias("error_text"))
+    """One row per request: ``Win`` or ``Non-Win`` for its fixture in ``index``, or a message on what is wrong.
+
+    Applying a forest costs far more than a join, so each fixture is scored once, and only if someone asks for it.
+    """
+    checked = check_fields(requests)
+    asked = index.join(checked.where(is_ok()).select(FIXTURE_KEY).distinct(), FIXTURE_KEY, "left_semi")
+    scored = with_prediction(spread(asked, *FIXTURE_KEY), model)
+    predictions = scored.select(*FIXTURE_KEY, "match_date", outcome_text(F.col("predicted")).alias("prediction"))
+    answers = with_fixture(checked, predictions).withColumn("error_text", error_text())
+    return answers.select("request_id", "status", "match_date", "prediction", "error_text")

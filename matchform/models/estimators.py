@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchform.columns import LABEL, MATCH_KEY, PREDICTORS
 from matchform.operators.sampling import EXPERIMENT_SEED
-from matchform.runtime import shared_folder
+from matchform.runtime import cached, shared_folder
 
 # MLlib's greatest depth, which stands in for an unlimited one.
 DEEPEST_TREE = 30
@@ -75,8 +74,8 @@ def _classifier(params: TreeParams, seed: int) -> Estimator:
     if params.learning_rate is None:
         classifier = RandomForestClassifier(numTrees=params.n_estimators, **shared)
     else:
-        share = params.subsample or 1.0
-        classifier = GBTClassifier(maxIter=params.n_estimators, stepSize=params.learning_rate, subsamplingRate=share, **shared)
+        rates = {"stepSize": params.learning_rate, "subsamplingRate": params.subsample or 1.0}
+        classifier = GBTClassifier(maxIter=params.n_estimators, **rates, **shared)
     return classifier.setRawPredictionCol("").setProbabilityCol("")
 
 
@@ -89,28 +88,23 @@ def _training_tasks(n_rows: int, one_of_many: bool) -> int:
     return max(2 ** round(math.log2(max(1.0, fastest))), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
 
-@contextmanager
-def training_set(rows: DataFrame, keep: Sequence[str] = (), one_of_many: bool = False) -> Iterator[DataFrame]:
-    """Cache the predictors, the label and ``keep``, in a layout that depends on the rows alone.
+def training_set(rows: DataFrame, keep: Sequence[str] = (), one_of_many: bool = False) -> DataFrame:
+    """The predictors, the label and ``keep``, in a layout that depends on the rows alone.
 
     MLlib draws its samples by position. A fixed layout therefore gives the same model for any input order or
     cluster size, and also when a lost executor's partitions are computed again.
     """
-    shared_folder(rows.sparkSession)
     tasks = _training_tasks(rows.count(), one_of_many)
     laid_out = rows.repartition(tasks, *MATCH_KEY).sortWithinPartitions(*MATCH_KEY, *keep)
     label = F.col(LABEL).cast("double").alias(LABEL, metadata=_BINARY_LABEL)
-    cached = laid_out.select(*PREDICTORS, label, *keep).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return laid_out.select(*PREDICTORS, label, *keep)
 
 
 def fit_prepared(prepared: DataFrame, params: TreeParams, seed: int) -> PipelineModel | None:
     """Fit on a ``training_set`` or a part of it. Without rows there is no model."""
     if prepared.isEmpty():
         return None
+    shared_folder(prepared.sparkSession)
     assembler = VectorAssembler(inputCols=PREDICTORS, outputCol="_features", handleInvalid="keep")
     return Pipeline(stages=[assembler, _classifier(params, seed)]).fit(prepared)
 
@@ -119,7 +113,7 @@ def fit(
     rows: DataFrame, params: TreeParams = FIXED_FOREST, seed: int = EXPERIMENT_SEED, one_of_many: bool = False
 ) -> PipelineModel | None:
     """Fit one ensemble on model-table rows. Without rows there is no model."""
-    with training_set(rows, one_of_many=one_of_many) as prepared:
+    with cached(training_set(rows, one_of_many=one_of_many)) as prepared:
         return fit_prepared(prepared, params, seed)
 
 
@@ -129,8 +123,8 @@ def with_prediction(
     """Add the model's class, 0 or 1. It is null without a model, and where ``only`` is given and not true."""
     if model is None:
         return rows.withColumn(name, F.lit(None).cast("int"))
-    predicted = F.col("_class").cast("int")
-    return model.transform(rows).select(*rows.columns, (predicted if only is None else F.when(only, predicted)).alias(name))
+    predicted = F.col("_class") if only is None else F.when(only, F.col("_class"))
+    return model.transform(rows).select(*rows.columns, predicted.cast("int").alias(name))
 
 
 def predictor_weights(model: PipelineModel) -> dict[str, float]:

@@ -70,9 +70,15 @@ def usable_rows(log: DataFrame, aliases: DataFrame, precedence: Sequence[str] =
     return rows.select(columns).where(all_known(MATCH_KEY))
 
 
-def clean_log(log: DataFrame, aliases: DataFrame, precedence: Sequence[str] = SCRAPE_ORDER) -> DataFrame:
-    """One usable row per team and match: the version that is greatest in the ``precedence`` columns."""
-    return latest_per_key(usable_rows(log, aliases, precedence), MATCH_GROUP, precedence)
+def clean_log(
+    log: DataFrame, aliases: DataFrame, precedence: Sequence[str] = SCRAPE_ORDER, columns: Sequence[str] = CLEAN_LOG
+) -> DataFrame:
+    """One usable row per team and match: the version that is greatest in the ``precedence`` columns.
+
+    Only the key, the ``precedence`` columns and the given ``columns`` are read and shuffled.
+    """
+    wanted = list(dict.fromkeys([*MATCH_KEY, *columns, *precedence]))
+    return latest_per_key(usable_rows(log, aliases, precedence).select(wanted), MATCH_GROUP, precedence)
 
 
 def unreadable_rows(log: DataFrame) -> DataFrame:
@@ -96,11 +102,11 @@ def dropped_rows(log: DataFrame, aliases: DataFrame, precedence: Sequence[str] =
         .agg(F.max(version).alias("_kept"), F.count("*").alias("_versions"))
         .where(F.col("_versions") > 1)
     )
-    judged = lookup(rows, materialize(contested), key, precedence).withColumn(
+    explained = lookup(rows, materialize(contested), key, precedence).withColumn(
         "reason", F.coalesce("reason", F.when(version < F.col("_kept"), "superseded"))
     )
     kept = [F.col("_kept")[name].alias(f"kept_{name}") for name in precedence]
-    return judged.where(F.isnotnull("reason")).select(*log.columns, "reason", *kept)
+    return explained.where(F.isnotnull("reason")).select(*log.columns, "reason", *kept)
 
 
 def team_seasons(rows: DataFrame) -> DataFrame:

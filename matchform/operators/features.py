@@ -11,7 +11,7 @@ from matchform.columns import LABEL, LEAGUE_SEASON, MATCH_KEY, MEASURES, MODEL_T
 from matchform.functions.numbers import all_known, round_hundredths
 from matchform.functions.outcomes import is_home, promoted_matchup, win_label
 from matchform.operators.cleaning import team_seasons
-from matchform.operators.form import FORMS, with_form, with_streak
+from matchform.operators.form import FORMS, with_form, with_form_and_streak
 from matchform.operators.ordering import with_category_code
 from matchform.operators.pairing import with_mirror, with_named_flag
 from matchform.operators.ranks import alphabetical_ranks
@@ -41,7 +41,7 @@ def with_form_differences(clean: DataFrame) -> DataFrame:
 
 def _compare_sides(named: DataFrame) -> DataFrame:
     """Forms use every clean row, streaks only the ``named`` ones, and only rows with a mirror remain."""
-    sides = with_streak(with_form(named), counts=F.col("named"))
+    sides = with_form_and_streak(named, counts=F.col("named"))
     paired = with_mirror(sides, [*FORMS, "streak"]).where(F.isnotnull("mirror"))
     return paired.withColumns(
         {

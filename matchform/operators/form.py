@@ -64,21 +64,26 @@ def form_variants(clean: DataFrame, rules: Mapping[str, FormRule] = FORM_VARIANT
     return by_team.select(*MATCH_KEY, F.inline("variants"))
 
 
-def with_streak(clean: DataFrame, counts: Column) -> DataFrame:
-    """Add ``streak``, the unbeaten matches in a row just before each match of the season.
-
-    Rows for which ``counts`` is not true neither extend nor break a run.
-    """
+def _with_streak(clean: DataFrame, counts: Column, beside: Mapping[str, Column]) -> DataFrame:
+    """A run is the matches counted so far minus those counted at its last break. ``beside`` shares that pass."""
     earlier = _season_so_far().rowsBetween(Window.unboundedPreceding, -1)
     counted = clean.withColumn("_counted", F.count(F.when(counts, 1)).over(earlier))
     counted_at_last_break = F.max(F.when(counts & ~is_unbeaten(), F.col("_counted") + 1)).over(earlier)
     streak = F.col("_counted") - F.coalesce(counted_at_last_break, F.lit(0))
-    return counted.withColumn("streak", streak.cast("int")).drop("_counted")
+    return counted.withColumns({**beside, "streak": streak.cast("int")}).drop("_counted")
+
+
+def with_form_and_streak(clean: DataFrame, counts: Column, rule: FormRule = FormRule()) -> DataFrame:
+    """Add the forms and ``streak``, the unbeaten matches in a row just before each match of the season.
+
+    Rows for which ``counts`` is not true feed the forms, but neither extend nor break a run.
+    """
+    return _with_streak(clean, counts, _forms(rule))
 
 
 def unbeaten_runs(clean: DataFrame) -> DataFrame:
     """Each match's unbeaten flag, the flag of the match before it, and the run that leads up to it."""
-    return with_streak(clean, F.lit(True)).select(
+    return _with_streak(clean, F.lit(True), {}).select(
         *MATCH_KEY,
         is_unbeaten().alias("unbeaten"),
         F.lag(is_unbeaten()).over(_season_so_far()).alias("previous_unbeaten"),

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from matchform.runtime import is_small, shuffle_partitions
 
 # A key is split once it has more rows than this.
-ROWS_PER_SALT = 10_000
+ROWS_PER_SALT = 2_000
 
-# Only the busiest keys are salted. Any other key holds less than 1/50,000 of the rows and joins as it is.
+# Only the busiest keys are salted, which bounds the list of them that is broadcast. Any other key holds less than
+# 1/50,000 of the rows and joins as it is.
 _SALTED_KEYS = 50_000
 
 
-def _pick(rows: DataFrame, key: Sequence[str], by: Callable, order: Sequence[str], *totals: Column) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in key])
-    picked = rows.groupBy(*key).agg(by(values, F.struct(*order)).alias("_picked"), *totals)
+def _pick(rows: DataFrame, key: Sequence[str], extreme: Callable, order: Sequence[str], *totals: Column) -> DataFrame:
+    packed = F.struct(*order, *[name for name in rows.columns if name not in (*key, *order)])
+    picked = rows.groupBy(*key).agg(extreme(packed).alias("_picked"), *totals)
     unpacked = [name if name in key else f"_picked.{name}" for name in rows.columns]
     return picked.selectExpr(*unpacked, *picked.columns[len(key) + 1 :])
 
@@ -27,41 +28,93 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *t
     """Keep, for each key, the whole row that is greatest in the ``order`` columns; null is least.
 
     This is an aggregate rather than a window, so copies of a key collapse in every input partition before the
-    shuffle. ``totals`` are further aggregates over all rows of the key.
+    shuffle. Spark cannot prune columns through it, so select them first. ``totals`` are further aggregates over
+    all rows of the key.
     """
-    return _pick(rows, key, F.max_by, order, *totals)
+    return _pick(rows, key, F.max, order, *totals)
 
 
 def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for each key, the whole row that is least in the ``order`` columns."""
-    return _pick(rows, key, F.min_by, order)
+    return _pick(rows, key, F.min, order)
+
+
+def _salts(rows: DataFrame, count: str) -> Column:
+    """Into how many parts to split a key that has ``count`` rows."""
+    needed = F.greatest(F.ceil(F.col(count) / ROWS_PER_SALT), F.lit(1))
+    return F.least(needed, F.lit(4 * shuffle_partitions(rows.sparkSession)))
+
+
+def _one_salt(salts: str, row_id: Sequence[str]) -> Column:
+    """A hash and not a random number, so that a retried task sends each row where it sent it before."""
+    return F.pmod(F.xxhash64(*row_id), F.coalesce(salts, F.lit(1)))
+
+
+def _every_salt(salts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has at most one row per key.
 
-    A table within the broadcast limit is broadcast. Otherwise the rows of each busy key are scattered by a hash
-    of ``row_id`` and meet one copy each of that key's table row.
+    A table within the broadcast limit is broadcast. Otherwise the rows of each busy key are scattered by their
+    ``row_id`` and meet one copy each of that key's table row.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(key), "left")
 
     key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
-    most_salts = 4 * shuffle_partitions(rows.sparkSession)
     busy = (
         rows.groupBy(key_hash.alias("_key_hash"))
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(_SALTED_KEYS)
-        .select("_key_hash", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts)).alias("_salts"))
+        .select("_key_hash", _salts(rows, "count").alias("_salts"))
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(busy), "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    salts = F.coalesce("_salts", F.lit(1))
-    scattered = salted(rows, F.pmod(F.xxhash64(*row_id), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    scattered, copied = salted(rows, _one_salt("_salts", row_id)), salted(table, _every_salt("_salts"))
     return scattered.join(copied, [*key, "_salt"], "left").drop("_salt")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    same_key = [F.col(f"l.{name}").eqNullSafe(F.col(f"r.{name}")) for name in key]
+    joined = left.alias("l").join(right.alias("r"), same_key, how)
+    return joined.select("l.*", *[f"r.{name}" for name in right.columns if name not in key])
+
+
+def join_repeated(
+    left: DataFrame, right: DataFrame, key: Sequence[str], left_id: Sequence[str], right_id: Sequence[str], how: str
+) -> DataFrame:
+    """An ``inner`` or ``left`` join in which null equals null and either side may repeat a key many times.
+
+    Unless ``right`` can be broadcast, a busy key is cut into a grid of parts. Each row is scattered by its id
+    along its own side and copied along the other, so that every matching pair meets exactly once.
+    """
+    if is_small(right):
+        return _null_safe_join(left, F.broadcast(right), key, how)
+
+    sides = left.select(*key, F.lit(True).alias("_is_left")).union(right.select(*key, F.lit(False)))
+    most_rows = F.greatest("_n_left", "_n_right")
+    busy = (
+        sides.groupBy(*key)
+        .agg(F.count_if("_is_left").alias("_n_left"), F.count_if(~F.col("_is_left")).alias("_n_right"))
+        .where(most_rows > ROWS_PER_SALT)
+        .orderBy(most_rows.desc(), *key)
+        .limit(_SALTED_KEYS)
+        .select(*key, _salts(left, "_n_left").alias("_down"), _salts(right, "_n_right").alias("_across"))
+    )
+    left_parts = _null_safe_join(left, F.broadcast(busy), key, "left").select(
+        *left.columns, "_across", _one_salt("_down", left_id).alias("_line"), _every_salt("_across").alias("_column")
+    )
+    right_parts = _null_safe_join(right, F.broadcast(busy), key, "left").select(
+        *right.columns, _every_salt("_down").alias("_line"), _one_salt("_across", right_id).alias("_column")
+    )
+    joined = _null_safe_join(left_parts, right_parts.withColumn("_met", F.lit(True)), [*key, "_line", "_column"], how)
+    # A left row was copied only if its key has right rows, so a copy that met none of them is not an unmatched row.
+    was_copied = F.coalesce(F.col("_across") > 1, F.lit(False))
+    return joined.where(F.isnotnull("_met") | ~was_copied).drop("_across", "_line", "_column", "_met")

@@ -33,7 +33,7 @@ def mirrored_rows(clean: DataFrame) -> DataFrame:
 
 def with_named_flag(clean: DataFrame) -> DataFrame:
     """Add ``named``: whether any row of the same league, season and day has this team as its opponent."""
-    mentions = clean.select(*LEAGUE_SEASON, F.col("opponent").alias("team"), "match_date").distinct()
+    mentions = clean.withColumn("team", F.col("opponent")).select(MATCH_GROUP).distinct()
     marked = clean.join(mentions.withColumn("named", F.lit(True)), MATCH_GROUP, "left")
     return marked.select(*clean.columns, F.isnotnull("named").alias("named"))
 

@@ -17,14 +17,16 @@ def _rank_one_season_earlier(rank: str, league: str) -> Column:
     return F.coalesce(F.min(rank).over(last_season), F.lit(PROMOTED))
 
 
-def with_last_rank(ranked: DataFrame, prior_ranks: DataFrame, rank: str, league: str = "comp") -> DataFrame:
-    """Add ``last_rank`` to one row per league, season and team.
+def with_last_rank(
+    ranked: DataFrame, prior_ranks: DataFrame, rank: str, league: str = "comp", seasons: DataFrame | None = None
+) -> DataFrame:
+    """Add ``last_rank``, each team's best ``rank`` in its league exactly one season earlier.
 
-    It is the team's ``rank`` exactly one season earlier. In a league's first season it comes from
-    ``prior_ranks``; ``lacks_prior_rank`` marks the teams missing there. Without either it is ``PROMOTED``.
+    In a league's first season, the earliest in ``seasons`` or else in ``ranked``, it comes from ``prior_ranks``,
+    and ``lacks_prior_rank`` marks the teams missing there. Without either source it is ``PROMOTED``.
     """
     row_id = [league, "season", "team"]
-    first_seasons = ranked.groupBy(league).agg(F.min("season").alias("_first_season"))
+    first_seasons = (ranked if seasons is None else seasons).groupBy(league).agg(F.min("season").alias("_first_season"))
     rows = ranked.withColumn("last_rank", _rank_one_season_earlier(rank, league))
     rows = lookup(lookup(rows, first_seasons, [league], row_id), prior_ranks, ["team"], row_id)
     is_first = F.col("season") == F.col("_first_season")

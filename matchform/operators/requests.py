@@ -59,7 +59,8 @@ def with_fixture(checked: DataFrame, index: DataFrame) -> DataFrame:
     """Add each valid request's fixture from the index. Without one, its status becomes ``not_found``."""
     answerable = index.withColumn("status", F.lit("ok"))
     matched = lookup(checked, answerable, [*FIXTURE_KEY, "status"], ["request_id"])
-    return matched.withColumn("status", F.when(is_ok() & F.isnull("match_date"), "not_found").otherwise(F.col("status")))
+    status = F.when(is_ok() & F.isnull("match_date"), "not_found").otherwise(F.col("status"))
+    return matched.withColumn("status", status)
 
 
 def error_text() -> Column:

@@ -155,7 +155,9 @@ def with_time_subset(
     return rows.withColumns({"cutoff": cutoff, "subset": subset})
 
 
-def with_fold(rows: DataFrame, seed: int = SEARCH_SEED, folds: int = FOLDS, key: Sequence[str] = MATCH_KEY) -> DataFrame:
+def with_fold(
+    rows: DataFrame, seed: int = SEARCH_SEED, folds: int = FOLDS, key: Sequence[str] = MATCH_KEY
+) -> DataFrame:
     """Add ``fold``, from 0. Fold sizes differ by at most one row, overall and within each class."""
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}.")

@@ -21,12 +21,12 @@ def name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_missing_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alias entries still missing, inferred from how the other side of each fixture spells the team."""
-    return audits.alias_suggestions(load_clean_log(spark, data_dir))
+    return audits.alias_suggestions(load_clean_log(spark, data_dir, ["opponent"]))
 
 
 def mirror_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixtures whose two rows are incomplete or contradict each other."""
-    return audits.mirror_problems(load_clean_log(spark, data_dir))
+    return audits.mirror_problems(load_clean_log(spark, data_dir, ["opponent", "venue", "gf", "ga", "match_result"]))
 
 
 def missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.columns import CLEAN_LOG
 from matchform.operators.cleaning import clean_log
 from matchform.operators.features import Features, build_features
 from matchform.runtime import materialize
 from matchform.sources.tables import read_table
 
 
-def load_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned ``match_log``, not yet computed."""
-    return clean_log(read_table(spark, data_dir, "match_log"), read_table(spark, data_dir, "team_aliases"))
+def load_clean_log(spark: SparkSession, data_dir: str, columns: Sequence[str] = CLEAN_LOG) -> DataFrame:
+    """The key and the given ``columns`` of the cleaned ``match_log``, not yet computed."""
+    log, aliases = (read_table(spark, data_dir, name) for name in ("match_log", "team_aliases"))
+    return clean_log(log, aliases, columns=columns)
 
 
 def load_features(spark: SparkSession, data_dir: str) -> Features:

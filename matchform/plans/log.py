@@ -69,7 +69,7 @@ def match_log_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venue and opponent of every clean row as dense integer codes in sorted order, -1 for null."""
-    rows = materialize(load_clean_log(spark, data_dir).select(*MATCH_KEY, "venue", "opponent"))
+    rows = materialize(load_clean_log(spark, data_dir, ["venue", "opponent"]).select(*MATCH_KEY, "venue", "opponent"))
     coded = with_category_code(rows, "venue", "venue_code", MATCH_KEY)
     coded = with_category_code(coded, "opponent", "opp_code", MATCH_KEY, among=rows)
     return coded.select(*rows.columns, "venue_code", "opp_code")
@@ -77,5 +77,5 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_match_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every clean row when the whole log is sorted by team, season, date and league."""
-    rows = load_clean_log(spark, data_dir).select(*MATCH_KEY, "log_id")
+    rows = load_clean_log(spark, data_dir, ["log_id"]).select(*MATCH_KEY, "log_id")
     return with_dense_index(rows, ["team", "season", "match_date", "comp"], "row_index")

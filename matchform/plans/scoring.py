@@ -43,6 +43,11 @@ def save_fixed_forest(model_table: DataFrame, model_path: str) -> PipelineModel
     return model
 
 
+def _train_and_reload(model_table: DataFrame, model_path: str) -> tuple[PipelineModel | None, PipelineModel | None]:
+    fitted = save_fixed_forest(model_table, model_path)
+    return fitted, None if fitted is None else load_model(model_table.sparkSession, model_path)
+
+
 def validate_requests(spark: SparkSession, data_dir: str, *, requests_path: str | None = None) -> DataFrame:
     """Check the four fields of every request, and type its round and season."""
     return check_fields(_requests(spark, data_dir, requests_path)).select("request_id", *FIXTURE_KEY, "status")
@@ -80,7 +85,10 @@ def score_requests(
     """
     out = OutputFolder(spark, output_dir)
     model_table = load_model_table(spark, data_dir, features_path)
-    model = load_model(spark, model_path) if model_path else save_fixed_forest(model_table, out.path("fixed_forest"))
+    if model_path is None:
+        _, model = _train_and_reload(model_table, out.path("fixed_forest"))
+    else:
+        model = load_model(spark, model_path)
     requests = _requests(spark, data_dir, requests_path)
     return out.write("answers", answer_requests(requests, fixture_index(model_table), model))
 
@@ -90,9 +98,7 @@ def model_roundtrip(
 ) -> DataFrame:
     """Train the fixed forest, save it at ``model_path``, and score every fixture with it and its loaded copy."""
     model_table = load_model_table(spark, data_dir, features_path)
-    model_path = model_path or OutputFolder(spark).path("fixed_forest")
-    fitted = save_fixed_forest(model_table, model_path)
-    loaded = None if fitted is None else load_model(spark, model_path)
+    fitted, loaded = _train_and_reload(model_table, model_path or OutputFolder(spark).path("fixed_forest"))
     scored = with_prediction(with_prediction(model_table, fitted), loaded, "predicted_loaded")
     agree = F.col("predicted") == F.col("predicted_loaded")
     return scored.select(*MATCH_KEY, LABEL, "predicted", "predicted_loaded", agree.alias("agree"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchform.columns import RAW_LOG
 from matchform.operators import shooting
@@ -11,7 +12,11 @@ from matchform.sources.tables import OutputFolder, read_table
 
 
 def _scraped_rows(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [without_nan(read_table(spark, data_dir, name)) for name in ("fixture_rows", "shooting_rows")]
+    position = F.col("_metadata.row_index")
+    return [
+        without_nan(read_table(spark, data_dir, "fixture_rows").withColumn("fixture_row_no", position)),
+        without_nan(read_table(spark, data_dir, "shooting_rows").withColumn("shooting_row_no", position)),
+    ]
 
 
 def join_shooting_left(
@@ -22,9 +27,10 @@ def join_shooting_left(
     Team seasons without any shooting row are left out and stored as ``team_seasons_without_shooting``.
     """
     fixtures, shots = _scraped_rows(spark, data_dir)
-    skipped = shooting.club_seasons_without_shots(fixtures, shots)
-    OutputFolder(spark, output_dir).write("team_seasons_without_shooting", skipped)
-    return shooting.league_fixtures_with_shots(fixtures, shots, competition).select(RAW_LOG)
+    out = OutputFolder(spark, output_dir)
+    skipped = out.write("team_seasons_without_shooting", shooting.club_seasons_without_shots(fixtures, shots))
+    kept = shooting.without_club_seasons(shooting.league_rows(fixtures, competition), skipped)
+    return shooting.with_shots(kept, shots, owner=["team", "season"]).select(RAW_LOG)
 
 
 def join_shooting_inner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH last_fits AS (
 checked AS (
     SELECT
         *,
-        count(*) OVER folds = 5 AND count(*) FILTER (isfinite(train_score) AND isfinite(test_score)) OVER folds = 5 AS whole
+        count(*) OVER folds = 5
+            AND count(*) FILTER (isfinite(train_score) AND isfinite(test_score)) OVER folds = 5 AS whole
     FROM last_fits
     WINDOW folds AS (PARTITION BY run_id, candidate)
 ),

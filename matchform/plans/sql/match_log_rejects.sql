@@ -3,4 +3,4 @@ FROM parsed_log AS p
 LEFT JOIN clean_match_log AS kept
     ON (kept.comp, kept.season, kept.team) = (p.comp, p.season, p.short_team)
     AND kept.match_date = CASE WHEN p.reason IS NULL THEN p.match_day END
-WHERE kept.log_id IS DISTINCT FROM p.log_id
+WHERE p.log_id IS NOT NULL AND kept.log_id IS DISTINCT FROM p.log_id

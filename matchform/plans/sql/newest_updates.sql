@@ -1,8 +1 @@
--- The newest usable version of each match in the updates.
-SELECT
-    comp, season, short_team AS team, match_day AS match_date, opponent, round_no, kickoff_hour,
-    CAST(isodow(match_day) - 1 AS INTEGER) AS day_code,
-    venue, match_result, gf, ga, xg, xga, poss, sh, sot, dist, update_id, scraped_at
-FROM parsed_updates
-WHERE reason IS NULL
-QUALIFY row_number() OVER (PARTITION BY comp, season, short_team, match_day ORDER BY scraped_at DESC, update_id DESC) = 1
+SELECT * EXCLUDE (log_id) FROM newest_log_rows WHERE update_id IS NOT NULL

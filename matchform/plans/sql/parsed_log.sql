@@ -1,4 +1,4 @@
--- Every row of match_log with its short team name, its parsed fields and, if it is unusable, the reason.
+-- Every log row and update with its short team name, its parsed fields and, if it is unusable, the reason.
 SELECT
     *,
     CASE
@@ -22,6 +22,6 @@ FROM (
         END AS match_day,
         try_cast(regexp_extract(round_label, '[0-9]+') AS INTEGER) AS round_no,
         try_cast(regexp_extract(kickoff, '([0-9]{2}):[0-9]{2}', 1) AS INTEGER) AS kickoff_hour
-    FROM match_log AS raw
+    FROM (SELECT * FROM match_log UNION ALL BY NAME SELECT * FROM match_updates) AS raw
     LEFT JOIN team_aliases ON team = long_name
 )

@@ -12,8 +12,8 @@ from matchform.sources.workbooks import read_workbook_folder
 
 
 def _sheet_rows(spark: SparkSession, data_dir: str, workbooks_dir: str | None) -> DataFrame:
-    workbooks = read_workbook_folder(spark, workbooks_dir) if workbooks_dir else read_table(spark, data_dir, "workbooks")
-    return workbook_log.log_sheet_rows(workbooks)
+    files = read_workbook_folder(spark, workbooks_dir) if workbooks_dir else read_table(spark, data_dir, "workbooks")
+    return workbook_log.log_sheet_rows(files)
 
 
 def _store_rows(sheet_rows: DataFrame, out: OutputFolder) -> DataFrame:
@@ -25,7 +25,7 @@ def _store_rows(sheet_rows: DataFrame, out: OutputFolder) -> DataFrame:
 def ingest_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, workbooks_dir: str | None = None
 ) -> DataFrame:
-    """Many workbooks with differing columns as one typed table. Stores ``workbook_log`` and ``unreadable_workbooks``."""
+    """Workbooks with differing columns as one typed table. Stores ``workbook_log`` and ``unreadable_workbooks``."""
     return _store_rows(_sheet_rows(spark, data_dir, workbooks_dir), OutputFolder(spark, output_dir)).drop("saved_at")
 
 

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matchform.runtime import spread
 from matchform.sources import sheet
@@ -37,27 +39,25 @@ def sheet_rows(workbooks: DataFrame, headers: Sequence[str]) -> DataFrame:
 
     Every file has a ``HEADER_ROW``. For an unreadable file that is its only row, and ``error`` says what is wrong.
     """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_SHEET_ROWS))
+
+    def as_batch(file: dict, rows: dict[int, list[sheet.Cell]], error: str | None) -> pa.RecordBatch:
+        columns = {name: [value] * len(rows) for name, value in {**file, "error": error}.items()}
+        columns["row_no"] = list(rows)
+        columns["texts"] = [[text for text, _ in cells] for cells in rows.values()]
+        columns["is_number"] = [[is_number for _, is_number in cells] for cells in rows.values()]
+        return pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_name, saved_at, content in zip(*batch.columns):
-                try:
-                    rows, error = sheet.read_first_sheet(content.as_py() or b"", headers), None
-                    row_numbers = pa.array(list(rows), pa.int32())
-                except MemoryError:
-                    raise
-                except Exception as damage:
-                    rows, error = {HEADER_ROW: []}, f"{type(damage).__name__}: {damage}"
-                    row_numbers = pa.array(list(rows), pa.int32())
-                yield pa.record_batch(
-                    {
-                        "file_name": pa.repeat(file_name, len(rows)),
-                        "saved_at": pa.repeat(saved_at, len(rows)),
-                        "row_no": row_numbers,
-                        "texts": pa.array([[cell[0] for cell in row] for row in rows.values()], pa.list_(pa.string())),
-                        "is_number": pa.array([[cell[1] for cell in row] for row in rows.values()], pa.list_(pa.bool_())),
-                        "error": pa.repeat(pa.scalar(error, pa.string()), len(rows)),
-                    }
-                )
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            content = file.pop("xlsx") or b""
+            try:
+                unpacked = as_batch(file, sheet.read_first_sheet(content, headers), None)
+            except MemoryError:
+                raise
+            except Exception as damage:
+                # Damage shows as an error of the archive, the compression, the XML or any lookup in between.
+                unpacked = as_batch(file, {HEADER_ROW: []}, f"{type(damage).__name__}: {damage}")
+            yield unpacked
 
     return spread(workbooks.select("file_name", "saved_at", "xlsx"), "file_name").mapInArrow(unpack, _SHEET_ROWS)

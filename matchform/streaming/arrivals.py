@@ -35,16 +35,8 @@ class Feed:
 
     def start(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``handle`` for each batch. After a stop the unfinished batch comes again, so it must be repeatable."""
-
-        def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                handle(batch, batch_id)
-            finally:
-                batch.unpersist()
-
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(handle_cached).option("checkpointLocation", self.progress_dir)
+        writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", self.progress_dir)
         settings = rows.sparkSession.conf
         if settings.get(_STATE_STORE, None):
             return writer.trigger(**trigger).start()

@@ -19,7 +19,7 @@ from matchform.operators.keyed import latest_per_key
 from matchform.operators.pairing import home_pairs
 from matchform.operators.updates import UPDATE_ORDER, apply_updates
 from matchform.plans.updates import open_stored_log
-from matchform.runtime import run_together
+from matchform.runtime import cached, run_together
 from matchform.sources import files
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import OutputFolder, read_table, table_path
@@ -70,11 +70,11 @@ def _maintain(
     derived = StoredTable.open(spark, paths[1]) or StoredTable.create(derive(empty), paths[1])
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        arrived = usable_rows(batch, aliases, precedence)
-        partitions = clean.partitions_of(arrived)
-        clean.rewrite(partitions, lambda stored: latest_per_key(stored.unionByName(arrived), MATCH_GROUP, precedence))
-        touched = arrived.select(*scope).distinct()
-        derived.replace(touched, derive(clean.read(partitions).join(touched, list(scope), "left_semi")))
+        with cached(usable_rows(batch, aliases, precedence)) as arrived:
+            partitions = clean.partitions_of(arrived)
+            clean.rewrite(partitions, lambda old: latest_per_key(old.unionByName(arrived), MATCH_GROUP, precedence))
+            touched = arrived.select(*scope).distinct()
+            derived.replace(touched, derive(clean.read(partitions).join(touched, list(scope), "left_semi")))
 
     return feed.start(feed.read(spark, source), update)
 

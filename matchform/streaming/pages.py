@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchform.operators.crawl import FETCH_ORDER, latest_pages
 from matchform.operators.page_tables import FIXTURES, table_rows, with_table
+from matchform.runtime import cached
 from matchform.sources.pages import parse_pages
 from matchform.sources.stored import StoredTable, read_stored
 from matchform.sources.tables import table_path
@@ -18,6 +19,14 @@ def _extract(pages: DataFrame) -> DataFrame:
     return with_table(parse_pages(pages), FIXTURES, "fixtures").drop("links", "tables")
 
 
+def _newer_than_stored(fetches: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fetches that become current pages, each with the batch of the page that it replaces, if any."""
+    version = F.struct(*FETCH_ORDER)
+    known = stored.select("url", version.alias("stored_version"), F.col("batch").alias("stored_batch"))
+    candidates = latest_pages(fetches).join(known, "url", "left")
+    return candidates.where(F.isnull("stored_version") | (version > F.col("stored_version"))).drop("stored_version")
+
+
 def stream_page_fixtures(spark: SparkSession, output_dir: str, *, feed: Feed) -> StreamingQuery:
     """Keep ``page_fixtures`` current as page files arrive; ``read_page_fixtures`` gives its typed rows.
 
@@ -30,19 +39,12 @@ def stream_page_fixtures(spark: SparkSession, output_dir: str, *, feed: Feed) ->
     table = StoredTable.open(spark, path) or StoredTable.create(_extract(empty).limit(0), path, "batch", "url")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        version = F.struct(*FETCH_ORDER)
-        known = table.read().select("url", version.alias("known_version"), F.col("batch").alias("known_batch"))
-        newer = (
-            latest_pages(batch)
-            .join(known, "url", "left")
-            .where(F.isnull("known_version") | (version > F.col("known_version")))
-            .withColumn("batch", F.lit(batch_id))
-        )
-        homes = newer.select("url", F.explode(F.array_compact(F.array("batch", "known_batch"))).alias("batch"))
-        extracted = _extract(newer.drop("known_version", "known_batch"))
-        table.rewrite(
-            table.partitions_of(homes), lambda stored: stored.join(newer, "url", "left_anti").unionByName(extracted)
-        )
+        with cached(_newer_than_stored(batch, table.read()).withColumn("batch", F.lit(batch_id))) as newer:
+            homes = newer.select("url", F.explode(F.array_compact(F.array("batch", "stored_batch"))).alias("batch"))
+            extracted = _extract(newer.drop("stored_batch"))
+            table.rewrite(
+                table.partitions_of(homes), lambda old: old.join(newer, "url", "left_anti").unionByName(extracted)
+            )
 
     return feed.start(feed.read(spark, "site_pages"), update)
 

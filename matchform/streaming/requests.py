@@ -1,6 +1,7 @@
 """Streams of prediction requests, against a model table that is fixed at start-up.
 
 A request may be delivered again at any later time, so the ids seen so far are kept as streaming state for good.
+Each batch is cached, so that however often it is read, that state is updated once.
 """
 
 from __future__ import annotations
@@ -13,20 +14,28 @@ from matchform.models.answers import answer_requests
 from matchform.models.store import load_model
 from matchform.operators.requests import check_fields, first_deliveries, fixture_index, hourly_counts, with_fixture
 from matchform.plans.inputs import load_model_table
+from matchform.runtime import cached
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import table_path
 from matchform.streaming.arrivals import Feed, append_batch, no_rows
 
 
 def score_request_stream(
-    spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed, model_path: str, features_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    *,
+    feed: Feed,
+    model_path: str,
+    features_path: str | None = None,
 ) -> StreamingQuery:
     """Answer each request once as it arrives, appending to ``answer_batches``."""
     index = fixture_index(load_model_table(spark, data_dir, features_path))
     model = None if index.isEmpty() else load_model(spark, model_path)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        append_batch(answer_requests(batch, index, model), table_path(output_dir, "answer_batches"), batch_id)
+        with cached(batch):
+            append_batch(answer_requests(batch, index, model), table_path(output_dir, "answer_batches"), batch_id)
 
     return feed.start(first_deliveries(feed.read(spark, "predict_requests")), answer)
 
@@ -54,7 +63,7 @@ def stream_request_counts(
     table = StoredTable.open(spark, path) or StoredTable.create(empty, path, "month", "status", shards=1)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counts = counts_of(batch, batch_id)
-        table.rewrite(table.partitions_of(counts), lambda stored: _add_once(stored, counts))
+        with cached(batch), cached(counts_of(batch, batch_id)) as counts:
+            table.rewrite(table.partitions_of(counts), lambda stored: _add_once(stored, counts))
 
     return feed.start(first_deliveries(feed.read(spark, "predict_requests")), count)

@@ -8,7 +8,7 @@ from tests.support import SCRAPED, league, numbered, request, side
 NAN, INFINITY = float("nan"), float("inf")
 
 # Names that differ only in case, spacing or Unicode form, and two whose order differs between UTF-8 and UTF-16.
-CLUBS = ["Ash", "ash", "Ash ", "Birch Utd", "Élm", "Élm", "", "Ａsh", "\U0001f332"]
+CLUBS = ["Ash", "ash", "Ash ", "Birch Utd", "\xc9lm", "E\N{COMBINING ACUTE ACCENT}lm", "", "Ａsh", "\N{EVERGREEN TREE}"]
 
 ALIASES = [
     {"long_name": "Birch United", "short_name": "Birch Utd"},
@@ -116,12 +116,14 @@ def odd_tables(seed=0):
     chance = random.Random(seed)
     matches = _matches(chance)
     against_itself = [side("Ash", "Ash", round_no, season=2025) for round_no in (30, 31)]
-    log = chance.sample(matches, len(matches) - 12) + _rescraped(chance.choices(matches, k=30) + matches[:1] * 80, chance)
-    updates = numbered(_corrupt(_rescraped(chance.choices(matches, k=120), chance), chance, _BAD_VALUES, 0.03), "update_id")
+    repeats = _rescraped(chance.choices(matches, k=30) + matches[:1] * 80, chance)
+    log = chance.sample(matches, len(matches) - 12) + repeats
+    later_scrapes = _rescraped(chance.choices(matches, k=120), chance)
+    updates = numbered(_corrupt(later_scrapes, chance, _BAD_VALUES, 0.03), "update_id")
     scraped_faults = {**_BAD_VALUES, "comp": [None, "Test Cup"]}
     pages = [
-        {"url": chance.choice(["a", "A", "a ", ""]), "html": chance.choice([None, "", "é"]), "fetched_at": row["scraped_at"]}
-        for row in _rescraped(matches[:20], chance)
+        {"url": url, "html": chance.choice([None, "", "é"]), "fetched_at": row["scraped_at"]}
+        for url, row in zip(["a", "A", "a ", ""] * 5, _rescraped(matches, chance))
     ]
     return {
         "match_log": numbered(_corrupt(log, chance, _BAD_VALUES, 0.03) + against_itself),

@@ -154,7 +154,8 @@ def request(request_id, team="Ash", opponent="Birch", round_text="2", season_tex
 
 def mean_recall(rows):
     """The mean of both classes' recalls over the rows that have a prediction."""
-    hits = [[row["predicted"] == label for row in rows if row["target"] == label and row["predicted"] is not None] for label in (0, 1)]
+    scored = [row for row in rows if row["predicted"] is not None]
+    hits = [[row["predicted"] == label for row in scored if row["target"] == label] for label in (0, 1)]
     return sum(sum(outcomes) / len(outcomes) for outcomes in hits) / 2
 
 

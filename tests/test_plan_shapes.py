@@ -17,7 +17,11 @@ def shuffles(plan):
 
 
 def test_features_read_the_log_once_and_stay_in_the_jvm(spark, sample_dir):
-    plan = executed_plan(compared_sides(load_clean_log(spark, sample_dir)))
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed_plan(compared_sides(load_clean_log(spark, sample_dir)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     [scan] = [line for line in plan.splitlines() if "FileScan" in line and "round_label" in line]
     assert "notes" not in scan
     assert shuffles(plan) == 4

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.operators.keyed import earliest_per_key, latest_per_key, lookup
+from matchform.operators.keyed import earliest_per_key, join_repeated, latest_per_key, lookup
 from matchform.operators.ordering import with_dense_index, with_place
 from matchform.runtime import materialize, small_table
 from tests.support import pick
@@ -47,6 +47,21 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(rows, as_if_large, hot):
     assert max(tasks.values()) < 0.6 * sum(tasks.values())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_repeated_keys_meet_exactly_once(spark, either_path, how):
+    copies = {("a", "b"): (40, 4), (None, "a"): (5, 30), ("a", None): (20, 0), (None, None): (1, 1), ("c", "c"): (0, 9)}
+    left, right = (
+        [(number, *key) for number, key in enumerate(key for key in copies for _ in range(copies[key][side]))]
+        for side in (0, 1)
+    )
+    unmatched = [None] if how == "left" else []
+    expected = [
+        (one[0], partner) for one in left for partner in [row[0] for row in right if row[1:] == one[1:]] or unmatched
+    ]
+    sides = [small_table(spark, rows, f"{name} int, x string, y string") for name, rows in (("i", left), ("j", right))]
+    assert pick(join_repeated(*sides, ["x", "y"], ["i"], ["j"], how), "i", "j") == expected
+
+
 def test_first_and_last_row_per_key(rows):
     ordered = sorted(ROWS, key=lambda row: (row[2], row[0]))
     for operator, order in ((latest_per_key, ordered), (earliest_per_key, ordered[::-1])):
