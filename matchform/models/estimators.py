@@ -19,6 +19,10 @@ from matchform.runtime import cached, shared_folder
 # MLlib's greatest depth, which stands in for an unlimited one.
 DEEPEST_TREE = 30
 
+# A model is held in one process and sent to every task, so it must not grow with the data. In a tree deep enough
+# to have more leaves than this, each leaf must hold its share of the rows. Smaller tables never notice.
+MOST_LEAVES = 2**14
+
 _CHECKPOINT_INTERVAL = 20
 _MOST_ROWS_PER_TASK = 1_000_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -65,6 +69,7 @@ def _classifier(params: TreeParams, seed: int) -> Estimator:
         "predictionCol": "_class",
         "maxDepth": params.depth,
         "minInstancesPerNode": params.smallest_leaf,
+        "minWeightFractionPerNode": 1 / MOST_LEAVES if 2**params.depth > MOST_LEAVES else 0.0,
         "featureSubsetStrategy": str(params.predictors_per_split),
         "seed": seed,
         # Remembering each row's node saves sending the growing trees to every task at every level.

@@ -145,16 +145,12 @@ def coverage_estimates(log: DataFrame) -> DataFrame:
     return labelled.unionByName(overall).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
-def attrition(log: DataFrame, clean: DataFrame, features: Features) -> DataFrame:
+def attrition(log: DataFrame, features: Features) -> DataFrame:
     """Per league season, the rows left after each stage of the feature job."""
-    every_row = F.lit(True)
+    every_row, mirrored = F.lit(True), F.col("mirrored")
+    clean_counts = {"n_clean": every_row, "n_mirrored": mirrored, "n_home": mirrored & is_home()}
     model_counts = {"n_model": every_row, "n_unplayed": ~is_played(), "n_promoted": F.col("promoted_matchup") != 0}
-    stages = [
-        (log, {"n_raw": every_row}),
-        (clean, {"n_clean": every_row}),
-        (features.sides, {"n_mirrored": every_row, "n_home": is_home()}),
-        (features.model_table, model_counts),
-    ]
+    stages = [(log, {"n_raw": every_row}), (features.sides, clean_counts), (features.model_table, model_counts)]
     report, *later_stages = [
         rows.groupBy(*LEAGUE_SEASON).agg(*[F.count_if(test).alias(name) for name, test in counts.items()])
         for rows, counts in stages

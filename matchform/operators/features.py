@@ -39,23 +39,27 @@ def with_form_differences(clean: DataFrame) -> DataFrame:
     return with_mirror(with_form(clean), FORMS).where(F.isnotnull("mirror")).withColumns(_differences())
 
 
-def _compare_sides(named: DataFrame) -> DataFrame:
-    """Forms use every clean row, streaks only the ``named`` ones, and only rows with a mirror remain."""
-    sides = with_form_and_streak(named, counts=F.col("named"))
-    paired = with_mirror(sides, [*FORMS, "streak"]).where(F.isnotnull("mirror"))
-    return paired.withColumns(
-        {
-            **_differences(),
-            "opp_streak": F.col("mirror.streak"),
-            "unbeaten_streak_diff": F.col("streak") - F.col("mirror.streak"),
-            LABEL: win_label(),
-        }
-    ).drop("mirror", *FORMS, *MEASURES)
+def _compare_sides(clean: DataFrame) -> DataFrame:
+    """Forms use every clean row, but streaks only the rows of teams that some opponent names on that day."""
+    sides = with_form_and_streak(with_named_flag(clean), counts=F.col("named"))
+    comparisons = {
+        "mirrored": F.isnotnull("mirror"),
+        **_differences(),
+        "opp_streak": F.col("mirror.streak"),
+        "unbeaten_streak_diff": F.col("streak") - F.col("mirror.streak"),
+        LABEL: win_label(),
+    }
+    return with_mirror(sides, [*FORMS, "streak"]).withColumns(comparisons).drop("mirror", *FORMS, *MEASURES)
 
 
 def compared_sides(clean: DataFrame) -> DataFrame:
-    """Both sides of every complete fixture with their form and streak differences and the label."""
-    return _compare_sides(with_named_flag(clean)).select(_SEASON_LOCAL)
+    """Every clean row with its label and, if it is ``mirrored``, its form and streak differences."""
+    return _compare_sides(clean).select(*_SEASON_LOCAL, "mirrored")
+
+
+def ranked_teams(sides: DataFrame) -> DataFrame:
+    """The teams of each league season that get a rank: those with at least one complete fixture."""
+    return team_seasons(sides.where("mirrored"))
 
 
 def with_rank_features(sides: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -93,17 +97,16 @@ def build_features(clean: DataFrame, prior_ranks: DataFrame) -> Features:
     ranks and for the table.
     """
     sides = materialize(compared_sides(clean))
-    ranks = materialize(alphabetical_ranks(team_seasons(sides), prior_ranks))
+    ranks = materialize(alphabetical_ranks(ranked_teams(sides), prior_ranks))
     return Features(sides, ranks, model_rows(sides, ranks))
 
 
 def wide_features(clean: DataFrame, prior_ranks: DataFrame) -> DataFrame:
     """Every feature for both sides of every fixture, with the codes and calendar columns that no model uses."""
-    named = materialize(with_named_flag(clean))
-    sides = materialize(_compare_sides(named))
-    wide = with_rank_features(sides, materialize(alphabetical_ranks(team_seasons(sides), prior_ranks)))
-    wide = with_category_code(wide, "venue", "venue_code", MATCH_KEY, among=named)
-    wide = with_category_code(wide, "opponent", "opp_code", MATCH_KEY, among=named.where("named"))
+    sides = materialize(_compare_sides(clean))
+    coded = with_category_code(sides.where("mirrored"), "opponent", "opp_code", MATCH_KEY, among=sides.where("named"))
+    coded = with_category_code(coded, "venue", "venue_code", MATCH_KEY, among=sides)
+    wide = with_rank_features(coded, materialize(alphabetical_ranks(ranked_teams(sides), prior_ranks)))
     return wide.select(
         *MATCH_KEY,
         *["opponent", "venue", "round_no", "kickoff_hour", "day_code", "venue_code", "opp_code"],

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import audits
-from matchform.operators.features import build_features
 from matchform.plans.inputs import load_clean_log, load_features
-from matchform.runtime import materialize
 from matchform.sources.tables import read_table
 
 
@@ -41,9 +39,7 @@ def approx_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each league season every stage of the feature job keeps."""
-    clean = materialize(load_clean_log(spark, data_dir))
-    features = build_features(clean, read_table(spark, data_dir, "prior_ranks"))
-    return audits.attrition(read_table(spark, data_dir, "match_log"), clean, features)
+    return audits.attrition(read_table(spark, data_dir, "match_log"), load_features(spark, data_dir))
 
 
 def predictor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

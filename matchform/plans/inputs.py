@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchform.columns import CLEAN_LOG
 from matchform.operators.cleaning import clean_log
 from matchform.operators.features import Features, build_features
+from matchform.operators.requests import fixture_index
 from matchform.runtime import materialize
 from matchform.sources.tables import read_table
 
@@ -29,3 +30,10 @@ def load_model_table(spark: SparkSession, data_dir: str, features_path: str | No
     if features_path:
         return read_table(spark, data_dir, "match_features", features_path)
     return materialize(load_features(spark, data_dir).model_table)
+
+
+def load_fixture_index(spark: SparkSession, data_dir: str, features_path: str | None = None) -> DataFrame:
+    """The fixtures that requests can ask about. This is a copy, so later changes to ``features_path`` do not show."""
+    if features_path:
+        return fixture_index(read_table(spark, data_dir, "match_features", features_path))
+    return fixture_index(load_features(spark, data_dir).model_table)

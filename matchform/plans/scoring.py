@@ -16,7 +16,6 @@ from matchform.functions.outcomes import is_played, outcome_text
 from matchform.models.answers import answer_requests
 from matchform.models.estimators import FIXED_FOREST, fit, with_prediction
 from matchform.models.store import load_model, save_model
-from matchform.operators.features import build_features
 from matchform.operators.requests import (
     FIXTURE_KEY,
     check_fields,
@@ -26,8 +25,7 @@ from matchform.operators.requests import (
     miss_reasons,
     with_fixture,
 )
-from matchform.plans.inputs import load_clean_log, load_model_table
-from matchform.runtime import materialize
+from matchform.plans.inputs import load_features, load_fixture_index, load_model_table
 from matchform.sources.tables import OutputFolder, read_table
 
 
@@ -58,16 +56,16 @@ def lookup_fixture_features(
 ) -> DataFrame:
     """The nine predictors of the fixture that each valid request asks about."""
     valid = check_fields(_requests(spark, data_dir, requests_path)).where(is_ok())
-    matched = with_fixture(valid, fixture_index(load_model_table(spark, data_dir, features_path)))
+    matched = with_fixture(valid, load_fixture_index(spark, data_dir, features_path))
     return matched.select("request_id", is_ok().alias("found"), "comp", "match_date", *PREDICTORS)
 
 
 def request_miss_reasons(spark: SparkSession, data_dir: str, *, requests_path: str | None = None) -> DataFrame:
     """Why valid requests find no fixture: missing features, a long spelling, swapped sides or a wrong round."""
-    clean = materialize(load_clean_log(spark, data_dir))
-    index = fixture_index(build_features(clean, read_table(spark, data_dir, "prior_ranks")).model_table)
+    features = load_features(spark, data_dir)
+    index = fixture_index(features.model_table)
     matched = with_fixture(check_fields(_requests(spark, data_dir, requests_path)), index)
-    return miss_reasons(matched, index, clean, read_table(spark, data_dir, "team_aliases"))
+    return miss_reasons(matched, index, features.sides, read_table(spark, data_dir, "team_aliases"))
 
 
 def score_requests(

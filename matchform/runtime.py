@@ -22,6 +22,9 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By default, Spark cuts files into pieces no smaller than this.
+_BYTES_WORTH_A_TASK = 4 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure MLlib can checkpoint into it.
@@ -72,10 +75,14 @@ def small_table(spark: SparkSession, records: Iterable[tuple], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, taken from the files behind ``rows`` without running anything."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the size of ``rows``, taken from the files behind it, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether ``rows`` is within the session's broadcast limit."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -84,10 +91,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of ``rows`` before costly per-row work, if they come from only a few files."""
+    """Give every core a share of ``rows`` before costly per-row work, if they are too few bytes for Spark to do so."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _estimated_bytes(rows) >= cores * _BYTES_WORTH_A_TASK:
+        return rows
     # Spark would drop a repartition by the bare key after a grouping by it, and then merge the small partitions.
-    return rows.repartition(cores, F.xxhash64(*key)) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, F.xxhash64(*key))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

@@ -14,17 +14,23 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One feature run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader for all sessions, streams reuse the code that was compiled before them.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SINGLE_MACHINE_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+)
+
 
 def _single_machine_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
-        "spark.driver.memory": "12g",
-        "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC "
-        "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": f"{1536 * cores}m",
+        "spark.driver.extraJavaOptions": _SINGLE_MACHINE_JVM,
         "spark.sql.shuffle.partitions": str(cores),
         # Small, well-compressed files would otherwise be read by a single task.
         "spark.sql.files.openCostInBytes": "256k",

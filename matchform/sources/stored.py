@@ -67,6 +67,10 @@ class StoredTable:
         """The stored rows that equal a row of ``keys`` in all its columns, read from their partitions alone."""
         return self.read(self.partitions_of(keys)).join(keys, keys.columns, "left_semi")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without touching the stored ones. Repeating this after a stop can add some of them twice."""
+        self._laid_out(rows).write.mode("append").partitionBy(self._period, "shard").parquet(self._path)
+
     def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``partitions`` by what ``change`` makes of them."""
         if partitions:

@@ -1,12 +1,14 @@
 """Streams of scraped match rows.
 
-A correction may come any time later, so no watermark could ever release a row from streaming state. The newest
-version of each match is kept in a partitioned table instead, and a batch recomputes only what it touches.
+A correction may come any time later, so no watermark could ever release a row from streaming state. The matches
+are kept in a partitioned table instead, and a batch recomputes only what it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from matchform.sources.stored import StoredTable
 from matchform.sources.tables import OutputFolder, read_table, table_path
 from matchform.streaming.arrivals import Feed, append_batch, no_rows
 
+# How often the folders that a batch appends to are cleared of old versions and gathered into few files.
+BATCHES_PER_COMPACTION = 20
+
 
 def _quarantine(rejected: DataFrame, path: str, batch_id: int) -> None:
     """Append the rejected updates that no earlier batch has brought."""
@@ -51,49 +56,61 @@ def stream_match_upserts(spark: SparkSession, data_dir: str, output_dir: str, *,
     return feed.start(feed.read(spark, "match_updates"), merge)
 
 
-def _maintain(
-    feed: Feed,
-    source: str,
-    aliases: DataFrame,
-    precedence: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
-    scope: Sequence[str],
-    paths: tuple[str, str],
-) -> StreamingQuery:
-    """Keep two tables current: the clean rows that have arrived, and what ``derive`` makes of them.
+@dataclass(frozen=True)
+class _View:
+    """A table derived from the clean rows of a stream.
 
     ``derive`` must treat the rows of each ``scope`` key on their own, so that untouched keys can stay as they are.
     """
-    spark = aliases.sparkSession
-    empty = usable_rows(no_rows(spark, source), aliases, precedence)
-    clean = StoredTable.open(spark, paths[0]) or StoredTable.create(empty, paths[0])
-    derived = StoredTable.open(spark, paths[1]) or StoredTable.create(derive(empty), paths[1])
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        with cached(usable_rows(batch, aliases, precedence)) as arrived:
-            partitions = clean.partitions_of(arrived)
-            clean.rewrite(partitions, lambda old: latest_per_key(old.unionByName(arrived), MATCH_GROUP, precedence))
-            touched = arrived.select(*scope).distinct()
-            derived.replace(touched, derive(clean.read(partitions).join(touched, list(scope), "left_semi")))
+    name: str
+    source: str
+    precedence: Sequence[str]
+    scope: list[str]
+    derive: Callable[[DataFrame], DataFrame]
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, MATCH_GROUP, self.precedence)
+
+
+_TEAM_FORM = _View("team_form", "match_log", SCRAPE_ORDER, TEAM_SEASON, current_form)
 
-    return feed.start(feed.read(spark, source), update)
+# A correction can change a row's opponent, so a whole match day is paired again.
+_FIXTURE_PAIRS = _View(
+    "fixture_pairs",
+    "match_updates",
+    UPDATE_ORDER,
+    [*LEAGUE_SEASON, "match_date"],
+    partial(home_pairs, own=["match_result", "gf", "ga"], both=["sh", "sot", "update_id"]),
+)
+
+
+def _maintain(spark: SparkSession, data_dir: str, output_dir: str, feed: Feed, view: _View) -> StreamingQuery:
+    """Append each batch to ``<name>_versions``, then derive the keys that it touches from their newest versions."""
+    aliases = read_table(spark, data_dir, "team_aliases")
+    empty = usable_rows(no_rows(spark, view.source), aliases, view.precedence)
+    versions_path, view_path = table_path(output_dir, f"{view.name}_versions"), table_path(output_dir, view.name)
+    versions = StoredTable.open(spark, versions_path) or StoredTable.create(empty, versions_path)
+    derived = StoredTable.open(spark, view_path) or StoredTable.create(view.derive(empty), view_path)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(view.newest(usable_rows(batch, aliases, view.precedence))) as arrived:
+            partitions = versions.partitions_of(arrived)
+            versions.append(arrived)
+            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                versions.rewrite(partitions, view.newest)
+            touched = arrived.select(view.scope).distinct()
+            affected = versions.read(partitions).join(touched, view.scope, "left_semi")
+            derived.replace(touched, view.derive(view.newest(affected)))
+
+    return feed.start(feed.read(spark, view.source), update)
 
 
 def stream_team_form(spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed) -> StreamingQuery:
     """Keep ``team_form``, each team's form and unbeaten run ahead of its next match, current as log files arrive."""
-    aliases = read_table(spark, data_dir, "team_aliases")
-    paths = table_path(output_dir, "team_form_matches"), table_path(output_dir, "team_form")
-    return _maintain(feed, "match_log", aliases, SCRAPE_ORDER, current_form, TEAM_SEASON, paths)
+    return _maintain(spark, data_dir, output_dir, feed, _TEAM_FORM)
 
 
 def stream_fixture_pairs(spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed) -> StreamingQuery:
     """Keep ``fixture_pairs`` current as the home and away rows of fixtures arrive separately in update files."""
-
-    def pairs(clean: DataFrame) -> DataFrame:
-        return home_pairs(clean, own=["match_result", "gf", "ga"], both=["sh", "sot", "update_id"])
-
-    # A correction can change a row's opponent, so a whole match day is paired again.
-    match_day = [*LEAGUE_SEASON, "match_date"]
-    aliases = read_table(spark, data_dir, "team_aliases")
-    paths = table_path(output_dir, "fixture_sides"), table_path(output_dir, "fixture_pairs")
-    return _maintain(feed, "match_updates", aliases, UPDATE_ORDER, pairs, match_day, paths)
+    return _maintain(spark, data_dir, output_dir, feed, _FIXTURE_PAIRS)

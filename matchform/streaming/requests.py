@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchform.models.answers import answer_requests
 from matchform.models.store import load_model
-from matchform.operators.requests import check_fields, first_deliveries, fixture_index, hourly_counts, with_fixture
-from matchform.plans.inputs import load_model_table
+from matchform.operators.requests import check_fields, first_deliveries, hourly_counts, with_fixture
+from matchform.plans.inputs import load_fixture_index
 from matchform.runtime import cached
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import table_path
@@ -30,7 +30,7 @@ def score_request_stream(
     features_path: str | None = None,
 ) -> StreamingQuery:
     """Answer each request once as it arrives, appending to ``answer_batches``."""
-    index = fixture_index(load_model_table(spark, data_dir, features_path))
+    index = load_fixture_index(spark, data_dir, features_path)
     model = None if index.isEmpty() else load_model(spark, model_path)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +52,7 @@ def stream_request_counts(
     spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed, features_path: str | None = None
 ) -> StreamingQuery:
     """Keep ``request_counts``, the requests per clock hour and status, current. Late ones count in their own hour."""
-    index = fixture_index(load_model_table(spark, data_dir, features_path))
+    index = load_fixture_index(spark, data_dir, features_path)
 
     def counts_of(batch: DataFrame, batch_id: int) -> DataFrame:
         counts = hourly_counts(with_fixture(check_fields(batch), index))

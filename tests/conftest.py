@@ -2,19 +2,13 @@ import os
 
 import pytest
 
-from matchform.operators import keyed
 from matchform.session import build_session
-from tests.support import write_tables
+from tests.support import large_data_paths, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
-    }
-    session = build_session(local_cores=4, settings=settings)
+    session = build_session(local_cores=4, settings={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -43,15 +37,6 @@ def out(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes tiny tables take the paths meant for large ones: no broadcasts, many blocks, salted keys."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    monkeypatch.setattr(keyed, "ROWS_PER_SALT", 3)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield

@@ -2,9 +2,11 @@
 
 import math
 import random
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import permutations
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchform.columns import PREDICTORS
+from matchform.operators import keyed
 from matchform.plans.definitions import definition
 from matchform.sources.schemas import SCHEMAS
 
@@ -159,6 +162,26 @@ def mean_recall(rows):
     return sum(sum(outcomes) / len(outcomes) for outcomes in hits) / 2
 
 
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def large_data_paths(spark):
+    """Makes tiny tables take the paths meant for large ones: no broadcasts, many blocks, salted keys."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings), patch.object(keyed, "ROWS_PER_SALT", 3):
+        yield
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

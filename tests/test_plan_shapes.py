@@ -5,6 +5,7 @@ import re
 from matchform.operators.features import compared_sides
 from matchform.plans import audits, evaluation, features, log, shooting
 from matchform.plans.inputs import load_clean_log
+from tests.support import session_settings
 
 
 def executed_plan(rows):
@@ -17,11 +18,8 @@ def shuffles(plan):
 
 
 def test_features_read_the_log_once_and_stay_in_the_jvm(spark, sample_dir):
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(compared_sides(load_clean_log(spark, sample_dir)))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     [scan] = [line for line in plan.splitlines() if "FileScan" in line and "round_label" in line]
     assert "notes" not in scan
     assert shuffles(plan) == 4
@@ -31,7 +29,7 @@ def test_features_read_the_log_once_and_stay_in_the_jvm(spark, sample_dir):
 def test_copies_collapse_before_the_first_shuffle(spark, sample_dir):
     plan = executed_plan(load_clean_log(spark, sample_dir))
     assert shuffles(plan) == 1
-    assert plan.index("- Exchange ") < plan.index("partial_max_by")
+    assert plan.index("- Exchange ") < plan.index("partial_max(")
 
 
 def test_form_variants_share_one_shuffle_after_cleaning(spark, sample_dir):
