@@ -41,7 +41,7 @@ def _fit_in_tasks(rows: DataFrame, params: TreeParams, seed: int) -> DataFrame:
         return test.assign(predicted=predicted)[_RESULT]
 
     # The explicit count stops Spark from merging partitions that are small in bytes but long in work.
-    leagues = rows.repartition(2 * shuffle_partitions(rows.sparkSession), "comp").groupBy("comp")
+    leagues = rows.repartition(4 * shuffle_partitions(rows.sparkSession), "comp").groupBy("comp")
     return leagues.applyInPandas(predict_league, with_prediction(rows, None).select(_RESULT).schema)
 
 

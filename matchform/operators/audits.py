@@ -66,18 +66,18 @@ def alias_suggestions(clean: DataFrame) -> DataFrame:
     """For each team that nobody names, the unknown name under which its opponents most often list it."""
     rows = materialize(clean.select(*MATCH_KEY, "opponent"))
     names = materialize(_name_counts(rows, ["comp"]).where((F.col("n_team") == 0) | (F.col("n_opponent") == 0)))
+    for side, count in (("team", "n_team"), ("opponent", "n_opponent")):
+        one_sided = names.where(F.col(count) > 0).select("comp", F.col("name").alias(side), count)
+        rows = lookup(rows, one_sided, ["comp", side], MATCH_KEY)
+    team_unnamed, opponent_unknown = F.isnotnull("n_team"), F.isnotnull("n_opponent")
+    suspects = materialize(rows.where(team_unnamed | opponent_unknown))
 
-    def rows_with_one_sided(side: str) -> DataFrame:
-        count = f"n_{side}"
-        suspects = names.where(F.col(count) > 0).select("comp", F.col("name").alias(side), count)
-        return lookup(rows, suspects, ["comp", side], MATCH_KEY).where(F.isnotnull(count))
-
-    witnesses = rows_with_one_sided("opponent").select(
+    witnesses = suspects.where(opponent_unknown).select(
         *LEAGUE_SEASON, "match_date", F.col("team").alias("opponent"), F.col("opponent").alias("suggested_name")
     )
     support = (
-        rows_with_one_sided("team")
-        .join(witnesses, [*LEAGUE_SEASON, "match_date", "opponent"])
+        lookup(suspects.where(team_unnamed), witnesses, [*LEAGUE_SEASON, "match_date", "opponent"], MATCH_KEY)
+        .where(F.isnotnull("suggested_name"))
         .groupBy("comp", "team", "n_team", "suggested_name")
         .count()
     )

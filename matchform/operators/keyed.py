@@ -81,6 +81,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: Sequen
     return scattered.join(copied, [*key, "_salt"], "left").drop("_salt")
 
 
+def _is_listed(rows: DataFrame, keys: DataFrame, wanted: bool) -> DataFrame:
+    marked = lookup(rows, keys.distinct().withColumn("_listed", F.lit(True)), keys.columns, rows.columns)
+    return marked.where(F.isnotnull("_listed") == wanted).select(rows.columns)
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all its columns: a semi join that splits busy keys."""
+    return _is_listed(rows, keys, True)
+
+
+def not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys``: an anti join that splits busy keys."""
+    return _is_listed(rows, keys, False)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     same_key = [F.col(f"l.{name}").eqNullSafe(F.col(f"r.{name}")) for name in key]
     joined = left.alias("l").join(right.alias("r"), same_key, how)

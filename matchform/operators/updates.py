@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchform.columns import CLEAN_LOG, LEAGUE_SEASON, MATCH_GROUP, MATCH_KEY, TEAM_SEASON
 from matchform.operators.features import compared_sides, model_rows, ranked_teams
-from matchform.operators.keyed import latest_per_key
+from matchform.operators.keyed import among, latest_per_key, not_among
 from matchform.operators.ranks import alphabetical_ranks
 from matchform.runtime import materialize
 from matchform.sources.stored import StoredTable
@@ -54,12 +54,12 @@ def refresh_features(
     changed = materialize(winners.select(LEAGUE_SEASON).distinct())
     sides = materialize(compared_sides(log.matching(changed)))
 
-    old_ranks = ranks.read().join(changed, "comp", "left_semi")
-    teams = old_ranks.join(changed, LEAGUE_SEASON, "left_anti").select(TEAM_SEASON).union(ranked_teams(sides))
-    new_ranks = materialize(alphabetical_ranks(teams, prior_ranks))
+    old_ranks = among(ranks.read(), changed.select("comp"))
+    teams = not_among(old_ranks, changed).select(TEAM_SEASON).union(ranked_teams(sides))
+    new_ranks = materialize(alphabetical_ranks(materialize(teams), prior_ranks))
     moved = new_ranks.join(old_ranks, new_ranks.columns, "left_anti").select(LEAGUE_SEASON)
     affected = materialize(moved.union(changed).distinct())
 
     reranked = model_table.matching(affected.join(changed, LEAGUE_SEASON, "left_anti"))
     model_table.replace(affected, model_rows(sides.unionByName(reranked, allowMissingColumns=True), new_ranks))
-    ranks.replace(affected, new_ranks.join(affected, LEAGUE_SEASON, "left_semi"))
+    ranks.replace(affected, among(new_ranks, affected))

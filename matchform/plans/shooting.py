@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchform.columns import RAW_LOG
 from matchform.operators import shooting
 from matchform.operators.cleaning import without_nan
+from matchform.operators.keyed import not_among
 from matchform.sources.tables import OutputFolder, read_table
 
 
@@ -29,7 +30,7 @@ def join_shooting_left(
     fixtures, shots = _scraped_rows(spark, data_dir)
     out = OutputFolder(spark, output_dir)
     skipped = out.write("team_seasons_without_shooting", shooting.club_seasons_without_shots(fixtures, shots))
-    kept = shooting.without_club_seasons(shooting.league_rows(fixtures, competition), skipped)
+    kept = not_among(shooting.league_rows(fixtures, competition), skipped.select("team", "season"))
     return shooting.with_shots(kept, shots, owner=["team", "season"]).select(RAW_LOG)
 
 

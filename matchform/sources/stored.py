@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchform.operators.keyed import among, not_among
+from matchform.runtime import shuffle_partitions
 from matchform.sources import files
 
 _CORES_PER_SHARD = 8
@@ -65,7 +67,7 @@ class StoredTable:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that equal a row of ``keys`` in all its columns, read from their partitions alone."""
-        return self.read(self.partitions_of(keys)).join(keys, keys.columns, "left_semi")
+        return among(self.read(self.partitions_of(keys)), keys)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones. Repeating this after a stop can add some of them twice."""
@@ -80,9 +82,7 @@ class StoredTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``, which must all match one."""
-        self.rewrite(
-            self.partitions_of(keys), lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows)
-        )
+        self.rewrite(self.partitions_of(keys), lambda stored: not_among(stored, keys).unionByName(rows))
 
     def _publish(self, partitions: Sequence[str] | None) -> None:
         if not partitions:
@@ -108,7 +108,9 @@ class StoredTable:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each folder's rows into few files. Rebalancing splits a large folder among many tasks."""
-        return self._sharded(rows.select(self._schema.names)).hint("rebalance", self._period, "shard")
+        # With few shuffle partitions, several folders would hash to one task.
+        slots = max(shuffle_partitions(self._spark), 128)
+        return self._sharded(rows.select(self._schema.names)).hint("rebalance", slots, self._period, "shard")
 
     def _folder(self) -> Column:
         parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in (self._period, "shard")]

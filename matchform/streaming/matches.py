@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchform.columns import LEAGUE_SEASON, MATCH_GROUP, TEAM_SEASON
 from matchform.operators.cleaning import SCRAPE_ORDER, unreadable_rows, usable_rows
 from matchform.operators.form import current_form
-from matchform.operators.keyed import latest_per_key
+from matchform.operators.keyed import among, latest_per_key
 from matchform.operators.pairing import home_pairs
 from matchform.operators.updates import UPDATE_ORDER, apply_updates
 from matchform.plans.updates import open_stored_log
@@ -99,9 +99,8 @@ def _maintain(spark: SparkSession, data_dir: str, output_dir: str, feed: Feed, v
             versions.append(arrived)
             if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
                 versions.rewrite(partitions, view.newest)
-            touched = arrived.select(view.scope).distinct()
-            affected = versions.read(partitions).join(touched, view.scope, "left_semi")
-            derived.replace(touched, view.derive(view.newest(affected)))
+            touched = arrived.select(view.scope)
+            derived.replace(touched, view.derive(view.newest(among(versions.read(partitions), touched))))
 
     return feed.start(feed.read(spark, view.source), update)
 

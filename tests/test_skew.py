@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.operators.keyed import earliest_per_key, join_repeated, latest_per_key, lookup
+from matchform.operators.keyed import among, earliest_per_key, join_repeated, latest_per_key, lookup, not_among
 from matchform.operators.ordering import with_dense_index, with_place
 from matchform.runtime import materialize, small_table
 from tests.support import pick
@@ -47,6 +47,13 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(rows, as_if_large, hot):
     assert max(tasks.values()) < 0.6 * sum(tasks.values())
 
 
+def test_rows_are_either_among_the_keys_or_not(spark, rows, either_path):
+    keys = small_table(spark, [("hot",), ("hot",), ("k1",), (None,)], "key string")
+    listed = [row for row in ROWS if row[1] in ("hot", "k1")]
+    assert pick(among(rows, keys), *rows.columns) == listed
+    assert pick(not_among(rows, keys), *rows.columns) == [row for row in ROWS if row not in listed]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_repeated_keys_meet_exactly_once(spark, either_path, how):
     copies = {("a", "b"): (40, 4), (None, "a"): (5, 30), ("a", None): (20, 0), (None, None): (1, 1), ("c", "c"): (0, 9)}
