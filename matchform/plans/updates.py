@@ -48,7 +48,10 @@ def upsert_match_log(
 def refresh_match_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, updates_path: str | None = None
 ) -> DataFrame:
-    """Merge updates as ``upsert_match_log`` does, then redo only the affected part of ``stored_features``."""
+    """Merge updates as ``upsert_match_log`` does, then redo only the affected part of ``stored_features``.
+
+    Updates that another job has already merged into ``stored_log`` reach the model table once they are given here.
+    """
     out = OutputFolder(spark, output_dir)
     prior_ranks = read_table(spark, data_dir, "prior_ranks")
     log, updates = _prepare(data_dir, out, updates_path)

@@ -10,6 +10,7 @@ from matchform.plans.log import match_log_csv_roundtrip, write_match_log
 from matchform.sources.tables import SchemaMismatch, read_table
 from tests.support import numbered, pick, records, side
 
+# Characters that CSV treats specially, combined below into made-up names and notes.
 AWKWARD = ["", *' ,"\\\n\r\t#\x00é', "\N{BYTE ORDER MARK}", "\N{EVERGREEN TREE}"]
 
 

@@ -5,6 +5,7 @@ import re
 from matchform.operators.features import compared_sides
 from matchform.plans import audits, evaluation, features, log, shooting
 from matchform.plans.inputs import load_clean_log
+from matchform.sources.stored import StoredTable
 from tests.support import session_settings
 
 
@@ -48,3 +49,14 @@ def test_top_rows_are_chosen_before_they_are_gathered(spark, sample_dir):
 
 def test_coverage_pairs_no_rows(spark, sample_dir):
     assert "Join" not in executed_plan(shooting.shooting_coverage(spark, sample_dir))
+
+
+def test_cleaning_reads_only_the_columns_that_a_job_needs(spark, sample_dir):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(audits.mirror_audit(spark, sample_dir)))
+    assert scans
+    assert not re.search(r"\b(xg|poss|sot|dist|notes)#", " ".join(scans))
+
+
+def test_a_stored_table_scans_only_the_wanted_folders(spark, sample_dir, out):
+    table = StoredTable.create(load_clean_log(spark, sample_dir), out)
+    assert re.search(r"PartitionFilters: \[[^\]]", executed_plan(table.read(["season=2025/shard=0"])))
