@@ -10,7 +10,7 @@ from matchform.operators.crawl import FETCH_ORDER, latest_pages
 from matchform.operators.page_tables import FIXTURES, table_rows, with_table
 from matchform.runtime import cached
 from matchform.sources.pages import parse_pages
-from matchform.sources.stored import StoredTable, read_stored
+from matchform.sources.stored import StoredTable
 from matchform.sources.tables import table_path
 from matchform.streaming.arrivals import Feed, no_rows
 
@@ -28,7 +28,7 @@ def _newer_than_stored(fetches: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def stream_page_fixtures(spark: SparkSession, output_dir: str, *, feed: Feed) -> StreamingQuery:
-    """Keep ``page_fixtures`` current as page files arrive; ``read_page_fixtures`` gives its typed rows.
+    """Keep ``page_fixtures`` current as page files arrive; ``fixture_rows`` gives its typed rows.
 
     The table has one row per address, also for a page without fixtures, so that an older fetch arriving late is
     recognised and never parsed. Pages are stored under the batch that brought them, and an earlier folder is
@@ -49,8 +49,7 @@ def stream_page_fixtures(spark: SparkSession, output_dir: str, *, feed: Feed) ->
     return feed.start(feed.read(spark, "site_pages"), update)
 
 
-def read_page_fixtures(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The typed fixture rows of every current page that the stream has seen, with that page's ``fetch_id``."""
-    pages = read_stored(spark, table_path(output_dir, "page_fixtures"))
+def fixture_rows(pages: DataFrame) -> DataFrame:
+    """The typed rows held in the table ``page_fixtures``, each with the ``fetch_id`` of its page."""
     rows = table_rows(pages, FIXTURES, "fixtures", keep=["url", "fetch_id"])
     return rows.select("url", "row_no", "fetch_id", *FIXTURES.columns)
