@@ -54,20 +54,27 @@ def _every_salt(salts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: Sequence[str], n_rows: str | None = None
+) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has at most one row per key.
 
     A table within the broadcast limit is broadcast. Otherwise the rows of each busy key are scattered by their
-    ``row_id`` and meet one copy each of that key's table row.
+    ``row_id`` and meet one copy each of that key's table row. Finding the busy keys takes a pass over ``rows``,
+    unless ``n_rows`` names a column of ``table`` that says about how many rows each key has.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(key), "left")
 
     key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
+    if n_rows is None:
+        sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    else:
+        sizes = table.select(key_hash.alias("_key_hash"), F.col(n_rows).alias("count"))
     busy = (
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        sizes.where(F.col("count") > ROWS_PER_SALT)
+        .groupBy("_key_hash")
+        .agg(F.max("count").alias("count"))
         .orderBy(F.desc("count"), "_key_hash")
         .limit(_SALTED_KEYS)
         .select("_key_hash", _salts(rows, "count").alias("_salts"))
