@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from matchform.runtime import is_small, shuffle_partitions
 
@@ -109,6 +110,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how:
     return joined.select("l.*", *[f"r.{name}" for name in right.columns if name not in key])
 
 
+def _hashable(value: Column, data_type: DataType) -> Column:
+    """Spark's hash skips nulls, so without a mark, keys that have a value in different columns would hash alike."""
+    return F.struct(F.isnull(value), value.cast(data_type))
+
+
 def join_repeated(
     left: DataFrame, right: DataFrame, key: Sequence[str], left_id: Sequence[str], right_id: Sequence[str], how: str
 ) -> DataFrame:
@@ -120,20 +126,21 @@ def join_repeated(
     if is_small(right):
         return _null_safe_join(left, F.broadcast(right), key, how)
 
-    sides = left.select(*key, F.lit(True).alias("_is_left")).union(right.select(*key, F.lit(False)))
+    key_hash = F.xxhash64(*[_hashable(F.col(name), left.schema[name].dataType) for name in key]).alias("_key_hash")
+    sides = left.select(key_hash, F.lit(True).alias("_is_left")).union(right.select(key_hash, F.lit(False)))
     most_rows = F.greatest("_n_left", "_n_right")
     busy = (
-        sides.groupBy(*key)
+        sides.groupBy("_key_hash")
         .agg(F.count_if("_is_left").alias("_n_left"), F.count_if(~F.col("_is_left")).alias("_n_right"))
         .where(most_rows > ROWS_PER_SALT)
-        .orderBy(most_rows.desc(), *key)
+        .orderBy(most_rows.desc(), "_key_hash")
         .limit(_SALTED_KEYS)
-        .select(*key, _salts(left, "_n_left").alias("_down"), _salts(right, "_n_right").alias("_across"))
+        .select("_key_hash", _salts(left, "_n_left").alias("_down"), _salts(right, "_n_right").alias("_across"))
     )
-    left_parts = _null_safe_join(left, F.broadcast(busy), key, "left").select(
+    left_parts = left.select("*", key_hash).join(F.broadcast(busy), "_key_hash", "left").select(
         *left.columns, "_across", _one_salt("_down", left_id).alias("_line"), _every_salt("_across").alias("_column")
     )
-    right_parts = _null_safe_join(right, F.broadcast(busy), key, "left").select(
+    right_parts = right.select("*", key_hash).join(F.broadcast(busy), "_key_hash", "left").select(
         *right.columns, _every_salt("_down").alias("_line"), _one_salt("_across", right_id).alias("_column")
     )
     joined = _null_safe_join(left_parts, right_parts.withColumn("_met", F.lit(True)), [*key, "_line", "_column"], how)

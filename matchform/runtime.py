@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ALL_COMPLETED, FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -75,14 +75,14 @@ def small_table(spark: SparkSession, records: Iterable[tuple], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, taken from the files behind ``rows`` without running anything."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's broadcast limit."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -93,17 +93,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of ``rows`` before costly per-row work, if they are too few bytes for Spark to do so."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) >= cores * _BYTES_WORTH_A_TASK:
+    if estimated_bytes(rows) >= cores * _BYTES_WORTH_A_TASK:
         return rows
     # Spark would drop a repartition by the bare key after a grouping by it, and then merge the small partitions.
     return rows.repartition(cores, F.xxhash64(*key))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
-    """Submit independent Spark actions side by side, so that one fills the cores another leaves idle."""
-    pool = ThreadPoolExecutor(at_once)
-    try:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    """Submit independent Spark actions side by side, so that one fills the cores another leaves idle.
+
+    An action is taken from ``actions`` only when a thread is free, so they may come from a long generator.
+    """
+    results, running = [], {}
+
+    def gather(until: str) -> None:
+        for finished in wait(running, return_when=until).done:
+            results[running.pop(finished)] = finished.result()
+
+    with ThreadPoolExecutor(at_once) as pool:
+        for number, action in enumerate(actions):
+            results.append(None)
+            running[pool.submit(inheritable_thread_target(spark)(action))] = number
+            if len(running) == at_once:
+                gather(FIRST_COMPLETED)
+        gather(ALL_COMPLETED)
+    return results

@@ -6,6 +6,12 @@ from matchform.session import build_session
 from tests.support import large_data_paths, write_tables
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(local_cores=4, settings={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
@@ -16,13 +22,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
     """Sample tables with every kind of dirt, and enough fixtures for a model to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture
