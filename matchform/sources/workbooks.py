@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from matchform.runtime import spread
 from matchform.sources import sheet
+from matchform.sources.folders import read_folder
 
 # The helper travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sheet)
@@ -26,10 +27,9 @@ _SHEET_ROWS = """
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the ``.xlsx`` files of a folder as a ``workbooks`` table, saved when they were last modified."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
-    return found.select(
+    return read_folder(spark, folder, ".xlsx").select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"),
+        F.col("modified").alias("saved_at"),
         F.col("content").alias("xlsx"),
     )
 
