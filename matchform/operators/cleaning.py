@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,29 +87,58 @@ def unreadable_rows(log: DataFrame) -> DataFrame:
     return _with_parsed(log).where(F.isnotnull("reason")).drop("parsed")
 
 
-def dropped_rows(log: DataFrame, aliases: DataFrame, precedence: Sequence[str] = SCRAPE_ORDER) -> DataFrame:
-    """Every row that ``clean_log`` leaves out, whole and unchanged, with its ``reason``.
-
-    For a superseded row, ``kept_<column>`` gives the ``precedence`` columns of the row that won. Together these
-    columns must identify a row.
-    """
-    key = ["comp", "season", "_team", "_date"]
+def _explain_drops(log: DataFrame, aliases: DataFrame, precedence: Sequence[str], winners: DataFrame) -> DataFrame:
+    """``winners`` has the key, the ``precedence`` columns and ``n_versions`` of the clean rows."""
+    key, version = ["comp", "season", "_team", "_date"], F.struct(*precedence)
+    contested = winners.where(F.col("n_versions") > 1).select(*MATCH_KEY, version, "n_versions")
     renamed = with_short_name(log.withColumn("_team", F.col("team")), aliases, "_team", precedence)
     rows = _with_parsed(renamed).withColumn("_date", F.when(F.isnull("reason"), F.col("parsed.match_date")))
-    version = F.struct(*precedence)
-    contested = (
-        rows.where(F.isnull("reason"))
-        .groupBy(*key)
-        .agg(F.max(version).alias("_kept"), F.count("*").alias("_versions"))
-        .where(F.col("_versions") > 1)
-    )
-    explained = lookup(rows, materialize(contested), key, precedence).withColumn(
+    explained = lookup(rows, materialize(contested.toDF(*key, "_kept", "_versions")), key, precedence).withColumn(
         "reason", F.coalesce("reason", F.when(version < F.col("_kept"), "superseded"))
     )
     kept = [F.col("_kept")[name].alias(f"kept_{name}") for name in precedence]
     return explained.where(F.isnotnull("reason")).select(*log.columns, "reason", *kept)
 
 
+def _counted_versions(usable: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    return latest_per_key(usable, MATCH_GROUP, precedence, F.count("*").alias("n_versions"))
+
+
+def dropped_rows(log: DataFrame, aliases: DataFrame, precedence: Sequence[str] = SCRAPE_ORDER) -> DataFrame:
+    """Every row that ``clean_log`` leaves out, whole and unchanged, with its ``reason``.
+
+    For a superseded row, ``kept_<column>`` gives the ``precedence`` columns of the row that won. Together these
+    columns must identify a row.
+    """
+    keys = usable_rows(log, aliases, precedence).select(*MATCH_KEY, *precedence)
+    return _explain_drops(log, aliases, precedence, _counted_versions(keys, precedence))
+
+
+@dataclass(frozen=True)
+class SortedLog:
+    """A log whose ``clean`` rows are stored, each with the ``n_versions`` that its match had."""
+
+    log: DataFrame
+    aliases: DataFrame
+    precedence: Sequence[str]
+    clean: DataFrame
+
+    def dropped_rows(self) -> DataFrame:
+        """As the function of that name, but with a single further scan of the log."""
+        return _explain_drops(self.log, self.aliases, self.precedence, self.clean)
+
+
+def sort_out(
+    log: DataFrame,
+    aliases: DataFrame,
+    precedence: Sequence[str] = SCRAPE_ORDER,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> SortedLog:
+    """Clean the log in one scan and ``store`` the result, for jobs that want both the kept and the dropped rows."""
+    clean = store(_counted_versions(usable_rows(log, aliases, precedence), precedence))
+    return SortedLog(log, aliases, precedence, clean)
+
+
 def team_seasons(rows: DataFrame) -> DataFrame:
     """The distinct teams of every league season."""
     return rows.select(*TEAM_SEASON).distinct()

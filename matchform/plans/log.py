@@ -1,37 +1,46 @@
-"""Jobs that store, clean and order the match log."""
+"""Jobs that store, clean and order the match log. Where given, ``log_path`` takes the place of ``match_log``."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.columns import CLEAN_LOG, MATCH_KEY, TEAM_SEASON
-from matchform.operators.cleaning import clean_log, dropped_rows, fail_on_any, unreadable_rows, without_nan
+from matchform.operators.cleaning import dropped_rows, fail_on_any, sort_out, unreadable_rows, without_nan
 from matchform.operators.ordering import with_category_code, with_dense_index
 from matchform.plans.inputs import load_clean_log
-from matchform.runtime import materialize, run_together
+from matchform.runtime import materialize
 from matchform.sources import log_files
 from matchform.sources.tables import OutputFolder, check_schema, read_table
 
 
 def write_match_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, season: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    log_path: str | None = None,
+    season: int | None = None,
 ) -> DataFrame:
     """Store the raw log split by season, with NaN made null, and return the stored table.
 
     Only the seasons present in the input, or only ``season``, are replaced.
     """
-    check_schema(spark, data_dir, "match_log")
-    log = without_nan(read_table(spark, data_dir, "match_log"))
+    check_schema(spark, data_dir, "match_log", log_path)
+    log = without_nan(read_table(spark, data_dir, "match_log", log_path))
     path = OutputFolder(spark, output_dir).table_path("match_log_by_season")
     log_files.write_seasons(log if season is None else log.where(F.col("season") == season), path)
     return log_files.read_seasons(spark, path)
 
 
-def match_log_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def match_log_csv_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, log_path: str | None = None
+) -> DataFrame:
     """Export the raw log as CSV files for spreadsheet users, and return what loading them gives."""
     path = OutputFolder(spark, output_dir).path("match_log.csv")
-    log_files.write_csv(without_nan(read_table(spark, data_dir, "match_log")), path)
+    log_files.write_csv(without_nan(read_table(spark, data_dir, "match_log", log_path)), path)
     return log_files.read_csv(spark, path)
 
 
@@ -42,22 +51,25 @@ def match_log_preview(spark: SparkSession, data_dir: str, *, rows: int = 5) -> D
 
 
 def clean_match_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    log_path: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """One typed row per team and match, with one spelling per team.
 
     Stores ``clean_log`` and, for every row left out, ``rejected_rows``. With ``strict``, an unreadable row fails
     the job before anything is written; a row that a later scrape supersedes does not.
     """
-    log, aliases = read_table(spark, data_dir, "match_log"), read_table(spark, data_dir, "team_aliases")
+    log, aliases = read_table(spark, data_dir, "match_log", log_path), read_table(spark, data_dir, "team_aliases")
     if strict:
         fail_on_any(unreadable_rows(log), "The match log has unreadable rows")
     out = OutputFolder(spark, output_dir)
-    writes = [
-        lambda: out.write("clean_log", clean_log(log, aliases).select(*CLEAN_LOG, "log_id")),
-        lambda: out.write("rejected_rows", dropped_rows(log, aliases)),
-    ]
-    return run_together(spark, writes)[0]
+    sorted_log = sort_out(log, aliases, store=partial(out.write, "clean_log"))
+    out.write("rejected_rows", sorted_log.dropped_rows())
+    return sorted_log.clean.select(*CLEAN_LOG, "log_id")
 
 
 def match_log_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

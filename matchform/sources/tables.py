@@ -25,9 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
     return spark.read.schema(SCHEMAS[name]).parquet(path or table_path(data_dir, name))
 
 
-def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
+def check_schema(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> None:
     """Fail unless the stored table has every declared column. A plain scan reads an absent one as null."""
-    stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+    stored = dict(spark.read.parquet(path or table_path(data_dir, name)).dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'absent')}"
         for field in StructType.fromDDL(SCHEMAS[name])
