@@ -41,6 +41,21 @@ def apply_updates(log: StoredTable, updates: DataFrame) -> None:
     log.rewrite(log.partitions_of(updates), lambda stored: merge_versions(stored, updates))
 
 
+def quarantine(rejected: DataFrame, path: str, shards: int) -> None:
+    """Add rejected updates to the stored table at ``path``, each once however often it is delivered.
+
+    Copies of an update were scraped in the same month, so only the ids of those months' partitions are read.
+    """
+    month = F.coalesce(F.year("scraped_at") * 100 + F.month("scraped_at"), F.lit(0))
+    rows = rejected.dropDuplicates(["update_id"]).withColumn("month", month)
+    table = StoredTable.open(rows.sparkSession, path)
+    if table is None:
+        StoredTable.create(rows, path, shards, "month")
+        return
+    partitions = table.partitions_of(rows)
+    table.append(rows.join(table.read(partitions), "update_id", "left_anti"), partitions)
+
+
 def refresh_features(
     log: StoredTable, ranks: StoredTable, model_table: StoredTable, updates: DataFrame, prior_ranks: DataFrame
 ) -> None:

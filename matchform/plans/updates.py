@@ -1,4 +1,7 @@
-"""Jobs that fold later scrapes into stored tables. The first run in an output folder builds those tables."""
+"""Jobs that fold later scrapes into stored tables. The first run in an output folder builds those tables.
+
+That run also fixes into how many ``shards`` each season is cut; by default, this follows the size of the log.
+"""
 
 from __future__ import annotations
 
@@ -6,47 +9,68 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators.cleaning import clean_log, unreadable_rows
 from matchform.operators.features import build_features
-from matchform.operators.updates import MERGED_LOG, UPDATE_ORDER, apply_updates, before_updates, refresh_features
+from matchform.operators.updates import (
+    MERGED_LOG,
+    UPDATE_ORDER,
+    apply_updates,
+    before_updates,
+    quarantine,
+    refresh_features,
+)
 from matchform.plans.inputs import load_clean_log
 from matchform.runtime import materialize, run_together
-from matchform.sources.stored import StoredTable
+from matchform.sources.stored import StoredTable, shards_for
 from matchform.sources.tables import OutputFolder, read_table
 
 
-def open_stored_log(data_dir: str, out: OutputFolder) -> StoredTable:
+def open_stored_log(data_dir: str, out: OutputFolder, shards: int | None = None) -> StoredTable:
     """The table ``stored_log`` in the output folder, made from the cleaned ``match_log`` if it is not there yet."""
     path = out.table_path("stored_log")
-    stored = StoredTable.open(out.spark, path)
-    return stored or StoredTable.create(before_updates(load_clean_log(out.spark, data_dir)), path)
+    if stored := StoredTable.open(out.spark, path):
+        return stored
+    shards = shards or shards_for(read_table(out.spark, data_dir, "match_log"))
+    return StoredTable.create(before_updates(load_clean_log(out.spark, data_dir)), path, shards, split_by="team")
 
 
-def _prepare(data_dir: str, out: OutputFolder, updates_path: str | None) -> tuple[StoredTable, DataFrame]:
+def _prepare(
+    data_dir: str, out: OutputFolder, updates_path: str | None, shards: int | None
+) -> tuple[StoredTable, DataFrame]:
     """The stored log, and the newest usable update of each match. The unreadable ones are quarantined."""
     raw = read_table(out.spark, data_dir, "match_updates", updates_path)
     aliases = read_table(out.spark, data_dir, "team_aliases")
     steps = [
-        lambda: open_stored_log(data_dir, out),
+        lambda: open_stored_log(data_dir, out, shards),
         lambda: materialize(clean_log(raw, aliases, UPDATE_ORDER)),
-        lambda: out.write("rejected_updates", unreadable_rows(raw).dropDuplicates(["update_id"])),
+        lambda: quarantine(unreadable_rows(raw), out.table_path("rejected_updates"), shards_for(raw)),
     ]
     log, updates, _ = run_together(out.spark, steps)
     return log, updates
 
 
 def upsert_match_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, updates_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    updates_path: str | None = None,
+    shards: int | None = None,
 ) -> DataFrame:
     """Merge new results, corrections and missed matches into ``stored_log``, and return that table.
 
-    Updates come from ``updates_path`` or ``match_updates``. Unreadable ones are stored as ``rejected_updates``.
+    Updates come from ``updates_path`` or ``match_updates``. Unreadable ones gather in ``rejected_updates``.
     """
-    log, updates = _prepare(data_dir, OutputFolder(spark, output_dir), updates_path)
+    log, updates = _prepare(data_dir, OutputFolder(spark, output_dir), updates_path, shards)
     apply_updates(log, updates)
     return log.read().select(MERGED_LOG)
 
 
 def refresh_match_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, updates_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    updates_path: str | None = None,
+    shards: int | None = None,
 ) -> DataFrame:
     """Merge updates as ``upsert_match_log`` does, then redo only the affected part of ``stored_features``.
 
@@ -54,15 +78,15 @@ def refresh_match_features(
     """
     out = OutputFolder(spark, output_dir)
     prior_ranks = read_table(spark, data_dir, "prior_ranks")
-    log, updates = _prepare(data_dir, out, updates_path)
+    log, updates = _prepare(data_dir, out, updates_path, shards)
 
     ranks_path, features_path = out.table_path("stored_ranks"), out.table_path("stored_features")
     ranks, model_table = StoredTable.open(spark, ranks_path), StoredTable.open(spark, features_path)
     if ranks is None or model_table is None:
         built = build_features(log.read(), prior_ranks)
         creations = [
-            lambda: StoredTable.create(built.ranks, ranks_path),
-            lambda: StoredTable.create(built.model_table, features_path),
+            lambda: StoredTable.create(built.ranks, ranks_path, log.shards),
+            lambda: StoredTable.create(built.model_table, features_path, log.shards),
         ]
         ranks, model_table = run_together(spark, creations)
 

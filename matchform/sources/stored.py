@@ -1,125 +1,171 @@
-"""Partitioned Parquet tables that are changed in place, a few partitions at a time."""
+"""Partitioned Parquet tables that are changed a few partitions at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchform.operators.keyed import among, not_among
-from matchform.runtime import shuffle_partitions
+from matchform.runtime import estimated_bytes, shuffle_partitions, small_table
 from matchform.sources import files
 
-_CORES_PER_SHARD = 8
+# Of all periods together. With ten seasons, a partition then has about 100 MB.
+_BYTES_PER_SHARD = 1 << 30
+_FEWEST_SHARDS = 4
+
+
+def shards_for(rows: DataFrame) -> int:
+    """A number of shards that suits a table the size of ``rows``, which should be a plain scan."""
+    return max(_FEWEST_SHARDS, math.ceil(estimated_bytes(rows) / _BYTES_PER_SHARD))
 
 
 class StoredTable:
-    """A plain Parquet table in folders ``<period>=<value>/shard=<hash of one column>``.
+    """Parquet files in partitions ``<period>=<value>/shard=<hash of some columns>``, read with ``read_stored``.
 
-    A change reads and rewrites only the folders it touches. Spark's dynamic overwrite can lose a folder if it
-    is stopped while committing, so the new contents are first staged and noted as pending. Opening the table
-    finishes a pending change. There must be one writer at a time.
+    A change reads and writes only the partitions that it touches, and writes them once. Each partition has two
+    folders. The change goes to the one not in use, and then ``_state`` files say which is current. So a stop at
+    any point leaves either the old table or the new one. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: dict):
-        self._spark = spark
-        self._path = path
-        self._staged = f"{path}/_merge/staged"
-        self._pending = f"{path}/_merge/pending.json"
-        self._schema = StructType.fromJson(layout["schema"])
-        self._period, self._shard_by, self._shards = layout["period"], layout["shard_by"], layout["shards"]
+    def __init__(self, spark: SparkSession, path: str, state: dict):
+        self._spark, self._path, self._state = spark, path, state
+        self._schema = StructType.fromJson(state["schema"])
+        self._partition_by = [*filter(None, [state["period"]]), "shard"]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable | None:
         """The table at ``path``, or None if none was ever completely created there."""
-        layout = files.read_json(spark, f"{path}/_layout.json")
-        if layout is None:
-            return None
-        table = cls(spark, path, layout)
-        table._publish(files.read_json(spark, table._pending))
-        return table
+        states = filter(None, (files.read_json(spark, f"{path}/_state{turn}.json") for turn in (0, 1)))
+        state = max(states, key=lambda state: state["version"], default=None)
+        return state and cls(spark, path, state)
 
     @classmethod
     def create(
-        cls, rows: DataFrame, path: str, period: str = "season", shard_by: str = "comp", shards: int | None = None
+        cls,
+        rows: DataFrame,
+        path: str,
+        shards: int,
+        period: str | None = "season",
+        shard_by: str = "comp",
+        split_by: str | None = None,
     ) -> StoredTable:
-        """Store ``rows`` as a new table. By default, the number of shards follows the size of the cluster."""
-        spark = rows.sparkSession
-        shards = shards or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_SHARD)
-        layout = {"period": period, "shard_by": shard_by, "shards": shards, "schema": rows.schema.jsonValue()}
-        table = cls(spark, path, layout)
-        table._write(table._laid_out(rows), path, "static")
-        files.write_json(spark, f"{path}/_layout.json", layout)
+        """Store ``rows`` as a new table.
+
+        With ``split_by``, the rows of one ``shard_by`` value are split by that column over a few of the shards. A
+        large league then spans several, and a change to a small one still touches only those few.
+        """
+        splits = max(math.isqrt(shards // 2), 1) if split_by else 1
+        layout = {"period": period, "shard_by": shard_by, "split_by": split_by, "shards": shards, "splits": splits}
+        table = cls(rows.sparkSession, path, {**layout, "schema": rows.schema.jsonValue(), "version": 0, "slots": {}})
+        table._write(rows, F.lit(0), "overwrite", "static")
+        first_slot = table._folder("", 0)
+        written = table._reader().parquet(first_slot).inputFiles() if files.exists(table._spark, first_slot) else []
+        table._publish({file.rpartition("/slot=0/")[2].rpartition("/")[0]: 0 for file in written})
         return table
 
+    @property
+    def shards(self) -> int:
+        return self._state["shards"]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The folders that ``rows`` belong in; at most periods times shards."""
-        return [row[0] for row in self._sharded(rows).select(self._folder()).distinct().collect()]
+        """The partitions that ``rows`` belong in; at most periods times shards. The rows may lack ``split_by``."""
+        return [row[0] for row in self._sharded(rows).select(self._partition()).distinct().collect()]
+
+    def within(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` that belong in the given partitions."""
+        return self._sharded(rows).where(self._partition().isin(list(partitions))).drop("shard")
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """Scan the whole table, or only the given partitions."""
-        rows = self._scan(self._path)
-        if partitions is not None:
-            rows = rows.where(self._folder().isin(list(partitions)))
-        return rows.select(self._schema.names)
+        """Scan the whole table, or only the given partitions. No other folder is even listed."""
+        slots = self._state["slots"]
+        wanted = slots if partitions is None else partitions
+        folders = [self._folder(name, slots[name]) for name in wanted if name in slots]
+        if not folders:
+            return small_table(self._spark, [], self._schema.toNullable().toDDL())
+        return self._reader().parquet(*folders).select(self._schema.names)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that equal a row of ``keys`` in all its columns, read from their partitions alone."""
         return among(self.read(self.partitions_of(keys)), keys)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored ones. Repeating this after a stop can add some of them twice."""
-        self._laid_out(rows).write.mode("append").partitionBy(self._period, "shard").parquet(self._path)
+    def append(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Add rows to ``partitions`` without touching the stored ones. Repeating this after a stop can double some."""
+        new = [name for name in partitions if name not in self._state["slots"]]
+        for name in new:
+            files.make_folder(self._spark, self._folder(name, 0))
+        if new:
+            self._publish(dict.fromkeys(new, 0))
+        if partitions:
+            self._write(rows, self._slot({name: self._state["slots"][name] for name in partitions}), "append", "static")
 
     def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``partitions`` by what ``change`` makes of them."""
-        if partitions:
-            self._write(self._laid_out(change(self.read(partitions))), self._staged, "static")
-            files.write_json(self._spark, self._pending, list(partitions))
-            self._publish(partitions)
+        if not partitions:
+            return
+        spare = {name: 1 - self._state["slots"].get(name, 0) for name in partitions}
+        before = {name: self._files(name, slot) for name, slot in spare.items()}
+        self._write(change(self.read(partitions)), self._slot(spare), "overwrite", "dynamic")
+        # A dynamic overwrite skips the partitions that have no rows any more.
+        no_rows = self.read([]).drop(*self._partition_by)
+        for name, slot in spare.items():
+            if self._files(name, slot) == before[name]:
+                no_rows.write.mode("overwrite").parquet(self._folder(name, slot))
+        self._publish(spare)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``, which must all match one."""
         self.rewrite(self.partitions_of(keys), lambda stored: not_among(stored, keys).unionByName(rows))
 
-    def _publish(self, partitions: Sequence[str] | None) -> None:
-        if not partitions:
-            return
-        staged = self._scan(self._staged)
-        self._write(staged, self._path, "dynamic")
-        # A dynamic overwrite skips the partitions that have no rows any more.
-        filled = {"/".join(file.split("/")[-3:-1]) for file in staged.inputFiles()}
-        no_rows = staged.drop(self._period, "shard").limit(0)
-        for partition in set(partitions) - filled:
-            no_rows.write.mode("overwrite").parquet(f"{self._path}/{partition}")
-        files.write_json(self._spark, self._pending, [])
+    def _publish(self, slots: Mapping[str, int]) -> None:
+        """The two state files are written by turns, so one that is cut short leaves the one before it in force."""
+        state = {**self._state, "version": self._state["version"] + 1, "slots": {**self._state["slots"], **slots}}
+        files.write_json(self._spark, f"{self._path}/_state{state['version'] % 2}.json", state)
+        self._state = state
 
-    def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(StructType(list(self._schema)).add("shard", "integer")).parquet(path)
+    def _write(self, rows: DataFrame, slot: Column, mode: str, overwrite_mode: str) -> None:
+        # Rebalancing gathers each partition into few files, and splits a large one among many tasks. With few
+        # shuffle partitions, several would hash to one task.
+        tasks = max(shuffle_partitions(self._spark), 128)
+        laid_out = self._sharded(rows.select(self._schema.names)).hint("rebalance", tasks, *self._partition_by)
+        writer = laid_out.withColumn("slot", slot).write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy("slot", *self._partition_by).parquet(f"{self._path}/_rows")
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self._period, "shard").parquet(path)
+    def _reader(self) -> DataFrameReader:
+        schema = StructType(list(self._schema)).add("shard", "integer").add("slot", "integer")
+        return self._spark.read.schema(schema).option("basePath", f"{self._path}/_rows")
 
-    def _sharded(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shard", F.pmod(F.xxhash64(self._shard_by), F.lit(self._shards)).cast("int"))
+    def _folder(self, partition: str, slot: int) -> str:
+        return f"{self._path}/_rows/slot={slot}/{partition}"
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each folder's rows into few files. Rebalancing splits a large folder among many tasks."""
-        # With few shuffle partitions, several folders would hash to one task.
-        slots = max(shuffle_partitions(self._spark), 128)
-        return self._sharded(rows.select(self._schema.names)).hint("rebalance", slots, self._period, "shard")
+    def _files(self, partition: str, slot: int) -> set[str]:
+        folder = self._folder(partition, slot)
+        listing = files.list_files(self._spark, folder) if files.exists(self._spark, folder) else []
+        return {path for path, *_ in listing}
 
-    def _folder(self) -> Column:
-        parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in (self._period, "shard")]
+    def _slot(self, slots: Mapping[str, int]) -> Column:
+        return self._partition().isin([name for name, slot in slots.items() if slot]).cast("int")
+
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        split_by, splits = self._state["split_by"], self._state["splits"]
+        if split_by in rows.columns:
+            split = F.pmod(F.xxhash64(split_by), F.lit(splits))
+        else:
+            split = F.explode(F.lit(list(range(splits)))) if splits > 1 else F.lit(0)
+        group = F.pmod(F.xxhash64(self._state["shard_by"]), F.lit(self.shards // splits))
+        return rows.withColumn("shard", split).withColumn("shard", (group * splits + F.col("shard")).cast("int"))
+
+    def _partition(self) -> Column:
+        parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partition_by]
         return F.concat_ws("/", *parts)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored table without acting as its writer. It may have no rows yet."""
-    layout = files.read_json(spark, f"{path}/_layout.json")
-    if layout is None:
+    """Scan the current rows of a stored table. The scan stays valid until a partition has changed twice more."""
+    table = StoredTable.open(spark, path)
+    if table is None:
         raise FileNotFoundError(f"No stored table at {path}")
-    return StoredTable(spark, path, layout).read()
+    return table.read()

@@ -10,6 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchform.runtime import small_table
 from matchform.sources.schemas import SCHEMAS
+from matchform.sources.stored import shards_for
+
+# How often the partitions that a batch appends to are cleared of old versions and gathered into few files.
+BATCHES_PER_COMPACTION = 20
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,6 +37,10 @@ class Feed:
         # By default Spark skips a file that is a week older than the newest one it has seen.
         return reader.option("maxFileAge", "36500d").parquet(self.source_dir)
 
+    def shards(self, spark: SparkSession, table: str) -> int:
+        """A number of shards that suits the files that have arrived so far."""
+        return shards_for(spark.read.schema(SCHEMAS[table]).parquet(self.source_dir))
+
     def start(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``handle`` for each batch. After a stop the unfinished batch comes again, so it must be repeatable."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -48,6 +56,11 @@ class Feed:
             settings.unset(_STATE_STORE)
 
 
+def is_compaction_due(batch_id: int) -> bool:
+    """Whether this batch should rewrite the partitions that it would otherwise append to."""
+    return (batch_id + 1) % BATCHES_PER_COMPACTION == 0
+
+
 def no_rows(spark: SparkSession, table: str) -> DataFrame:
     """An empty batch of ``table``, from which a stream derives the shape of its outputs."""
     return small_table(spark, [], SCHEMAS[table])

@@ -1,7 +1,8 @@
 """Streams of scraped match rows.
 
 A correction may come any time later, so no watermark could ever release a row from streaming state. The matches
-are kept in a partitioned table instead, and a batch recomputes only what it touches.
+are kept in a partitioned table instead, and a batch recomputes only what it touches. The first start fixes
+into how many ``shards`` each season is cut; by default, this follows the size of the data that is there.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchform.columns import LEAGUE_SEASON, MATCH_GROUP, TEAM_SEASON
@@ -19,37 +19,27 @@ from matchform.operators.cleaning import SCRAPE_ORDER, unreadable_rows, usable_r
 from matchform.operators.form import current_form
 from matchform.operators.keyed import among, latest_per_key
 from matchform.operators.pairing import home_pairs
-from matchform.operators.updates import UPDATE_ORDER, apply_updates
+from matchform.operators.updates import UPDATE_ORDER, apply_updates, quarantine
 from matchform.plans.updates import open_stored_log
 from matchform.runtime import cached, run_together
-from matchform.sources import files
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import OutputFolder, read_table, table_path
-from matchform.streaming.arrivals import Feed, append_batch, no_rows
+from matchform.streaming.arrivals import Feed, is_compaction_due, no_rows
 
-# How often the folders that a batch appends to are cleared of old versions and gathered into few files.
-BATCHES_PER_COMPACTION = 20
 
-
-def _quarantine(rejected: DataFrame, path: str, batch_id: int) -> None:
-    """Append the rejected updates that no earlier batch has brought."""
-    spark, new = rejected.sparkSession, rejected.dropDuplicates(["update_id"])
-    if files.exists(spark, path):
-        known = spark.read.schema("update_id bigint, batch bigint").parquet(path).where(F.col("batch") != batch_id)
-        new = new.join(known, "update_id", "left_anti")
-    append_batch(new, path, batch_id)
-
-
-def stream_match_upserts(spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed) -> StreamingQuery:
-    """Keep ``stored_log`` current as update files arrive. Unreadable updates go to ``rejected_update_batches``."""
+def stream_match_upserts(
+    spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed, shards: int | None = None
+) -> StreamingQuery:
+    """Keep ``stored_log`` current as update files arrive. Unreadable updates gather in ``rejected_updates``."""
     out = OutputFolder(spark, output_dir)
-    log = open_stored_log(data_dir, out)
+    log = open_stored_log(data_dir, out, shards)
     aliases = read_table(spark, data_dir, "team_aliases")
+    reject_shards = feed.shards(spark, "match_updates")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         steps = [
             lambda: apply_updates(log, usable_rows(batch, aliases, UPDATE_ORDER)),
-            lambda: _quarantine(unreadable_rows(batch), out.table_path("rejected_update_batches"), batch_id),
+            lambda: quarantine(unreadable_rows(batch), out.table_path("rejected_updates"), reject_shards),
         ]
         run_together(batch.sparkSession, steps)
 
@@ -85,19 +75,22 @@ _FIXTURE_PAIRS = _View(
 )
 
 
-def _maintain(spark: SparkSession, data_dir: str, output_dir: str, feed: Feed, view: _View) -> StreamingQuery:
+def _maintain(
+    spark: SparkSession, data_dir: str, output_dir: str, feed: Feed, shards: int | None, view: _View
+) -> StreamingQuery:
     """Append each batch to ``<name>_versions``, then derive the keys that it touches from their newest versions."""
     aliases = read_table(spark, data_dir, "team_aliases")
     empty = usable_rows(no_rows(spark, view.source), aliases, view.precedence)
     versions_path, view_path = table_path(output_dir, f"{view.name}_versions"), table_path(output_dir, view.name)
-    versions = StoredTable.open(spark, versions_path) or StoredTable.create(empty, versions_path)
-    derived = StoredTable.open(spark, view_path) or StoredTable.create(view.derive(empty), view_path)
+    layout = {"shards": shards or feed.shards(spark, view.source), "split_by": view.scope[-1]}
+    versions = StoredTable.open(spark, versions_path) or StoredTable.create(empty, versions_path, **layout)
+    derived = StoredTable.open(spark, view_path) or StoredTable.create(view.derive(empty), view_path, **layout)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(view.newest(usable_rows(batch, aliases, view.precedence))) as arrived:
             partitions = versions.partitions_of(arrived)
-            versions.append(arrived)
-            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            versions.append(arrived, partitions)
+            if is_compaction_due(batch_id):
                 versions.rewrite(partitions, view.newest)
             touched = arrived.select(view.scope)
             derived.replace(touched, view.derive(view.newest(among(versions.read(partitions), touched))))
@@ -105,11 +98,15 @@ def _maintain(spark: SparkSession, data_dir: str, output_dir: str, feed: Feed, v
     return feed.start(feed.read(spark, view.source), update)
 
 
-def stream_team_form(spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed) -> StreamingQuery:
+def stream_team_form(
+    spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed, shards: int | None = None
+) -> StreamingQuery:
     """Keep ``team_form``, each team's form and unbeaten run ahead of its next match, current as log files arrive."""
-    return _maintain(spark, data_dir, output_dir, feed, _TEAM_FORM)
+    return _maintain(spark, data_dir, output_dir, feed, shards, _TEAM_FORM)
 
 
-def stream_fixture_pairs(spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed) -> StreamingQuery:
+def stream_fixture_pairs(
+    spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed, shards: int | None = None
+) -> StreamingQuery:
     """Keep ``fixture_pairs`` current as the home and away rows of fixtures arrive separately in update files."""
-    return _maintain(spark, data_dir, output_dir, feed, _FIXTURE_PAIRS)
+    return _maintain(spark, data_dir, output_dir, feed, shards, _FIXTURE_PAIRS)

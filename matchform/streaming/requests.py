@@ -60,7 +60,7 @@ def stream_request_counts(
         return counts.withColumns({"month": month, "last_batch": F.lit(batch_id).cast("bigint")})
 
     path, empty = table_path(output_dir, "request_counts"), counts_of(no_rows(spark, "predict_requests"), 0)
-    table = StoredTable.open(spark, path) or StoredTable.create(empty, path, "month", "status", shards=1)
+    table = StoredTable.open(spark, path) or StoredTable.create(empty, path, 1, "month", "status")
 
     def count(batch: DataFrame, batch_id: int) -> None:
         with cached(batch), cached(counts_of(batch, batch_id)) as counts:

@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from matchform.operators.features import compared_sides
 from matchform.plans import audits, evaluation, features, log, shooting
 from matchform.plans.inputs import load_clean_log
@@ -58,5 +61,18 @@ def test_cleaning_reads_only_the_columns_that_a_job_needs(spark, sample_dir):
 
 
 def test_a_stored_table_scans_only_the_wanted_folders(spark, sample_dir, out):
-    table = StoredTable.create(load_clean_log(spark, sample_dir), out)
-    assert re.search(r"PartitionFilters: \[[^\]]", executed_plan(table.read(["season=2025/shard=0"])))
+    table = StoredTable.create(load_clean_log(spark, sample_dir), out, shards=1)
+    assert {file.split("/")[-3] for file in table.read(["season=2025/shard=0"]).inputFiles()} == {"season=2025"}
+
+
+@pytest.mark.parametrize("job", [log.clean_match_log, features.match_features])
+def test_cleaning_with_a_quarantine_scans_the_raw_log_twice(spark, sample_dir, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    job(spark, sample_dir)
+    assert len(re.findall(r"Relation \[log_id#.*round_label#", "\n".join(plans))) == 2

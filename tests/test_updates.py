@@ -3,8 +3,9 @@ from datetime import timedelta
 
 import pytest
 
+from matchform.plans.inputs import load_model_table
 from matchform.plans.updates import refresh_match_features, upsert_match_log
-from matchform.sources.stored import StoredTable
+from matchform.sources.stored import StoredTable, read_stored
 from tests.odd_tables import odd_tables
 from tests.support import (
     SCRAPED,
@@ -58,7 +59,28 @@ def test_the_newest_version_wins_whole_however_often_updates_are_applied(spark,
     for _ in range(2):
         merged = pick(upsert_match_log(spark, folder, out), "round_no", "gf", "origin", "update_id")
         assert merged == [(1, 1, "kept", None), (2, 8, "updated", 2), (3, None, "updated", 3), (4, 5, "inserted", 4)]
-    assert pick(spark.read.parquet(f"{out}/rejected_updates.parquet"), "update_id", "reason") == [(5, "no_opponent")]
+    assert pick(read_stored(spark, f"{out}/rejected_updates.parquet"), "update_id", "reason") == [(5, "no_opponent")]
+
+
+def test_each_rejected_update_is_kept_once_over_deliveries_and_reruns(spark, with_updates, out):
+    rejects = [side("Ash", None), side("Ash", "Birch", match_date="soon"), side("Ash", None, scraped_at=EARLIER)]
+    for delivery in (rejects[:2], [LOG[0], *rejects[1:]], [LOG[0], *rejects[1:]]):
+        upsert_match_log(spark, with_updates(delivery), out)
+    quarantine = read_stored(spark, f"{out}/rejected_updates.parquet")
+    assert pick(quarantine, "update_id", "reason") == [(0, "no_opponent"), (1, "bad_date"), (2, "no_opponent")]
+
+
+def test_an_update_of_one_league_leaves_the_other_shards_of_its_season_alone(spark, tables, out):
+    log = numbered(side("Ash", "Birch", comp=f"League {number}") for number in range(30))
+    before = set(upsert_match_log(spark, tables(match_log=log), out).inputFiles())
+    after = upsert_match_log(spark, tables(match_updates=[{**log[0], "update_id": 0, "gf": 9}]), out)
+    assert (len(before), len(before - set(after.inputFiles()))) == (4, 1)
+    assert pick(after, "gf") == [(1,)] * 29 + [(9,)]
+
+
+def test_the_refreshed_table_can_be_given_to_other_jobs(spark, with_updates, out):
+    refreshed = refresh_match_features(spark, with_updates(NEW_TEAMS), out, shards=8)
+    assert_same_rows(load_model_table(spark, "unused", f"{out}/stored_features.parquet"), refreshed)
 
 
 @pytest.mark.parametrize("change", CHANGES)
@@ -69,7 +91,7 @@ def test_a_refresh_equals_a_rebuild(spark, tmp_path, with_updates, change):
 
 def test_a_refresh_of_odd_tables_equals_a_rebuild(spark, tables, tmp_path, as_if_large):
     folder = tables(**odd_tables(seed=1))
-    assert_same_rows(refresh_match_features(spark, folder), rebuilt(folder, tmp_path))
+    assert_same_rows(refresh_match_features(spark, folder, shards=8), rebuilt(folder, tmp_path))
 
 
 def test_a_refresh_of_the_sample_equals_a_rebuild(spark, tmp_path, sample_dir):
