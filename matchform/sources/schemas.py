@@ -1,7 +1,5 @@
 """The declared schema of every input table, and the headers that pages and workbooks give its columns."""
 
-from matchform.columns import RAW_LOG
-
 _MATCH = """
     comp string, season int, team string, opponent string, match_date string, kickoff string,
     round_label string, day_name string, venue string, match_result string, gf int, ga int,
@@ -47,6 +45,9 @@ SCHEMAS = {
         match_result string, sh_diff double, sot_diff double, gf_diff double, ga_diff double, xg_diff double,
         xga_diff double, poss_diff double, unbeaten_streak_diff int, rank_diff int, promoted_matchup int, target int
     """,
+    "unplayed_predictions": """
+        comp string, season int, team string, match_date date, opponent string, round_no int, prediction string
+    """,
 }
 
 # For each log column: its header in pages and workbooks, and its type.
@@ -68,12 +69,9 @@ HEADERS = {
     "sot": ("SoT", "int"),
     "dist": ("Dist", "double"),
     "attendance": ("Attendance", "int"),
+    "formation": ("Formation", "string"),
     "match_report": ("Match Report", "string"),
+    "notes": ("Notes", "string"),
     "season": ("Season", "int"),
     "team": ("Team", "string"),
 }
-
-# The match log as the crawl stores it, with the page and rows that each match came from.
-CRAWLED_LOG = ", ".join(
-    [*(f"{name} {HEADERS[name][1]}" for name in RAW_LOG), "team_url string, fixture_row_no int, shooting_row_no int"]
-)

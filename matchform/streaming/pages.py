@@ -6,45 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchform.operators.crawl import FETCH_ORDER, latest_pages
-from matchform.operators.page_tables import FIXTURES, table_rows, with_table
+from matchform.operators.crawl import FETCH_ORDER
+from matchform.operators.keyed import latest_per_key
+from matchform.operators.page_tables import FIXTURES, table_rows, with_tables
 from matchform.runtime import cached
-from matchform.sources.pages import parse_pages
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import table_path
-from matchform.streaming.arrivals import Feed, no_rows
+from matchform.streaming.arrivals import Feed, is_compaction_due, no_rows
 
 
 def _extract(pages: DataFrame) -> DataFrame:
-    return with_table(parse_pages(pages), FIXTURES, "fixtures").drop("links", "tables")
+    return with_tables(pages, fixtures=FIXTURES).drop("links", "tables")
 
 
-def _newer_than_stored(fetches: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fetches that become current pages, each with the batch of the page that it replaces, if any."""
+def _newer_than_stored(fetches: DataFrame, table: StoredTable) -> DataFrame:
+    """The fetches that become current pages, each saying whether it ``replaces`` a stored one."""
     version = F.struct(*FETCH_ORDER)
-    known = stored.select("url", version.alias("stored_version"), F.col("batch").alias("stored_batch"))
-    candidates = latest_pages(fetches).join(known, "url", "left")
-    return candidates.where(F.isnull("stored_version") | (version > F.col("stored_version"))).drop("stored_version")
+    known = table.read(table.partitions_of(fetches)).select("url", version.alias("stored"))
+    candidates = latest_per_key(fetches.where(F.isnotnull("html")), ["url"], FETCH_ORDER).join(known, "url", "left")
+    newer = candidates.where(F.isnull("stored") | (version > F.col("stored")))
+    return newer.select(*fetches.columns, F.isnotnull("stored").alias("replaces"))
 
 
-def stream_page_fixtures(spark: SparkSession, output_dir: str, *, feed: Feed) -> StreamingQuery:
+def stream_page_fixtures(
+    spark: SparkSession, output_dir: str, *, feed: Feed, shards: int | None = None
+) -> StreamingQuery:
     """Keep ``page_fixtures`` current as page files arrive; ``fixture_rows`` gives its typed rows.
 
     The table has one row per address, also for a page without fixtures, so that an older fetch arriving late is
-    recognised and never parsed. Pages are stored under the batch that brought them, and an earlier folder is
-    rewritten only when one of its pages is fetched again.
+    recognised and never parsed. Addresses are hashed into a fixed number of ``shards``. New pages are appended,
+    and a shard is rewritten only when one of its pages is fetched again, or now and then to gather its files.
     """
-    path = table_path(output_dir, "page_fixtures")
-    empty = no_rows(spark, "site_pages").withColumn("batch", F.lit(0))
-    table = StoredTable.open(spark, path) or StoredTable.create(_extract(empty).limit(0), path, "batch", "url")
+    path, empty = table_path(output_dir, "page_fixtures"), _extract(no_rows(spark, "site_pages")).limit(0)
+    shards = shards or feed.shards(spark, "site_pages")
+    table = StoredTable.open(spark, path) or StoredTable.create(empty, path, shards, period=None, shard_by="url")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(_newer_than_stored(batch, table.read()).withColumn("batch", F.lit(batch_id))) as newer:
-            homes = newer.select("url", F.explode(F.array_compact(F.array("batch", "stored_batch"))).alias("batch"))
-            extracted = _extract(newer.drop("stored_batch"))
-            table.rewrite(
-                table.partitions_of(homes), lambda old: old.join(newer, "url", "left_anti").unionByName(extracted)
-            )
+        with cached(_extract(_newer_than_stored(batch, table))) as newer:
+            touched = table.partitions_of(newer)
+            stale = touched if is_compaction_due(batch_id) else table.partitions_of(newer.where("replaces"))
+            growing = sorted(set(touched) - set(stale))
+            changed = table.within(newer.drop("replaces"), stale)
+            table.rewrite(stale, lambda old: old.join(changed, "url", "left_anti").unionByName(changed))
+            table.append(table.within(newer, growing), growing)
 
     return feed.start(feed.read(spark, "site_pages"), update)
 

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from matchform.cli import build_parser, jobs, main
-from tests.support import run_sql, write_file
+from matchform.sources.log_files import read_csv, read_seasons
+from tests.support import assert_same_rows, run_sql, write_file
 
 
 def test_every_job_explains_itself(capsys):
@@ -33,6 +34,27 @@ def test_features_then_training_then_scoring(spark, sample_dir, out, tmp_path):
         assert spark.read.parquet(f"{out}/{table}.parquet").count() == len({row["request_id"] for row in asked})
 
 
+def test_a_saved_crawl_feeds_the_feature_job_and_the_exports(spark, sample_dir, tables, out, tmp_path):
+    budget = "--candidates 1 --folds 2 --forest-trees 2 3 --forest-depths 3 --played-only".split()
+    main(["pages_to_predictions", "--data-dir", sample_dir, "--output-dir", str(tmp_path / "whole"), *budget])
+    expected = spark.read.parquet(str(tmp_path / "whole" / "match_features.parquet"))
+    assert spark.read.parquet(str(tmp_path / "whole" / "predictions.parquet")).count() == expected.count() > 0
+
+    main(["pages_to_match_log", "--data-dir", sample_dir, "--output-dir", out])
+    without_pages = tables(**{name: run_sql(sample_dir, f"FROM {name}") for name in ("team_aliases", "prior_ranks")})
+    later = ["--data-dir", without_pages, "--output-dir", out, "--log-path", f"{out}/crawled_log.parquet"]
+    for job in ("match_features", "saved_crawl_to_features"):
+        main([job, *later])
+        assert_same_rows(spark.read.parquet(f"{out}/match_features.parquet"), expected)
+
+    main(["write_match_log", *later])
+    main(["match_log_csv_roundtrip", *later])
+    for exported in (
+        read_seasons(spark, f"{out}/match_log_by_season.parquet"), read_csv(spark, f"{out}/match_log.csv")
+    ):
+        assert_same_rows(exported, spark.read.parquet(f"{out}/crawled_log.parquet"))
+
+
 def test_a_report_is_printed_or_stored(spark, sample_dir, out, capsys):
     main(["match_log_preview", "--data-dir", sample_dir])
     assert "log_id" in capsys.readouterr().out
