@@ -8,14 +8,15 @@ from __future__ import annotations
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.columns import LABEL, MATCH_KEY, PREDICTORS
-from matchform.functions.outcomes import is_played, outcome_text
+from matchform.functions.outcomes import is_played, outcome_text, win_label
 from matchform.models.answers import answer_requests
 from matchform.models.estimators import FIXED_FOREST, fit, with_prediction
 from matchform.models.store import load_model, save_model
+from matchform.operators.metrics import headline_scores, outcome_counts
 from matchform.operators.requests import (
     FIXTURE_KEY,
     check_fields,
@@ -26,6 +27,7 @@ from matchform.operators.requests import (
     with_fixture,
 )
 from matchform.plans.inputs import load_features, load_fixture_index, load_model_table
+from matchform.plans.updates import upsert_match_log
 from matchform.sources.tables import OutputFolder, read_table
 
 
@@ -111,3 +113,37 @@ def predict_unplayed_fixtures(
     scored = with_prediction(model_table.where(~is_played() & F.lit(model is not None)), model)
     result = scored.select(*MATCH_KEY, "opponent", "round_no", outcome_text(F.col("predicted")).alias("prediction"))
     return OutputFolder(spark, output_dir).write("unplayed_predictions", result)
+
+
+def settle_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    predictions_path: str | None = None,
+    updates_path: str | None = None,
+) -> DataFrame:
+    """Check forecasts against the results that later scrapes bring.
+
+    The forecasts are those that ``predict_unplayed_fixtures`` stored at ``predictions_path``; without one, that job
+    runs first, before any update is read. A fixture that still has no result is neither right nor wrong. Stores
+    ``settled_predictions``, their ``settled_scores``, and what ``upsert_match_log`` stores.
+    """
+    out = OutputFolder(spark, output_dir)
+    if predictions_path is None:
+        predict_unplayed_fixtures(spark, data_dir, out.folder)
+    name = "unplayed_predictions"
+    predictions = read_table(spark, data_dir, name, predictions_path or out.table_path(name))
+
+    fixture = [*MATCH_KEY, "opponent"]
+    results = upsert_match_log(spark, data_dir, out.folder, updates_path=updates_path).select(*fixture, "match_result")
+    actual = F.when(is_played(), outcome_text(win_label()))
+    verdicts = {"actual": actual, "correct": F.col("prediction") == actual}
+    settled = out.write("settled_predictions", predictions.join(results, fixture, "left").withColumns(verdicts))
+
+    def as_class(outcome: str) -> Column:
+        return (F.col(outcome) == outcome_text(F.lit(1))).cast("int")
+
+    classes = settled.select(as_class("actual").alias("actual"), as_class("prediction").alias("predicted"))
+    out.write("settled_scores", headline_scores(outcome_counts(classes)))
+    return settled

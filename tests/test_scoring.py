@@ -1,9 +1,9 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from matchform.plans import scoring
-from tests.support import mean_recall, model_table, pick, records, request
+from tests.support import SCRAPED, fixture, mean_recall, model_table, numbered, pick, records, request, side, stop_at
 
 NOT_FOUND = "No match found for the given input. Check your team names, round, and season."
 
@@ -53,3 +53,30 @@ def test_unplayed_fixtures_are_predicted_but_not_learned_from(spark, tables):
     assert len(predictions) == 900
     assert sum(row["prediction"] == truth[row["team"]] for row in predictions) > 0.85 * 900
     assert predict(unplayed) == []
+
+
+def test_stored_forecasts_are_settled_by_the_latest_row_of_their_own_side(spark, tables, out, monkeypatch):
+    log = [row for no in range(1, 12) for row in fixture("Ash", "Birch", no, *((1, 0) if no < 5 else (None, None)))]
+    updates = [
+        *[
+            side("Ash", "Birch", 5),
+            side("Ash", "Birch", 6, gf=0),
+            side("Ash", "Birch", 7),
+            side("Ash", "Birch", 7, gf=None),
+        ],
+        *[side("Birch", "Ash", 8), side("Ash", "Cedar", 9), side("Ash", "Birch", 10, kickoff="late")],
+        side("Ash", "Birch", 11, scraped_at=SCRAPED - timedelta(days=1)),
+    ]
+    before = scoring.settle_predictions(spark, tables(match_log=numbered(log)), out)
+    assert pick(before, "round_no", "prediction", "correct") == [(no, "Win", None) for no in range(5, 10)]
+
+    stop_at(monkeypatch, scoring, "fit")
+    later = tables(match_updates=numbered(updates, "update_id") * 2)
+    settled = scoring.settle_predictions(spark, later, out, predictions_path=f"{out}/unplayed_predictions.parquet")
+    assert pick(settled, "round_no", "match_result", "actual", "correct") == [
+        (5, "W", "Win", True),
+        (6, "D", "Non-Win", False),
+        *[(no, None, None, None) for no in (7, 8, 9)],
+    ]
+    scores = spark.read.parquet(f"{out}/settled_scores.parquet")
+    assert pick(scores, "n_rows", "n_ignored", "accuracy", "win_precision") == [(2, 3, 0.5, 0.5)]
