@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.columns import LABEL, MATCH_KEY, PREDICTORS
@@ -19,9 +19,8 @@ from matchform.runtime import cached, shared_folder
 # MLlib's greatest depth, which stands in for an unlimited one.
 DEEPEST_TREE = 30
 
-# A model is held in one process and sent to every task, so it must not grow with the data. In a tree deep enough
-# to have more leaves than this, each leaf must hold its share of the rows. Smaller tables never notice.
-MOST_LEAVES = 2**14
+# Each running fit grows its trees in the heap of the process that submits it.
+_HEAP_PER_NODE = 1000
 
 _CHECKPOINT_INTERVAL = 20
 _MOST_ROWS_PER_TASK = 1_000_000
@@ -57,6 +56,10 @@ class TreeParams:
         rule = {"sqrt": math.sqrt, "log2": math.log2, None: int}[self.max_features]
         return int(rule(len(PREDICTORS)))
 
+    def expected_nodes(self, n_rows: int) -> int:
+        """Roughly how many nodes a fit on that many noisy rows grows."""
+        return self.n_estimators * min(2 ** (self.depth + 1), 1 + n_rows // (2 + self.smallest_leaf))
+
 
 # The forest used wherever nothing is tuned.
 FIXED_FOREST = TreeParams(n_estimators=100, max_depth=10, min_samples_split=5)
@@ -69,7 +72,6 @@ def _classifier(params: TreeParams, seed: int) -> Estimator:
         "predictionCol": "_class",
         "maxDepth": params.depth,
         "minInstancesPerNode": params.smallest_leaf,
-        "minWeightFractionPerNode": 1 / MOST_LEAVES if 2**params.depth > MOST_LEAVES else 0.0,
         "featureSubsetStrategy": str(params.predictors_per_split),
         "seed": seed,
         # Remembering each row's node saves sending the growing trees to every task at every level.
@@ -93,32 +95,44 @@ def _training_tasks(n_rows: int, one_of_many: bool) -> int:
     return max(2 ** round(math.log2(max(1.0, fastest))), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
 
-def training_set(rows: DataFrame, keep: Sequence[str] = (), one_of_many: bool = False) -> DataFrame:
-    """The predictors, the label and ``keep``, in a layout that depends on the rows alone.
+def fits_at_once(spark: SparkSession, candidates: Sequence[TreeParams], n_rows: int) -> int:
+    """How many such fits on ``n_rows`` each it takes to fill the cluster's cores, as far as the heap allows."""
+    to_fill = math.ceil(spark.sparkContext.defaultParallelism / _training_tasks(n_rows, one_of_many=True))
+    heap_per_fit = _HEAP_PER_NODE * max(params.expected_nodes(n_rows) for params in candidates)
+    return max(1, min(to_fill, spark._jvm.Runtime.getRuntime().maxMemory() // heap_per_fit))
+
+
+def training_set(rows: DataFrame, n_rows: int, keep: Sequence[str] = (), one_of_many: bool = False) -> DataFrame:
+    """The predictors, the label and ``keep`` of the ``n_rows`` rows, in a layout that depends on them alone.
 
     MLlib draws its samples by position. A fixed layout therefore gives the same model for any input order or
     cluster size, and also when a lost executor's partitions are computed again.
     """
-    tasks = _training_tasks(rows.count(), one_of_many)
+    tasks = _training_tasks(n_rows, one_of_many)
     laid_out = rows.repartition(tasks, *MATCH_KEY).sortWithinPartitions(*MATCH_KEY, *keep)
     label = F.col(LABEL).cast("double").alias(LABEL, metadata=_BINARY_LABEL)
     return laid_out.select(*PREDICTORS, label, *keep)
 
 
-def fit_prepared(prepared: DataFrame, params: TreeParams, seed: int) -> PipelineModel | None:
-    """Fit on a ``training_set`` or a part of it. Without rows there is no model."""
-    if prepared.isEmpty():
-        return None
+def fit_prepared(prepared: DataFrame, params: TreeParams, seed: int) -> PipelineModel:
+    """Fit on a ``training_set``, or on a part of it that has rows."""
     shared_folder(prepared.sparkSession)
     assembler = VectorAssembler(inputCols=PREDICTORS, outputCol="_features", handleInvalid="keep")
     return Pipeline(stages=[assembler, _classifier(params, seed)]).fit(prepared)
 
 
 def fit(
-    rows: DataFrame, params: TreeParams = FIXED_FOREST, seed: int = EXPERIMENT_SEED, one_of_many: bool = False
+    rows: DataFrame,
+    params: TreeParams = FIXED_FOREST,
+    seed: int = EXPERIMENT_SEED,
+    one_of_many: bool = False,
+    n_rows: int | None = None,
 ) -> PipelineModel | None:
-    """Fit one ensemble on model-table rows. Without rows there is no model."""
-    with cached(training_set(rows, one_of_many=one_of_many)) as prepared:
+    """Fit one ensemble on model-table rows, counted unless ``n_rows`` is known. Without rows there is no model."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    if n_rows == 0:
+        return None
+    with cached(training_set(rows, n_rows, one_of_many=one_of_many)) as prepared:
         return fit_prepared(prepared, params, seed)
 
 

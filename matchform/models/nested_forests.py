@@ -1,0 +1,93 @@
+"""Scoring many forests from one MLlib fit.
+
+The trees of a forest are independent, and each is grown from the top, level by level. So the first n trees of a
+larger and deeper forest, cut off at depth d, are a forest of n trees and depth d. Candidates of a search that
+differ only in those two settings can therefore share a fit and a scoring pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType
+
+from matchform.columns import PREDICTORS
+from matchform.runtime import scratch_folder
+
+# Of the table of nodes that MLlib saves with a forest.
+_NODE_COLUMNS = {
+    "tree": "treeID",
+    "node": "id",
+    "left": "leftChild",
+    "right": "rightChild",
+    "predictor": "split.featureIndex",
+    "threshold": "nvl(get(split.leftCategoriesOrThreshold, 0), 0)",
+    # A tree whose sample has no row at all abstains.
+    "win_share": "nvl(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5)",
+}
+
+
+def _nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> SimpleNamespace:
+    """The nodes of all trees as arrays, with the ``depth_needed`` for each one to be split.
+
+    MLlib undoes a split if all the leaves below it have one class. A node therefore stays split only in a tree
+    that is deep enough to reach a node of the other class below it.
+    """
+    folder = f"{scratch_folder(spark)}/forest"
+    forest.save(folder)
+    stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    wanted = stored.selectExpr(*[f"{value} AS {name}" for name, value in _NODE_COLUMNS.items()])
+    table = wanted.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    nodes = SimpleNamespace(**{name: table[name].to_numpy() for name in _NODE_COLUMNS})
+    roots = np.flatnonzero(nodes.node == 0)
+    children = np.stack([nodes.left, nodes.right], axis=1) + roots[nodes.tree, None]
+
+    levels, level = [], roots
+    while len(level := level[nodes.left[level] >= 0]):
+        levels.append(level)
+        level = children[level].ravel()
+    wins, depth_needed = nodes.win_share > 0.5, np.full(table.num_rows, np.iinfo(np.int8).max, np.int8)
+    for depth, parents in reversed(list(enumerate(levels, 1))):
+        below = children[parents]
+        depth_needed[parents] = np.where(wins[below] != wins[parents, None], depth, depth_needed[below]).min(axis=1)
+    splits = {"predictor": nodes.predictor, "threshold": nodes.threshold, "children": children}
+    return SimpleNamespace(roots=roots, win_share=nodes.win_share, depth_needed=depth_needed, **splits)
+
+
+def with_nested_predictions(
+    rows: DataFrame, forest: RandomForestClassificationModel, shapes: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Replace the predictors by ``predictions``: the class, for each pair of a tree count and a depth in ``shapes``."""
+    shared = rows.sparkSession.sparkContext.broadcast(_nodes(rows.sparkSession, forest))
+    depths, predictors = sorted({depth for _, depth in shapes}), list(PREDICTORS)
+
+    def predict(values: np.ndarray) -> np.ndarray:
+        nodes = shared.value
+        margins, classes = np.zeros((len(depths), len(values))), np.empty((len(values), len(shapes)), np.int32)
+        for n_trees, root in enumerate(nodes.roots, 1):
+            reached = np.full(len(values), root)
+            for margin, depth in zip(margins, depths):
+                moving = np.flatnonzero(nodes.depth_needed[reached] <= depth)
+                while len(moving):
+                    at = reached[moving]
+                    goes_right = ~(values[moving, nodes.predictor[at]] <= nodes.threshold[at])
+                    reached[moving] = at = nodes.children[at, goes_right.view(np.int8)]
+                    moving = moving[nodes.depth_needed[at] <= depth]
+                margin += nodes.win_share[reached] - 0.5
+            for number, (wanted_trees, depth) in enumerate(shapes):
+                if wanted_trees == n_trees:
+                    classes[:, number] = margins[depths.index(depth)] > 0
+        return classes
+
+    def predict_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes = predict(np.column_stack([batch[name].to_numpy(False) for name in predictors]).astype(float))
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(shapes), classes.ravel())
+            yield batch.drop_columns(predictors).append_column("predictions", lists)
+
+    return rows.mapInArrow(predict_all, rows.drop(*PREDICTORS).schema.add("predictions", ArrayType(IntegerType())))

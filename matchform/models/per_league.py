@@ -4,90 +4,44 @@ from __future__ import annotations
 
 from functools import partial
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from matchform.columns import LABEL, MATCH_KEY, PREDICTORS
-from matchform.models import small_forest
-from matchform.models.estimators import FIXED_FOREST, TreeParams, fit, with_prediction
+from matchform.models.estimators import FIXED_FOREST, TreeParams, fit, fits_at_once, with_prediction
 from matchform.operators.keyed import lookup
 from matchform.operators.sampling import EXPERIMENT_SEED
-from matchform.runtime import materialize, run_together, scratch_folder, shuffle_partitions
-
-# The helper travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(small_forest)
-
-# The most rows of a league that one task takes: a few megabytes and a few seconds of work.
-MOST_ROWS_IN_TASK = 40_000
+from matchform.runtime import materialize, run_together, scratch_folder
 
 _RESULT = [*MATCH_KEY, LABEL, "n_train", "predicted"]
 
 
-def _fit_in_tasks(rows: DataFrame, params: TreeParams, seed: int) -> DataFrame:
-    settings = {
-        "trees": params.n_estimators,
-        "depth": params.depth,
-        "smallest_leaf": params.smallest_leaf,
-        "per_split": params.predictors_per_split,
-        "seed": seed,
-    }
-
-    def predict_league(league: pd.DataFrame) -> pd.DataFrame:
-        train, test = league[~league["is_test"]].sort_values(MATCH_KEY), league[league["is_test"]]
-        known, unknown = train[PREDICTORS].to_numpy(float), test[PREDICTORS].to_numpy(float)
-        predicted = small_forest.fit_and_predict(known, train[LABEL].to_numpy(), unknown, **settings)
-        return test.assign(predicted=predicted)[_RESULT]
-
-    # The explicit count stops Spark from merging partitions that are small in bytes but long in work.
-    leagues = rows.repartition(4 * shuffle_partitions(rows.sparkSession), "comp").groupBy("comp")
-    return leagues.applyInPandas(predict_league, with_prediction(rows, None).select(_RESULT).schema)
-
-
-def _fit_across_cluster(rows: DataFrame, leagues: list[str], params: TreeParams, seed: int) -> DataFrame:
-    spark = rows.sparkSession
-    # Sorted files let each league's fit skip the row groups of all the others.
-    by_league = materialize(rows.repartitionByRange(*MATCH_KEY).sortWithinPartitions(*MATCH_KEY))
-    folder = scratch_folder(spark)
-
-    def predict_league(number: int, comp: str) -> None:
-        league = by_league.where(F.col("comp") == comp)
-        model = fit(league.where("NOT is_test"), params, seed)
-        with_prediction(league.where("is_test"), model).select(_RESULT).write.parquet(f"{folder}/league={number}")
-
-    run_together(spark, [partial(predict_league, number, comp) for number, comp in enumerate(leagues)])
-    return spark.read.parquet(folder).select(_RESULT)
-
-
 def predict_latest_seasons(
-    rows: DataFrame,
-    params: TreeParams = FIXED_FOREST,
-    seed: int = EXPERIMENT_SEED,
-    most_rows_in_task: int = MOST_ROWS_IN_TASK,
+    rows: DataFrame, params: TreeParams = FIXED_FOREST, seed: int = EXPERIMENT_SEED
 ) -> DataFrame:
     """Predict each league's latest season with a forest fitted on that league's earlier seasons alone.
 
-    Leagues are counted first. The many small ones are fitted side by side, one per task; each larger one gets a
-    distributed MLlib fit, so no task ever holds more than ``most_rows_in_task`` rows of a league.
+    The rows are dealt once into a folder for each league. Every league, whatever its size, then gets a distributed
+    MLlib fit that reads only its folder. The leagues are streamed to a pool of as many fits as the cluster can hold.
     """
-    sizes = materialize(
-        rows.groupBy("comp", "season")
-        .count()
-        .groupBy("comp")
-        .agg(
-            F.max("season").alias("test_season"),
-            (F.sum("count") - F.max_by("count", "season")).alias("n_train"),
-            (F.sum("count") <= most_rows_in_task).alias("fits_in_task"),
-        )
-    )
-    sized = lookup(rows.select(*MATCH_KEY, *PREDICTORS, LABEL), sizes, ["comp"], MATCH_KEY)
-    sized = sized.withColumn("is_test", F.col("season") == F.col("test_season"))
-    trainable, fits_in_task = F.col("n_train") > 0, F.col("fits_in_task")
-
-    untrained = with_prediction(sized.where(~trainable), None).select(_RESULT)
-    predictions = _fit_in_tasks(sized.where(trainable & fits_in_task), params, seed).union(untrained)
-    large_leagues = [comp for (comp,) in sizes.where(trainable & ~fits_in_task).select("comp").collect()]
-    if not large_leagues:
-        return predictions
-    return predictions.union(_fit_across_cluster(sized.where(trainable & ~fits_in_task), large_leagues, params, seed))
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
+    n_train = (F.sum("count") - F.max_by("count", "season")).alias("n_train")
+    sizes = rows.groupBy("comp", "season").count().groupBy("comp").agg(F.max("season").alias("test_season"), n_train)
+    leagues = materialize(sizes.withColumn("league", F.monotonically_increasing_id()))
+
+    marked = lookup(rows.select(*MATCH_KEY, *PREDICTORS, LABEL), leagues, ["comp"], MATCH_KEY)
+    trainable, is_test = F.col("n_train") > 0, F.col("season") == F.col("test_season")
+    marked.where(trainable).hint("rebalance", "league").write.partitionBy("league").parquet(f"{folder}/rows")
+    with_prediction(marked.where(~trainable), None).select(_RESULT).write.parquet(f"{folder}/predictions/league=-1")
+
+    def predict(league: Row) -> None:
+        own = spark.read.schema(marked.drop("league").schema).parquet(f"{folder}/rows/league={league.league}")
+        model = fit(own.where(~is_test), params, seed, one_of_many=True, n_rows=league.n_train)
+        predictions = with_prediction(own.where(is_test), model).select(_RESULT)
+        predictions.write.parquet(f"{folder}/predictions/league={league.league}")
+
+    usual_size = int(leagues.agg(F.avg("n_train")).first()[0] or 0)
+    largest_first = leagues.where(trainable).orderBy(F.desc("n_train")).toLocalIterator()
+    fits = (partial(predict, league) for league in largest_first)
+    run_together(spark, fits, fits_at_once(spark, [params], usual_size))
+    return spark.read.parquet(f"{folder}/predictions").select(_RESULT)

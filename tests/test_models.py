@@ -1,12 +1,13 @@
 from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 
 from matchform.columns import PREDICTORS
-from matchform.models import small_forest, validation
+from matchform.models import validation
 from matchform.models.estimators import FIXED_FOREST, TreeParams, fit, predictor_weights, with_prediction
+from matchform.models.nested_forests import with_nested_predictions
 from matchform.models.per_league import predict_latest_seasons
 from matchform.models.store import load_model, save_model
 from matchform.plans import experiments
@@ -68,21 +69,46 @@ def test_settings_translate_to_mllib():
     assert [replace(FIXED_FOREST, max_features=rule).predictors_per_split for rule in ("log2", None)] == [3, 9]
 
 
-def test_the_in_task_forest_finds_an_interaction():
-    points = np.random.default_rng(0).normal(size=(2500, 4))
-    labels = ((points[:, 0] > 0) ^ (points[:, 1] > 0)).astype(int)
-    settings = {"trees": 30, "depth": 8, "smallest_leaf": 3, "per_split": 2, "seed": 1}
-    predicted = small_forest.fit_and_predict(points[:2000], labels[:2000], points[2000:], **settings)
-    assert (predicted == labels[2000:]).mean() > 0.93
-
-
-@pytest.mark.parametrize("most_rows_in_task", [10_000, 500])
-def test_each_league_gets_its_own_forest(spark, most_rows_in_task):
+def test_the_leaf_size_shapes_deep_trees_however_many_rows_there_are(spark):
+    rows = table(spark, model_table(72_000))
+    forests = [fit(rows, TreeParams(1, 20, min_samples_leaf=size), one_of_many=True).stages[1] for size in (1, 4)]
+    assert forests[0].totalNumNodes > 1.3 * forests[1].totalNumNodes
+
+
+def test_cutting_a_forest_off_gives_the_shallower_forest_that_mllib_would_fit(spark):
+    # With all predictors tried at every split, the depth has no effect on the random choices.
+    rows, deep, depths = table(spark, model_table(1500)), TreeParams(7, 12, max_features=None), (1, 3, 6, 12)
+    expected = table(spark, model_table(1500, seed=1))
+    for depth in depths:
+        expected = with_prediction(expected, fit(rows, replace(deep, max_depth=depth)), f"depth_{depth}")
+    nested = records(with_nested_predictions(expected, fit(rows, deep).stages[1], [(7, depth) for depth in depths]))
+    assert all(row["predictions"] == [row[f"depth_{depth}"] for depth in depths] for row in nested)
+    assert len({tuple(row["predictions"]) for row in nested}) > 4
+
+
+def test_the_first_trees_of_a_forest_vote_on_their_own(spark):
+    model = fit(table(spark, model_table(300)), TreeParams(5, 3))
+    rows = model.stages[0].transform(table(spark, model_table(300, seed=1)))
+    for number, tree in enumerate(model.stages[1].trees):
+        names = {
+            tree.featuresCol: "_features",
+            tree.probabilityCol: f"p{number}",
+            tree.predictionCol: "",
+            tree.rawPredictionCol: "",
+        }
+        rows = tree.transform(rows, names).withColumn(f"p{number}", vector_to_array(f"p{number}")[1])
+    for row in records(with_nested_predictions(rows.drop("_features"), model.stages[1], [(1, 3), (4, 3)])):
+        assert row["predictions"] == [
+            int(sum(row[f"p{number}"] for number in range(size)) > size / 2) for size in (1, 4)
+        ]
+
+
+def test_each_league_gets_its_own_forest(spark):
     seasons = (2019, 2020, 2021)
     rows = model_table(900, 1, "plain", seasons) + model_table(450, 2, "flipped", seasons[:2], flipped=True)
     rows += model_table(5, 3, "new")
     rows += [{**row, "target": 2020 - row["season"]} for row in model_table(2, 4, "one class", seasons)]
-    result = records(predict_latest_seasons(table(spark, rows), SMALL_FOREST, most_rows_in_task=most_rows_in_task))
+    result = records(predict_latest_seasons(table(spark, rows), SMALL_FOREST))
 
     leagues = {comp: [row for row in result if row["comp"] == comp] for comp in {row["comp"] for row in rows}}
     assert {comp: (len(found), found[0]["season"], found[0]["n_train"]) for comp, found in leagues.items()} == {
@@ -97,7 +123,7 @@ def test_each_league_gets_its_own_forest(spark, most_rows_in_task):
     assert leagues["one class"][0]["predicted"] == 1
 
 
-def test_neither_test_labels_nor_other_leagues_reach_a_league_forest(spark):
+def test_neither_test_rows_nor_other_leagues_reach_a_league_forest(spark):
     def predictions(rows):
         result = predict_latest_seasons(table(spark, rows), SMALL_FOREST)
         return pick(result.where("comp <> 'other'"), "team", "predicted")
@@ -105,6 +131,9 @@ def test_neither_test_labels_nor_other_leagues_reach_a_league_forest(spark):
     own = model_table(300, seasons=(2019, 2020))
     altered = [{**row, "target": 1} if row["season"] == 2020 else row for row in reversed(own)]
     assert predictions(own) == predictions(altered + model_table(300, 5, "other", (2019, 2020), flipped=True))
+    fewer = [row for number, row in enumerate(own) if row["season"] == 2019 or number < 100]
+    more = own + [{**row, "team": f"New {row['team']}"} for row in model_table(41_000, 6)]
+    assert set(predictions(fewer)) < set(predictions(own)) < set(predictions(more))
 
 
 def test_balancing_happens_inside_the_folds(spark):
@@ -149,6 +178,14 @@ def test_experiments_predict_exactly_their_test_rows(spark, tables, job):
     assert mean_recall(rows) > 0.75
 
 
+@pytest.mark.parametrize("job", [experiments.experiment_stratified, experiments.experiment_balanced])
+def test_experiments_can_leave_out_unplayed_fixtures(spark, tables, job):
+    unplayed = [{**row, "match_result": None, "target": 0} for row in model_table(30, seasons=(2021,))]
+    folder = tables(match_features=model_table(40) + unplayed)
+    rows = job(spark, folder, features_path=f"{folder}/match_features.parquet", played_only=True)
+    assert pick(rows, "season") == [(2020,)] * 40
+
+
 def test_league_forests_beat_chance_on_the_sample(spark, larger_sample_dir, out):
     rows = records(experiments.per_league_forests(spark, larger_sample_dir, out))
     assert mean_recall(rows) >= 0.55
