@@ -52,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's ``doc_id``, ``ids``, ``n_tokens``, and whether the ids decode to its text; null is empty."""
-    coded = bpe.with_decoded_text(bpe.with_token_ids(docs.select("doc_id", "text")))
+    coded = bpe.with_round_trip(docs.select("doc_id", "text"))
     round_trip = F.col("decoded") == whole_text()
     return coded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip"))
 

@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql.streaming import StreamingQuery
@@ -40,11 +40,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable]:
     """Every public function of the job modules that takes the session as its first parameter."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -91,11 +91,11 @@ def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, Any]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs. Each job's docstring is its help text."""
-    parser = argparse.ArgumentParser(prog="matchform", description="Football match analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="matchform", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
@@ -105,13 +105,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Without an output folder, the first rows of its result are printed."""
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run one job of ``modules``. Without an output folder, the first rows of its result are printed."""
+    options = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job = jobs()[options.job]
+    job = jobs(modules)[options.job]
     arguments = _arguments(job, options)
     spark = build_session(options.local_cores)
     result = job(spark, **arguments)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,28 @@ _REMEMBERED_PRETOKENS = 200_000
 _ID_BYTES = 4
 
 
+def _encode(batches: Iterator[pa.Array], vocabulary: SimpleNamespace) -> Iterator[pa.Array]:
+    """The ids of a task's texts, a slice at a time. Each distinct pre-token of a slice is encoded at most once."""
+    encoder = Encoder(vocabulary)
+
+    @lru_cache(_REMEMBERED_PRETOKENS)
+    def packed_ids(pretoken: bytes) -> bytes:
+        return array("i", encoder.encode(pretoken)).tobytes()
+
+    for texts in (batch[rows] for batch in batches for rows in row_slices(batch)):
+        pretokens, bounds = split_pretokens(texts, vocabulary.classes, vocabulary.specials)
+        encoded = pa.array(list(map(packed_ids, pretokens.dictionary.to_numpy(False))), pa.binary())
+        packed, packed_bounds = join_entries(encoded, pretokens.indices, bounds)
+        yield pa.ListArray.from_arrays(packed_bounds // _ID_BYTES, packed.view(np.int32))
+
+
+def _decode(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    # As unsigned numbers, negative ids also lie beyond the offset table's last entry, which is empty.
+    ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(token_bytes) - 1)
+    spelled = cut_bytes(*join_entries(token_bytes, pa.array(ids), list_bounds(lists)))
+    return pa.array((text.as_py().decode(errors="replace") for text in spelled), pa.string())
+
+
 def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add ``ids``: the tokens of each whole text, as the tokenizers library gives them with nothing added.
 
@@ -30,21 +53,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None) -> DataFr
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = shared.value
-        encoder = Encoder(vocabulary)
-
-        @lru_cache(_REMEMBERED_PRETOKENS)
-        def packed_ids(pretoken: bytes) -> bytes:
-            return array("i", encoder.encode(pretoken)).tobytes()
-
-        def encode_slice(texts: pa.Array) -> pa.Array:
-            pretokens, bounds = split_pretokens(texts, vocabulary.classes, vocabulary.specials)
-            encoded = pa.array(list(map(packed_ids, pretokens.dictionary.to_numpy(False))), pa.binary())
-            packed, packed_bounds = join_entries(encoded, pretokens.indices, bounds)
-            return pa.ListArray.from_arrays(packed_bounds // _ID_BYTES, packed.view(np.int32))
-
-        for batch in batches:
-            yield pa.concat_arrays([encode_slice(batch[rows]) for rows in row_slices(batch)])
+        return _encode(batches, shared.value)
 
     return docs.withColumn("ids", encode(utf8()))
 
@@ -58,11 +67,20 @@ def with_decoded_text(rows: DataFrame, tokenizer_path: str | None = None) -> Dat
     shared = rows.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_path).token_bytes)
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        table = shared.value
-        # As unsigned numbers, negative ids also lie beyond the last entry, which is empty.
-        ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        spelled = cut_bytes(*join_entries(table, pa.array(np.minimum(ids, len(table) - 1)), list_bounds(lists)))
-        return pa.array((text.as_py().decode(errors="replace") for text in spelled), pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_decode(batch[part], shared.value) for batch in batches for part in row_slices(batch))
 
     return rows.withColumn("decoded", decode(F.coalesce("ids", F.array()).cast("array<int>")))
+
+
+def with_round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded_text``, in one Python worker for each task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_path))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode(batches, shared.value):
+            yield pa.StructArray.from_arrays([ids, _decode(ids, shared.value.token_bytes)], ["ids", "decoded"])
+
+    both = docs.withColumn("ids", there_and_back(utf8()))
+    return both.withColumns({"ids": both["ids"]["ids"], "decoded": both["ids"]["decoded"]})

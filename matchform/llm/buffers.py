@@ -40,8 +40,8 @@ def join_entries(table: pa.Array, positions: pa.Array, bounds: np.ndarray) -> tu
 
 
 def row_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut a binary array into runs of whole values of about ``SLICE_BYTES`` each."""
-    _, bounds = flat_bytes(values)
+    """Cut an array of byte strings or lists into runs of whole values, of about ``SLICE_BYTES`` elements each."""
+    bounds = list_bounds(values) if pa.types.is_list(values.type) else flat_bytes(values)[1]
     start = 0
     while start < len(values):
         end = max(start + 1, int(np.searchsorted(bounds, int(bounds[start]) + SLICE_BYTES, "right")) - 1)

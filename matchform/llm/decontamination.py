@@ -2,7 +2,8 @@
 
 1. Items are put in size classes, and a window of each class's size slides over every document. Items are
    fingerprinted at every offset, so documents can take short strides and still meet a copy exactly.
-2. A window's fingerprint is the SimHash of its words.
+2. A window's fingerprint is the SimHash of its words. A short word is hashed together with the next one, or else
+   all windows that repeat "the" and "of" would look alike.
 3. Fingerprints are cut into ``radius // 2 + 1`` blocks. Two within the radius differ by at most one bit in some
    block, so an index of the items' blocks and their one-bit variants finds every such pair (Norouzi, Punjani and
    Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
@@ -32,8 +33,9 @@ RADIUS = 7
 INDEX_ROWS = 1_000_000
 
 # Odd, so that no bit is ever tied. An item takes the longest that still fits if a fifth of it is missing.
-_WINDOW_SIZES = (5, 7, 11, 15, 23, 31, 47, 63)
+_WINDOW_SIZES = (3, 5, 7, 11, 15, 23, 31, 47, 63)
 _WINDOW_SHARE = 0.8
+_SHORT_WORD_BYTES = 3
 
 _BITS = 64
 _GREATEST_RADIUS = 15
@@ -74,7 +76,11 @@ def _with_majority(rows: DataFrame, keep: Sequence[str], features: Sequence[str]
 
 def _window_fingerprints(texts: DataFrame, keep: Sequence[str], sizes: Column, stride: str, longest: int) -> DataFrame:
     """The ``size``, ``start`` and ``fingerprint`` of the windows over the ``words`` of each text."""
-    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+
+    def feature(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", place + 1)))
+
+    hashed = texts.withColumn("hashes", F.transform("words", feature))
     sized = hashed.select(*keep, "hashes", F.explode(sizes).alias("size")).where("size(hashes) >= size")
     windows = sized.selectExpr("*", f"explode(sequence(0, size(hashes) - size, {stride})) AS start")
     # Places beyond a window's end are all zeros and all ones by turns, which leaves every majority as it is.
@@ -99,7 +105,7 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     """Each distinct item that has a shingle, with a number ``item`` and the size of its ``window``."""
     items = benchmark.select("item_id", _words().alias("words")).distinct().withColumn("n_words", F.size("words"))
     fitting = F.filter(F.lit(list(_WINDOW_SIZES)), lambda size: size <= _WINDOW_SHARE * F.col("n_words"))
-    sized = items.withColumn("window", F.coalesce(F.array_max(fitting), F.lit(_WINDOW_SIZES[0])))
+    sized = items.withColumn("window", F.array_max(fitting))
     return stage(sized.where(F.col("n_words") >= SHINGLE_WORDS).withColumn("item", F.monotonically_increasing_id()))
 
 
@@ -107,7 +113,8 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int, index_rows: int
     """Each ``doc``, ``item`` and ``first_word`` at which a window is within ``radius`` of one of the item's."""
     sizes = sorted(row["window"] for row in items.select("window").distinct().collect()) or [_WINDOW_SIZES[0]]
     item_windows = _window_fingerprints(items, ["item", "n_words"], F.array("window"), "1", sizes[-1])
-    entries = _with_block_key(stage(item_windows), radius, variants=True)
+    # In a document, the hash of an item's last word may depend on what follows it.
+    entries = _with_block_key(stage(item_windows.where("start + size < n_words")), radius, variants=True)
     entries = entries.selectExpr("key", "item", "n_words", "start AS offset", "fingerprint AS item_fingerprint")
     index = with_dense_index(entries, ["item", "offset", "key"], "entry_no")
 

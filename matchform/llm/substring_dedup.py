@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -33,8 +33,9 @@ ANCHOR_BYTES = 1 << 18
 # The gram lengths, as shares of a window. A longer gram makes more pieces, but fewer of them share an anchor.
 _GRAM_SHARES = (0.32, 0.85, 1)
 
-_SHARD_BYTES = 1 << 15
+_SHARD_BYTES = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 16
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -47,9 +48,11 @@ def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     return values
 
 
-def _chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return mixed ^ mixed >> np.uint64(29)
+def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of every run of ``gram`` bytes: their sum with a different weight for each place, then mixed."""
+    factors = (np.uint64(pow(_GOLDEN_RATIO, 2**level, 2**64)) for level in count())
+    sums = _slide(data.astype(np.uint64), gram, lambda first, second: first * next(factors) + second)
+    return ((sums ^ sums >> np.uint64(29)) * np.uint64(_GOLDEN_RATIO)).view(np.int64)
 
 
 def _cut(text: bytes, length: int, gram: int) -> Iterator[np.ndarray]:
@@ -57,8 +60,7 @@ def _cut(text: bytes, length: int, gram: int) -> Iterator[np.ndarray]:
     data = np.frombuffer(text, np.uint8)
     grams_per_window = length - gram + 1
     for offset in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        block = data[offset : offset + _WINDOWS_AT_ONCE + length - 1].astype(np.uint64)
-        hashes = _slide(block, gram, _chain_hashes).view(np.int64)
+        hashes = _gram_hashes(data[offset : offset + _WINDOWS_AT_ONCE + length - 1], gram)
         anchors = _slide(hashes, grams_per_window, np.minimum)
         bounds = np.concatenate(([0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [len(anchors)]))
         # Periodic text keeps one anchor for as long as it lasts. Cut it, so that no piece is two windows long.
@@ -112,7 +114,7 @@ def _search_shard(pieces: Sequence[dict], length: int) -> pa.RecordBatch:
     ends = np.cumsum(sizes + 1) - 1
     starts = ends - sizes
     # Each piece ends in a symbol of its own, so that no common prefix runs on into the next.
-    symbols = np.frombuffer(b"".join(piece["data"] + b" " for piece in pieces), np.uint8) + np.int64(len(pieces))
+    symbols = np.frombuffer(b"".join(piece["data"] + b" " for piece in pieces), np.uint8) + np.int32(len(pieces))
     symbols[ends] = np.arange(len(pieces))[::-1]
 
     previous, common = permuted_common_prefixes(symbols, suffix_array(symbols))
@@ -168,9 +170,8 @@ def _repeated_spans(texts: DataFrame, length: int, grams: Sequence[int], anchor_
     A line that many different texts share can give one anchor any number of pieces. Those are treated as texts
     in turn, with the next longer gram. The last gram is the whole window, so an anchor then has a single piece.
     """
-    piece_id = F.unhex(F.sha2("data", 256))
-    pieces = stage(_pieces_that_meet(texts, length, grams[0]))
-    distinct = stage(pieces.groupBy("anchor", "data").agg(F.sum("copies").alias("copies"), piece_id.alias("piece")))
+    pieces = stage(_pieces_that_meet(texts, length, grams[0]).withColumn("piece", F.unhex(F.sha2("data", 256))))
+    distinct = stage(pieces.groupBy("anchor", "piece", "data").agg(F.sum("copies").alias("copies")))
 
     sizes = distinct.groupBy("anchor").agg(F.sum(F.length("data")).alias("n_bytes"), F.count("*").alias("n_pieces"))
     crowded = stage(sizes.where((F.col("n_bytes") > anchor_bytes) & F.lit(len(grams) > 1)).drop("n_bytes"))
@@ -182,7 +183,7 @@ def _repeated_spans(texts: DataFrame, length: int, grams: Sequence[int], anchor_
         found = _search_shards(marked.where(F.isnull("n_pieces")), length)
         found = found.union(_repeated_spans(again, length, grams[1:], anchor_bytes))
 
-    placed = pieces.select("owner", F.col("start").alias("offset"), piece_id.alias("piece"))
+    placed = pieces.select("owner", F.col("start").alias("offset"), "piece")
     spans = lookup(placed, stage(found), ["piece"], ["owner", "offset"]).select("owner", "offset", F.inline("spans"))
     return _merge_spans(spans.selectExpr("owner", "offset + start AS start", "offset + end AS end"))
 

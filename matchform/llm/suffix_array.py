@@ -1,4 +1,4 @@
-"""The suffix array of one shard, and its common prefixes, in linear time.
+"""The suffix array of one shard, by induced sorting, and its common prefixes.
 
 Induced sorting is from Nong, Zhang and Chan, "Linear Suffix Array Construction by Almost Pure Induced-Sorting"
 (2009), and the prefixes from Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (2009).
@@ -9,6 +9,10 @@ from __future__ import annotations
 import numpy as np
 
 
+def _narrowed(symbols: np.ndarray) -> np.ndarray:
+    return symbols.astype(np.uint16 if symbols.max() < 1 << 16 else np.uint32)
+
+
 def _smaller_than_next(symbols: np.ndarray) -> np.ndarray:
     """Classify the suffixes. Within a run of equal symbols, all are of the class of the run's last."""
     run_ends = np.flatnonzero(symbols[:-1] != symbols[1:])
@@ -16,31 +20,49 @@ def _smaller_than_next(symbols: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(rising, np.diff(run_ends, prepend=-1)), True)
 
 
+def _radix_order(symbols: np.ndarray) -> np.ndarray:
+    """The stable sorting order, in linear time: NumPy sorts 16-bit keys by radix."""
+    order = symbols.astype(np.uint16, copy=False).argsort(kind="stable")
+    if symbols.dtype == np.uint16:
+        return order
+    return order[(symbols[order] >> 16).astype(np.uint16).argsort(kind="stable")]
+
+
+def _scan(order: np.ndarray, to_fill: np.ndarray, preceding: np.ndarray, free: np.ndarray) -> None:
+    """Pass along ``order``, and put each suffix's predecessor in the next ``free`` slot of its ``preceding`` symbol.
+
+    All slots before the first one that is still to be filled are final, so they are handled together.
+    """
+    unfilled = bytearray(np.append(to_fill, True))
+    flags, done = np.frombuffer(unfilled, bool), 0
+    counting, opens = np.arange(len(order) + 1), np.ones(len(order) + 1, bool)
+    while done < len(order):
+        suffixes = order[done : (done := unfilled.index(True, done))]
+        buckets = preceding[suffixes]
+        movers = _radix_order(buckets)[len(buckets) - np.count_nonzero(buckets) :]
+        buckets, size = buckets[movers], len(movers)
+        opens[1:size], opens[size] = buckets[1:] != buckets[:-1], True
+        bounds = opens[: size + 1].nonzero()[0]
+        filling, sizes = buckets[bounds[:-1]].astype(np.intp), bounds[1:] - bounds[:-1]
+        slots = (free[filling] - bounds[:-1]).repeat(sizes) + counting[:size]
+        order[slots], flags[slots] = suffixes[movers] - 1, False
+        free[filling] += sizes
+
+
 def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Put the seeds at the ends of their buckets, then derive the order of the larger and the smaller suffixes."""
-    sizes = np.bincount(symbols)
-    ends = np.cumsum(sizes)
+    """Put the seeds, given by rising first symbol, at the ends of their buckets, and derive all other suffixes."""
+    counts = np.bincount(2 * symbols.astype(np.intp) + smaller, minlength=2 * int(symbols.max()) + 2)
+    holds_larger = np.repeat(np.arange(len(counts)) % 2 == 0, counts)
+    ends = np.cumsum(counts)[1::2]
 
     # Suffix 0 has no predecessor, so it can also stand for an empty slot; and symbol 0 precedes no suffix.
-    order = [0] * len(symbols)
-    free = ends.tolist()
-    for suffix, bucket in zip(seeds[::-1].tolist(), symbols[seeds[::-1]].tolist()):
-        free[bucket] = slot = free[bucket] - 1
-        order[slot] = suffix
-
-    free, preceding = (ends - sizes).tolist(), [0, *(symbols * ~smaller).tolist()]
-    for suffix in order:
-        if bucket := preceding[suffix]:
-            slot = free[bucket]
-            free[bucket] = slot + 1
-            order[slot] = suffix - 1
-
-    free, preceding = ends.tolist(), [0, *(symbols * smaller).tolist()]
-    for suffix in reversed(order):
-        if bucket := preceding[suffix]:
-            free[bucket] = slot = free[bucket] - 1
-            order[slot] = suffix - 1
-    return np.fromiter(order, np.int64, len(order))
+    order, seed_buckets = np.zeros(len(symbols), np.intp), symbols[seeds]
+    others_before = ends - np.cumsum(np.bincount(seed_buckets, minlength=len(ends)))
+    order[others_before[seed_buckets] + np.arange(len(seeds))] = seeds
+
+    _scan(order, holds_larger, np.roll(symbols * ~smaller, 1), np.append(0, ends[:-1]))
+    _scan(order[:0:-1], ~holds_larger[:0:-1], np.roll(symbols * smaller, 1), len(symbols) - ends)
+    return order
 
 
 def _name_substrings(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -58,13 +80,14 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order. The last symbol must be 0 and all others positive."""
     if len(symbols) == 1:
         return np.zeros(1, np.int64)
+    symbols = _narrowed(symbols)
     smaller = _smaller_than_next(symbols)
     is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
     leftmost = np.flatnonzero(is_leftmost)
 
     # Seeds in any order sort the substrings that run from one leftmost-smaller position to the next.
-    rough = _induce(symbols, smaller, leftmost)
-    seeds = rough[is_leftmost[rough]]
+    rough = _induce(symbols, smaller, leftmost[_radix_order(symbols[leftmost])])
+    seeds = rough.compress(is_leftmost[rough])
     places = (np.cumsum(is_leftmost) - 1)[seeds]
     names = _name_substrings(symbols, seeds, (np.diff(leftmost, append=leftmost[-1]) + 1)[places])
     if names[-1] < len(names) - 1:
@@ -77,15 +100,16 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In text order, the suffix that is sorted just before each suffix, and the length of their common prefix.
 
-    A length is at least the one before it less 1, so the comparisons add up to linear time.
+    Where both suffixes follow the same symbol, the length is the one before it less 1. Only the others are compared.
     """
-    previous = np.zeros_like(order)
+    symbols, previous = _narrowed(symbols), np.zeros_like(order)
     previous[order[1:]] = order[:-1]
-    text, lengths, length = symbols.tolist(), [], 0
-    for suffix, neighbour in enumerate(previous[:-1].tolist()):
-        while text[suffix + length] == text[neighbour + length]:
-            length += 1
-        lengths.append(length)
-        if length:
-            length -= 1
-    return previous, np.array([*lengths, 0])
+    preceding, prefix_ends = np.roll(symbols, 1), np.arange(len(symbols))
+    suffixes = np.flatnonzero(preceding != preceding[previous])
+    neighbours, length = previous[suffixes], 0
+    while len(suffixes):
+        ahead = symbols[length:]
+        agreeing = np.flatnonzero(ahead[suffixes] == ahead[neighbours])
+        suffixes, neighbours, length = suffixes[agreeing], neighbours[agreeing], length + 1
+        prefix_ends[suffixes] = suffixes + length
+    return previous, np.maximum.accumulate(prefix_ends) - np.arange(len(symbols))

@@ -33,6 +33,9 @@ def signed(value):
 def test_window_fingerprints_are_the_majority_of_the_word_hashes(spark):
     words, sizes = prose(70, 1).split(), list(decontamination._WINDOW_SIZES)
     hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
+    for place, word in enumerate(words[:-1]):
+        if len(word) <= 3:
+            hashes[place] = xxhash.xxh64_intdigest(words[place + 1].encode(), hashes[place])
 
     def majority(values):
         return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in values) > len(values)))
