@@ -110,7 +110,10 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """Each ``doc``, ``item`` and ``first_word`` at which a window is within ``radius`` of one of the item's."""
+    """Each ``doc``, ``item`` and ``first_word`` at which a window is within ``radius`` of one of the item's.
+
+    The more windows agree on that place, and the closer they are, the greater its ``support``.
+    """
     sizes = sorted(row["window"] for row in items.select("window").distinct().collect()) or [_WINDOW_SIZES[0]]
     item_windows = _window_fingerprints(items, ["item", "n_words"], F.array("window"), "1", sizes[-1])
     # In a document, the hash of an item's last word may depend on what follows it.
@@ -123,10 +126,13 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int, index_rows: int
 
     def search(first_entry: int) -> DataFrame:
         part = index.where(F.col("entry_no").between(first_entry, first_entry + index_rows - 1))
-        hits = probes.join(F.broadcast(part), "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-        return stage(hits.selectExpr("doc", "item", "n_words", "start - offset AS first_word"))
+        distance = "bit_count(fingerprint ^ item_fingerprint)"
+        near = probes.join(F.broadcast(part), "key").where(f"{distance} <= {radius}")
+        return stage(near.selectExpr("doc", "item", "n_words", "start - offset AS first_word", f"{distance} AS distance"))
 
-    return reduce(DataFrame.union, map(search, range(0, max(index.count(), 1), index_rows))).distinct()
+    hits = reduce(DataFrame.union, map(search, range(0, max(index.count(), 1), index_rows)))
+    support = F.sum(radius + 1 - F.col("distance")).alias("support")
+    return hits.groupBy("doc", "item", "n_words", "first_word").agg(support)
 
 
 def _weighted_shingles(items: DataFrame) -> DataFrame:
@@ -141,14 +147,15 @@ def _weighted_shingles(items: DataFrame) -> DataFrame:
 
 def _verified(docs: DataFrame, candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """The candidates whose passage holds at least ``threshold`` of the item's shingle weight, as ``similarity``."""
-    wanted = stage(candidates.groupBy("doc").agg(F.collect_list(F.struct("item", "n_words", "first_word")).alias("at")))
+    place = ["item", "n_words", "first_word", "support"]
+    wanted = stage(candidates.groupBy("doc").agg(F.collect_list(F.struct(*place)).alias("at")))
     texts = docs.select(document_key(), "text").join(wanted, "doc").select("doc", "at", _words().alias("words"))
 
     # Words may have been inserted, so the passage gets a margin on both sides.
     margin = F.ceil((1 - _WINDOW_SHARE) * F.col("n_words")).cast("int")
     low, high = F.greatest(F.col("first_word") - margin, F.lit(0)), F.col("first_word") + F.col("n_words") + margin
     passages = texts.select("doc", "words", F.inline("at")).withColumn("words", F.slice("words", low + 1, high - low))
-    shingled = stage(passages.select("doc", "item", "n_words", "first_word", _shingles("words").alias("present")))
+    shingled = stage(passages.select("doc", *place, _shingles("words").alias("present")))
     paired = lookup(shingled, stage(_weighted_shingles(items)), ["item"], ["doc", "first_word"])
 
     def weight_of(choose) -> Column:
@@ -167,9 +174,10 @@ def with_leaks(
 ) -> DataFrame:
     """Add ``leaks``: each item of ``benchmark`` (``item_id``, ``text``) that a document holds, most similar first.
 
-    A leak has ``similarity``, ``item_id``, and the ``first_word`` and ``n_words`` of its best passage, the earliest
-    on a tie. Similarity is the share of the item's five-word shingles in that passage, each weighted by one over
-    the number of items that have it. Case, punctuation and spacing are ignored. An unchanged item is always found.
+    A leak has ``similarity``, ``item_id``, and the ``first_word`` and ``n_words`` of its best passage; a tie goes
+    to the one whose windows line up best, and then to the earliest. Similarity is the share of the item's five-word
+    shingles in that passage, each weighted by one over the number of items that have it. Case, punctuation and
+    spacing are ignored. An unchanged item is always found.
 
     Null and empty texts have no leaks, and items of under five words match nothing. Repeated items count once,
     and repeated documents get the same leaks. Ids may be null or shared. An input column ``leaks`` is replaced.
@@ -181,7 +189,9 @@ def with_leaks(
     verified = _verified(docs, candidates, items, threshold)
 
     leak = F.struct("similarity", "item_id", F.greatest("first_word", F.lit(0)).alias("first_word"), "n_words")
-    best = verified.groupBy("doc", "item").agg(F.max_by(leak, F.struct("similarity", -F.col("first_word"))).alias("leak"))
+    # A passage that starts a few words off holds the item just as well, thanks to its margin.
+    merit = F.struct("similarity", "support", -F.col("first_word"))
+    best = verified.groupBy("doc", "item").agg(F.max_by(leak, merit).alias("leak"))
     findings = stage(best.groupBy("doc").agg(F.sort_array(F.collect_list("leak"), asc=False).alias("found")))
     return with_findings(docs, findings, {"leaks": F.coalesce("found", F.array())})
 
