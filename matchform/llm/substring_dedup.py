@@ -9,6 +9,7 @@ anchors, so they end up in one shard, whose suffix array then finds them by comp
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from itertools import count, groupby
 from operator import itemgetter
@@ -136,20 +137,35 @@ def _search_shard(pieces: Sequence[dict], length: int) -> pa.RecordBatch:
     return pa.record_batch({"piece": names, "spans": pa.ListArray.from_arrays(np.append(offsets, len(owners)), spans)})
 
 
+def _whole_spans(pieces: Sequence[dict]) -> pa.RecordBatch:
+    """What ``_search_shard`` gives for pieces that all have copies: each is repeated from end to end."""
+    ends = np.array([len(piece["data"]) for piece in pieces], np.int32)
+    spans = pa.StructArray.from_arrays([np.zeros_like(ends), ends], ["start", "end"])
+    names = pa.array([piece["piece"] for piece in pieces], pa.binary())
+    return pa.record_batch({"piece": names, "spans": pa.ListArray.from_arrays(np.arange(len(pieces) + 1), spans)})
+
+
 def _search_shards(pieces: DataFrame, length: int) -> DataFrame:
-    """Deal distinct pieces by anchor. A task fills one shard after another, and never splits an anchor."""
+    """Deal distinct pieces by anchor. A task fills one shard after another, and never splits an anchor.
+
+    An anchor is settled if each of its pieces has copies. Sorting its suffixes could not mark any further byte.
+    """
+
+    def finish(shard: Sequence[dict], settled: bool) -> pa.RecordBatch:
+        return _whole_spans(shard) if settled else _search_shard(shard, length)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, size = [], 0
-        for _, same_anchor in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("anchor")):
-            for piece in same_anchor:
-                shard.append(piece)
-                size += len(piece["data"])
-            if size >= _SHARD_BYTES:
-                yield _search_shard(shard, length)
-                shard, size = [], 0
-        if shard:
-            yield _search_shard(shard, length)
+        shards, sizes = defaultdict(list), Counter()
+        for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("anchor")):
+            same_anchor = list(rows)
+            settled = all(piece["copies"] > 1 for piece in same_anchor)
+            shards[settled] += same_anchor
+            sizes[settled] += sum(len(piece["data"]) for piece in same_anchor)
+            if sizes[settled] >= _SHARD_BYTES:
+                yield finish(shards.pop(settled), settled)
+                del sizes[settled]
+        for settled, shard in shards.items():
+            yield finish(shard, settled)
 
     dealt = pieces.repartition(shuffle_partitions(pieces.sparkSession), "anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(search, f"piece binary, spans {_SPANS}")
