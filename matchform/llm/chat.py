@@ -35,25 +35,47 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """Replay the log into final messages: ``conv_id``, ``turn``, ``message_id``, ``role`` and ``text``.
+def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation that a ``turn`` is in. A log partitioned by both is formatted without a shuffle."""
+    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
 
-    The log is partitioned by conversation and, within it, by message, so that a huge conversation is folded by
-    many tasks. An event that was delivered twice counts once. With equal ``seq``, deltas come last and then kind,
-    role and text decide; a null ``seq`` comes first. A null text is empty, the role is the last one given, and a
-    null in the columns that name a message is a value like any other. Other columns are ignored.
-    """
+
+def _fold_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """The final messages with their ``part``, still partitioned by conversation and part."""
+    name = F.struct("turn", "message_id").alias("name")
     is_delta = (F.col("kind") == "delta").alias("is_delta")
-    event = F.struct("seq", is_delta, "kind", "role", whole_text().alias("text"))
+    event = F.struct(name, "seq", is_delta, "kind", "role", whole_text().alias("text"))
     known = events.where(F.col("kind").isin(*_KINDS))
-    logs = known.groupBy(*_MESSAGE).agg(F.sort_array(F.collect_set(event)).alias("log"))
+    placed = known.select("conv_id", part_number(turns_per_part).alias("part"), event.alias("event"))
+    parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("event")).alias("events"))
+
+    def message_start(entry: Column, place: Column) -> Column:
+        return F.when(~entry["name"].eqNullSafe(F.get("events", place - 1)["name"]), place)
+
+    def message_log(start: Column, number: Column) -> Column:
+        return F.slice("events", start + 1, F.coalesce(F.get("starts", number + 1), F.size("events")) - start)
+
+    cut = parts.withColumn("starts", F.array_compact(F.transform("events", message_start)))
+    logs = cut.select("conv_id", "part", F.explode_outer(F.transform("starts", message_log)).alias("log"))
 
     restarts = F.transform("log", lambda entry, place: F.when(~entry["is_delta"], place + 1))
     current = F.slice("log", F.coalesce(F.array_max(restarts), F.lit(1)), F.size("log"))
     role = F.try_element_at(F.array_compact("log.role"), F.lit(-1))
-    folded = logs.select(*_MESSAGE, role.alias("role"), current.alias("current"))
+    folded = logs.withColumns({"name": F.col("log")[0]["name"], "role": role, "current": current})
     standing = folded.where(F.col("current")[0]["kind"] != "delete")
-    return standing.select(*_MESSAGE, "role", F.array_join("current.text", "").alias("text"))
+    return standing.select("conv_id", "part", "name.*", "role", F.array_join("current.text", "").alias("text"))
+
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Replay the log into final messages: ``conv_id``, ``turn``, ``message_id``, ``role`` and ``text``.
+
+    The log is partitioned by conversation and, within it, by runs of ``turns_per_part`` turns, so that a huge
+    conversation is folded by many tasks. An event that was delivered twice counts once, and such copies collapse
+    before the shuffle. With equal ``seq``, deltas come last and then kind, role and text decide; a null ``seq``
+    comes first. A null text is empty, the role is the last one given, and a null in the columns that name a
+    message is a value like any other. Other columns are ignored.
+    """
+    return _fold_parts(events, turns_per_part).drop("part")
 
 
 def render(
@@ -69,10 +91,14 @@ def render(
     parts, which join up in the order of ``part``, so that no task holds a huge conversation. Turns without a
     number open part 0, and equal numbers are ordered by ``message_id``, role and text.
     """
+    return _render_parts(messages.withColumn("part", part_number(turns_per_part)), trained_roles)
+
+
+def _render_parts(messages: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     header = F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n"))
     turns = messages.select(
         *_MESSAGE,
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
+        "part",
         header.alias("header"),
         escape(whole_text()).alias("body"),
         F.col("role").isin(*trained_roles).alias("trained"),
@@ -96,8 +122,11 @@ def render(
 def format_conversations(
     events: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """``fold_events`` and then ``render``. Texts are never cut, and a conversation without messages gives no row."""
-    return render(fold_events(events), trained_roles, turns_per_part)
+    """``fold_events`` and then ``render``, in one shuffle.
+
+    Texts are never cut, and a conversation without messages gives no row.
+    """
+    return _render_parts(_fold_parts(events, turns_per_part), trained_roles)
 
 
 def parse_turns(formatted: Column) -> Column:

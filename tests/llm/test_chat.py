@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from matchform.llm.chat import fold_events, format_conversations, loss_texts, parse_turns
+from matchform.llm.chat import fold_events, format_conversations, loss_texts, parse_turns, part_number, render
 from matchform.runtime import small_table
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import pick, records
@@ -63,6 +63,28 @@ def test_any_text_and_role_is_read_back_unchanged_across_parts(spark):
     assert sum(part["formatted"].count("<|") for part in parts) == 2 * len(turns)
 
 
+def test_a_log_is_shuffled_once_or_not_at_all_if_it_is_already_partitioned(spark):
+    def shuffles(rows):
+        return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    events = log(spark, [(1, turn, 0, turn, "message", "user", "hi") for turn in range(600)])
+    dealt = events.repartition("conv_id", part_number())
+    assert shuffles(format_conversations(events)) == 1
+    assert shuffles(format_conversations(dealt)) == shuffles(dealt)
+    assert read_back(format_conversations(dealt)) == read_back(format_conversations(events))
+
+
+def test_folding_and_rendering_apart_give_the_same_text(spark):
+    chance = random.Random(2)
+    kinds, roles = ["message", "delta", "delta", "edit", "regenerate", "delete"], ["user", "assistant", None]
+    places = [[chance.choice([None, *range(size)]) for size in (3, 9, 2, 6)] for _ in range(900)]
+    events = log(spark, [(*place, chance.choice(kinds), chance.choice(roles), prose(2, str(place))) for place in places])
+    apart = render(fold_events(events, turns_per_part=1), turns_per_part=4)
+    assert pick(apart, "conv_id", "part", "formatted") == pick(
+        format_conversations(events, turns_per_part=4), "conv_id", "part", "formatted"
+    )
+
+
 def test_odd_tables(spark):
     events = [
         (None, None, None, None, "message", None, None),
