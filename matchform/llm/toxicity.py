@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 
 from matchform.llm.corpus import stage, whole_text
 from matchform.llm.fuzzy_lexicon import MAX_EDITS, LexiconAutomaton
+from matchform.operators.keyed import lookup
+from matchform.runtime import small_table
 
 MAX_LABELLED_ROWS = 50_000
 
-# These bound the size of a model.
-_CANDIDATE_TERMS = 2_000
+# How many suspect words are collected at a time. The lexicon does not depend on it.
+_SUSPECTS_PER_BATCH = 2_000
+
+# This bounds the size of a model.
 _RECORDED_SPELLINGS = 200_000
 
 # A toxic text with this many terms needs no further explanation, so its other words are not suspected.
@@ -86,23 +90,34 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 def _choose_terms(examples: DataFrame, records: DataFrame) -> list[str]:
     """Take suspect words, surest first, if they are in two toxic texts that the terms so far do not explain.
 
-    Without that test, the rare words of every long toxic text would enter the lexicon.
+    Without that test, the rare words of every long toxic text would enter the lexicon. Suspects come in batches
+    until none is left. A text stays explained, so the words that can no longer pass are dropped before each batch.
     """
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     sureness = ((n_toxic - 1) / (n_toxic + n_clean + _PRIOR_WEIGHT)).alias("sureness")
-    suspects = records.where((n_toxic >= 2) & (n_toxic > 2 * n_clean)).select("word", sureness)
+    suspects = stage(records.where((n_toxic >= 2) & (n_toxic > 2 * n_clean)).select("word", "n_toxic", sureness))
     order = F.desc("sureness"), "word"
     found = examples.where("toxic").select("example", F.explode("words").alias("word"))
-    found = found.join(F.broadcast(suspects.orderBy(*order).limit(_CANDIDATE_TERMS)), "word")
-    holders = found.groupBy("word", "sureness").agg(F.collect_list("example").alias("examples")).orderBy(*order).toArrow()
-
-    terms, n_terms = [], Counter()
-    for word, texts in zip(holders["word"].to_pylist(), holders["examples"]):
-        texts = texts.as_py()
-        if sum(n_terms[text] < _TERMS_THAT_EXPLAIN for text in texts) >= 2:
-            terms.append(word)
-            n_terms.update(texts)
-    return terms
+    found = stage(lookup(found, suspects, ["word"], ["example"], "n_toxic").where(F.isnotnull("sureness")))
+
+    terms, n_terms, waiting = [], Counter(), found
+    while True:
+        viable = waiting.groupBy("word", "sureness").count().where(F.col("count") >= 2)
+        batch = waiting.join(F.broadcast(viable.orderBy(*order).limit(_SUSPECTS_PER_BATCH).select("word")), "word")
+        holders = batch.groupBy("word", "sureness").agg(F.collect_list("example").alias("examples")).orderBy(*order).toArrow()
+        for word, texts in zip(holders["word"].to_pylist(), holders["examples"]):
+            texts = texts.as_py()
+            if sum(n_terms[text] < _TERMS_THAT_EXPLAIN for text in texts) >= 2:
+                terms.append(word)
+                n_terms.update(texts)
+        if holders.num_rows < _SUSPECTS_PER_BATCH:
+            return terms
+
+        least_sure, last_word = holders["sureness"][-1].as_py(), holders["word"][-1].as_py()
+        is_later = (F.col("sureness") < least_sure) | ((F.col("sureness") == least_sure) & (F.col("word") > last_word))
+        numbers = [(text,) for text, held in n_terms.items() if held >= _TERMS_THAT_EXPLAIN]
+        explained = small_table(examples.sparkSession, numbers, "example bigint")
+        waiting = found.where(is_later).join(F.broadcast(explained), "example", "anti")
 
 
 def _spellings_near(terms: Sequence[str], records: DataFrame) -> dict[str, tuple[int, int]]:
@@ -115,7 +130,7 @@ def _spellings_near(terms: Sequence[str], records: DataFrame) -> dict[str, tuple
             yield pa.array([bool(automaton.match(word)) for word in words.to_pylist()], pa.bool_())
 
     order = F.col("word").isin(list(terms)).desc(), (F.col("n_toxic") + F.col("n_clean")).desc(), "word"
-    near = records.where(is_hit("word")).orderBy(*order).take(_RECORDED_SPELLINGS)
+    near = records.where(is_hit("word")).orderBy(*order).take(max(_RECORDED_SPELLINGS, len(terms)))
     return {row["word"]: (row["n_toxic"], row["n_clean"]) for row in near}
 
 

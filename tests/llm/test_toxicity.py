@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchform.llm import jobs
+from matchform.llm import jobs, toxicity
 from matchform.llm.corpus import is_held_out
 from matchform.llm.fuzzy_lexicon import LexiconAutomaton, edits_allowed
 from matchform.llm.toxicity import fit_toxicity, lexicon_model, with_toxicity
@@ -62,6 +62,23 @@ def test_terms_are_learned_and_ordinary_words_near_them_stay_harmless(spark):
     assert term > 0.7 and unseen_misspelling > 0.2 and ordinary == 0
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_push_out_other_terms(spark):
+    words = prose(5_000, 1).split()
+    copies = [" ".join(words[:place] + words[place + 1 :]) for place in range(30)]
+    texts = [*copies, *(f"zorblat {number}" for number in range(10))]
+    model = fit_toxicity(corpus(spark, texts), labelled(spark, [(number, 1) for number in range(len(texts))]))
+    assert "zorblat" in model.terms and len(model.terms) == 4
+    assert scores(spark, ["what a zorblat"], model)[0] >= jobs.TOXIC_SCORE
+
+
+def test_the_lexicon_does_not_depend_on_the_batch_size(spark, as_if_large, monkeypatch):
+    texts = [" ".join(word[0] * 3 for word in prose(6, number, "abcdefghijéß").split()) for number in range(12)]
+    docs, labels = corpus(spark, texts), labelled(spark, [(number, 1) for number in range(len(texts))])
+    whole = fit_toxicity(docs, labels)
+    monkeypatch.setattr(toxicity, "_SUSPECTS_PER_BATCH", 2)
+    assert fit_toxicity(docs, labels) == whole and 4 < len(whole.terms) < 12
+
+
 def test_odd_tables(spark):
     docs = with_clashes(corpus(spark, [(1, "oaf"), (1, "oaf"), (2, "an oaf"), (None, "oaf"), (3, None), (4, "")]))
     labels = labelled(spark, [(1, 1), (1, 0), (2, 1), (None, 0), (3, 1), (4, 1), (5, None)])
