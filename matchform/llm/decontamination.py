@@ -7,18 +7,20 @@
 3. Fingerprints are cut into ``radius // 2 + 1`` blocks. Two within the radius differ by at most one bit in some
    block, so an index of the items' blocks and their one-bit variants finds every such pair (Norouzi, Punjani and
    Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
-4. Each hit says where the whole item would lie. That passage is compared with the item on weighted shingles.
+4. An edit can move every window out of the radius, so the shingle at every word of a document is looked up too.
+   A leak shares shingles with its item, and so has such hits however it was edited.
+5. Each hit says where the whole item would lie. That passage is compared with the item on weighted shingles.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.corpus import document_key, pack, stage, unpack, whole_text, with_findings
@@ -40,6 +42,11 @@ _SHORT_WORD_BYTES = 3
 _BITS = 64
 _GREATEST_RADIUS = 15
 
+# Shares that add up to just the threshold may fall short of it in floating point.
+_ROUNDING_SLACK = 1e-9
+
+_CANDIDATE = ["doc", "item", "n_words", "first_word"]
+
 
 def _words() -> Column:
     """The runs of letters and digits, in lower case. Upper-casing turns a sharp s into two, so it counts as two."""
@@ -109,7 +116,15 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     return stage(sized.where(F.col("n_words") >= SHINGLE_WORDS).withColumn("item", F.monotonically_increasing_id()))
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
+def _search(entries: DataFrame, index_rows: int, hits_in: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Broadcast an index in parts of ``index_rows`` entries, and gather the hits in all of them."""
+    index = with_dense_index(entries, ["item", "offset", "key"], "entry_no")
+    firsts = range(0, max(index.count(), 1), index_rows)
+    parts = (index.where(F.col("entry_no").between(first, first + index_rows - 1)) for first in firsts)
+    return reduce(DataFrame.union, (stage(hits_in(F.broadcast(part))) for part in parts))
+
+
+def _window_candidates(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
     """Each ``doc``, ``item`` and ``first_word`` at which a window is within ``radius`` of one of the item's.
 
     The more windows agree on that place, and the closer they are, the greater its ``support``.
@@ -119,20 +134,17 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int, index_rows: int
     # In a document, the hash of an item's last word may depend on what follows it.
     entries = _with_block_key(stage(item_windows.where("start + size < n_words")), radius, variants=True)
     entries = entries.selectExpr("key", "item", "n_words", "start AS offset", "fingerprint AS item_fingerprint")
-    index = with_dense_index(entries, ["item", "offset", "key"], "entry_no")
 
     windows = _window_fingerprints(texts, ["doc"], F.lit(sizes), "shiftright(size, 3) + 1", sizes[-1])
     probes = _with_block_key(windows, radius, variants=False)
 
-    def search(first_entry: int) -> DataFrame:
-        part = index.where(F.col("entry_no").between(first_entry, first_entry + index_rows - 1))
+    def hits_in(part: DataFrame) -> DataFrame:
         distance = "bit_count(fingerprint ^ item_fingerprint)"
-        near = probes.join(F.broadcast(part), "key").where(f"{distance} <= {radius}")
-        return stage(near.selectExpr("doc", "item", "n_words", "start - offset AS first_word", f"{distance} AS distance"))
+        near = probes.join(part, "key").where(f"{distance} <= {radius}")
+        return near.selectExpr("doc", "item", "n_words", "start - offset AS first_word", f"{distance} AS distance")
 
-    hits = reduce(DataFrame.union, map(search, range(0, max(index.count(), 1), index_rows)))
     support = F.sum(radius + 1 - F.col("distance")).alias("support")
-    return hits.groupBy("doc", "item", "n_words", "first_word").agg(support)
+    return _search(entries, index_rows, hits_in).groupBy(*_CANDIDATE).agg(support)
 
 
 def _weighted_shingles(items: DataFrame) -> DataFrame:
@@ -145,7 +157,41 @@ def _weighted_shingles(items: DataFrame) -> DataFrame:
     return groups.groupBy("item", "item_id").agg(F.sort_array(F.collect_list(group)).alias("groups"))
 
 
-def _verified(docs: DataFrame, candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+def _weight_of(choose: Callable[[Column], Column] = lambda every: every) -> Column:
+    return F.aggregate("groups", F.lit(0.0), lambda total, g: total + g["weight"] * F.size(choose(g["shingles"])))
+
+
+def _shingle_key(start: Column) -> Column:
+    return F.xxhash64(*[F.get("words", start + place) for place in range(SHINGLE_WORDS)]).alias("key")
+
+
+def _shingle_entries(items: DataFrame, weighted: DataFrame) -> DataFrame:
+    """The ``key`` of the shingle at each ``offset`` of each item, and its ``share`` of the item's weight."""
+    groups = weighted.withColumn("whole", _weight_of()).select("item", "whole", F.inline("groups"))
+    shares = groups.selectExpr("item", "weight / whole AS share", "explode(shingles) AS shingle")
+    places = items.select("item", "n_words", F.posexplode(_shingles("words")).alias("offset", "shingle"))
+    entries = places.join(shares, ["item", "shingle"]).withColumn("words", F.split("shingle", " "))
+    return stage(entries.select(_shingle_key(F.lit(0)), "item", "n_words", "offset", "share"))
+
+
+def _shingle_candidates(texts: DataFrame, entries: DataFrame, threshold: float, index_rows: int) -> DataFrame:
+    """Each ``doc``, ``item`` and ``first_word`` at which shingles line up, with their number as ``support``.
+
+    No passage holds more of an item than its whole document, so documents under ``threshold`` are left out.
+    """
+    starts = texts.selectExpr("*", f"explode(sequence(0, greatest(size(words) - {SHINGLE_WORDS}, 0))) AS start")
+    probes = starts.select("doc", "start", _shingle_key(F.col("start")))
+
+    def hits_in(part: DataFrame) -> DataFrame:
+        return probes.join(part, "key").selectExpr("doc", "item", "n_words", "start - offset AS first_word", "share")
+
+    totals = F.count("*").alias("support"), F.sum("share").alias("share")
+    places = _search(entries, index_rows, hits_in).groupBy(*_CANDIDATE).agg(*totals)
+    bounded = places.withColumn("at_most", F.sum("share").over(Window.partitionBy("doc", "item")))
+    return bounded.where(F.col("at_most") >= threshold - _ROUNDING_SLACK).select(*_CANDIDATE, "support")
+
+
+def _verified(docs: DataFrame, candidates: DataFrame, weighted: DataFrame, threshold: float) -> DataFrame:
     """The candidates whose passage holds at least ``threshold`` of the item's shingle weight, as ``similarity``."""
     place = ["item", "n_words", "first_word", "support"]
     wanted = stage(candidates.groupBy("doc").agg(F.collect_list(F.struct(*place)).alias("at")))
@@ -156,12 +202,8 @@ def _verified(docs: DataFrame, candidates: DataFrame, items: DataFrame, threshol
     low, high = F.greatest(F.col("first_word") - margin, F.lit(0)), F.col("first_word") + F.col("n_words") + margin
     passages = texts.select("doc", "words", F.inline("at")).withColumn("words", F.slice("words", low + 1, high - low))
     shingled = stage(passages.select("doc", *place, _shingles("words").alias("present")))
-    paired = lookup(shingled, stage(_weighted_shingles(items)), ["item"], ["doc", "first_word"])
-
-    def weight_of(choose) -> Column:
-        return F.aggregate("groups", F.lit(0.0), lambda total, g: total + g["weight"] * F.size(choose(g["shingles"])))
-
-    found, whole = weight_of(lambda shingles: F.array_intersect(shingles, "present")), weight_of(lambda every: every)
+    paired = lookup(shingled, weighted, ["item"], ["doc", "first_word"])
+    found, whole = _weight_of(lambda shingles: F.array_intersect(shingles, "present")), _weight_of()
     return paired.withColumn("similarity", F.round(found / whole, 12)).where(F.col("similarity") >= threshold)
 
 
@@ -177,7 +219,8 @@ def with_leaks(
     A leak has ``similarity``, ``item_id``, and the ``first_word`` and ``n_words`` of its best passage; a tie goes
     to the one whose windows line up best, and then to the earliest. Similarity is the share of the item's five-word
     shingles in that passage, each weighted by one over the number of items that have it. Case, punctuation and
-    spacing are ignored. An unchanged item is always found.
+    spacing are ignored. A passage is the item's length and a fifth more on either side. Every passage in which a
+    shingle lines up with the item's is considered, so no edit hides one that reaches ``threshold``.
 
     Null and empty texts have no leaks, and items of under five words match nothing. Repeated items count once,
     and repeated documents get the same leaks. Ids may be null or shared. An input column ``leaks`` is replaced.
@@ -185,8 +228,12 @@ def with_leaks(
     if not 0 <= radius <= _GREATEST_RADIUS:
         raise ValueError(f"The radius must be from 0 to {_GREATEST_RADIUS}.")
     items = _distinct_items(benchmark)
-    candidates = _candidates(docs.select(document_key(), _words().alias("words")), items, radius, index_rows)
-    verified = _verified(docs, candidates, items, threshold)
+    weighted = stage(_weighted_shingles(items))
+    texts = docs.select(document_key(), _words().alias("words"))
+    near = _window_candidates(texts, items, radius, index_rows)
+    exact = _shingle_candidates(texts, _shingle_entries(items, weighted), threshold, index_rows)
+    candidates = near.union(exact).groupBy(*_CANDIDATE).agg(F.sum("support").alias("support"))
+    verified = _verified(docs, candidates, weighted, threshold)
 
     leak = F.struct("similarity", "item_id", F.greatest("first_word", F.lit(0)).alias("first_word"), "n_words")
     # A passage that starts a few words off holds the item just as well, thanks to its margin.

@@ -26,6 +26,21 @@ def shingles(text):
     return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
 
 
+def brute_force(texts, items, threshold):
+    texts, items = list(map(shingles, texts)), list(map(shingles, items))
+    holders = Counter(shingle for item in items for shingle in item)
+
+    def weight(some):
+        return sum(1 / holders[shingle] for shingle in some)
+
+    return {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if round(weight(item & text) / weight(item), 12) >= threshold
+    }
+
+
 def signed(value):
     return value - (value >> 63 << 64)
 
@@ -83,6 +98,27 @@ def test_items_with_a_word_changed_added_or_lost_are_found(spark):
     assert all(doc == item for doc, item in found) and len(found) >= 0.95 * len(items)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_items_edited_at_any_place_are_found_as_by_brute_force(spark, threshold):
+    items, texts = [prose(size, size) for size in [5, 9, 14, 20, 24, *range(29, 41), 54, 59, 80]], []
+    for words in map(str.split, items):
+        for place in range(len(words)):
+            # The edits are made up for the test: a word lost or replaced, three added, and two replaced apart.
+            twice = ["other" if number in (place // 2, place) else word for number, word in enumerate(words)]
+            changes = [], ["other"], ["one", "two", "three", words[place]]
+            for edited in [twice, *(words[:place] + change + words[place + 1 :] for change in changes)]:
+                texts.append(" ".join([prose(place % 9, f"a{len(texts)}"), *edited, prose(place % 4, f"b{len(texts)}")]))
+    found = leaked_pairs(with_leaks(corpus(spark, texts), benchmark(spark, items), threshold))
+    assert found == brute_force(texts, items, threshold) and 0 < len(found) < len(texts)
+
+
+def test_an_item_is_found_without_the_template_that_it_shares_with_many(spark, as_if_large):
+    items = [f"{prose(45, 1)} {prose(8, number + 2)}" for number in range(30)]
+    texts = [f"{prose(50, 98)} {' '.join(items[3].split()[-12:])}", " ".join(items[7].split()[-12:]), prose(45, 1)]
+    found = leaked_pairs(with_leaks(corpus(spark, texts), benchmark(spark, items)))
+    assert found == brute_force(texts, items, 0.8) == {(0, 3), (1, 7)}
+
+
 def test_reordered_words_and_a_template_that_items_share_are_no_leak(spark):
     template = prose(45, 1)
     items = [f"{template} {prose(8, number + 2)}" for number in range(10)]
