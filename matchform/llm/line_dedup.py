@@ -37,12 +37,17 @@ def _token_count(line: Column) -> Column:
 
 
 def _shape(line: Column) -> Column:
-    """The line with single blanks, and with wildcards for obvious fields unless they are over half of its tokens."""
+    """The line with single blanks, and with wildcards for obvious fields.
+
+    A line that is over half fields and has no fixed word is a row of data rather than a template, and keeps them.
+    """
 
     def mask(tidy: Column) -> Column:
         field = f"(?<![^ ])[^ {_FIELD_CHARACTERS}]*+[{_FIELD_CHARACTERS}][^ ]*"
+        word = rf"(?<![^ ])[^ {_FIELD_CHARACTERS}\p{{L}}]*+\p{{L}}[^ {_FIELD_CHARACTERS}]*+(?![^ ])"
         few_fields = 2 * F.regexp_count(tidy, F.lit(field)) <= _token_count(tidy)
-        masked = F.when(tidy.rlike(f"[{_FIELD_CHARACTERS}]") & few_fields, F.regexp_replace(tidy, field, _WILDCARD))
+        is_template = tidy.rlike(word) | few_fields
+        masked = F.when(tidy.rlike(f"[{_FIELD_CHARACTERS}]") & is_template, F.regexp_replace(tidy, field, _WILDCARD))
         return masked.otherwise(tidy)
 
     is_untidy = line.contains("  ") | line.contains("\t") | line.contains("\r")
