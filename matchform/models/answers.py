@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.outcomes import outcome_text
+from matchform.models.blocks import Ensemble
 from matchform.models.estimators import with_prediction
 from matchform.operators.requests import FIXTURE_KEY, check_fields, error_text, is_ok, with_fixture
 from matchform.runtime import spread
 
 
-def answer_requests(requests: DataFrame, index: DataFrame, model: PipelineModel | None) -> DataFrame:
+def answer_requests(requests: DataFrame, index: DataFrame, model: Ensemble | None) -> DataFrame:
     """One row per request: ``Win`` or ``Non-Win`` for its fixture in ``index``, or a message on what is wrong.
 
     Applying a forest costs far more than a join, so each fixture is scored once, and only if someone asks for it.

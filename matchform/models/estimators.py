@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.columns import LABEL, MATCH_KEY, PREDICTORS
+from matchform.models.blocks import BOOSTED_MODEL, FEATURES, FOREST_MODEL, LEADS, ROW_ID, Block, Ensemble, with_leads
 from matchform.operators.sampling import EXPERIMENT_SEED
-from matchform.runtime import cached, shared_folder
+from matchform.runtime import run_together, scratch_folder, shared_folder
 
 # MLlib's greatest depth, which stands in for an unlimited one.
 DEEPEST_TREE = 30
 
-# Each running fit grows its trees in the heap of the process that submits it.
+# A block of a forest has as many trees as are expected to stay within this, some 25 MB. It has at least one.
+NODES_PER_BLOCK = 250_000
+
+# Each running fit grows its trees in the heap of the process that submits it, and all together may take half.
 _HEAP_PER_NODE = 1000
 
+# A fit is a chain of short jobs, one for each level of its trees, and its cores are idle between them.
+_FITS_PER_SET_OF_CORES = 3
+
 _CHECKPOINT_INTERVAL = 20
 _MOST_ROWS_PER_TASK = 1_000_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -56,34 +65,41 @@ class TreeParams:
         rule = {"sqrt": math.sqrt, "log2": math.log2, None: int}[self.max_features]
         return int(rule(len(PREDICTORS)))
 
-    def expected_nodes(self, n_rows: int) -> int:
-        """Roughly how many nodes a fit on that many noisy rows grows."""
-        return self.n_estimators * min(2 ** (self.depth + 1), 1 + n_rows // (2 + self.smallest_leaf))
+    @property
+    def kind(self) -> str:
+        return FOREST_MODEL if self.learning_rate is None else BOOSTED_MODEL
+
+    def nodes_per_tree(self, n_rows: int) -> int:
+        """Roughly how many nodes a tree grows on that many noisy rows."""
+        return min(2 ** (self.depth + 1), 1 + n_rows // (2 + self.smallest_leaf))
+
+    def block_sizes(self, n_rows: int) -> list[int]:
+        """The number of trees in each block of a fit on that many rows. Boosted trees are always one block."""
+        most = max(NODES_PER_BLOCK // self.nodes_per_tree(n_rows), 1)
+        n_blocks = math.ceil(self.n_estimators / most) if self.kind == FOREST_MODEL else 1
+        return [(self.n_estimators + number) // n_blocks for number in reversed(range(n_blocks))]
 
 
 # The forest used wherever nothing is tuned.
 FIXED_FOREST = TreeParams(n_estimators=100, max_depth=10, min_samples_split=5)
 
 
-def _classifier(params: TreeParams, seed: int) -> Estimator:
+def _classifier(params: TreeParams, n_trees: int, seed: int) -> Estimator:
     shared = {
-        "featuresCol": "_features",
+        "featuresCol": FEATURES,
         "labelCol": LABEL,
-        "predictionCol": "_class",
         "maxDepth": params.depth,
         "minInstancesPerNode": params.smallest_leaf,
         "featureSubsetStrategy": str(params.predictors_per_split),
         "seed": seed,
         # Remembering each row's node saves sending the growing trees to every task at every level.
-        "cacheNodeIds": params.learning_rate is None,
+        "cacheNodeIds": params.kind == FOREST_MODEL,
         "checkpointInterval": _CHECKPOINT_INTERVAL,
     }
-    if params.learning_rate is None:
-        classifier = RandomForestClassifier(numTrees=params.n_estimators, **shared)
-    else:
-        rates = {"stepSize": params.learning_rate, "subsamplingRate": params.subsample or 1.0}
-        classifier = GBTClassifier(maxIter=params.n_estimators, **rates, **shared)
-    return classifier.setRawPredictionCol("").setProbabilityCol("")
+    if params.kind == FOREST_MODEL:
+        return RandomForestClassifier(numTrees=n_trees, **shared)
+    rates = {"stepSize": params.learning_rate, "subsamplingRate": params.subsample or 1.0}
+    return GBTClassifier(maxIter=n_trees, **rates, **shared)
 
 
 def _training_tasks(n_rows: int, one_of_many: bool) -> int:
@@ -96,29 +112,45 @@ def _training_tasks(n_rows: int, one_of_many: bool) -> int:
 
 
 def fits_at_once(spark: SparkSession, candidates: Sequence[TreeParams], n_rows: int) -> int:
-    """How many such fits on ``n_rows`` each it takes to fill the cluster's cores, as far as the heap allows."""
+    """How many such fits on ``n_rows`` each it takes to keep the cluster's cores busy, as far as the heap allows.
+
+    Fails if even one block would not fit in the heap, rather than hours later in the middle of a fit.
+    """
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    nodes = max(params.block_sizes(n_rows)[0] * params.nodes_per_tree(n_rows) for params in candidates)
+    if nodes * _HEAP_PER_NODE > heap:
+        raise MemoryError(f"{n_rows} rows would grow {nodes} nodes at once. Use less depth or a larger heap.")
     to_fill = math.ceil(spark.sparkContext.defaultParallelism / _training_tasks(n_rows, one_of_many=True))
-    heap_per_fit = _HEAP_PER_NODE * max(params.expected_nodes(n_rows) for params in candidates)
-    return max(1, min(to_fill, spark._jvm.Runtime.getRuntime().maxMemory() // heap_per_fit))
+    return max(1, min(_FITS_PER_SET_OF_CORES * to_fill, heap // (2 * nodes * _HEAP_PER_NODE)))
+
+
+def _with_features(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(predictors), outputCol=FEATURES, handleInvalid="keep").transform(rows)
 
 
 def training_set(rows: DataFrame, n_rows: int, keep: Sequence[str] = (), one_of_many: bool = False) -> DataFrame:
-    """The predictors, the label and ``keep`` of the ``n_rows`` rows, in a layout that depends on them alone.
+    """A checkpoint of the features, the label and ``keep`` of ``n_rows`` rows, laid out by their keys alone.
 
     MLlib draws its samples by position. A fixed layout therefore gives the same model for any input order or
-    cluster size, and also when a lost executor's partitions are computed again.
+    cluster size, and also when an executor is lost.
     """
+    shared_folder(rows.sparkSession)
     tasks = _training_tasks(n_rows, one_of_many)
     laid_out = rows.repartition(tasks, *MATCH_KEY).sortWithinPartitions(*MATCH_KEY, *keep)
     label = F.col(LABEL).cast("double").alias(LABEL, metadata=_BINARY_LABEL)
-    return laid_out.select(*PREDICTORS, label, *keep)
+    row_id = F.monotonically_increasing_id().alias(ROW_ID)
+    return _with_features(laid_out, PREDICTORS).select(FEATURES, label, *keep, row_id).checkpoint()
 
 
-def fit_prepared(prepared: DataFrame, params: TreeParams, seed: int) -> PipelineModel:
-    """Fit on a ``training_set``, or on a part of it that has rows."""
-    shared_folder(prepared.sparkSession)
-    assembler = VectorAssembler(inputCols=PREDICTORS, outputCol="_features", handleInvalid="keep")
-    return Pipeline(stages=[assembler, _classifier(params, seed)]).fit(prepared)
+def _fit_block(prepared: DataFrame, params: TreeParams, seed: int, number: int, n_trees: int) -> Block:
+    # MLlib adds the partition's number to its seed, so the seeds of two blocks must lie far apart.
+    classifier = _classifier(params, n_trees, seed + (number << 32))
+    return Block(prepared.sparkSession, params.kind, classifier._fit_java(prepared))
+
+
+def fit_blocks(prepared: DataFrame, n_rows: int, params: TreeParams, seed: int) -> Iterator[Block]:
+    """Fit on a ``training_set``, or on a part of it that has rows. A block is grown only when it is asked for."""
+    return (_fit_block(prepared, params, seed, *block) for block in enumerate(params.block_sizes(n_rows)))
 
 
 def fit(
@@ -127,26 +159,45 @@ def fit(
     seed: int = EXPERIMENT_SEED,
     one_of_many: bool = False,
     n_rows: int | None = None,
-) -> PipelineModel | None:
-    """Fit one ensemble on model-table rows, counted unless ``n_rows`` is known. Without rows there is no model."""
-    n_rows = rows.count() if n_rows is None else n_rows
+) -> Ensemble | None:
+    """Fit one ensemble on model-table rows, counted unless ``n_rows`` is known. Without rows there is no model.
+
+    The blocks of a large forest are fitted side by side, and each goes to the shared folder as soon as it is grown.
+    """
+    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         return None
-    with cached(training_set(rows, n_rows, one_of_many=one_of_many)) as prepared:
-        return fit_prepared(prepared, params, seed)
+    sizes, at_once = params.block_sizes(n_rows), fits_at_once(spark, [params], n_rows)
+    prepared = training_set(rows, n_rows, one_of_many=one_of_many)
+    if len(sizes) == 1:
+        blocks = list(fit_blocks(prepared, n_rows, params, seed))
+    else:
+        folder = scratch_folder(spark)
+
+        def store(number: int, n_trees: int) -> str:
+            _fit_block(prepared, params, seed, number, n_trees).save(f"{folder}/{number}")
+            return f"{folder}/{number}"
+
+        fits = [partial(store, *block) for block in enumerate(sizes)]
+        blocks = run_together(spark, fits, 1 if one_of_many else at_once, pools="blocks")
+    return Ensemble(params.kind, list(PREDICTORS), params.n_estimators, blocks)
 
 
 def with_prediction(
-    rows: DataFrame, model: PipelineModel | None, name: str = "predicted", only: Column | None = None
+    rows: DataFrame, model: Ensemble | None, name: str = "predicted", only: Column | None = None
 ) -> DataFrame:
-    """Add the model's class, 0 or 1. It is null without a model, and where ``only`` is given and not true."""
+    """Add the model's class, 0 or 1; a tie is 0. It is null without a model, and where ``only`` is given and not true.
+
+    With a model of several blocks, the rows are scored when this is called.
+    """
     if model is None:
         return rows.withColumn(name, F.lit(None).cast("int"))
-    predicted = F.col("_class") if only is None else F.when(only, F.col("_class"))
-    return model.transform(rows).select(*rows.columns, predicted.cast("int").alias(name))
+    voted = with_leads(_with_features(rows, model.predictors), model.each_block(rows.sparkSession), [model.n_trees])
+    wins = F.col(LEADS)[0] > 0
+    return voted.select(*rows.columns, (wins if only is None else F.when(only, wins)).cast("int").alias(name))
 
 
-def predictor_weights(model: PipelineModel) -> dict[str, float]:
+def predictor_weights(spark: SparkSession, model: Ensemble) -> dict[str, float]:
     """Each predictor's share of the impurity that the model's splits remove."""
-    assembler, ensemble = model.stages
-    return dict(zip(assembler.getInputCols(), ensemble.featureImportances.toArray().tolist()))
+    removed = sum(block.n_trees * np.array(block.importances()) for block in model.each_block(spark))
+    return dict(zip(model.predictors, (removed / (removed.sum() or 1)).tolist()))

@@ -24,6 +24,7 @@ from matchform.runtime import shuffle_partitions
 CLASSES = (0, 1)
 TEST_SHARE = 0.2
 FOLDS = 5
+CANDIDATES = 50
 
 # The seed of the parameter searches, and that of the experiments with the fixed forest.
 SEARCH_SEED = 42
@@ -220,9 +221,11 @@ def repeat_copies(rows: DataFrame) -> DataFrame:
     return drawn.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
-def with_random_index(rows: DataFrame, seed: int = SEARCH_SEED, key: Sequence[str] = MATCH_KEY) -> DataFrame:
-    """Add ``row_index``, a random permutation of 0 to n - 1."""
-    return with_dense_index(rows, list(_draws(key, seed, "shuffle").values()), "row_index")
+def with_random_index(
+    rows: DataFrame, seed: int = SEARCH_SEED, key: Sequence[str] = MATCH_KEY, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``row_index``, a random permutation of 0 to n - 1. Rows that are equal in ``within`` stay together."""
+    return with_dense_index(rows, [*within, *_draws(key, seed, "shuffle").values()], "row_index")
 
 
 def class_sizes(rows: DataFrame) -> DataFrame:

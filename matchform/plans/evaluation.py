@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import leaderboard, metrics
-from matchform.operators.sampling import FOLDS
+from matchform.operators.sampling import CANDIDATES, FOLDS
 from matchform.runtime import materialize
-from matchform.sources.tables import read_table
+from matchform.sources.tables import OutputFolder, read_table
 
 _RUN = ["run_id"]
 
@@ -51,3 +51,20 @@ def top_candidates(spark: SparkSession, data_dir: str, *, folds: int = FOLDS, li
 def best_run_per_league(spark: SparkSession, data_dir: str, *, folds: int = FOLDS) -> DataFrame:
     """Each league's most accurate run, beside the cross-validation score of its best candidate."""
     return leaderboard.best_runs(read_table(spark, data_dir, "holdout_log"), _candidates(spark, data_dir, folds))
+
+
+def pending_search_fits(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    fits_path: str | None = None,
+    candidates: int = CANDIDATES,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """The fits that each stopped or partly failed search still needs. Stores them as ``pending_fits``.
+
+    The fits come from ``fold_scores``, or from the ``finished_fits`` of a tuning job at ``fits_path``.
+    """
+    pending = leaderboard.pending_fits(read_table(spark, data_dir, "fold_scores", fits_path), candidates, folds)
+    return OutputFolder(spark, output_dir).write("pending_fits", pending)

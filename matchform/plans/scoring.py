@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.columns import LABEL, MATCH_KEY, PREDICTORS
 from matchform.functions.outcomes import is_played, outcome_text, win_label
 from matchform.models.answers import answer_requests
+from matchform.models.blocks import Ensemble
 from matchform.models.estimators import FIXED_FOREST, fit, with_prediction
 from matchform.models.store import load_model, save_model
 from matchform.operators.metrics import headline_scores, outcome_counts
@@ -27,7 +27,8 @@ from matchform.operators.requests import (
     with_fixture,
 )
 from matchform.plans.inputs import load_features, load_fixture_index, load_model_table
-from matchform.plans.updates import upsert_match_log
+from matchform.plans.updates import refresh_match_features, upsert_match_log
+from matchform.sources import files
 from matchform.sources.tables import OutputFolder, read_table
 
 
@@ -35,7 +36,7 @@ def _requests(spark: SparkSession, data_dir: str, requests_path: str | None) ->
     return first_deliveries(read_table(spark, data_dir, "predict_requests", requests_path))
 
 
-def save_fixed_forest(model_table: DataFrame, model_path: str) -> PipelineModel | None:
+def save_fixed_forest(model_table: DataFrame, model_path: str) -> Ensemble | None:
     """Fit the fixed forest on the whole model table and save it. An empty table gives no model."""
     model = fit(model_table)
     if model is not None:
@@ -43,7 +44,7 @@ def save_fixed_forest(model_table: DataFrame, model_path: str) -> PipelineModel
     return model
 
 
-def _train_and_reload(model_table: DataFrame, model_path: str) -> tuple[PipelineModel | None, PipelineModel | None]:
+def _train_and_reload(model_table: DataFrame, model_path: str) -> tuple[Ensemble | None, Ensemble | None]:
     fitted = save_fixed_forest(model_table, model_path)
     return fitted, None if fitted is None else load_model(model_table.sparkSession, model_path)
 
@@ -104,15 +105,54 @@ def model_roundtrip(
     return scored.select(*MATCH_KEY, LABEL, "predicted", "predicted_loaded", agree.alias("agree"))
 
 
+def _forecasts(model_table: DataFrame, model: Ensemble | None) -> DataFrame:
+    """The fixtures without a result, each with its ``predictors`` and ``prediction``; none without a model."""
+    scored = with_prediction(model_table.where(~is_played() & F.lit(model is not None)), model)
+    predictors = F.array(*[F.col(name).cast("double") for name in PREDICTORS]).alias("predictors")
+    prediction = outcome_text(F.col("predicted")).alias("prediction")
+    return scored.select(*MATCH_KEY, "opponent", "round_no", predictors, prediction)
+
+
 def predict_unplayed_fixtures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, features_path: str | None = None
 ) -> DataFrame:
-    """Train on played fixtures and predict those without a result. Stores ``unplayed_predictions``."""
-    model_table = load_model_table(spark, data_dir, features_path)
-    model = fit(model_table.where(is_played()))
-    scored = with_prediction(model_table.where(~is_played() & F.lit(model is not None)), model)
-    result = scored.select(*MATCH_KEY, "opponent", "round_no", outcome_text(F.col("predicted")).alias("prediction"))
-    return OutputFolder(spark, output_dir).write("unplayed_predictions", result)
+    """Train on played fixtures and predict those without a result.
+
+    Stores ``unplayed_predictions``, the model as ``forecast_forest``, and last of all ``forecast.json``.
+    """
+    out, model_table = OutputFolder(spark, output_dir), load_model_table(spark, data_dir, features_path)
+    files.write_json(spark, out.path("forecast.json"), None)
+    model = save_fixed_forest(model_table.where(is_played()), out.path("forecast_forest"))
+    forecasts = out.write("unplayed_predictions", _forecasts(model_table, model).drop("predictors"))
+    files.write_json(spark, out.path("forecast.json"), {"trained": model is not None})
+    return forecasts
+
+
+def refresh_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    updates_path: str | None = None,
+    shards: int | None = None,
+) -> DataFrame:
+    """The job after each match day: take in new scrapes and forecast the remaining fixtures from fresh form.
+
+    The forest and each ``previous_prediction`` are those that ``predict_unplayed_fixtures`` left in the output
+    folder; if it has not run there, it runs first, before any update is read. Nothing else is ever trained. Stores
+    ``current_predictions`` and what ``refresh_match_features`` stores.
+    """
+    out = OutputFolder(spark, output_dir)
+    if files.read_json(spark, out.path("forecast.json")) is None:
+        predict_unplayed_fixtures(spark, data_dir, out.folder)
+    trained = files.read_json(spark, out.path("forecast.json"))["trained"]
+    model = load_model(spark, out.path("forecast_forest")) if trained else None
+
+    model_table = refresh_match_features(spark, data_dir, out.folder, updates_path=updates_path, shards=shards)
+    current, fixture = _forecasts(model_table, model), [*MATCH_KEY, "opponent"]
+    earlier = out.read("unplayed_predictions").select(*fixture, F.col("prediction").alias("previous_prediction"))
+    compared = current.join(earlier, fixture, "left").select(*current.columns, "previous_prediction")
+    return out.write("current_predictions", compared)
 
 
 def settle_predictions(

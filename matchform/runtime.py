@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ALL_COMPLETED, FIRST_COMPLETED, ThreadPoolExecutor, wait
@@ -99,21 +100,29 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, F.xxhash64(*key))
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8, pools: str | None = None
+) -> list[T]:
     """Submit independent Spark actions side by side, so that one fills the cores another leaves idle.
 
-    An action is taken from ``actions`` only when a thread is free, so they may come from a long generator.
+    An action is taken from ``actions`` only when a thread is free, so they may come from a long generator. With
+    ``pools``, each thread has a scheduler pool named after that, which gets an equal share under fair scheduling.
     """
     results, running = [], {}
 
+    def run(action: Callable[[], T]) -> T:
+        if pools:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", threading.current_thread().name)
+        return action()
+
     def gather(until: str) -> None:
         for finished in wait(running, return_when=until).done:
             results[running.pop(finished)] = finished.result()
 
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(at_once, pools or "") as threads:
         for number, action in enumerate(actions):
             results.append(None)
-            running[pool.submit(inheritable_thread_target(spark)(action))] = number
+            running[threads.submit(inheritable_thread_target(spark)(run), action)] = number
             if len(running) == at_once:
                 gather(FIRST_COMPLETED)
         gather(ALL_COMPLETED)

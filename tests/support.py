@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -182,6 +183,19 @@ def large_data_paths(spark):
         yield
 
 
+def written_plans(monkeypatch):
+    """A list that gathers the physical plan of every table written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        execution = writer._df._jdf.queryExecution()
+        plans.append(writer._spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

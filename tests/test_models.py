@@ -1,19 +1,23 @@
+import json
+import weakref
 from dataclasses import replace
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from matchform.columns import PREDICTORS
-from matchform.models import validation
-from matchform.models.estimators import FIXED_FOREST, TreeParams, fit, predictor_weights, with_prediction
-from matchform.models.nested_forests import with_nested_predictions
+from matchform.columns import MATCH_KEY, PREDICTORS
+from matchform.models import estimators, validation
+from matchform.models.blocks import FEATURES, LEADS, VOTE_UNITS, Block, with_leads
+from matchform.models.estimators import FIXED_FOREST, TreeParams, fit, fits_at_once, predictor_weights, with_prediction
+from matchform.models.importance import permutation_importance, shuffled_copies
 from matchform.models.per_league import predict_latest_seasons
 from matchform.models.store import load_model, save_model
 from matchform.plans import experiments
 from matchform.plans.definitions import definition
 from matchform.runtime import materialize
-from tests.support import Stop, frame, mean_recall, model_table, pick, records, run_sql, stop_at
+from tests.support import Stop, frame, mean_recall, model_table, pick, records, run_sql, stop_at, written_plans
 
 SMALL_FOREST = TreeParams(n_estimators=12, max_depth=4)
 SMALL_BOOSTER = TreeParams(n_estimators=3, max_depth=2, max_features=None, learning_rate=0.2, subsample=0.8)
@@ -32,7 +36,7 @@ def test_a_model_learns_and_survives_saving(spark, tmp_path, params):
     predictions = records(with_prediction(unseen, model), "team")
     assert mean_recall(predictions) > 0.8
     assert records(with_prediction(unseen, loaded), "team") == predictions
-    weights = predictor_weights(loaded)
+    weights = predictor_weights(spark, loaded)
     assert list(weights) == PREDICTORS
     assert max(weights, key=weights.get) == "xg_diff"
 
@@ -40,20 +44,20 @@ def test_a_model_learns_and_survives_saving(spark, tmp_path, params):
 def test_a_model_does_not_depend_on_the_layout_of_its_rows(spark):
     rows = table(spark, model_table(4000))
     rearranged = rows.repartition(3).sortWithinPartitions("xg_diff")
-    assert predictor_weights(fit(rows, SMALL_FOREST)) == predictor_weights(fit(rearranged, SMALL_FOREST))
+    assert predictor_weights(spark, fit(rows, SMALL_FOREST)) == predictor_weights(spark, fit(rearranged, SMALL_FOREST))
 
 
 def test_a_half_saved_model_is_refused_and_a_new_save_repairs_it(spark, tmp_path, monkeypatch):
     rows, path = table(spark, model_table(50)), str(tmp_path)
     model = fit(rows, SMALL_FOREST)
     save_model(spark, fit(rows, SMALL_BOOSTER), path)
-    stop_at(monkeypatch, PipelineModel, "write")
+    stop_at(monkeypatch, Block, "save")
     with pytest.raises(Stop):
         save_model(spark, model, path)
     with pytest.raises(FileNotFoundError):
         load_model(spark, path)
     save_model(spark, model, path)
-    assert load_model(spark, path).stages[1].getNumTrees == SMALL_FOREST.n_estimators
+    assert load_model(spark, path).blocks[0].n_trees == SMALL_FOREST.n_estimators
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -71,36 +75,115 @@ def test_settings_translate_to_mllib():
 
 def test_the_leaf_size_shapes_deep_trees_however_many_rows_there_are(spark):
     rows = table(spark, model_table(72_000))
-    forests = [fit(rows, TreeParams(1, 20, min_samples_leaf=size), one_of_many=True).stages[1] for size in (1, 4)]
-    assert forests[0].totalNumNodes > 1.3 * forests[1].totalNumNodes
-
-
-def test_cutting_a_forest_off_gives_the_shallower_forest_that_mllib_would_fit(spark):
-    # With all predictors tried at every split, the depth has no effect on the random choices.
-    rows, deep, depths = table(spark, model_table(1500)), TreeParams(7, 12, max_features=None), (1, 3, 6, 12)
-    expected = table(spark, model_table(1500, seed=1))
-    for depth in depths:
-        expected = with_prediction(expected, fit(rows, replace(deep, max_depth=depth)), f"depth_{depth}")
-    nested = records(with_nested_predictions(expected, fit(rows, deep).stages[1], [(7, depth) for depth in depths]))
-    assert all(row["predictions"] == [row[f"depth_{depth}"] for depth in depths] for row in nested)
-    assert len({tuple(row["predictions"]) for row in nested}) > 4
-
-
-def test_the_first_trees_of_a_forest_vote_on_their_own(spark):
-    model = fit(table(spark, model_table(300)), TreeParams(5, 3))
-    rows = model.stages[0].transform(table(spark, model_table(300, seed=1)))
-    for number, tree in enumerate(model.stages[1].trees):
-        names = {
-            tree.featuresCol: "_features",
-            tree.probabilityCol: f"p{number}",
-            tree.predictionCol: "",
-            tree.rawPredictionCol: "",
-        }
-        rows = tree.transform(rows, names).withColumn(f"p{number}", vector_to_array(f"p{number}")[1])
-    for row in records(with_nested_predictions(rows.drop("_features"), model.stages[1], [(1, 3), (4, 3)])):
-        assert row["predictions"] == [
-            int(sum(row[f"p{number}"] for number in range(size)) > size / 2) for size in (1, 4)
-        ]
+    forests = [fit(rows, TreeParams(1, 20, min_samples_leaf=size), one_of_many=True).blocks[0] for size in (1, 4)]
+    assert forests[0].model.totalNumNodes() > 1.3 * forests[1].model.totalNumNodes()
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Three deep trees on 300 rows fill a block."""
+    monkeypatch.setattr(estimators, "NODES_PER_BLOCK", 310)
+
+
+def with_features(rows):
+    return VectorAssembler(inputCols=PREDICTORS, outputCol=FEATURES).transform(rows)
+
+
+def test_blocks_stay_within_their_size_however_many_trees_and_rows_there_are(spark):
+    for params in (FIXED_FOREST, TreeParams(299, None), TreeParams(5000, 20, min_samples_leaf=4)):
+        for n_rows in (1, 13_000, 10**6, 10**11):
+            sizes = params.block_sizes(n_rows)
+            assert sum(sizes) == params.n_estimators and sizes[0] == max(sizes) <= min(sizes) + 1
+            assert sizes[0] == 1 or sizes[0] * params.nodes_per_tree(n_rows) <= estimators.NODES_PER_BLOCK
+    assert FIXED_FOREST.block_sizes(10**11) == [100] and SMALL_BOOSTER.block_sizes(10**11) == [3]
+    with pytest.raises(MemoryError, match="less depth"):
+        fits_at_once(spark, [TreeParams(100, None)], 10**11)
+
+
+def test_the_summed_votes_are_those_of_the_blocks_and_need_no_python_worker(spark, small_blocks, monkeypatch):
+    model, unseen = fit(table(spark, model_table(300)), TreeParams(8, None)), table(spark, model_table(200, seed=1) * 2)
+    forests = [RandomForestClassificationModel.load(path) for path in model.blocks]
+    assert [forest.getNumTrees for forest in forests] == [3, 3, 2]
+    assert len({tree.toDebugString.partition("\n")[2] for forest in forests for tree in forest.trees}) == 8
+
+    def own_votes(forest):
+        return pick(forest.transform(with_features(unseen)).withColumn("v", vector_to_array("rawPrediction")), "team", "v")
+
+    expected = [sum(votes[1] - votes[0] for _, votes in row) for row in zip(*map(own_votes, forests))]
+    plans = written_plans(monkeypatch)
+    summed = materialize(with_leads(with_features(unseen), model.each_block(spark), [8]))
+    assert [leads[0] / VOTE_UNITS for _, leads in pick(summed, "team", LEADS)] == pytest.approx(expected, abs=1e-9)
+    predicted = pick(with_prediction(unseen, model), "team", "predicted")
+    assert [label for _, label in predicted] == [int(lead > 1e-9) for lead in expected]
+    assert len(plans) > 3 and not any("Python" in plan or "Arrow" in plan for plan in plans)
+
+
+def test_the_first_trees_of_a_forest_vote_on_their_own_across_blocks(spark, small_blocks):
+    model, sizes = fit(table(spark, model_table(300)), TreeParams(8, None)), [4, 1, 3, 7, 4]
+    trees = [tree for path in model.blocks for tree in RandomForestClassificationModel.load(path).trees]
+    rows = with_features(table(spark, model_table(15, seed=1)))
+    for row in with_leads(rows, model.each_block(spark), sizes).collect():
+        leads = [2 * tree.predictProbability(row[FEATURES])[1] - 1 for tree in trees]
+        expected = [sum(leads[:size]) for size in sizes]
+        assert [lead / VOTE_UNITS for lead in row[LEADS]] == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_deep_forest_is_saved_loaded_and_applied_one_block_at_a_time(spark, small_blocks, tmp_path, monkeypatch):
+    rows, path = table(spark, model_table(300)), str(tmp_path)
+    model = fit(rows, TreeParams(12, None))
+    save_model(spark, model, path)
+    assert json.loads((tmp_path / "card.json").read_text())["n_blocks"] == 4
+
+    alive, held, load = weakref.WeakSet(), [], Block.load
+
+    def counting(*arguments):
+        block = load(*arguments)
+        alive.add(block)
+        held.append(len(alive))
+        return block
+
+    monkeypatch.setattr(Block, "load", counting)
+    predictions = records(with_prediction(rows, load_model(spark, path)), "team")
+    assert held == [1] * 4
+    assert predictions == records(with_prediction(rows, model), "team") and mean_recall(predictions) > 0.95
+
+    save_model(spark, fit(rows, TreeParams(2, 2)), path)
+    assert [block.n_trees for block in load_model(spark, path).each_block(spark)] == [2]
+
+
+def test_boosting_runs_for_a_hundred_stages(spark):
+    params = TreeParams(100, 3, max_features=None, learning_rate=0.1, subsample=0.7)
+    model = fit(table(spark, model_table(300)), params)
+    assert model.blocks[0].n_trees == 100
+    assert mean_recall(records(with_prediction(table(spark, model_table(300, seed=1)), model))) > 0.8
+
+
+def test_each_shuffled_copy_permutes_one_column_and_leaves_the_rest(spark):
+    columns, source = ["xg_diff", "poss_diff"], model_table(60, seasons=(2019, 2020))
+    rows = table(spark, source).select(*MATCH_KEY, *columns)
+    original, copies = records(rows, "team"), records(shuffled_copies(rows, columns, 3), "team", "column_no", "repeat")
+    orders = set()
+    for number, (moved, fixed) in enumerate([columns, columns[::-1]]):
+        for repeat in range(3):
+            copy = [row for row in copies if (row["column_no"], row["repeat"]) == (number, repeat)]
+            assert [row[fixed] for row in copy] == [row[fixed] for row in original]
+            orders.add(tuple([row[moved] for row in original].index(row[moved]) for row in copy))
+    assert len(orders) == 6 and all(sorted(order) == list(range(60)) != list(order) for order in orders)
+    assert records(shuffled_copies(rows.repartition(5), columns, 3), "team", "column_no", "repeat") == copies
+
+
+def test_only_the_predictor_that_decides_is_important(spark):
+    model = fit(table(spark, model_table(600)), SMALL_FOREST)
+    unseen = table(spark, [{**row, "rank_diff": 1} for row in model_table(300, seed=1)])
+    found = {row["predictor"]: row for row in records(permutation_importance(unseen, model))}
+    accuracy = sum(row["predicted"] == row["target"] for row in records(with_prediction(unseen, model))) / 300
+    assert list(found) == PREDICTORS
+    for name, row in found.items():
+        assert (row["n_test"], row["base_accuracy"], len(row["shuffled_accuracies"])) == (300, accuracy, 5)
+        assert row["importance"] == pytest.approx(accuracy - sum(row["shuffled_accuracies"]) / 5, abs=1e-12)
+        assert row["importance"] > 0.25 if name == "xg_diff" else abs(row["importance"]) < 0.05
+    assert found["rank_diff"]["importance"] == 0
+    assert permutation_importance(unseen, None).isEmpty() and permutation_importance(unseen.limit(0), model).isEmpty()
 
 
 def test_each_league_gets_its_own_forest(spark):

@@ -1,3 +1,4 @@
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -23,6 +24,17 @@ def test_only_tables_within_the_broadcast_limit_are_small(spark):
     assert not is_small(spark.range(10**9))
 
 
+def test_each_thread_can_have_a_scheduler_pool_of_its_own(spark):
+    all_started = threading.Barrier(3)
+
+    def pool():
+        all_started.wait(30)
+        return spark.sparkContext.getLocalProperty("spark.scheduler.pool")
+
+    assert sorted(run_together(spark, [pool] * 6, 3, pools="fits")) == sorted(["fits_0", "fits_1", "fits_2"] * 2)
+    assert spark.sparkContext.getLocalProperty("spark.scheduler.pool") is None
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     def fail():
         raise Stop

@@ -1,9 +1,27 @@
+import random
 from datetime import date, timedelta
 
 import pytest
 
+from matchform.columns import PREDICTORS
+from matchform.models.estimators import with_prediction
+from matchform.models.store import load_model
 from matchform.plans import scoring
-from tests.support import SCRAPED, fixture, mean_recall, model_table, numbered, pick, records, request, side, stop_at
+from tests.support import (
+    SCRAPED,
+    features_of,
+    fixture,
+    frame,
+    league,
+    mean_recall,
+    model_table,
+    numbered,
+    pick,
+    records,
+    request,
+    side,
+    stop_at,
+)
 
 NOT_FOUND = "No match found for the given input. Check your team names, round, and season."
 
@@ -80,3 +98,29 @@ def test_stored_forecasts_are_settled_by_the_latest_row_of_their_own_side(spark,
     ]
     scores = spark.read.parquet(f"{out}/settled_scores.parquet")
     assert pick(scores, "n_rows", "n_ignored", "accuracy", "win_precision") == [(2, 3, 0.5, 0.5)]
+
+
+def test_forecasts_are_refreshed_from_new_form_by_the_saved_forest(spark, tables, out, tmp_path, monkeypatch):
+    season = league(["Ash", "Birch", "Cedar", "Dale", "Elm"], 2020, random.Random(1))
+    unplayed = [{**row, **dict.fromkeys(["match_result", "gf", "ga", "xg", "xga", "poss", "sh", "sot"])} for row in season]
+    log, updates = season[:24] + unplayed[24:38], season[24:28] + unplayed[38:]
+    stored = scoring.predict_unplayed_fixtures(spark, tables(match_log=numbered(log)), out)
+    earlier = dict(pick(stored, "round_no", "prediction"))
+
+    stop_at(monkeypatch, scoring, "fit")
+    later = tables(match_log=numbered(log), match_updates=numbered(updates, "update_id") * 2)
+    remaining = [row for row in features_of(log + updates, later, tmp_path / "rebuilt") if row["match_result"] is None]
+    scored = with_prediction(frame(spark, "match_features", remaining), load_model(spark, f"{out}/forecast_forest"))
+    expected = [
+        (no, [row[name] for name in PREDICTORS], ("Non-Win", "Win")[row["predicted"]], earlier.get(no))
+        for no, row in enumerate(records(scored, "round_no"), 15)
+    ]
+    assert sorted(earlier) == list(range(13, 20)) and len(expected) == 6
+    for _ in range(2):
+        refreshed = scoring.refresh_predictions(spark, later, out)
+        assert pick(refreshed, "round_no", "predictors", "prediction", "previous_prediction") == expected
+
+
+def test_updates_alone_never_train_a_forest(spark, tables, out):
+    updates = [row for no in range(1, 6) for row in fixture("Ash", "Birch", no, *((1, 0) if no < 5 else (None, None)))]
+    assert scoring.refresh_predictions(spark, tables(match_updates=numbered(updates, "update_id")), out).isEmpty()
