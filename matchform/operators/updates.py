@@ -52,8 +52,8 @@ def quarantine(rejected: DataFrame, path: str, shards: int) -> None:
     if table is None:
         StoredTable.create(rows, path, shards, "month")
         return
-    partitions = table.partitions_of(rows)
-    table.append(rows.join(table.read(partitions), "update_id", "left_anti"), partitions)
+    if partitions := table.partitions_of(rows):
+        table.append(rows.join(table.read(partitions), "update_id", "left_anti"))
 
 
 def refresh_features(

@@ -12,7 +12,6 @@ from matchform.operators.cleaning import clean_log
 from matchform.operators.features import Features, build_features
 from matchform.operators.requests import fixture_index
 from matchform.runtime import materialize
-from matchform.sources.stored import StoredTable
 from matchform.sources.tables import read_table
 
 
@@ -32,22 +31,17 @@ def fixtures_to_use(model_table: DataFrame, played_only: bool) -> DataFrame:
     return model_table.where(is_played()) if played_only else model_table
 
 
-def _read_model_table(spark: SparkSession, data_dir: str, features_path: str) -> DataFrame:
-    refreshed = StoredTable.open(spark, features_path)
-    return refreshed.read() if refreshed else read_table(spark, data_dir, "match_features", features_path)
-
-
 def load_model_table(
     spark: SparkSession, data_dir: str, features_path: str | None = None, played_only: bool = False
 ) -> DataFrame:
     """The model table, cheap to scan repeatedly: the one stored at ``features_path``, or one built from the log."""
     if features_path:
-        return fixtures_to_use(_read_model_table(spark, data_dir, features_path), played_only)
+        return fixtures_to_use(read_table(spark, data_dir, "match_features", features_path), played_only)
     return materialize(fixtures_to_use(load_features(spark, data_dir).model_table, played_only))
 
 
 def load_fixture_index(spark: SparkSession, data_dir: str, features_path: str | None = None) -> DataFrame:
     """The fixtures that requests can ask about. This is a copy, so later changes to ``features_path`` do not show."""
     if features_path:
-        return fixture_index(_read_model_table(spark, data_dir, features_path))
+        return fixture_index(read_table(spark, data_dir, "match_features", features_path))
     return fixture_index(load_features(spark, data_dir).model_table)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,15 +25,10 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Iterator[tuple[str, str, int, int]]:
-    """The path, URI, modification time in milliseconds and size of every file in a folder, hidden ones included."""
-    file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        path = status.getPath()
-        if status.isFile():
-            yield path.toString(), path.toUri().toASCIIString(), status.getModificationTime(), status.getLen()
-        elif recursive:
-            yield from list_files(spark, path.toString(), recursive)
+def uri(spark: SparkSession, path: str) -> str:
+    """``full_path`` with its special characters escaped."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +24,26 @@ def shards_for(rows: DataFrame) -> int:
 
 
 class StoredTable:
-    """Parquet files in partitions ``<period>=<value>/shard=<hash of some columns>``, read with ``read_stored``.
+    """The writer of a plain Parquet table in partitions ``<period>=<value>/shard=<hash of some columns>``.
 
-    A change reads and writes only the partitions that it touches, and writes them once. Each partition has two
-    folders. The change goes to the one not in use, and then ``_state`` files say which is current. So a stop at
-    any point leaves either the old table or the new one. There must be one writer at a time.
+    A change reads and writes only the partitions that it touches, by Spark's dynamic overwrite. That is not atomic,
+    so the new rows are staged first, and the next ``open`` repeats an overwrite that was stopped. There must be one
+    writer at a time. Readers need nothing but ``spark.read.parquet``, and must scan again after a change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, state: dict):
-        self._spark, self._path, self._state = spark, path, state
-        self._schema = StructType.fromJson(state["schema"])
-        self._partition_by = [*filter(None, [state["period"]]), "shard"]
+    def __init__(self, spark: SparkSession, path: str, layout: dict):
+        self._spark, self._path, self._layout = spark, path, layout
+        self._schema = StructType.fromJson(layout["schema"])
+        self._partition_by = [*filter(None, [layout["period"]]), "shard"]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable | None:
         """The table at ``path``, or None if none was ever completely created there."""
-        states = filter(None, (files.read_json(spark, f"{path}/_state{turn}.json") for turn in (0, 1)))
-        state = max(states, key=lambda state: state["version"], default=None)
-        return state and cls(spark, path, state)
+        layout = files.read_json(spark, f"{path}/_layout.json")
+        table = layout and cls(spark, path, layout)
+        if table:
+            table._publish()
+        return table
 
     @classmethod
     def create(
@@ -60,16 +62,14 @@ class StoredTable:
         """
         splits = max(math.isqrt(shards // 2), 1) if split_by else 1
         layout = {"period": period, "shard_by": shard_by, "split_by": split_by, "shards": shards, "splits": splits}
-        table = cls(rows.sparkSession, path, {**layout, "schema": rows.schema.jsonValue(), "version": 0, "slots": {}})
-        table._write(rows, F.lit(0), "overwrite", "static")
-        first_slot = table._folder("", 0)
-        written = table._reader().parquet(first_slot).inputFiles() if files.exists(table._spark, first_slot) else []
-        table._publish({file.rpartition("/slot=0/")[2].rpartition("/")[0]: 0 for file in written})
+        table = cls(rows.sparkSession, path, {**layout, "schema": rows.schema.jsonValue()})
+        table._write(table._laid_out(rows), path, "overwrite")
+        files.write_json(table._spark, f"{path}/_layout.json", table._layout)
         return table
 
     @property
     def shards(self) -> int:
-        return self._state["shards"]
+        return self._layout["shards"]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in; at most periods times shards. The rows may lack ``split_by``."""
@@ -81,81 +81,69 @@ class StoredTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """Scan the whole table, or only the given partitions. No other folder is even listed."""
-        slots = self._state["slots"]
-        wanted = slots if partitions is None else partitions
-        folders = [self._folder(name, slots[name]) for name in wanted if name in slots]
+        if partitions is None:
+            return self._reader(self._path).parquet(self._path).select(self._schema.names)
+        folders = [folder for name in partitions if files.exists(self._spark, folder := f"{self._path}/{name}")]
         if not folders:
             return small_table(self._spark, [], self._schema.toNullable().toDDL())
-        return self._reader().parquet(*folders).select(self._schema.names)
+        return self._reader(self._path).parquet(*folders).select(self._schema.names)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that equal a row of ``keys`` in all its columns, read from their partitions alone."""
         return among(self.read(self.partitions_of(keys)), keys)
 
-    def append(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """Add rows to ``partitions`` without touching the stored ones. Repeating this after a stop can double some."""
-        new = [name for name in partitions if name not in self._state["slots"]]
-        for name in new:
-            files.make_folder(self._spark, self._folder(name, 0))
-        if new:
-            self._publish(dict.fromkeys(new, 0))
-        if partitions:
-            self._write(rows, self._slot({name: self._state["slots"][name] for name in partitions}), "append", "static")
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without touching the stored ones. Repeating this after a stop can double some."""
+        self._write(self._laid_out(rows), self._path, "append")
 
     def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``partitions`` by what ``change`` makes of them."""
-        if not partitions:
-            return
-        spare = {name: 1 - self._state["slots"].get(name, 0) for name in partitions}
-        before = {name: self._files(name, slot) for name, slot in spare.items()}
-        self._write(change(self.read(partitions)), self._slot(spare), "overwrite", "dynamic")
-        # A dynamic overwrite skips the partitions that have no rows any more.
-        no_rows = self.read([]).drop(*self._partition_by)
-        for name, slot in spare.items():
-            if self._files(name, slot) == before[name]:
-                no_rows.write.mode("overwrite").parquet(self._folder(name, slot))
-        self._publish(spare)
+        if partitions:
+            self._write(self._laid_out(change(self.read(partitions))), self._staged, "overwrite")
+            files.write_json(self._spark, f"{self._staged}.json", list(partitions))
+            self._publish()
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``, which must all match one."""
         self.rewrite(self.partitions_of(keys), lambda stored: not_among(stored, keys).unionByName(rows))
 
-    def _publish(self, slots: Mapping[str, int]) -> None:
-        """The two state files are written by turns, so one that is cut short leaves the one before it in force."""
-        state = {**self._state, "version": self._state["version"] + 1, "slots": {**self._state["slots"], **slots}}
-        files.write_json(self._spark, f"{self._path}/_state{state['version'] % 2}.json", state)
-        self._state = state
+    @property
+    def _staged(self) -> str:
+        return f"{self._path}/_staged/partitions"
 
-    def _write(self, rows: DataFrame, slot: Column, mode: str, overwrite_mode: str) -> None:
+    def _publish(self) -> None:
+        """Overwrite the partitions that are completely staged and not yet published, if there are any."""
+        partitions = files.read_json(self._spark, f"{self._staged}.json")
+        if not partitions:
+            return
+        staged = self._reader(self._staged).parquet(self._staged)
+        self._write(staged, self._path, "overwrite", "dynamic")
+        # A dynamic overwrite skips the partitions that have no rows any more.
+        for name in partitions:
+            if not files.exists(self._spark, f"{self._staged}/{name}"):
+                self.read([]).drop(*self._partition_by).write.mode("overwrite").parquet(f"{self._path}/{name}")
+        files.write_json(self._spark, f"{self._staged}.json", [])
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers each partition into few files, and splits a large one among many tasks. With few
         # shuffle partitions, several would hash to one task.
         tasks = max(shuffle_partitions(self._spark), 128)
-        laid_out = self._sharded(rows.select(self._schema.names)).hint("rebalance", tasks, *self._partition_by)
-        writer = laid_out.withColumn("slot", slot).write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("slot", *self._partition_by).parquet(f"{self._path}/_rows")
-
-    def _reader(self) -> DataFrameReader:
-        schema = StructType(list(self._schema)).add("shard", "integer").add("slot", "integer")
-        return self._spark.read.schema(schema).option("basePath", f"{self._path}/_rows")
-
-    def _folder(self, partition: str, slot: int) -> str:
-        return f"{self._path}/_rows/slot={slot}/{partition}"
+        return self._sharded(rows.select(self._schema.names)).hint("rebalance", tasks, *self._partition_by)
 
-    def _files(self, partition: str, slot: int) -> set[str]:
-        folder = self._folder(partition, slot)
-        listing = files.list_files(self._spark, folder) if files.exists(self._spark, folder) else []
-        return {path for path, *_ in listing}
+    def _write(self, rows: DataFrame, path: str, mode: str, overwrite_mode: str = "static") -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*self._partition_by).parquet(path)
 
-    def _slot(self, slots: Mapping[str, int]) -> Column:
-        return self._partition().isin([name for name, slot in slots.items() if slot]).cast("int")
+    def _reader(self, path: str) -> DataFrameReader:
+        return self._spark.read.schema(StructType(list(self._schema)).add("shard", "integer")).option("basePath", path)
 
     def _sharded(self, rows: DataFrame) -> DataFrame:
-        split_by, splits = self._state["split_by"], self._state["splits"]
+        split_by, splits = self._layout["split_by"], self._layout["splits"]
         if split_by in rows.columns:
             split = F.pmod(F.xxhash64(split_by), F.lit(splits))
         else:
             split = F.explode(F.lit(list(range(splits)))) if splits > 1 else F.lit(0)
-        group = F.pmod(F.xxhash64(self._state["shard_by"]), F.lit(self.shards // splits))
+        group = F.pmod(F.xxhash64(self._layout["shard_by"]), F.lit(self.shards // splits))
         return rows.withColumn("shard", split).withColumn("shard", (group * splits + F.col("shard")).cast("int"))
 
     def _partition(self) -> Column:
@@ -164,8 +152,8 @@ class StoredTable:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the current rows of a stored table. The scan stays valid until a partition has changed twice more."""
-    table = StoredTable.open(spark, path)
-    if table is None:
+    """Scan a stored table with the columns that it was created with, even if it has no rows. Nothing is written."""
+    layout = files.read_json(spark, f"{path}/_layout.json")
+    if layout is None:
         raise FileNotFoundError(f"No stored table at {path}")
-    return table.read()
+    return StoredTable(spark, path, layout).read()

@@ -21,8 +21,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
-    """Scan an input table with its declared schema, from ``path`` if given and else from ``data_dir``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path or table_path(data_dir, name))
+    """Scan the declared columns of an input table, from ``path`` if given and else from ``data_dir``."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    # Spark puts the columns that a table is partitioned by last, even those that are not declared.
+    return spark.read.schema(schema).parquet(path or table_path(data_dir, name)).select(schema.names)
 
 
 def check_schema(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> None:

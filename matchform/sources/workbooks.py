@@ -28,7 +28,7 @@ _SHEET_ROWS = """
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the ``.xlsx`` files of a folder as a ``workbooks`` table, saved when they were last modified."""
     return read_folder(spark, folder, ".xlsx").select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.substring_index("name", "/", -1).alias("file_name"),
         F.col("modified").alias("saved_at"),
         F.col("content").alias("xlsx"),
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchform.operators.crawl import FETCH_ORDER
 from matchform.operators.keyed import latest_per_key
+from matchform.operators.page_buckets import FETCH_ORDER
 from matchform.operators.page_tables import FIXTURES, table_rows, with_tables
 from matchform.runtime import cached
 from matchform.sources.stored import StoredTable
@@ -48,7 +48,8 @@ def stream_page_fixtures(
             growing = sorted(set(touched) - set(stale))
             changed = table.within(newer.drop("replaces"), stale)
             table.rewrite(stale, lambda old: old.join(changed, "url", "left_anti").unionByName(changed))
-            table.append(table.within(newer, growing), growing)
+            if growing:
+                table.append(table.within(newer, growing))
 
     return feed.start(feed.read(spark, "site_pages"), update)
 
