@@ -14,11 +14,28 @@ from matchform.models.answers import answer_requests
 from matchform.models.store import load_model
 from matchform.operators.requests import check_fields, first_deliveries, hourly_counts, with_fixture
 from matchform.plans.inputs import load_fixture_index
-from matchform.runtime import cached
+from matchform.runtime import cached, shuffle_partitions
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import table_path
 from matchform.streaming.arrivals import Feed, append_batch, no_rows
 
+LANES_PER_TASK = 4
+
+
+def in_lanes(arrivals: DataFrame) -> DataFrame:
+    """Deal the rows of a file source into lanes by their place in their file, which a retried task finds the same."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return arrivals.withColumn("lane", F.pmod(place, F.lit(LANES_PER_TASK * shuffle_partitions(arrivals.sparkSession))))
+
+
+def first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Each request of a file stream once, however often and however late it is delivered again.
+
+    A stream's deduplication has no step before its shuffle, so all copies of a request would meet in one task.
+    They are therefore dropped within each lane first, and that task gets at most one copy from each lane, ever.
+    """
+    return first_deliveries(in_lanes(arrivals).dropDuplicates(["request_id", "lane"]).drop("lane"))
+
 
 def score_request_stream(
     spark: SparkSession,
@@ -37,7 +54,7 @@ def score_request_stream(
         with cached(batch):
             append_batch(answer_requests(batch, index, model), table_path(output_dir, "answer_batches"), batch_id)
 
-    return feed.start(first_deliveries(feed.read(spark, "predict_requests")), answer)
+    return feed.start(first_arrivals(feed.read(spark, "predict_requests")), answer)
 
 
 def _add_once(stored: DataFrame, counts: DataFrame) -> DataFrame:
@@ -66,4 +83,4 @@ def stream_request_counts(
         with cached(batch), cached(counts_of(batch, batch_id)) as counts:
             table.rewrite(table.partitions_of(counts), lambda stored: _add_once(stored, counts))
 
-    return feed.start(first_deliveries(feed.read(spark, "predict_requests")), count)
+    return feed.start(first_arrivals(feed.read(spark, "predict_requests")), count)
