@@ -11,6 +11,7 @@ import bz2
 import html
 import lzma
 import re
+import sys
 import unicodedata
 import zlib
 from bisect import bisect_right
@@ -92,6 +93,8 @@ def _url(text: str, room: int) -> Pieces:
 
 
 def _plain_character(escape: str) -> str:
+    if escape[:2] == "&#":
+        return chr(min(int(escape[3:-1], 16) if escape[2] in "Xx" else int(escape[2:-1]), sys.maxunicode))
     if escape[0] == "&":
         return html.unescape(escape)
     if escape[0] in "\\%":
