@@ -22,7 +22,13 @@ SIMILARITY = 0.6
 # With fewer fixed tokens than this, short sentences would share a template by chance.
 _MIN_FIXED_TOKENS = 4
 
-# Numbers, dates, addresses and paths are taken for variable fields at sight.
+# Mail addresses; web addresses and paths; and numbers, dates and ids are taken for variable fields at sight. All are
+# ASCII and end where other text begins, since in a script without blanks one token can be a whole sentence.
+_FIELDS = (
+    r"(?<![.+-])[\w.+-]*+@\w[\w.-]*+",
+    r"(?:\w++:)?+/[!-~]*+",
+    r"(?<!-)[A-Za-z_-]*+\d(?:[\w-]++|[.:,/](?=\d))*+",
+)
 _FIELD_CHARACTERS = "0-9@/"
 _WILDCARD = "<*>"
 
@@ -39,16 +45,13 @@ def _token_count(line: Column) -> Column:
 def _shape(line: Column) -> Column:
     """The line with single blanks, and with wildcards for obvious fields.
 
-    A line that is over half fields and has no fixed word is a row of data rather than a template, and keeps them.
+    A line without a letter outside its fields is a row of data rather than a template, and keeps them.
     """
 
     def mask(tidy: Column) -> Column:
-        field = f"(?<![^ ])[^ {_FIELD_CHARACTERS}]*+[{_FIELD_CHARACTERS}][^ ]*"
-        word = rf"(?<![^ ])[^ {_FIELD_CHARACTERS}\p{{L}}]*+\p{{L}}[^ {_FIELD_CHARACTERS}]*+(?![^ ])"
-        few_fields = 2 * F.regexp_count(tidy, F.lit(field)) <= _token_count(tidy)
-        is_template = tidy.rlike(word) | few_fields
-        masked = F.when(tidy.rlike(f"[{_FIELD_CHARACTERS}]") & is_template, F.regexp_replace(tidy, field, _WILDCARD))
-        return masked.otherwise(tidy)
+        masked = F.regexp_replace(tidy, rf"(?<!\w)(?:{'|'.join(_FIELDS)})", _WILDCARD)
+        template = _let(masked, lambda shape: F.when(shape.rlike(r"\p{L}"), shape).otherwise(tidy))
+        return F.when(tidy.rlike(f"[{_FIELD_CHARACTERS}]"), template).otherwise(tidy)
 
     is_untidy = line.contains("  ") | line.contains("\t") | line.contains("\r")
     return _let(F.trim(F.when(is_untidy, F.regexp_replace(line, "[ \t\r]+", " ")).otherwise(line)), mask)
@@ -122,7 +125,8 @@ def drop_recurring_lines(
     count once: a copied document is not boilerplate. Nor is a line that only one document repeats.
 
     No row is dropped. Blank lines stay, a null text stays null, and a text that loses every line becomes empty.
-    Ids may be null or shared, and an input column ``dropped_lines`` is replaced.
+    Texts and lines of any length are read whole, and an empty table stays empty. Ids may be null or shared, and an
+    input column ``dropped_lines`` is replaced.
     """
     key = ["leaf", "template"]
     lines = stage(line_templates(docs, leading_tokens, similarity))

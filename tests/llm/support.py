@@ -19,6 +19,10 @@ ODD_TEXTS = [
     "tab\tand\x0bother\x0cspaces\r\n\x1c\x85\xa0 here",
 ]
 
+# Unrelated sentences that share their first word and each hold a digit.
+JAPANESE = ["概要 昨日3人の友達と山に登った。", "概要 この本は2冊目です。", "概要 駅まで5分歩く。", "概要 猫が4匹寝ている。", "概要 会議は9時に始まる。"]
+CHINESE = ["简介 我买了3个苹果。", "简介 他学了2年法语。", "简介 火车晚点15分钟。", "简介 楼下有4家商店。", "简介 今天气温28度。"]
+
 
 def corpus(spark, texts, partitions=3):
     """Documents numbered from 0, or with their own ids if given as pairs."""
