@@ -2,7 +2,8 @@
 
 A word is a hit if the lexicon's automaton accepts it. Its strength depends on the term and on the number of edits,
 or on the word's own record if it was seen in training; that keeps ordinary words near a term harmless. The window
-around a hit then weakens it if it is quoted or reported, and strengthens it if it addresses someone.
+around a hit then weakens it if it is quoted or reported, by as much as the labels bear out, and strengthens it if it
+addresses someone.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,6 @@ MAX_LABELLED_ROWS = 50_000
 # How many suspect words are collected at a time. The lexicon does not depend on it.
 _SUSPECTS_PER_BATCH = 2_000
 
-# This bounds the size of a model.
-_RECORDED_SPELLINGS = 200_000
-
 # A toxic text with this many terms needs no further explanation, so its other words are not suspected.
 _TERMS_THAT_EXPLAIN = 3
 
@@ -40,15 +38,21 @@ _TERMS_THAT_EXPLAIN = 3
 _STRENGTH_PER_EDIT = 0.6
 _PRIOR_WEIGHT = 3
 
+# How much of its strength a word keeps where it is only mentioned, until labels say otherwise.
+MENTION_WEIGHTS = {"reported": 0.3, "quoted": 0.15, "reported quotation": 0.045}
+
 _WINDOW_WORDS = 4
-_QUOTED, _REPORTED = 0.15, 0.3
 _REMEMBERED_WORDS = 500_000
 
 # Letters and digits, with a single symbol that may stand in for a letter.
 _WORD = re.compile(r"[^\W_]+(?:[@$*!][^\W_]+)*")
-_QUOTATION = re.compile(
-    r"""(?<!\w)"[^"\n]{1,400}"(?!\w)|(?<!\w)'[^'\n]{1,400}'(?!\w)|[“„«‘][^“”„«»‘\n]{1,400}[”“»’]|^>.*""", re.MULTILINE
-)
+
+# For each mark that can close a quotation, those that can have opened it.
+_OPENERS = {'"': '"', "'": "'", "”": "“„", "“": "„", "»": "«", "«": "»", "’": "‘", "」": "「"}
+_OPENS = r"""(?<!\w)["'‘](?=\S)|[“„«「]|»(?=\w)"""
+_CLOSES = r"""(?<=\S)["'’](?!\w)|[”“«»」]"""
+_QUOTATION_MARK = re.compile(f"""(?=["'‘’“”„«»「」])(?=({_OPENS})?)(?=({_CLOSES})?).""")
+_QUOTED_LINE = re.compile("^>.*", re.MULTILINE)
 
 # Words that introduce reported speech or a mention, and words of direct address; English, German, French, Spanish.
 _REPORTING = frozenset(
@@ -60,10 +64,11 @@ _ADDRESSING = frozenset("you your yourself du dich dir dein tu toi vous tú eres
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """For each term, its strength from 0 to 1 at each number of edits; and the strengths of known ``spellings``."""
+    """Each term's strength from 0 to 1 by number of edits, that of known ``spellings``, and the weight of mentions."""
 
     terms: Mapping[str, Sequence[float]]
     spellings: Mapping[str, float] = field(default_factory=dict)
+    mention_weights: Mapping[str, float] = field(default_factory=MENTION_WEIGHTS.copy)
 
 
 def lexicon_model(terms: Sequence[str], strength: float = 0.9) -> ToxicityModel:
@@ -73,7 +78,7 @@ def lexicon_model(terms: Sequence[str], strength: float = 0.9) -> ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The ``toxic`` flag and the distinct ``words`` of each sampled text, numbered by ``example``. Copies count once."""
+    """Each sampled ``text``, its ``toxic`` flag and distinct ``words``, numbered by ``example``. Copies count once."""
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
@@ -84,7 +89,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     sample = flags.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = texts.select("toxic", "text").distinct()
-    return examples.select(F.monotonically_increasing_id().alias("example"), "toxic", distinct_words("text").alias("words"))
+    return examples.select(F.monotonically_increasing_id().alias("example"), "*", distinct_words("text").alias("words"))
 
 
 def _choose_terms(examples: DataFrame, records: DataFrame) -> list[str]:
@@ -129,9 +134,8 @@ def _spellings_near(terms: Sequence[str], records: DataFrame) -> dict[str, tuple
         for words in batches:
             yield pa.array([bool(automaton.match(word)) for word in words.to_pylist()], pa.bool_())
 
-    order = F.col("word").isin(list(terms)).desc(), (F.col("n_toxic") + F.col("n_clean")).desc(), "word"
-    near = records.where(is_hit("word")).orderBy(*order).take(max(_RECORDED_SPELLINGS, len(terms)))
-    return {row["word"]: (row["n_toxic"], row["n_clean"]) for row in near}
+    near = records.where(is_hit("word")).toArrow().sort_by("word").to_pydict()
+    return dict(zip(near["word"], zip(near["n_toxic"], near["n_clean"])))
 
 
 def _weigh(terms: Sequence[str], seen: Mapping[str, tuple[int, int]]) -> ToxicityModel:
@@ -158,18 +162,31 @@ def _weigh(terms: Sequence[str], seen: Mapping[str, tuple[int, int]]) -> Toxicit
     return ToxicityModel(dict(zip(terms, strengths.tolist())), spellings)
 
 
+def _weigh_mentions(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
+    """Of the texts that only mention terms, and all in one way: how many are toxic, of those that plain use would make so."""
+    as_if_used = with_toxicity(examples, replace(model, mention_weights=dict.fromkeys(MENTION_WEIGHTS, 1.0)))
+    expected = F.sum(F.col("toxicity.score").cast("decimal(9, 8)")).cast("double")
+    outcomes = as_if_used.groupBy("toxicity.contexts").agg(F.count_if("toxic"), expected).collect()
+    weights = dict(MENTION_WEIGHTS)
+    for contexts, n_toxic, n_expected in outcomes:
+        if len(contexts) == 1 and (context := contexts[0]) in weights:
+            weights[context] = min((n_toxic + _PRIOR_WEIGHT * weights[context]) / (n_expected + _PRIOR_WEIGHT), 1.0)
+    return replace(model, mention_weights=weights)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled_rows: int = MAX_LABELLED_ROWS) -> ToxicityModel:
     """Learn a lexicon from the texts of at most ``max_labelled_rows`` of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The sample is drawn by a hash of the id, so it does not depend on the order of the rows. Labels with a null
     are skipped, and of several labels for one id the highest holds. Without toxic examples the lexicon is empty.
+    That bound is the only one: the model records every spelling of a term that the sample has.
     """
     examples = stage(_examples(docs, labels, max_labelled_rows))
     words = examples.select("toxic", F.explode("words").alias("word")).where(F.col("word") != "")
     counts = F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")
     records = stage(words.groupBy("word").agg(*counts))
     terms = _choose_terms(examples, records)
-    return _weigh(terms, _spellings_near(terms, records))
+    return _weigh_mentions(examples, _weigh(terms, _spellings_near(terms, records)))
 
 
 class _Scorer:
@@ -177,6 +194,7 @@ class _Scorer:
 
     def __init__(self, model: ToxicityModel):
         self._spellings, self._strengths = model.spellings, list(model.terms.values())
+        self._mention_weights = model.mention_weights
         self._automaton = LexiconAutomaton(list(model.terms))
         self._harmless: set[str] = set()
 
@@ -192,43 +210,67 @@ class _Scorer:
                 self._harmless.add(word)
         return hits
 
+    def _in_context(self, strength: float, context: str) -> float:
+        return 1 - (1 - strength) ** 2 if context == "addressed" else strength * self._mention_weights.get(context, 1)
+
     def assess(self, text: str) -> dict:
-        """The chance that some hit is abuse, taking each spelling where it is strongest, and those spellings."""
+        """The chance that some hit is abuse, taking each spelling where it is strongest; the spellings; their contexts."""
         text = text.lower()
         words = _WORD.findall(text)
         hits = self._hits(words)
-        strongest = dict.fromkeys(sorted(hits), 0.0)
+        strongest, contexts = dict.fromkeys(sorted(hits), 0.0), set()
         if hits:
-            quote_edges = [edge for quotation in _QUOTATION.finditer(text) for edge in quotation.span()]
-            starts = [word.start() for word in _WORD.finditer(text)] if quote_edges else None
+            opened, closed = _quotations(text)
+            starts = [word.start() for word in _WORD.finditer(text)] if opened else None
             for place, word in enumerate(words):
                 if word in hits:
-                    quoted = bool(starts) and bisect_right(quote_edges, starts[place]) % 2 == 1
-                    strongest[word] = max(strongest[word], _in_context(hits[word], words, place, quoted))
-        return {"score": 1.0 - math.prod(1 - strength for strength in strongest.values()), "words": list(strongest)}
+                    quoted = bool(opened) and bisect_right(opened, starts[place]) > bisect_right(closed, starts[place])
+                    contexts.add(context := _context(words, place, quoted))
+                    strongest[word] = max(strongest[word], self._in_context(hits[word], context))
+        score = 1.0 - math.prod(1 - strength for strength in strongest.values())
+        return {"score": score, "words": list(strongest), "contexts": sorted(contexts)}
 
 
-def _in_context(strength: float, words: Sequence[str], place: int, quoted: bool) -> float:
+def _quotations(text: str) -> tuple[list[int], list[int]]:
+    """Where quotations start and where they end, each in order. Marks are paired in one pass, however far apart.
+
+    A mark that is never closed quotes nothing, so a stray one cannot hide the rest of a text.
+    """
+    spans, open_at = [line.span() for line in _QUOTED_LINE.finditer(text)], {}
+    for mark in _QUOTATION_MARK.finditer(text):
+        may_open, may_close = mark.groups()
+        opener = next((opener for opener in _OPENERS.get(may_close, "") if opener in open_at), None)
+        if opener:
+            spans.append((open_at.pop(opener), mark.end()))
+        elif may_open:
+            open_at[may_open] = mark.start()
+    return sorted(start for start, _ in spans), sorted(end for _, end in spans)
+
+
+def _context(words: Sequence[str], place: int, quoted: bool) -> str:
     before, after = words[max(place - _WINDOW_WORDS, 0) : place], words[place + 1 : place + 1 + _WINDOW_WORDS]
     reported = not _REPORTING.isdisjoint(before)
     if quoted:
-        return strength * _QUOTED * (_REPORTED if reported else 1)
+        return "reported quotation" if reported else "quoted"
     if not _ADDRESSING.isdisjoint([*before, *after]):
-        return 1 - (1 - strength) ** 2
-    return strength * (_REPORTED if reported else 1)
+        return "addressed"
+    return "reported" if reported else "plain"
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the struct ``toxicity``: a ``score`` from 0 to 1 for the whole text, and the ``words`` behind it.
+    """Add the struct ``toxicity``: a ``score`` from 0 to 1, and the ``words`` and kinds of ``contexts`` behind it.
 
-    Only the text is looked at, so repeated rows score alike. A null or empty text, like any without a hit, scores
-    0. An input column ``toxicity`` is replaced.
+    Only the text is looked at, whole however long it is, so repeated rows score alike. A quotation may have any
+    length and span lines. A null or empty text, like any without a hit, scores 0, and an empty table stays empty.
+    An input column ``toxicity`` is replaced.
     """
-    arrow_type = pa.struct([("score", pa.float64()), ("words", pa.list_(pa.string()))])
+    strings = pa.list_(pa.string())
+    arrow_type = pa.struct([("score", pa.float64()), ("words", strings), ("contexts", strings)])
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    @F.arrow_udf("score double, words array<string>")
+    @F.arrow_udf("score double, words array<string>, contexts array<string>")
     def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = _Scorer(model)
+        scorer = _Scorer(ToxicityModel(**shared.value))
         for texts in batches:
             yield pa.array([scorer.assess(text.as_py()) for text in texts], arrow_type)
 

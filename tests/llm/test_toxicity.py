@@ -1,5 +1,8 @@
 """The insults and the sentences around them are made up for the tests."""
 
+import math
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -54,6 +57,49 @@ def test_quotation_and_report_score_below_abuse(spark):
     assert 0 < min(found) and max(found[:4]) < jobs.TOXIC_SCORE < found[4] == found[5] == found[6] < found[7] <= 1
 
 
+def test_a_quotation_may_have_any_length_but_must_be_closed(spark):
+    filler = prose(3000, 1, "xyz")
+    quoted = [f'"{filler} idiot"', f"«{filler}\n\nidiot\n{filler}»", f"„an 'x' idiot\n{filler}“", f"'it's {filler} idiot'"]
+    unquoted = [f'"{filler} idiot', f'"stray idiot "{filler}"', f'a 5" nail, idiot, and a 6" one']
+    assert scores(spark, quoted + unquoted) == pytest.approx([0.9 * 0.15] * 4 + [0.9] * 3)
+
+
+def test_scores_equal_brute_force(spark):
+    vocabulary = ["idiot", "idi0t", "nincompop", "ninkompop", "oaf", "oak", "you", "said", *"abcdefghijkl"]
+    chance, texts, expected = random.Random(1), [], []
+    for _ in range(300):
+        parts = [(chance.choices(vocabulary, k=chance.randint(1, 6)), chance.random() < 0.3) for _ in range(4)]
+        texts.append("\n".join(f'"{" ".join(part)}"' if quoted else " ".join(part) for part, quoted in parts))
+        words, strongest = [word for part, _ in parts for word in part], {}
+        for place, (word, quoted) in enumerate((word, quoted) for part, quoted in parts for word in part):
+            near = [edit_distance(word, term) for term in LEXICON.terms if edit_distance(word, term) <= edits_allowed(term)]
+            strength, before = 0.9 * 0.6 ** min(near) if near else 0, words[max(place - 4, 0) : place]
+            if "you" in before + words[place + 1 : place + 5] and not quoted:
+                strength = 1 - (1 - strength) ** 2
+            else:
+                strength *= (0.15 if quoted else 1) * (0.3 if "said" in before else 1)
+            strongest[word] = max(strongest.get(word, 0), strength)
+        expected.append(1 - math.prod(1 - strength for strength in strongest.values()))
+    assert scores(spark, texts) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("quoting_is_toxic", [0, 1])
+def test_labels_decide_how_much_a_quotation_excuses(spark, quoting_is_toxic):
+    texts = [f"zorblat {number}" for number in range(60)] + [f'"zorblat" {number}' for number in range(60, 80)]
+    labels = [(number, int(number < 60 or quoting_is_toxic)) for number in range(80)]
+    weights = fit_toxicity(corpus(spark, texts), labelled(spark, labels)).mention_weights
+    assert weights["quoted"] > 0.9 if quoting_is_toxic else weights["quoted"] < toxicity.MENTION_WEIGHTS["quoted"] / 2
+    assert weights["reported"] == toxicity.MENTION_WEIGHTS["reported"]
+
+
+def test_every_harmless_spelling_of_the_sample_stays_harmless_however_many_there_are(spark):
+    rare = [f"zorbl{chr(0x4E00 + first)}{chr(0x4E00 + second)}" for first in range(460) for second in range(460)]
+    texts = [f"zorblat {number}" for number in range(20)] + [" ".join(rare)]
+    model = fit_toxicity(corpus(spark, texts), labelled(spark, [(number, int(number < 20)) for number in range(21)]))
+    assert len(model.spellings) == len(rare) + 1 > 210_000
+    assert scores(spark, [f"you {rare[-1]}"], model) == [0]
+
+
 def test_terms_are_learned_and_ordinary_words_near_them_stay_harmless(spark):
     texts = [f"{prose(30, number % 5)} {'zorblat' if number % 4 == 0 else 'zorblit'} {number}" for number in range(60)]
     model = fit_toxicity(corpus(spark, texts), labelled(spark, [(number, int(number % 4 == 0)) for number in range(60)]))
