@@ -8,24 +8,29 @@ proportions, and a further language is admitted only if it raises the likelihood
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from matchform.llm.corpus import whole_text
+from matchform.llm.corpus import stage, whole_text
 
 UNDETERMINED = "und"
 
-# Together these bound a model at 32 MB, however large the corpus.
-_BUCKET_BITS = 15
-MAX_LANGUAGES = 255
+# A model is broadcast. It takes 8 bytes for each trigram bucket that a language uses, so at most 256 KB a language.
+MAX_MODEL_BYTES = 1 << 30
+_BYTES_PER_ENTRY = 8
+
+# A task hands its counts on when it has met this many languages, and starts again.
+_LANGUAGES_IN_MEMORY = 128
 
+_BUCKET_BITS = 15
 _BUCKETS = 1 << _BUCKET_BITS
 _ORDER = 3
 _SMOOTHING = 0.05
@@ -43,10 +48,16 @@ _SHARES = "array<struct<lang: string, share: double>>"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """How likely each hashed trigram is in each language; one row of ``likelihoods`` per language."""
+    """How likely each hashed trigram is in each language: its floor, and more where the language was seen to use it.
+
+    The entries of bucket b lie from ``bounds[b]`` to ``bounds[b + 1]``; each has a language and what it adds.
+    """
 
     languages: tuple[str, ...]
-    likelihoods: np.ndarray
+    floors: np.ndarray
+    bounds: np.ndarray
+    users: np.ndarray
+    excess: np.ndarray
 
 
 def _trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -65,68 +76,106 @@ def _trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The trigram counts of one partition, by language."""
     totals: dict[str, np.ndarray] = {}
+
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        while totals:
+            lang, counts = totals.popitem()
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": counts[seen]})
+
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             if lang not in totals:
-                _require_few_languages(len(totals) + 1)
+                if len(totals) == _LANGUAGES_IN_MEMORY:
+                    yield from hand_on()
                 totals[lang] = np.zeros(_BUCKETS, np.int64)
             buckets, counts = _trigrams(text.as_py())
             totals[lang][buckets] += counts
-    for lang, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": counts[seen]})
+    yield from hand_on()
 
 
-def _require_few_languages(found: int) -> None:
-    if found > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
+def fit_languages(labelled: DataFrame, max_model_bytes: int = MAX_MODEL_BYTES) -> LanguageModel:
+    """Learn from the ``text`` and ``lang`` of every row. Rows without a language or without words teach nothing.
 
-
-def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of every row. Rows without a language or without words teach nothing."""
+    There may be any number of languages, or none. The model's size is counted on the executors first, and if it
+    would exceed ``max_model_bytes``, a ``MemoryError`` says so before anything is collected.
+    """
     examples = labelled.where(F.isnotnull("lang")).select("lang", whole_text().alias("text"))
     partial = examples.mapInArrow(_count_trigrams, "lang string, bucket bigint, count bigint")
-    totals = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
-    profiles = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "count")).alias("profile"))
-    found = profiles.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-    _require_few_languages(found.num_rows)
+    totals = stage(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
+    if (size := _BYTES_PER_ENTRY * totals.count()) > max_model_bytes:
+        raise MemoryError(f"The model would take {size} bytes. Check the column lang, or raise max_model_bytes.")
 
-    counts = np.full((found.num_rows, _BUCKETS), _SMOOTHING)
-    for row, profile in zip(counts, found["profile"]):
-        row[profile.values.field("bucket").to_numpy()] += profile.values.field("count").to_numpy()
-    likelihoods = counts / counts.sum(axis=1, keepdims=True)
-    return LanguageModel(tuple(found["lang"].to_pylist()), likelihoods.astype(np.float32))
+    entries = totals.toArrow().sort_by([("bucket", "ascending"), ("lang", "ascending")])
+    names = pc.unique(entries["lang"]).sort()
+    users, counts = pc.index_in(entries["lang"], names).to_numpy(), entries["count"].to_numpy()
+    sizes = np.bincount(users, counts) + _SMOOTHING * _BUCKETS
+    bounds = np.searchsorted(entries["bucket"].to_numpy(), np.arange(_BUCKETS + 1))
+    excess = (counts / sizes[users]).astype(np.float32)
+    return LanguageModel(tuple(names.to_pylist()), _SMOOTHING / sizes, bounds, users, excess)
 
 
-def _fit_mixture(likelihoods: np.ndarray, frequencies: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, float]:
-    """The likeliest proportions of the components, and the mean log-likelihood of a trigram under them."""
+def _maximise(gains: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """The likeliest proportions, given by what factor one step of expectation-maximisation changes each of them."""
     shares = start / start.sum()
     for _ in range(_EM_STEPS):
-        before, shares = shares, shares * (likelihoods @ (frequencies / (shares @ likelihoods)))
+        before, shares = shares, shares * gains(shares)
         if np.abs(shares - before).max() < _EM_TOLERANCE:
             break
-    return shares, float(frequencies @ np.log(shares @ likelihoods))
+    return shares
+
+
+class _Evidence:
+    """The model's entries for the trigrams of one text. The component after the last language is the background."""
+
+    def __init__(self, text: str, model: LanguageModel):
+        buckets, counts = _trigrams(text)
+        self.size, self._frequencies = counts.sum(), counts / counts.sum()
+        self._floors = np.append(model.floors, 1 / _BUCKETS)
+        ends = model.bounds[buckets + 1]
+        n_entries = ends - model.bounds[buckets]
+        self._trigram = np.repeat(np.arange(len(buckets)), n_entries)
+        entries = np.arange(len(self._trigram)) + (ends - np.cumsum(n_entries))[self._trigram]
+        self._user, self._excess = model.users[entries].astype(np.intp), model.excess[entries].astype(np.float64)
+
+    def shares_of_all(self) -> np.ndarray:
+        """The proportions if every language takes part. The work follows the entries, not languages times trigrams."""
+
+        def gains(shares: np.ndarray) -> np.ndarray:
+            seen = np.bincount(self._trigram, shares[self._user] * self._excess, len(self._frequencies))
+            ratios = self._frequencies / (shares @ self._floors + seen)
+            return self._floors * ratios.sum() + np.bincount(self._user, ratios[self._trigram] * self._excess, len(shares))
+
+        return _maximise(gains, np.ones(len(self._floors)))
+
+    def likelihoods(self, component: int) -> np.ndarray:
+        own = self._user == component
+        return self._floors[component] + np.bincount(self._trigram[own], self._excess[own], len(self._frequencies))
+
+    def fit(self, likelihoods: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, float]:
+        """The proportions of a few components, and the mean log-likelihood of a trigram under them."""
+        shares = _maximise(lambda shares: likelihoods @ (self._frequencies / (shares @ likelihoods)), start)
+        return shares, float(self._frequencies @ np.log(shares @ likelihoods))
 
 
-def _mixture(text: str, components: np.ndarray) -> list[tuple[int, float]]:
-    """The languages of a text with their shares, greatest first. The last component is the background."""
-    if len(components) == 1 or not any(map(str.isalpha, text)):
+def _mixture(text: str, model: LanguageModel) -> list[tuple[str, float]]:
+    """The languages of a text with their shares, greatest first."""
+    if not model.languages or not any(map(str.isalpha, text)):
         return []
-    buckets, counts = _trigrams(text)
-    size = counts.sum()
-    likelihoods, frequencies = components.take(buckets, axis=1).astype(np.float64), counts / size
-    overall, _ = _fit_mixture(likelihoods, frequencies, np.ones(len(components)))
+    evidence, background = _Evidence(text, model), len(model.languages)
+    overall = evidence.shares_of_all()
 
     # The Bayesian information criterion, scaled because each byte is seen in three trigrams.
-    penalty = _ORDER * math.log(size + 1) / (2 * size) + _PENALTY_PER_TRIGRAM
-    chosen, shares, fit = [len(components) - 1], np.ones(1), -math.inf
+    penalty = _ORDER * math.log(evidence.size + 1) / (2 * evidence.size) + _PENALTY_PER_TRIGRAM
+    chosen, rows, shares, fit = [background], [evidence.likelihoods(background)], np.ones(1), -math.inf
     for language in np.argsort(-overall[:-1], kind="stable").tolist():
-        trial = [*chosen, language]
-        trial_shares, trial_fit = _fit_mixture(likelihoods[trial], frequencies, overall[trial] + _EM_TOLERANCE)
+        rows.append(evidence.likelihoods(language))
+        trial_shares, trial_fit = evidence.fit(np.array(rows), overall[[*chosen, language]] + _EM_TOLERANCE)
         if trial_fit - penalty <= fit:
             break
-        chosen, shares, fit = trial, trial_shares, trial_fit
-    return sorted(zip(chosen[1:], np.minimum(shares[1:], 1.0).tolist()), key=lambda entry: -entry[1])
+        chosen, shares, fit = [*chosen, language], trial_shares, trial_fit
+    names = [model.languages[language] for language in chosen[1:]]
+    return sorted(zip(names, np.minimum(shares[1:], 1.0).tolist()), key=lambda entry: -entry[1])
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -136,15 +185,13 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the whole ``text`` is looked at, and ties go to the first language by name. A null text, one without
     letters, or a model without languages gives ``und`` and 0. Input columns with those three names are replaced.
     """
-    names = model.languages
-    background = np.full((1, _BUCKETS), 1 / _BUCKETS, np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast(np.vstack([model.likelihoods, background]))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     arrow_type = to_arrow_type(DataType.fromDDL(_SHARES))
 
     @F.arrow_udf(_SHARES)
     def mixtures(texts: pa.Array) -> pa.Array:
-        found = (_mixture(text.as_py(), shared.value) for text in texts)
-        return pa.array([[(names[language], share) for language, share in mixture] for mixture in found], arrow_type)
+        known = LanguageModel(**shared.value)
+        return pa.array([_mixture(text.as_py(), known) for text in texts], arrow_type)
 
     # Marked so that the optimiser does not repeat the inference below a filter on its result.
     mixed = docs.withColumn("languages", mixtures.asNondeterministic()(whole_text()))
