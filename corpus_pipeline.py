@@ -1,11 +1,15 @@
 """From raw documents to token ids: language filter, boilerplate, near duplicates, benchmark leaks, BPE.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever other columns are called. Every stage reads texts of any length
+whole, accepts null ids, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,37 +20,49 @@ from matchform.runtime import spread
 MIN_LANGUAGE_SHARE = 0.5
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, null ones included, and those of which known languages explain under half.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Drop texts without letters, null ones included, and those of which the wanted languages explain under half.
 
-    The languages are learned from the ``lang`` of these documents. A text in several known languages stays. If no
-    document has a language to learn from, there is nothing to judge by, and every text with a letter stays.
+    Languages are learned from the ``lang`` of these documents, and all are wanted unless ``languages`` names some.
+    A text in several wanted languages stays, and repeated rows stay or go together. If no document has a language
+    to learn from, there is nothing to judge by, and every text with a letter stays.
     """
     docs = spread(docs, "doc_id")
     model = language.fit_languages(docs.where(~is_held_out()))
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    known_share = F.aggregate("languages.share", F.lit(0.0), lambda total, share: total + share)
+    wanted = F.col("languages")
+    if languages is not None:
+        wanted = F.filter(wanted, lambda found: found["lang"].isin(list(languages)))
+    known_share = F.aggregate(wanted["share"], F.lit(0.0), lambda total, share: total + share)
     return unpack(language.with_language(pack(docs), model).where(known_share >= MIN_LANGUAGE_SHARE), docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines and count ``n_chars`` again. Documents with no text left are dropped.
+    """Remove recurring lines and count ``n_chars`` again. Null and blank texts, old or new, are dropped.
 
     The first document keeps such a line. Otherwise a large group of near copies would lose its common text
-    altogether, before the next stage can keep one of them.
+    altogether, before the next stage can keep one of them. Repeated rows count as one document, and all stay.
     """
     cleaned = line_dedup.drop_recurring_lines(pack(docs), keep_first=True).where(F.col("text").rlike(r"\S"))
     return unpack(cleaned, docs.columns, {"n_chars": F.length("text").cast("bigint")})
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates; of repeated rows, one."""
+    """Keep the document with the least id of each group of near duplicates; of repeated rows, one.
+
+    Null and blank texts have no words, and form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table, with all their repeats.
+
+    Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -66,9 +82,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, keeping only the given ``languages`` if there are any.
+
+    Each result is written to the shared folder and read again.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
+        if apply is keep_known_languages:
+            apply = partial(apply, languages=languages)
         docs = stage(apply(spark, docs, sf_dir))
     return docs

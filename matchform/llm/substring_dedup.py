@@ -220,7 +220,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, anchor_bytes:
     ``anchor_bytes`` bounds the memory of a shard and has no effect on the result.
 
     Null and empty texts keep no bytes, and texts shorter than ``min_length`` keep all. Repeated rows repeat each
-    other. Ids may be null or shared, and input columns with the two names are replaced.
+    other. A very long text is searched whole, in pieces that go to many shards, and an empty table stays empty.
+    Ids may be null or shared, and input columns with the two names are replaced.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive.")

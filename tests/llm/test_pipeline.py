@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from matchform.llm.corpus import SCHEMAS, stage
 from matchform.runtime import small_table
-from tests.llm.support import assert_clashes_survive, by_id, prose, with_clashes
+from tests.llm.support import JAPANESE, assert_clashes_survive, by_id, prose, with_clashes
 from tests.support import pick
 
 ITEM = prose(30, "item")
@@ -41,6 +41,27 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, data_d
     assert pick(corpus_pipeline.tokenize(spark, docs, data_dir), "round_trip") == [(True,)] * 7
 
 
+@pytest.mark.parametrize(
+    "number, expected", enumerate([[None, 3, 4, 4], [None, 3, 4, 4], [None, 1, 3, 4], [None, 1, 2, 4, 4], [None, 1, 2, 3, 4, 4]])
+)
+def test_each_stage_on_its_own_takes_null_empty_long_and_repeated_texts(spark, data_dir, number, expected):
+    rows = [(1, None, None), (2, "", "xx"), (3, f"{prose(150_000, 3)} {ITEM}", "xx"), *[(4, prose(50, 4), "xx")] * 2]
+    docs = with_clashes(documents(spark, [*rows, (None, prose(20_000, 5), "xx")]))
+    assert [doc_id for (doc_id,) in pick(corpus_pipeline.STAGES[number][1](spark, docs, data_dir), "doc_id")] == expected
+
+
+def test_unrelated_sentences_without_blanks_are_no_boilerplate(spark, data_dir):
+    docs = documents(spark, [(number, text, "ja") for number, text in enumerate(JAPANESE)])
+    assert by_id(corpus_pipeline.drop_boilerplate(spark, docs, data_dir), "text") == dict(enumerate(JAPANESE))
+
+
+def test_only_the_wanted_languages_stay(spark, data_dir):
+    alphabets = {"aa": "aeibcdf", "bb": "aeoklmn"}
+    rows = [(number, prose(300, number, alphabets[lang]), lang) for number, lang in enumerate(["aa", "bb"] * 5)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), data_dir, languages=["bb"])
+    assert pick(kept, "lang") == [("bb",)] * 5
+
+
 def test_without_any_language_to_learn_texts_with_letters_stay(spark, data_dir):
     docs = documents(spark, [(1, "some words", None), (2, "1 2", None)])
     assert pick(corpus_pipeline.keep_known_languages(spark, docs, data_dir), "doc_id") == [(1,)]
