@@ -2,48 +2,35 @@
 
 1. Items are put in size classes, and a window of each class's size slides over every document. Items are
    fingerprinted at every offset, so documents can take short strides and still meet a copy exactly.
-2. A window's fingerprint is the SimHash of its words. A short word is hashed together with the next one, or else
-   all windows that repeat "the" and "of" would look alike.
-3. Fingerprints are cut into ``radius // 2 + 1`` blocks. Two within the radius differ by at most one bit in some
-   block, so an index of the items' blocks and their one-bit variants finds every such pair (Norouzi, Punjani and
-   Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
-4. An edit can move every window out of the radius, so the shingle at every word of a document is looked up too.
-   A leak shares shingles with its item, and so has such hits however it was edited.
-5. Each hit says where the whole item would lie. That passage is compared with the item on weighted shingles.
+2. An index of the blocks of the items' fingerprints finds every window within the radius of one; see ``windows``.
+3. Each hit says where the whole item would lie, and that passage is cut out in the same scan. Only passages are
+   shuffled, to be compared with their item on weighted shingles.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from functools import reduce
-from itertools import count
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.corpus import document_key, pack, stage, unpack, whole_text, with_findings
-from matchform.operators.keyed import lookup
-from matchform.operators.ordering import with_dense_index
+from matchform.llm.corpus import document_key, pack, stage, unpack, whole_text
+from matchform.llm.windows import LONGEST_PHRASE, WINDOW_SIZES, window_fingerprints, with_block_key, with_probe_key
+from matchform.operators.keyed import join_repeated, lookup
+from matchform.runtime import is_small
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RADIUS = 7
 
-# The most rows that one broadcast part of the index has. A larger benchmark takes one pass for each part.
-INDEX_ROWS = 1_000_000
+# An index of up to this many rows, of about 60 bytes each, is broadcast. That is some 100,000 items of 40 words.
+INDEX_ROWS = 5_000_000
 
-# Odd, so that no bit is ever tied. An item takes the longest that still fits if a fifth of it is missing.
-_WINDOW_SIZES = (3, 5, 7, 11, 15, 23, 31, 47, 63)
+# An item takes the longest window that still fits if a fifth of it is missing.
 _WINDOW_SHARE = 0.8
-_SHORT_WORD_BYTES = 3
 
-_BITS = 64
-_GREATEST_RADIUS = 15
-
-# Shares that add up to just the threshold may fall short of it in floating point.
-_ROUNDING_SLACK = 1e-9
+# The filter that keeps other documents out of a join has this many words of 64 bits.
+_FILTER_WORDS = 1 << 21
 
 _CANDIDATE = ["doc", "item", "n_words", "first_word"]
 
@@ -59,92 +46,66 @@ def _shingles(words: str) -> Column:
     return F.transform(starts, lambda start: F.array_join(F.slice(words, start, SHINGLE_WORDS), " "))
 
 
-def _with_majority(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """The columns ``keep``, and as ``fingerprint`` the bits that are set in most of 2**k - 1 SQL expressions.
-
-    All 64 bit positions are counted at once: a full adder turns three values of one weight into one of that weight
-    and one of the next. The value left at the highest weight is the top bit of each count, which is the majority.
-    """
-    by_weight, numbers = {0: list(features)}, count()
-    while any(len(values) > 1 for values in by_weight.values()):
-        results = []
-        for weight, values in by_weight.items():
-            while len(values) >= 3:
-                a, b, c, *values = values
-                results += [(weight, f"({a} ^ {b}) ^ {c}"), (weight + 1, f"({a} & {b}) | (({a} ^ {b}) & {c})")]
-            results += [(weight, value) for value in values]
-        by_weight, columns = defaultdict(list), []
-        for weight, value in results:
-            by_weight[weight].append(f"bits{next(numbers)}")
-            columns.append(f"{value} AS {by_weight[weight][-1]}")
-        rows = rows.selectExpr(*keep, *columns)
-    return rows.selectExpr(*keep, f"{by_weight[max(by_weight)][0]} AS fingerprint")
-
-
-def _window_fingerprints(texts: DataFrame, keep: Sequence[str], sizes: Column, stride: str, longest: int) -> DataFrame:
-    """The ``size``, ``start`` and ``fingerprint`` of the windows over the ``words`` of each text."""
-
-    def feature(word: Column, place: Column) -> Column:
-        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", place + 1)))
-
-    hashed = texts.withColumn("hashes", F.transform("words", feature))
-    sized = hashed.select(*keep, "hashes", F.explode(sizes).alias("size")).where("size(hashes) >= size")
-    windows = sized.selectExpr("*", f"explode(sequence(0, size(hashes) - size, {stride})) AS start")
-    # Places beyond a window's end are all zeros and all ones by turns, which leaves every majority as it is.
-    places = range(2 ** longest.bit_length() - 1)
-    features = [f"if({place} < size, nvl(get(hashes, start + {place}), 0L), {-(place % 2)}L)" for place in places]
-    return _with_majority(windows, [*keep, "size", "start"], features)
-
-
-def _with_block_key(windows: DataFrame, radius: int, variants: bool) -> DataFrame:
-    """One row for each block of a fingerprint, or for the block and its one-bit variants, with a join ``key``."""
-    n_blocks = max(radius // 2 + 1, 2)
-    width = math.ceil(_BITS / n_blocks)
-    blocks = windows.withColumn("block", F.explode(F.lit(list(range(n_blocks)))))
-    bits = f"shiftrightunsigned(fingerprint, block * {width}) & {(1 << width) - 1}L"
-    key = F.expr(f"shiftleft(bigint(size), {width + 3}) | shiftleft(bigint(block), {width}) | ({bits})")
-    if variants:
-        key = F.explode(F.array(key, *[key.bitwiseXOR(1 << bit) for bit in range(width)]))
-    return blocks.select(*windows.columns, key.alias("key"))
-
-
-def _distinct_items(benchmark: DataFrame) -> DataFrame:
-    """Each distinct item that has a shingle, with a number ``item`` and the size of its ``window``."""
+def _distinct_items(benchmark: DataFrame, exact: bool) -> DataFrame:
+    """Each distinct item that has a word, with a number ``item`` and the size of its ``window``."""
     items = benchmark.select("item_id", _words().alias("words")).distinct().withColumn("n_words", F.size("words"))
-    fitting = F.filter(F.lit(list(_WINDOW_SIZES)), lambda size: size <= _WINDOW_SHARE * F.col("n_words"))
-    sized = items.withColumn("window", F.array_max(fitting))
-    return stage(sized.where(F.col("n_words") >= SHINGLE_WORDS).withColumn("item", F.monotonically_increasing_id()))
+    phrase = F.least("n_words", F.lit(LONGEST_PHRASE))
+    fitting = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= _WINDOW_SHARE * F.col("n_words")))
+    sized = items.where("n_words > 0").withColumn("window", phrase if exact else F.greatest(phrase, fitting))
+    return stage(sized.withColumn("item", F.monotonically_increasing_id()))
+
 
+def _index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
+    """The block ``key`` and ``item_fingerprint`` of the window at each ``offset`` of each item."""
+    windows = window_fingerprints(items.withColumn("sizes", F.array("window")), ["item", "n_words"], sizes, False)
+    # In a document, the hash of an item's last word may depend on what follows it. That of a phrase does not.
+    entries = with_block_key(windows.where(f"start + size < n_words OR size <= {LONGEST_PHRASE}"), radius)
+    return stage(entries.selectExpr("key", "item", "n_words", "start AS offset", "fingerprint AS item_fingerprint"))
 
-def _search(entries: DataFrame, index_rows: int, hits_in: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Broadcast an index in parts of ``index_rows`` entries, and gather the hits in all of them."""
-    index = with_dense_index(entries, ["item", "offset", "key"], "entry_no")
-    firsts = range(0, max(index.count(), 1), index_rows)
-    parts = (index.where(F.col("entry_no").between(first, first + index_rows - 1)) for first in firsts)
-    return reduce(DataFrame.union, (stage(hits_in(F.broadcast(part))) for part in parts))
 
+def _split_by_filter(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc`` may be ``listed``, and those whose is surely not, by a broadcast Bloom filter."""
+    word = F.expr(f"pmod(shiftright(xxhash64(doc), 6), {_FILTER_WORDS})").alias("word")
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc) & 63))")
+    marked = docs.select("*", word).join(F.broadcast(listed.groupBy(word).agg(F.bit_or(bit).alias("bits"))), "word", "left")
+    may_be = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(may_be).select(docs.columns), marked.where(~may_be).select(docs.columns)
+
+
+def _passage() -> Column:
+    """The ``words`` where the item would lie. Some may have been inserted, so there is a margin on both sides."""
+    margin = F.ceil((1 - _WINDOW_SHARE) * F.col("n_words")).cast("int")
+    low, high = F.greatest(F.col("first_word") - margin, F.lit(0)), F.col("first_word") + F.col("n_words") + margin
+    return F.array_join(F.slice("words", low + 1, high - low), " ").alias("passage")
 
-def _window_candidates(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """Each ``doc``, ``item`` and ``first_word`` at which a window is within ``radius`` of one of the item's.
 
-    The more windows agree on that place, and the closer they are, the greater its ``support``.
+def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """The ``passage`` of each ``doc``, ``item`` and ``first_word`` at which a window is near one of the item's.
+
+    The more windows agree on that place, and the closer they are, the greater its ``support``. The corpus is
+    fingerprinted once. If the index is too large to broadcast, the blocks that pass its filter are shuffled to it
+    without their texts, and the documents with a hit are read again for their passages.
     """
-    sizes = sorted(row["window"] for row in items.select("window").distinct().collect()) or [_WINDOW_SIZES[0]]
-    item_windows = _window_fingerprints(items, ["item", "n_words"], F.array("window"), "1", sizes[-1])
-    # In a document, the hash of an item's last word may depend on what follows it.
-    entries = _with_block_key(stage(item_windows.where("start + size < n_words")), radius, variants=True)
-    entries = entries.selectExpr("key", "item", "n_words", "start AS offset", "fingerprint AS item_fingerprint")
+    sizes = sorted(row["window"] for row in items.select("window").distinct().collect()) or [LONGEST_PHRASE]
+    index, distance = _index(items, sizes, radius), F.expr("bit_count(fingerprint ^ item_fingerprint)")
+    texts = docs.select(document_key(), _words().alias("words"), F.lit(sizes).alias("sizes"))
+    support = F.sum(radius + 1 - distance).alias("support")
+
+    def probes(*keep: str) -> DataFrame:
+        return with_probe_key(window_fingerprints(texts, keep, sizes, True), index, radius)
 
-    windows = _window_fingerprints(texts, ["doc"], F.lit(sizes), "shiftright(size, 3) + 1", sizes[-1])
-    probes = _with_block_key(windows, radius, variants=False)
+    def hits(met: DataFrame) -> DataFrame:
+        return met.where(distance <= radius).withColumn("first_word", F.col("start") - F.col("offset"))
 
-    def hits_in(part: DataFrame) -> DataFrame:
-        distance = "bit_count(fingerprint ^ item_fingerprint)"
-        near = probes.join(part, "key").where(f"{distance} <= {radius}")
-        return near.selectExpr("doc", "item", "n_words", "start - offset AS first_word", f"{distance} AS distance")
+    if index.count() <= index_rows:
+        return hits(probes("doc", "words").join(F.broadcast(index), "key")).groupBy(*_CANDIDATE, _passage()).agg(support)
 
-    support = F.sum(radius + 1 - F.col("distance")).alias("support")
-    return _search(entries, index_rows, hits_in).groupBy(*_CANDIDATE).agg(support)
+    met = join_repeated(stage(probes("doc")), index, ["key"], ["doc", "start"], ["item", "offset"], "inner")
+    places = hits(met).groupBy(*_CANDIDATE).agg(support)
+    wanted = stage(places.groupBy("doc").agg(F.collect_list(F.struct(*places.columns[1:])).alias("places")))
+    reread = _split_by_filter(docs.select(document_key(), "text"), wanted)[0].distinct().join(wanted, "doc")
+    worded = reread.select("doc", "places", _words().alias("words"))
+    return worded.select("doc", "words", F.inline("places")).select(*places.columns, _passage())
 
 
 def _weighted_shingles(items: DataFrame) -> DataFrame:
@@ -161,50 +122,23 @@ def _weight_of(choose: Callable[[Column], Column] = lambda every: every) -> Colu
     return F.aggregate("groups", F.lit(0.0), lambda total, g: total + g["weight"] * F.size(choose(g["shingles"])))
 
 
-def _shingle_key(start: Column) -> Column:
-    return F.xxhash64(*[F.get("words", start + place) for place in range(SHINGLE_WORDS)]).alias("key")
-
-
-def _shingle_entries(items: DataFrame, weighted: DataFrame) -> DataFrame:
-    """The ``key`` of the shingle at each ``offset`` of each item, and its ``share`` of the item's weight."""
-    groups = weighted.withColumn("whole", _weight_of()).select("item", "whole", F.inline("groups"))
-    shares = groups.selectExpr("item", "weight / whole AS share", "explode(shingles) AS shingle")
-    places = items.select("item", "n_words", F.posexplode(_shingles("words")).alias("offset", "shingle"))
-    entries = places.join(shares, ["item", "shingle"]).withColumn("words", F.split("shingle", " "))
-    return stage(entries.select(_shingle_key(F.lit(0)), "item", "n_words", "offset", "share"))
-
-
-def _shingle_candidates(texts: DataFrame, entries: DataFrame, threshold: float, index_rows: int) -> DataFrame:
-    """Each ``doc``, ``item`` and ``first_word`` at which shingles line up, with their number as ``support``.
-
-    No passage holds more of an item than its whole document, so documents under ``threshold`` are left out.
-    """
-    starts = texts.selectExpr("*", f"explode(sequence(0, greatest(size(words) - {SHINGLE_WORDS}, 0))) AS start")
-    probes = starts.select("doc", "start", _shingle_key(F.col("start")))
-
-    def hits_in(part: DataFrame) -> DataFrame:
-        return probes.join(part, "key").selectExpr("doc", "item", "n_words", "start - offset AS first_word", "share")
-
-    totals = F.count("*").alias("support"), F.sum("share").alias("share")
-    places = _search(entries, index_rows, hits_in).groupBy(*_CANDIDATE).agg(*totals)
-    bounded = places.withColumn("at_most", F.sum("share").over(Window.partitionBy("doc", "item")))
-    return bounded.where(F.col("at_most") >= threshold - _ROUNDING_SLACK).select(*_CANDIDATE, "support")
-
+def _findings(candidates: DataFrame, weighted: DataFrame, threshold: float) -> DataFrame:
+    """For each ``doc`` with a passage that holds enough of its item: the leaks ``found`` and the items ``mentioned``."""
+    paired = lookup(candidates, weighted, ["item"], ["doc", "first_word"]).withColumn("words", F.split("passage", " "))
+    is_short = F.col("n_words") < SHINGLE_WORDS
+    has_phrase = F.expr("contains(' ' || passage || ' ', ' ' || groups[0].shingles[0] || ' ')")
+    share = _weight_of(lambda shingles: F.array_intersect(shingles, "present")) / _weight_of()
+    similarity = F.when(is_short, has_phrase.cast("double")).otherwise(F.round(share, 12))
+    scored = paired.withColumn("present", _shingles("words")).withColumn("similarity", similarity)
 
-def _verified(docs: DataFrame, candidates: DataFrame, weighted: DataFrame, threshold: float) -> DataFrame:
-    """The candidates whose passage holds at least ``threshold`` of the item's shingle weight, as ``similarity``."""
-    place = ["item", "n_words", "first_word", "support"]
-    wanted = stage(candidates.groupBy("doc").agg(F.collect_list(F.struct(*place)).alias("at")))
-    texts = docs.select(document_key(), "text").join(wanted, "doc").select("doc", "at", _words().alias("words"))
-
-    # Words may have been inserted, so the passage gets a margin on both sides.
-    margin = F.ceil((1 - _WINDOW_SHARE) * F.col("n_words")).cast("int")
-    low, high = F.greatest(F.col("first_word") - margin, F.lit(0)), F.col("first_word") + F.col("n_words") + margin
-    passages = texts.select("doc", "words", F.inline("at")).withColumn("words", F.slice("words", low + 1, high - low))
-    shingled = stage(passages.select("doc", *place, _shingles("words").alias("present")))
-    paired = lookup(shingled, weighted, ["item"], ["doc", "first_word"])
-    found, whole = _weight_of(lambda shingles: F.array_intersect(shingles, "present")), _weight_of()
-    return paired.withColumn("similarity", F.round(found / whole, 12)).where(F.col("similarity") >= threshold)
+    leak = F.struct("similarity", "item_id", F.greatest("first_word", F.lit(0)).alias("first_word"), "n_words")
+    # A passage that starts a few words off holds the item just as well, thanks to its margin.
+    merit = F.struct("similarity", "support", -F.col("first_word"))
+    is_mention = F.bool_and(is_short & (F.size("words") > F.col("n_words"))).alias("is_mention")
+    best = scored.groupBy("doc", "item").agg(F.max_by(leak, merit).alias("leak"), is_mention)
+    found = F.sort_array(F.collect_list(F.when(~F.col("is_mention"), F.col("leak"))), asc=False).alias("found")
+    mentioned = F.sort_array(F.collect_list(F.when(F.col("is_mention"), F.col("leak"))))["item_id"].alias("mentioned")
+    return best.where(F.col("leak.similarity") >= threshold).groupBy("doc").agg(found, mentioned)
 
 
 def with_leaks(
@@ -213,37 +147,40 @@ def with_leaks(
     threshold: float = THRESHOLD,
     radius: int = RADIUS,
     index_rows: int = INDEX_ROWS,
+    exact: bool = False,
 ) -> DataFrame:
     """Add ``leaks``: each item of ``benchmark`` (``item_id``, ``text``) that a document holds, most similar first.
 
     A leak has ``similarity``, ``item_id``, and the ``first_word`` and ``n_words`` of its best passage; a tie goes
     to the one whose windows line up best, and then to the earliest. Similarity is the share of the item's five-word
     shingles in that passage, each weighted by one over the number of items that have it. Case, punctuation and
-    spacing are ignored. A passage is the item's length and a fifth more on either side. Every passage in which a
-    shingle lines up with the item's is considered, so no edit hides one that reaches ``threshold``.
+    spacing are ignored. A passage is the item's length and a fifth more on either side.
+
+    An unchanged item is always found, and an edited one if a window stays within ``radius``. With ``exact``, all
+    windows are four words, so that no edit hides a passage that reaches ``threshold``; but then every phrase that a
+    document shares with an item is a candidate. ``index_rows`` changes the plan, never the result.
+
+    An item of under five words can occur by chance. It is a leak only of a text that has no other words; a longer
+    text that holds it lists its id in ``mentions``. Items without a word match nothing, and repeated ones count once.
 
-    Null and empty texts have no leaks, and items of under five words match nothing. Repeated items count once,
-    and repeated documents get the same leaks. Ids may be null or shared. An input column ``leaks`` is replaced.
+    Texts of any length are searched whole. Null and empty ones have no leaks, and repeated rows get the same. Ids
+    may be null or shared. Either table may be empty. Input columns ``leaks`` and ``mentions`` are replaced.
     """
-    if not 0 <= radius <= _GREATEST_RADIUS:
-        raise ValueError(f"The radius must be from 0 to {_GREATEST_RADIUS}.")
-    items = _distinct_items(benchmark)
-    weighted = stage(_weighted_shingles(items))
-    texts = docs.select(document_key(), _words().alias("words"))
-    near = _window_candidates(texts, items, radius, index_rows)
-    exact = _shingle_candidates(texts, _shingle_entries(items, weighted), threshold, index_rows)
-    candidates = near.union(exact).groupBy(*_CANDIDATE).agg(F.sum("support").alias("support"))
-    verified = _verified(docs, candidates, weighted, threshold)
+    items = _distinct_items(benchmark, exact)
+    candidates = stage(_candidates(docs, items, radius, index_rows))
+    findings = stage(_findings(candidates, stage(_weighted_shingles(items)), threshold))
 
-    leak = F.struct("similarity", "item_id", F.greatest("first_word", F.lit(0)).alias("first_word"), "n_words")
-    # A passage that starts a few words off holds the item just as well, thanks to its margin.
-    merit = F.struct("similarity", "support", -F.col("first_word"))
-    best = verified.groupBy("doc", "item").agg(F.max_by(leak, merit).alias("leak"))
-    findings = stage(best.groupBy("doc").agg(F.sort_array(F.collect_list("leak"), asc=False).alias("found")))
-    return with_findings(docs, findings, {"leaks": F.coalesce("found", F.array())})
+    keyed = pack(docs).select("*", document_key())
+    if is_small(findings):
+        checked = keyed.join(F.broadcast(findings), "doc", "left")
+    else:
+        suspect, clean = _split_by_filter(keyed, findings)
+        checked = suspect.join(findings, "doc", "left").unionByName(clean, allowMissingColumns=True)
+    added = {"leaks": F.coalesce("found", F.array()), "mentions": F.coalesce("mentioned", F.array())}
+    return unpack(checked, docs.columns, added)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows in which ``with_leaks`` finds nothing, with all their columns."""
+    """The rows in which ``with_leaks`` finds no leak, with all their columns."""
     checked = with_leaks(pack(docs), benchmark, threshold)
     return unpack(checked.where(F.size("leaks") == 0), docs.columns)

@@ -6,11 +6,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from matchform.llm import decontamination, jobs
+from matchform.llm import jobs, windows
 from matchform.llm.decontamination import drop_contaminated, with_leaks
 from matchform.runtime import small_table
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, by_id, corpus, prose, sample_texts, with_clashes
-from tests.support import pick
+from tests.support import pick, written_plans
 
 
 def benchmark(spark, texts):
@@ -46,7 +46,7 @@ def signed(value):
 
 
 def test_window_fingerprints_are_the_majority_of_the_word_hashes(spark):
-    words, sizes = prose(70, 1).split(), list(decontamination._WINDOW_SIZES)
+    words, sizes = prose(300, 1).split(), [size for size in windows.WINDOW_SIZES if 4 < size < 300]
     hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
     for place, word in enumerate(words[:-1]):
         if len(word) <= 3:
@@ -56,9 +56,11 @@ def test_window_fingerprints_are_the_majority_of_the_word_hashes(spark):
         return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in values) > len(values)))
 
     table = small_table(spark, [(words,)], "words array<string>")
-    found = decontamination._window_fingerprints(table, [], F.lit(sizes), "1", sizes[-1])
-    expected = [(size, start, majority(hashes[start : start + size])) for size in sizes for start in range(71 - size)]
-    assert pick(found, "size", "start", "fingerprint") == expected
+    every = [(size, start, majority(hashes[start : start + size])) for size in sizes for start in range(301 - size)]
+    for strided in (False, True):
+        found = windows.window_fingerprints(table.withColumn("sizes", F.lit(sizes)), [], sizes, strided)
+        expected = [window for window in every if not strided or window[1] % (window[0] // 8 + 1) == 0]
+        assert pick(found, "size", "start", "fingerprint") == expected
 
 
 @pytest.mark.parametrize("radius", [0, 3, 4, 7, 13])
@@ -67,19 +69,20 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, radius):
     values = [chance.getrandbits(64) for _ in range(400)]
     near = [value ^ sum(1 << bit for bit in chance.sample(range(64), radius)) for value in values]
 
-    def keyed(fingerprints, variants):
+    def table(fingerprints):
         rows = [(number, 5, signed(value)) for number, value in enumerate(fingerprints)]
-        table = small_table(spark, rows, "pair int, size int, fingerprint bigint")
-        return decontamination._with_block_key(table, radius, variants)
+        return small_table(spark, rows, "pair int, size int, fingerprint bigint")
 
-    assert keyed(values, True).join(keyed(near, False), ["pair", "key"]).select("pair").distinct().count() == 400
+    index = windows.with_block_key(table(values), radius)
+    assert index.join(windows.with_probe_key(table(near), index, radius), ["pair", "key"]).select("pair").distinct().count() == 400
 
 
-def test_items_of_every_size_are_found_anywhere_and_in_any_case(spark, as_if_large):
-    items = [prose(size, size) for size in [*range(5, 85), 300]]
+@pytest.mark.parametrize("index_rows", [100, 100_000])
+def test_items_of_every_size_are_found_anywhere_and_in_any_case(spark, as_if_large, index_rows):
+    items = [prose(size, size) for size in [*range(5, 85), 158, 159, 300, 700]]
     texts = [f"{prose(n % 11, n + 500)} {item.upper().replace(' ', ',  ')}\n{prose(n % 3, n + 1000)}" for n, item in enumerate(items)]
     texts += [prose(60_000, 2000) + " " + items[30], prose(500, 2001), items[40][: len(items[40]) // 2], *ODD_TEXTS]
-    found = with_leaks(corpus(spark, texts), benchmark(spark, items), index_rows=60_000)
+    found = with_leaks(corpus(spark, texts), benchmark(spark, items), index_rows=index_rows)
     assert leaked_pairs(found) == {(number, number) for number in range(len(items))} | {(len(items), 30)}
     assert by_id(found, "leaks")[len(items)] == [{"similarity": 1.0, "item_id": 30, "first_word": 60_000, "n_words": 35}]
 
@@ -108,14 +111,17 @@ def test_items_edited_at_any_place_are_found_as_by_brute_force(spark, threshold)
             changes = [], ["other"], ["one", "two", "three", words[place]]
             for edited in [twice, *(words[:place] + change + words[place + 1 :] for change in changes)]:
                 texts.append(" ".join([prose(place % 9, f"a{len(texts)}"), *edited, prose(place % 4, f"b{len(texts)}")]))
-    found = leaked_pairs(with_leaks(corpus(spark, texts), benchmark(spark, items), threshold))
+    found = leaked_pairs(with_leaks(corpus(spark, texts), benchmark(spark, items), threshold, exact=True))
     assert found == brute_force(texts, items, threshold) and 0 < len(found) < len(texts)
+    if threshold == 0.8:
+        by_item_sized_windows = leaked_pairs(with_leaks(corpus(spark, texts), benchmark(spark, items)))
+        assert by_item_sized_windows <= found and len(by_item_sized_windows) >= 0.95 * len(found)
 
 
 def test_an_item_is_found_without_the_template_that_it_shares_with_many(spark, as_if_large):
     items = [f"{prose(45, 1)} {prose(8, number + 2)}" for number in range(30)]
     texts = [f"{prose(50, 98)} {' '.join(items[3].split()[-12:])}", " ".join(items[7].split()[-12:]), prose(45, 1)]
-    found = leaked_pairs(with_leaks(corpus(spark, texts), benchmark(spark, items)))
+    found = leaked_pairs(with_leaks(corpus(spark, texts), benchmark(spark, items), exact=True))
     assert found == brute_force(texts, items, 0.8) == {(0, 3), (1, 7)}
 
 
@@ -126,6 +132,37 @@ def test_reordered_words_and_a_template_that_items_share_are_no_leak(spark):
     assert leaked_pairs(with_leaks(corpus(spark, texts), benchmark(spark, items))) == {(2, 3)}
 
 
+def test_a_short_item_is_a_leak_of_a_text_that_is_nothing_else_and_a_mention_in_any_other(spark):
+    items = benchmark(spark, ["Paris", "two plus two", "who wrote this book", "plus three"])
+    docs = corpus(spark, ["PARIS!", "Who wrote this book?", "In Paris, two plus two is four.", "Parish: two plus"])
+    checked = with_leaks(docs, items)
+    assert leaked_pairs(checked) == {(0, 0), (1, 2)}
+    assert by_id(checked, "mentions") == {0: [], 1: [], 2: [0, 1], 3: []}
+
+
+def shuffled_bytes(spark, action):
+    """How much all shuffles of ``action`` write, by the application's own records."""
+
+    def total():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    action()
+    return total() - before
+
+
+def test_without_broadcasts_the_texts_are_still_fingerprinted_once_and_not_shuffled(spark, as_if_large, tmp_path, monkeypatch):
+    items = [prose(40, f"item {number}") for number in range(5)]
+    texts = [f"{prose(3000, number)} {items[number] if number < 5 else ''}" for number in range(400)]
+    corpus(spark, texts).write.parquet(str(tmp_path / "docs"))
+    docs, plans, kept = spark.read.parquet(str(tmp_path / "docs")), written_plans(monkeypatch), str(tmp_path / "kept")
+    moved = shuffled_bytes(spark, lambda: drop_contaminated(docs, benchmark(spark, items)).write.parquet(kept))
+    assert 0 < moved < 0.05 * sum(map(len, texts)) and spark.read.parquet(kept).count() == 395
+    assert sum(plan.count("/docs]") for plan in plans if "regexp_extract_all" in plan) == 1
+    assert not any("Python" in plan or "InArrow" in plan for plan in plans)
+
+
 def test_odd_tables(spark):
     one, other = prose(20, 1), prose(20, 2)
     items = benchmark(spark, [(1, one), (1, one), (None, other), (2, None), (3, ""), (4, "is clean")])
