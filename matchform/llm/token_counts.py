@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.buffers import row_slices
@@ -52,6 +52,16 @@ def _piece_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
     return distinct.withColumn("pieces", count_pieces("pretoken"))
 
 
+def _is_common(pieces: DataFrame, at_most: int) -> Column:
+    """Marks the most widespread short pre-tokens. A small histogram gives the bar, so that no task ranks them all."""
+    level = F.floor(8 * F.log2("n_docs")) * 16 + F.pmod(F.xxhash64("pretoken"), F.lit(16))
+    is_short = F.length("pretoken") <= _LONGEST_COMMON_PRETOKEN
+    for too_low, count in sorted(pieces.where(is_short).groupBy(level).count().collect(), reverse=True):
+        if (at_most := at_most - count) < 0:
+            return is_short & (level > too_low)
+    return is_short
+
+
 def _join_common(texts: DataFrame, shared: Broadcast, common: Broadcast) -> DataFrame:
     """Per text, the tokens of its common pre-tokens, and the frequencies of the ``rare`` ones that remain."""
 
@@ -95,14 +105,13 @@ def count_tokens(
     texts = docs.select("doc_id", utf8().alias("text"))
     pieces = stage(_piece_counts(texts, shared))
 
-    is_short = F.length("pretoken") <= _LONGEST_COMMON_PRETOKEN
-    common = pieces.where(is_short).orderBy(F.desc("n_docs"), "pretoken").limit(common_pretokens).toArrow()
+    is_common = _is_common(pieces, common_pretokens)
+    common = pieces.where(is_common).select("pretoken", "pieces").toArrow()
     joined = _join_common(texts, shared, context.broadcast(common.combine_chunks()))
     partial = stage(joined.withColumn("row_no", F.monotonically_increasing_id()))
 
-    if common.num_rows:
-        pieces = pieces.where(~is_short | (F.col("n_docs") <= pc.min(common["n_docs"]).as_py()))
-    rare = lookup(partial.select("row_no", F.inline("rare")), pieces, ["pretoken"], ["row_no"], "n_docs")
+    unjoined = partial.select("row_no", F.inline("rare"))
+    rare = lookup(unjoined, pieces.where(~is_common), ["pretoken"], ["row_no"], "n_docs")
     rare_sums = rare.groupBy("row_no").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rare_tokens"))
     n_tokens = F.col("common_tokens") + F.coalesce("rare_tokens", F.lit(0))
     return partial.join(rare_sums, "row_no", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
