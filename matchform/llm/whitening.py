@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +56,13 @@ def is_finite(vector: Column) -> Column:
 
 
 def _as_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
-    """The vectors that are not null, as rows."""
-    return vectors.flatten().to_numpy().reshape(len(vectors) - vectors.null_count, dimension)
+    """The vectors as rows, with NaN for a null entry."""
+    return vectors.flatten().to_numpy(False).reshape(len(vectors), dimension)
 
 
-def _centred(vectors: pa.Array, n: int, sums: np.ndarray) -> np.ndarray:
+def _centred(rows: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
     """The mean is never rounded on its own, so whole numbers are centred without losing a digit."""
-    return (n * _as_matrix(vectors, len(sums)) - sums) / n
+    return (n * rows - sums) / n
 
 
 def _total(vectors: DataFrame, size: int, of_batch: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
@@ -83,7 +84,7 @@ def moments_of(vectors: DataFrame, n: int, dimension: int) -> Moments:
     sums = _total(vectors, dimension, lambda batch: _as_matrix(batch, dimension).sum(axis=0))
 
     def products(batch: pa.Array) -> np.ndarray:
-        centred = _centred(batch, n, sums)
+        centred = _centred(_as_matrix(batch, dimension), n, sums)
         return (centred.T @ centred)[np.tri(dimension, dtype=bool)]
 
     lower = np.zeros((dimension, dimension))
@@ -119,11 +120,16 @@ def whitened(vector: Column, model: Whitening) -> Column:
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
-        bounds = width * np.cumsum([0, *vectors.is_valid().to_pylist()], dtype=np.int32)
-        values = _centred(vectors, n, sums) @ shared.value
-        return pa.ListArray.from_arrays(bounds, values.ravel(), mask=vectors.is_null())
-
-    return project(F.when(is_finite(vector) & (F.size(vector) == len(sums)), vector.cast("array<double>")))
+        usable = pc.equal(vectors.value_lengths(), len(sums) or -1).fill_null(False).to_numpy(False)
+        entries = _as_matrix(vectors.filter(usable), len(sums))
+        finite = (np.abs(entries) <= _LARGEST_ENTRY).all(axis=1)
+        usable[usable] = finite
+        bounds = width * np.append(0, np.cumsum(usable)).astype(np.int32)
+        values = _centred(entries[finite], n, sums) @ shared.value
+        return pa.ListArray.from_arrays(bounds, values.ravel(), mask=pa.array(~usable))
+
+    # Marked so that the optimiser does not repeat the projection below a filter on its result.
+    return project.asNondeterministic()(vector.cast("array<double>"))
 
 
 def with_whitened(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
