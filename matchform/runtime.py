@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ALL_COMPLETED, FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,6 +26,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # By default, Spark cuts files into pieces no smaller than this.
 _BYTES_WORTH_A_TASK = 4 * 1024 * 1024
 
+_scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure MLlib can checkpoint into it.
@@ -44,8 +46,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in shared storage. It is removed when the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"matchform-{uuid.uuid4().hex}")
+    """Make a new folder in shared storage. It is removed when the application or the ``short_lived_scratch`` ends."""
+    return files.make_temporary_folder(spark, _scratch_parent.get() or shared_folder(spark))
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block when it ends. A stream would pile them up."""
+    with files.temporary_folder(spark, shared_folder(spark)) as parent:
+        token = _scratch_parent.set(parent)
+        try:
+            yield
+        finally:
+            _scratch_parent.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,9 +40,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder that does not exist yet, to be removed when the application ends."""
-    path = f"{parent}/{name}"
+    path = f"{parent}/matchform-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
@@ -48,6 +51,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent``, which is removed as soon as the block ends."""
+    made = make_temporary_folder(spark, parent)
+    file_system, location = _locate(spark, made)
+    try:
+        yield made
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Store ``value`` as one JSON file."""
     file_system, location = _locate(spark, path)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchform.models.answers import answer_requests
-from matchform.models.store import load_model
+from matchform.models.store import load_snapshot
 from matchform.operators.requests import check_fields, first_deliveries, hourly_counts, with_fixture
 from matchform.plans.inputs import load_fixture_index
-from matchform.runtime import cached, shuffle_partitions
+from matchform.runtime import cached, short_lived_scratch, shuffle_partitions
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import table_path
 from matchform.streaming.arrivals import Feed, append_batch, no_rows
@@ -48,10 +48,10 @@ def score_request_stream(
 ) -> StreamingQuery:
     """Answer each request once as it arrives, appending to ``answer_batches``."""
     index = load_fixture_index(spark, data_dir, features_path)
-    model = None if index.isEmpty() else load_model(spark, model_path)
+    model = None if index.isEmpty() else load_snapshot(spark, model_path)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), short_lived_scratch(spark):
             append_batch(answer_requests(batch, index, model), table_path(output_dir, "answer_batches"), batch_id)
 
     return feed.start(first_arrivals(feed.read(spark, "predict_requests")), answer)
