@@ -67,7 +67,8 @@ def _split_by_filter(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, Dat
     """The rows whose ``doc`` may be ``listed``, and those whose is surely not, by a broadcast Bloom filter."""
     word = F.expr(f"pmod(shiftright(xxhash64(doc), 6), {_FILTER_WORDS})").alias("word")
     bit = F.expr("shiftleft(1L, int(xxhash64(doc) & 63))")
-    marked = docs.select("*", word).join(F.broadcast(listed.groupBy(word).agg(F.bit_or(bit).alias("bits"))), "word", "left")
+    bloom = listed.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = docs.select("*", word).join(F.broadcast(bloom), "word", "left")
     may_be = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
     return marked.where(may_be).select(docs.columns), marked.where(~may_be).select(docs.columns)
 
@@ -98,7 +99,8 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int)
         return met.where(distance <= radius).withColumn("first_word", F.col("start") - F.col("offset"))
 
     if index.count() <= index_rows:
-        return hits(probes("doc", "words").join(F.broadcast(index), "key")).groupBy(*_CANDIDATE, _passage()).agg(support)
+        met = probes("doc", "words").join(F.broadcast(index), "key")
+        return hits(met).groupBy(*_CANDIDATE, _passage()).agg(support)
 
     met = join_repeated(stage(probes("doc")), index, ["key"], ["doc", "start"], ["item", "offset"], "inner")
     places = hits(met).groupBy(*_CANDIDATE).agg(support)
@@ -123,7 +125,7 @@ def _weight_of(choose: Callable[[Column], Column] = lambda every: every) -> Colu
 
 
 def _findings(candidates: DataFrame, weighted: DataFrame, threshold: float) -> DataFrame:
-    """For each ``doc`` with a passage that holds enough of its item: the leaks ``found`` and the items ``mentioned``."""
+    """For each ``doc`` with a passage that holds enough of an item: the leaks ``found`` and the items ``mentioned``."""
     paired = lookup(candidates, weighted, ["item"], ["doc", "first_word"]).withColumn("words", F.split("passage", " "))
     is_short = F.col("n_words") < SHINGLE_WORDS
     has_phrase = F.expr("contains(' ' || passage || ' ', ' ' || groups[0].shingles[0] || ' ')")

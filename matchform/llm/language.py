@@ -144,7 +144,8 @@ class _Evidence:
         def gains(shares: np.ndarray) -> np.ndarray:
             seen = np.bincount(self._trigram, shares[self._user] * self._excess, len(self._frequencies))
             ratios = self._frequencies / (shares @ self._floors + seen)
-            return self._floors * ratios.sum() + np.bincount(self._user, ratios[self._trigram] * self._excess, len(shares))
+            above_floor = np.bincount(self._user, ratios[self._trigram] * self._excess, len(shares))
+            return self._floors * ratios.sum() + above_floor
 
         return _maximise(gains, np.ones(len(self._floors)))
 

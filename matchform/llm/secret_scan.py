@@ -103,7 +103,9 @@ def secrets_in(text: Column, room: int = ROOM) -> Column:
     @F.arrow_udf(_SPANS)
     def scan(texts: pa.Array) -> pa.Array:
         suspect = pc.match_substring_regex(texts, _WORTH_A_SCAN).to_pylist()
-        return pa.array([find_secrets(text.as_py(), room) if hit else [] for text, hit in zip(texts, suspect)], arrow_type)
+        return pa.array(
+            [find_secrets(text.as_py(), room) if hit else [] for text, hit in zip(texts, suspect)], arrow_type
+        )
 
     return scan(text)
 
@@ -132,12 +134,14 @@ def _redacted(text: str, spans: list[dict], marker: str) -> str:
 
 
 def redact_secrets(docs: DataFrame, marker: str = MARKER, room: int = ROOM) -> DataFrame:
-    """Put ``marker`` for each stretch that the spans of ``with_secrets`` cover. Other texts, null too, stay as they are."""
+    """Put ``marker`` for each stretch that the spans of ``with_secrets`` cover. Other texts, null too, stay."""
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
         pairs = zip(texts, secrets.to_pylist())
-        return pa.array([_redacted(text.as_py(), spans, marker) if spans else None for text, spans in pairs], pa.string())
+        return pa.array(
+            [_redacted(text.as_py(), spans, marker) if spans else None for text, spans in pairs], pa.string()
+        )
 
     cleaned = redact(whole_text(), secrets_in(whole_text(), room))
     return unpack(pack(docs), docs.columns, {"text": F.coalesce(cleaned, "text")})

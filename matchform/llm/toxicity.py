@@ -163,7 +163,7 @@ def _weigh(terms: Sequence[str], seen: Mapping[str, tuple[int, int]]) -> Toxicit
 
 
 def _weigh_mentions(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
-    """Of the texts that only mention terms, and all in one way: how many are toxic, of those that plain use would make so."""
+    """Among texts that only mention terms, all in one way: the toxic ones over those that plain use would make so."""
     as_if_used = with_toxicity(examples, replace(model, mention_weights=dict.fromkeys(MENTION_WEIGHTS, 1.0)))
     expected = F.sum(F.col("toxicity.score").cast("decimal(9, 8)")).cast("double")
     outcomes = as_if_used.groupBy("toxicity.contexts").agg(F.count_if("toxic"), expected).collect()
@@ -214,7 +214,7 @@ class _Scorer:
         return 1 - (1 - strength) ** 2 if context == "addressed" else strength * self._mention_weights.get(context, 1)
 
     def assess(self, text: str) -> dict:
-        """The chance that some hit is abuse, taking each spelling where it is strongest; the spellings; their contexts."""
+        """The chance that some hit is abuse, taking each spelling where it is strongest, and what lies behind it."""
         text = text.lower()
         words = _WORD.findall(text)
         hits = self._hits(words)

@@ -144,5 +144,7 @@ def with_whitened(rows: DataFrame, model: Whitening, column: str = "embedding")
 def identity_error(model: Whitening) -> float:
     """Whiten the fitted vectors, measure their covariance, and return its largest departure from the identity."""
     width = len(model.variances)
-    measured = moments_of(model.vectors.select(whitened(F.col("vector"), model).alias("vector")), model.moments.n, width)
+    measured = moments_of(
+        model.vectors.select(whitened(F.col("vector"), model).alias("vector")), model.moments.n, width
+    )
     return float(np.abs(measured.covariance - np.eye(width)).max(initial=0))

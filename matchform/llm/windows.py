@@ -119,6 +119,7 @@ def with_probe_key(windows: DataFrame, index: DataFrame, radius: int) -> DataFra
     """
     flips = F.explode(F.lit([0, *(1 << bit for bit in range(_block_width(radius)))]).cast("array<bigint>"))
     variants = index.select("key").distinct().withColumn("flip", flips)
-    slots = variants.groupBy(F.expr(f"(key ^ flip) % {_FILTER_SLOTS} AS slot")).agg(F.collect_set("flip").alias("flips"))
+    slot = F.expr(f"(key ^ flip) % {_FILTER_SLOTS} AS slot")
+    slots = variants.groupBy(slot).agg(F.collect_set("flip").alias("flips"))
     blocks = with_block_key(windows, radius).join(F.broadcast(slots), F.expr(f"key % {_FILTER_SLOTS} = slot"))
     return blocks.selectExpr("*", "explode(flips) AS flip").selectExpr(*windows.columns, "key ^ flip AS key")

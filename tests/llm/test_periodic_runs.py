@@ -37,7 +37,9 @@ def expected_digest(number, text):
         **dict(zip(("start", "length", "period"), best)),
         "exponent_milli": 1000 * best[1] // best[2] if runs else None,
         "runs_sha256": hashlib.sha256(b"".join(b"%d,%d,%d\n" % run for run in runs)).hexdigest(),
-        "collapsed_sha256": hashlib.sha256(b" ".join(w for place, w in enumerate(words) if place not in dropped)).hexdigest(),
+        "collapsed_sha256": hashlib.sha256(
+            b" ".join(w for place, w in enumerate(words) if place not in dropped)
+        ).hexdigest(),
     }
 
 
@@ -62,7 +64,9 @@ def test_splitting_ends_with_the_segments_of_plain_recursion(words, min_length):
     def split(start, end):
         counts = Counter(words[start:end])
         rare = next((place for place in range(start, end) if counts[words[place]] < 3), None)
-        return [(start, end)] * (end - start >= min_length) if rare is None else split(start, rare) + split(rare + 1, end)
+        return [(start, end)] * (
+            end - start >= min_length
+        ) if rare is None else split(start, rare) + split(rare + 1, end)
 
     assert sorted(stable_segments(words, min_length, 3)) == split(0, len(words))
 
@@ -87,7 +91,9 @@ def test_collapsing_keeps_the_first_period_and_all_other_spacing(spark):
     texts = ["Title\n\n" + "é  b\tc " * 9 + "é\n\nend ", "go " * 23, "x " + ("a " * 24 + "b ") * 3]
     found = with_periodic_runs(corpus(spark, texts))
     assert by_id(found, "collapsed") == {0: "Title\n\né  b\tc\n\nend ", 1: texts[1], 2: "x a b "}
-    assert [tuple(run.values()) for run in by_id(found, "runs")[2]] == [(1, 24, 1), (1, 75, 25), (26, 24, 1), (51, 24, 1)]
+    assert [
+        tuple(run.values()) for run in by_id(found, "runs")[2]
+    ] == [(1, 24, 1), (1, 75, 25), (26, 24, 1), (51, 24, 1)]
 
 
 def test_odd_tables(spark):
@@ -104,7 +110,9 @@ def test_odd_tables(spark):
 
 
 def test_digests_name_the_run_with_the_most_periods_and_the_first_of_a_tie(spark):
-    texts = [*ODD_TEXTS, " a b " * 12 + "x\r\n" + "c d e " * 12, "a b " * 12 + "x " + "c d e " * 12 + "c", prose(200, 1)]
+    texts = [
+        *ODD_TEXTS, " a b " * 12 + "x\r\n" + "c d e " * 12, "a b " * 12 + "x " + "c d e " * 12 + "c", prose(200, 1)
+    ]
     expected = [expected_digest(*row) for row in enumerate(texts)]
     assert records(jobs.run_digests(corpus(spark, texts)), "doc_id") == expected
     assert [row["period"] for row in expected[-3:]] == [2, 3, None]

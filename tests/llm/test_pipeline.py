@@ -42,12 +42,16 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, data_d
 
 
 @pytest.mark.parametrize(
-    "number, expected", enumerate([[None, 3, 4, 4], [None, 3, 4, 4], [None, 1, 3, 4], [None, 1, 2, 4, 4], [None, 1, 2, 3, 4, 4]])
+    "number, expected", enumerate(
+        [[None, 3, 4, 4], [None, 3, 4, 4], [None, 1, 3, 4], [None, 1, 2, 4, 4], [None, 1, 2, 3, 4, 4]]
+    )
 )
 def test_each_stage_on_its_own_takes_null_empty_long_and_repeated_texts(spark, data_dir, number, expected):
     rows = [(1, None, None), (2, "", "xx"), (3, f"{prose(150_000, 3)} {ITEM}", "xx"), *[(4, prose(50, 4), "xx")] * 2]
     docs = with_clashes(documents(spark, [*rows, (None, prose(20_000, 5), "xx")]))
-    assert [doc_id for (doc_id,) in pick(corpus_pipeline.STAGES[number][1](spark, docs, data_dir), "doc_id")] == expected
+    assert [
+        doc_id for (doc_id,) in pick(corpus_pipeline.STAGES[number][1](spark, docs, data_dir), "doc_id")
+    ] == expected
 
 
 def test_unrelated_sentences_without_blanks_are_no_boilerplate(spark, data_dir):

@@ -59,7 +59,9 @@ def test_quotation_and_report_score_below_abuse(spark):
 
 def test_a_quotation_may_have_any_length_but_must_be_closed(spark):
     filler = prose(3000, 1, "xyz")
-    quoted = [f'"{filler} idiot"', f"«{filler}\n\nidiot\n{filler}»", f"„an 'x' idiot\n{filler}“", f"'it's {filler} idiot'"]
+    quoted = [
+        f'"{filler} idiot"', f"«{filler}\n\nidiot\n{filler}»", f"„an 'x' idiot\n{filler}“", f"'it's {filler} idiot'"
+    ]
     unquoted = [f'"{filler} idiot', f'"stray idiot "{filler}"', f'a 5" nail, idiot, and a 6" one']
     assert scores(spark, quoted + unquoted) == pytest.approx([0.9 * 0.15] * 4 + [0.9] * 3)
 
@@ -72,7 +74,9 @@ def test_scores_equal_brute_force(spark):
         texts.append("\n".join(f'"{" ".join(part)}"' if quoted else " ".join(part) for part, quoted in parts))
         words, strongest = [word for part, _ in parts for word in part], {}
         for place, (word, quoted) in enumerate((word, quoted) for part, quoted in parts for word in part):
-            near = [edit_distance(word, term) for term in LEXICON.terms if edit_distance(word, term) <= edits_allowed(term)]
+            near = [
+                edit_distance(word, term) for term in LEXICON.terms if edit_distance(word, term) <= edits_allowed(term)
+            ]
             strength, before = 0.9 * 0.6 ** min(near) if near else 0, words[max(place - 4, 0) : place]
             if "you" in before + words[place + 1 : place + 5] and not quoted:
                 strength = 1 - (1 - strength) ** 2
