@@ -56,6 +56,10 @@ class Block:
     def n_trees(self) -> int:
         return len(self.model.trees())
 
+    def depth(self) -> int:
+        """How deep the deepest tree has grown."""
+        return max(tree.depth() for tree in self.model.trees())
+
     def importances(self) -> list[float]:
         """Each predictor's share of the impurity that these trees remove."""
         return list(self.model.featureImportances().toArray())

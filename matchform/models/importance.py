@@ -26,7 +26,9 @@ def shuffled_copies(rows: DataFrame, columns: list[str], repeats: int, seed: int
     """
     numbered = with_random_index(rows.withColumns({name: F.col(name).cast("double") for name in columns}), seed)
     copy, n_rows = ["column_no", "repeat"], max(numbered.count(), 1)
-    values = numbered.select(F.col("row_index").alias("origin"), F.posexplode(F.array(*columns)).alias(copy[0], "value"))
+    values = numbered.select(
+        F.col("row_index").alias("origin"), F.posexplode(F.array(*columns)).alias(copy[0], "value")
+    )
     repeated = values.withColumn("repeat", F.explode(F.lit(list(range(repeats)))))
     dealt = with_random_index(repeated, seed, [*copy, "origin"], within=copy)
     met = dealt.select(*copy, "value", (F.col("row_index") % n_rows).alias("row_index")).join(numbered, "row_index")
@@ -58,4 +60,6 @@ def permutation_importance(
         loss = (base * repeats - sum(shuffled)) / (n_rows * repeats)
         return name, n_rows, base / n_rows, [n / n_rows for n in shuffled], loss
 
-    return small_table(rows.sparkSession, [record(*predictor) for predictor in enumerate(model.predictors)], _IMPORTANCE)
+    return small_table(
+        rows.sparkSession, [record(*predictor) for predictor in enumerate(model.predictors)], _IMPORTANCE
+    )

@@ -107,7 +107,9 @@ def test_the_summed_votes_are_those_of_the_blocks_and_need_no_python_worker(spar
     assert len({tree.toDebugString.partition("\n")[2] for forest in forests for tree in forest.trees}) == 8
 
     def own_votes(forest):
-        return pick(forest.transform(with_features(unseen)).withColumn("v", vector_to_array("rawPrediction")), "team", "v")
+        return pick(
+            forest.transform(with_features(unseen)).withColumn("v", vector_to_array("rawPrediction")), "team", "v"
+        )
 
     expected = [sum(votes[1] - votes[0] for _, votes in row) for row in zip(*map(own_votes, forests))]
     plans = written_plans(monkeypatch)

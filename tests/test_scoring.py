@@ -102,7 +102,9 @@ def test_stored_forecasts_are_settled_by_the_latest_row_of_their_own_side(spark,
 
 def test_forecasts_are_refreshed_from_new_form_by_the_saved_forest(spark, tables, out, tmp_path, monkeypatch):
     season = league(["Ash", "Birch", "Cedar", "Dale", "Elm"], 2020, random.Random(1))
-    unplayed = [{**row, **dict.fromkeys(["match_result", "gf", "ga", "xg", "xga", "poss", "sh", "sot"])} for row in season]
+    unplayed = [
+        {**row, **dict.fromkeys(["match_result", "gf", "ga", "xg", "xga", "poss", "sh", "sot"])} for row in season
+    ]
     log, updates = season[:24] + unplayed[24:38], season[24:28] + unplayed[38:]
     stored = scoring.predict_unplayed_fixtures(spark, tables(match_log=numbered(log)), out)
     earlier = dict(pick(stored, "round_no", "prediction"))
