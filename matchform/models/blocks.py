@@ -65,14 +65,15 @@ class Block:
         return list(self.model.featureImportances().toArray())
 
     def part(self, start: int, end: int) -> Block:
-        """The trees from ``start`` up to ``end`` as a block of their own."""
+        """The trees from ``start`` up to ``end`` as a block of their own. The parts' leads add up to the whole's."""
         if (start, end) == (0, self.n_trees):
             return self
-        if self.kind != FOREST_MODEL:
-            raise ValueError("Boosted trees build on each other, so they cannot be taken apart.")
         trees = self.model.trees()[start:end]
-        forest = _model_class(self.spark, self.kind)(trees, self.model.numFeatures(), self.model.numClasses())
-        return Block(self.spark, self.kind, forest)
+        if self.kind == FOREST_MODEL:
+            arguments = trees, self.model.numFeatures(), self.model.numClasses()
+        else:
+            arguments = f"{self.model.uid()}_{start}_{end}", trees, self.model.treeWeights()[start:end]
+        return Block(self.spark, self.kind, _model_class(self.spark, self.kind)(*arguments))
 
     def with_lead(self, rows: DataFrame, name: str) -> DataFrame:
         """Add by how many ``VOTE_UNITS`` these trees' votes for a win exceed those against it."""

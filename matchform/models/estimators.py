@@ -80,8 +80,9 @@ class TreeParams:
         return [(self.n_estimators + number) // n_blocks for number in reversed(range(n_blocks))]
 
 
-# The forest used wherever nothing is tuned.
+# The forest and the boosted trees used wherever nothing is tuned.
 FIXED_FOREST = TreeParams(n_estimators=100, max_depth=10, min_samples_split=5)
+FIXED_BOOSTER = TreeParams(n_estimators=100, max_depth=3, max_features=None, learning_rate=0.1, subsample=1.0)
 
 
 def _classifier(params: TreeParams, n_trees: int, seed: int) -> Estimator:
