@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from matchform.columns import LABEL, MATCH_KEY, PREDICTORS
 from matchform.models.blocks import BOOSTED_MODEL, FEATURES, FOREST_MODEL, LEADS, ROW_ID, Block, Ensemble, with_leads
+from matchform.models.fit_log import run_id_of
 from matchform.operators.sampling import EXPERIMENT_SEED
 from matchform.runtime import run_together, scratch_folder, shared_folder
+from matchform.sources import files
 
 # MLlib's greatest depth, which stands in for an unlimited one.
 DEEPEST_TREE = 30
@@ -154,16 +156,28 @@ def fit_blocks(prepared: DataFrame, n_rows: int, params: TreeParams, seed: int)
     return (_fit_block(prepared, params, seed, *block) for block in enumerate(params.block_sizes(n_rows)))
 
 
+def _stored_block(prepared: DataFrame, params: TreeParams, seed: int, folder: str, number: int, n_trees: int) -> str:
+    """The path of a block, which is grown and saved unless a receipt shows that an earlier run finished it."""
+    spark, path = prepared.sparkSession, f"{folder}/{number}"
+    if files.read_json(spark, f"{path}.json") is None:
+        _fit_block(prepared, params, seed, number, n_trees).save(path)
+        files.write_json(spark, f"{path}.json", {"n_trees": n_trees})
+    return path
+
+
 def fit(
     rows: DataFrame,
     params: TreeParams = FIXED_FOREST,
     seed: int = EXPERIMENT_SEED,
     one_of_many: bool = False,
     n_rows: int | None = None,
+    blocks_dir: str | None = None,
 ) -> Ensemble | None:
     """Fit one ensemble on model-table rows, counted unless ``n_rows`` is known. Without rows there is no model.
 
-    The blocks of a large forest are fitted side by side, and each goes to the shared folder as soon as it is grown.
+    The blocks of a large forest are fitted side by side, and each is stored as soon as it is grown: in the shared
+    folder, or in ``blocks_dir`` to outlast the application. A fit that was stopped then grows only the blocks that
+    are not there yet. Those of other rows, settings or seeds lie in other subfolders and are never taken.
     """
     spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
     if n_rows == 0:
@@ -173,13 +187,8 @@ def fit(
     if len(sizes) == 1:
         blocks = list(fit_blocks(prepared, n_rows, params, seed))
     else:
-        folder = scratch_folder(spark)
-
-        def store(number: int, n_trees: int) -> str:
-            _fit_block(prepared, params, seed, number, n_trees).save(f"{folder}/{number}")
-            return f"{folder}/{number}"
-
-        fits = [partial(store, *block) for block in enumerate(sizes)]
+        folder = f"{blocks_dir}/{run_id_of(prepared, (params, seed, sizes))}" if blocks_dir else scratch_folder(spark)
+        fits = [partial(_stored_block, prepared, params, seed, folder, *block) for block in enumerate(sizes)]
         blocks = run_together(spark, fits, 1 if one_of_many else at_once, pools="blocks")
     return Ensemble(params.kind, list(PREDICTORS), params.n_estimators, blocks)
 

@@ -153,6 +153,23 @@ def test_a_deep_forest_is_saved_loaded_and_applied_one_block_at_a_time(spark, sm
     assert [block.n_trees for block in load_model(spark, path).each_block(spark)] == [2]
 
 
+def test_a_stopped_fit_grows_only_the_missing_blocks_and_gives_the_same_forest(spark, small_blocks, out, monkeypatch):
+    rows, params = table(spark, model_table(300)), TreeParams(9, None)
+    expected = predictor_weights(spark, fit(rows, params))
+    monkeypatch.setattr(estimators, "fits_at_once", lambda *_: 1)
+    stop_at(monkeypatch, Block, "save", call_no=2, after=True)
+    with pytest.raises(Stop):
+        fit(rows, params, blocks_dir=out)
+
+    grown, fit_block = [], estimators._fit_block
+    monkeypatch.setattr(estimators, "_fit_block", lambda *block: grown.append(block[3]) or fit_block(*block))
+    assert predictor_weights(spark, fit(rows.repartition(3), params, blocks_dir=out)) == expected
+    assert grown == [1, 2]
+
+    fit(rows.withColumn("xg_diff", -rows["xg_diff"]), params, blocks_dir=out)
+    assert grown == [1, 2, 0, 1, 2]
+
+
 def test_boosting_runs_for_a_hundred_stages(spark):
     params = TreeParams(100, 3, max_features=None, learning_rate=0.1, subsample=0.7)
     model = fit(table(spark, model_table(300)), params)
