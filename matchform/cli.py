@@ -67,10 +67,12 @@ def _value_parser(kind: Any) -> Callable[[str], Any]:
     return lambda text: None if text == "none" else get_args(kind)[0](text)
 
 
-def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
-    for name, kind, default in _parameters(target):
+def _add_options(parser: argparse.ArgumentParser, target: Callable, defaults: Any = None) -> None:
+    """The fields of a dataclass become options too, whose ``defaults`` are those of the job and not of the class."""
+    for name, kind, declared in _parameters(target):
+        default = getattr(defaults, name, declared)
         if dataclasses.is_dataclass(kind):
-            _add_options(parser, kind)
+            _add_options(parser, kind, default)
             continue
         if kind is bool:
             reading = {"action": "store_true"}

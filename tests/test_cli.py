@@ -16,6 +16,11 @@ def test_every_job_explains_itself(capsys):
         assert "--output-dir" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job, expected", [("tune_forest", 600), ("pages_to_predictions", None)])
+def test_a_budget_defaults_to_that_of_its_job(job, expected):
+    assert build_parser().parse_args([job, "--data-dir", "unused"]).max_training_rows == expected
+
+
 def test_features_then_training_then_scoring(spark, sample_dir, out, tmp_path):
     folders = ["--data-dir", sample_dir, "--output-dir", out]
     stored = ["--features-path", f"{out}/match_features.parquet", "--model-path", f"{out}/model"]
