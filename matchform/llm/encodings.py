@@ -11,13 +11,17 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import sys
 import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
 
+import zstandard
+
 Locate = Callable[[int, int], tuple[int, int]]
 Pieces = Iterator[tuple[str, Locate]]
 
@@ -35,25 +39,50 @@ _UNICODE = (
 _BASE64_CHARACTER = "[A-Za-z0-9+/_-]"
 _BASE64_START = f"{_BASE64_CHARACTER}{{22}}"
 
-# The bytes that open a gzip, zlib, bzip2 and xz stream.
+
+class _ZstandardStream:
+    """Zstandard with the interface of the standard library's decompressors. One step gives at most some 8 MB."""
+
+    def __init__(self):
+        self._stream = zstandard.ZstdDecompressor().decompressobj()
+        self.eof, self.unused_data = False, b""
+
+    def decompress(self, data: bytes, max_length: int) -> bytes:
+        plain = self._stream.decompress(data)
+        self.eof, self.unused_data = self._stream.eof, self._stream.unused_data
+        return plain[:max_length]
+
+
+_bare_deflate = partial(zlib.decompressobj, -15)
+
+# The header of a deflated member of a ZIP archive. It ends with the lengths of the two fields that precede the data.
+_ZIP_MEMBER = r"PK\x03\x04[\x00-\xff]{4}\x08\x00[\x00-\xff]{20}"
+
+# The bytes that open a gzip, zlib, bzip2, xz and Zstandard stream, and a member of a ZIP archive or office document.
 _STREAMS = {
     "\x1f\x8b\x08": partial(zlib.decompressobj, 31),
     "x[\x01^\x9c\xda]": zlib.decompressobj,
     "BZh[1-9]1AY&SY": bz2.BZ2Decompressor,
     "\xfd7zXZ": partial(lzma.LZMADecompressor, memlimit=1 << 28),
+    "[(]\xb5/\xfd": _ZstandardStream,
+    _ZIP_MEMBER: _bare_deflate,
 }
 
 # Matches somewhere in every text from which a decoder can take something. It needs no backtracking engine.
-ANY_ENCODING = "|".join([_PERCENT, _UNICODE, _BASE64_START, *_STREAMS])
+ANY_ENCODING = "|".join([_PERCENT, _UNICODE, r"\x00", _BASE64_START, *_STREAMS])
 
 _URL_ESCAPE, _FORM_ESCAPE = re.compile(_PERCENT), re.compile(rf"{_PERCENT}|\+")
 _UNICODE_ESCAPE = re.compile(_UNICODE)
+_WIDE_RUN = re.compile(r"[^\x00](\x00|\x00{3})[^\x00](?:\1.){14,}+", re.DOTALL)
 _BASE64_RUN = re.compile(f"{_BASE64_START}{_BASE64_CHARACTER}*+(?:(?<={_BASE64_START})\r?\n{_BASE64_CHARACTER}++)*+")
 _LINE_BREAK = re.compile(r"\r?\n")
 _STREAM_START = re.compile("|".join(f"({start})" for start in _STREAMS))
 _STANDARD_ALPHABET = str.maketrans("-_", "+/")
 _INFLATE_STEP = 256
 
+# Bytes that only start like a deflate stream fail long before they have given this many.
+_PROOF_OF_DEFLATE = 1 << 16
+
 
 def _replace(text: str, escape: re.Pattern, meaning: Callable[[str], str], offset: int = 0) -> tuple[str, Locate]:
     """Replace every ``escape`` in a text that lies at ``offset``. What an escape stands for maps to all of it."""
@@ -109,6 +138,18 @@ def _unicode(text: str, room: int) -> Pieces:
         yield _replace(line, _UNICODE_ESCAPE, _plain_character, offset)
 
 
+def _wide(text: str, room: int) -> Pieces:
+    """UTF-16 and UTF-32, as in Windows commands and files. In either byte order, zeros part the letters of a secret."""
+
+    def locate(offset: int, width: int, start: int, end: int) -> tuple[int, int]:
+        return offset + width * start, offset + width * (end - 1) + 1
+
+    if "\x00" in text:
+        for run in _WIDE_RUN.finditer(text):
+            width = len(run[1]) + 1
+            yield run[0][::width], partial(locate, run.start(), width)
+
+
 def _base64(text: str, room: int) -> Pieces:
     """A run may start with a word or path that is no part of the payload, so all four alignments are tried."""
 
@@ -122,23 +163,46 @@ def _base64(text: str, room: int) -> Pieces:
             yield binascii.a2b_base64(f"{digits}==").decode("latin-1"), partial(locate, in_text, skipped)
 
 
+def _inflate(stream, text: str, start: int, room: int) -> tuple[str, int]:
+    """What ``stream`` makes of the text from ``start`` until it ends, fails or outgrows ``room``; and where that is."""
+    plain, end = bytearray(), start
+    with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+        while end < len(text) and not stream.eof and len(plain) <= room:
+            step = text[end : end + _INFLATE_STEP].encode("latin-1", "replace")
+            plain += stream.decompress(step, room + 1 - len(plain))
+            end += len(step) - len(stream.unused_data)
+    return plain.decode("latin-1"), end
+
+
 def _compressed(text: str, room: int) -> Pieces:
     """A stream that is cut off or damaged gives what came before. Inflating stops once it has outgrown ``room``."""
     after = 0
     while found := _STREAM_START.search(text, after):
-        stream, plain, end = list(_STREAMS.values())[found.lastindex - 1](), bytearray(), found.start()
-        try:
-            while end < len(text) and not stream.eof and len(plain) <= room:
-                step = text[end : end + _INFLATE_STEP].encode("latin-1", "replace")
-                plain += stream.decompress(step, room + 1 - len(plain))
-                end += len(step) - len(stream.unused_data)
-        except (zlib.error, lzma.LZMAError, OSError):
-            pass
+        opening, start = list(_STREAMS)[found.lastindex - 1], found.start()
+        if opening == _ZIP_MEMBER:
+            start = found.end() + sum(struct.unpack("<HH", found[0][-4:].encode("latin-1")))
+        stream = _STREAMS[opening]()
+        plain, end = _inflate(stream, text, start, room)
         whole = found.start(), len(text) if len(plain) > room and not stream.eof else end
         if plain:
-            yield plain.decode("latin-1"), lambda *_, whole=whole: whole
-        after = whole[1] if stream.eof or len(plain) > room else found.end()
+            yield plain, lambda *_, whole=whole: whole
+        after = whole[1] if stream.eof or len(plain) > room else found.start() + 1
+
+
+def _deflate(text: str, room: int) -> Pieces:
+    """A bare deflate stream, as in single sign-on links, has no opening bytes. It counts if it is the whole layer."""
+    stream = _bare_deflate()
+    plain, end = _inflate(stream, text, 0, room + _PROOF_OF_DEFLATE)
+    if (stream.eof and end == len(text)) or len(plain) > room + _PROOF_OF_DEFLATE:
+        yield plain, lambda *_, size=len(text): (0, size)
 
 
 # Each takes a text, and the number of characters beyond which a piece need not be decoded to its end.
-DECODERS = {"url": _url, "unicode": _unicode, "base64": _base64, "compressed": _compressed}
+DECODERS = {
+    "url": _url,
+    "unicode": _unicode,
+    "wide": _wide,
+    "base64": _base64,
+    "compressed": _compressed,
+    "deflate": _deflate,
+}
