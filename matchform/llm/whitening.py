@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.corpus import stage
@@ -36,9 +36,12 @@ class Moments:
 
 @dataclass(frozen=True)
 class Whitening:
-    """The leading components of ``vectors``: their unit ``axes`` as columns, and their falling ``variances``."""
+    """The leading components of ``vectors``: their unit ``axes`` as columns, and their falling ``variances``.
 
-    vectors: DataFrame
+    A model that was loaded has no vectors.
+    """
+
+    vectors: DataFrame | None
     moments: Moments
     axes: np.ndarray
     variances: np.ndarray
@@ -116,7 +119,7 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", components: int =
 def whitened(vector: Column, model: Whitening) -> Column:
     """The components of a vector, each in its own standard deviations; null for one that a fit would leave out."""
     n, sums, width = model.moments.n, model.moments.sums, len(model.variances)
-    shared = model.vectors.sparkSession.sparkContext.broadcast(model.axes / np.sqrt(model.variances))
+    shared = SparkSession.active().sparkContext.broadcast(model.axes / np.sqrt(model.variances))
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
@@ -143,6 +146,8 @@ def with_whitened(rows: DataFrame, model: Whitening, column: str = "embedding")
 
 def identity_error(model: Whitening) -> float:
     """Whiten the fitted vectors, measure their covariance, and return its largest departure from the identity."""
+    if model.vectors is None:
+        raise ValueError("A loaded model has no vectors to measure. Give some to whitening_store.drift.")
     width = len(model.variances)
     measured = moments_of(
         model.vectors.select(whitened(F.col("vector"), model).alias("vector")), model.moments.n, width
