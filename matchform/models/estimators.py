@@ -114,20 +114,31 @@ def _training_tasks(n_rows: int, one_of_many: bool) -> int:
     return max(2 ** round(math.log2(max(1.0, fastest))), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
 
-def fits_at_once(spark: SparkSession, candidates: Sequence[TreeParams], n_rows: int) -> int:
+def _heap_share(spark: SparkSession, candidates: Sequence[TreeParams], n_rows: int) -> float:
+    """How much of the heap the largest such fit takes while it grows a block."""
+    nodes = max(params.block_sizes(n_rows)[0] * params.nodes_per_tree(n_rows) for params in candidates)
+    return nodes * _HEAP_PER_NODE / spark._jvm.Runtime.getRuntime().maxMemory()
+
+
+def fits_in_heap(spark: SparkSession, candidates: Sequence[TreeParams], n_rows: int) -> int:
+    """How many such fits on ``n_rows`` each the heap holds at once; at least one."""
+    return max(1, math.floor(0.5 / _heap_share(spark, candidates, n_rows)))
+
+
+def fits_at_once(spark: SparkSession, candidates: Sequence[TreeParams], n_rows: int, n_searches: int = 1) -> int:
     """How many such fits on ``n_rows`` each it takes to keep the cluster's cores busy, as far as the heap allows.
 
-    Fails if even one block would not fit in the heap, rather than hours later in the middle of a fit.
+    The heap is shared equally among ``n_searches`` that run side by side. Fails if even one block would not fit in
+    it, rather than hours later in the middle of a fit.
     """
-    heap = spark._jvm.Runtime.getRuntime().maxMemory()
-    nodes = max(params.block_sizes(n_rows)[0] * params.nodes_per_tree(n_rows) for params in candidates)
-    if nodes * _HEAP_PER_NODE > heap:
-        raise MemoryError(f"{n_rows} rows would grow {nodes} nodes at once. Use less depth or a larger heap.")
+    if (share := _heap_share(spark, candidates, n_rows)) > 1:
+        raise MemoryError(f"Trees on {n_rows} rows would take {share:.1f} heaps. Use less depth or a larger heap.")
     to_fill = math.ceil(spark.sparkContext.defaultParallelism / _training_tasks(n_rows, one_of_many=True))
-    return max(1, min(_FITS_PER_SET_OF_CORES * to_fill, heap // (2 * nodes * _HEAP_PER_NODE)))
+    return max(1, min(_FITS_PER_SET_OF_CORES * to_fill, fits_in_heap(spark, candidates, n_rows) // n_searches))
 
 
-def _with_features(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
+def with_features(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Add the ``predictors`` as the vector that MLlib's models read."""
     return VectorAssembler(inputCols=list(predictors), outputCol=FEATURES, handleInvalid="keep").transform(rows)
 
 
@@ -142,7 +153,7 @@ def training_set(rows: DataFrame, n_rows: int, keep: Sequence[str] = (), one_of_
     laid_out = rows.repartition(tasks, *MATCH_KEY).sortWithinPartitions(*MATCH_KEY, *keep)
     label = F.col(LABEL).cast("double").alias(LABEL, metadata=_BINARY_LABEL)
     row_id = F.monotonically_increasing_id().alias(ROW_ID)
-    return _with_features(laid_out, PREDICTORS).select(FEATURES, label, *keep, row_id).checkpoint()
+    return with_features(laid_out, PREDICTORS).select(FEATURES, label, *keep, row_id).checkpoint()
 
 
 def _fit_block(prepared: DataFrame, params: TreeParams, seed: int, number: int, n_trees: int) -> Block:
@@ -172,17 +183,19 @@ def fit(
     one_of_many: bool = False,
     n_rows: int | None = None,
     blocks_dir: str | None = None,
+    n_searches: int = 1,
 ) -> Ensemble | None:
     """Fit one ensemble on model-table rows, counted unless ``n_rows`` is known. Without rows there is no model.
 
     The blocks of a large forest are fitted side by side, and each is stored as soon as it is grown: in the shared
     folder, or in ``blocks_dir`` to outlast the application. A fit that was stopped then grows only the blocks that
     are not there yet. Those of other rows, settings or seeds lie in other subfolders and are never taken.
+    The fit keeps to its share of the heap if it belongs to one of ``n_searches`` that run side by side.
     """
     spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         return None
-    sizes, at_once = params.block_sizes(n_rows), fits_at_once(spark, [params], n_rows)
+    sizes, at_once = params.block_sizes(n_rows), fits_at_once(spark, [params], n_rows, n_searches)
     prepared = training_set(rows, n_rows, one_of_many=one_of_many)
     if len(sizes) == 1:
         blocks = list(fit_blocks(prepared, n_rows, params, seed))
@@ -202,7 +215,7 @@ def with_prediction(
     """
     if model is None:
         return rows.withColumn(name, F.lit(None).cast("int"))
-    voted = with_leads(_with_features(rows, model.predictors), model.each_block(rows.sparkSession), [model.n_trees])
+    voted = with_leads(with_features(rows, model.predictors), model.each_block(rows.sparkSession), [model.n_trees])
     wins = F.col(LEADS)[0] > 0
     return voted.select(*rows.columns, (wins if only is None else F.when(only, wins)).cast("int").alias(name))
 

@@ -145,14 +145,10 @@ def with_random_subset(
     return _as_subsets(_deal(rows, _draws(key, seed, "random split"), F.lit(0), part_sizes))
 
 
-def sample_at_most(
-    rows: DataFrame, size: int | None, seed: int = SEARCH_SEED, key: Sequence[str] = MATCH_KEY
-) -> DataFrame:
-    """Exactly ``size`` random rows, or all of them if there are no more or ``size`` is None."""
-    if size is None:
-        return rows
+def with_sample_flag(rows: DataFrame, size: int, seed: int = SEARCH_SEED, key: Sequence[str] = MATCH_KEY) -> DataFrame:
+    """Add ``sampled``: true for exactly ``size`` random rows, or for all if there are no more."""
     dealt = _deal(rows, _draws(key, seed, "sample"), F.lit(0), lambda sizes: {0: [size]})
-    return dealt.where(F.col("_part") == 0).drop("_part")
+    return dealt.withColumn("sampled", F.col("_part") == 0).drop("_part")
 
 
 def with_time_subset(
