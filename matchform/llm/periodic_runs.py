@@ -63,31 +63,44 @@ def stable_segments(words: Sequence, min_length: int, min_repeats: int) -> Itera
             yield start, end
 
 
+def _stretches(ids: np.ndarray, lag: int, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the stretches with period ``lag`` around ``blocks``, each of which equals the next.
+
+    A stretch that reached a whole block further would make that one equal too, so their neighbours are enough.
+    """
+    nearby = np.unique(blocks[:, None] + [-lag, 0, lag])
+    places = (nearby[:, None] + np.arange(lag)).ravel()
+    places = places[slice(*np.searchsorted(places, [0, len(ids) - lag]))]
+    matches = places[ids[places] == ids[lag:][places]]
+    return matches[np.diff(matches, prepend=-2) > 1], matches[np.diff(matches, append=len(ids) + 1) > 1] + 1 + lag
+
+
 def _lag_scan(ids: np.ndarray, min_length: int, min_repeats: int) -> Iterator[Run]:
     """The runs of a segment.
 
     Comparing at every lag would take quadratic time. But a run of period q holds two equal blocks of q words that
-    start at a multiple of q, and rolling hashes test all such blocks in O(n log n). Only a lag with equal blocks
-    outside the runs already known is compared word by word.
+    start at a multiple of q, and rolling hashes test all such blocks in O(n log n). Words are compared only around
+    equal blocks outside the runs already known, so a long text with many different periods costs no pass for each.
     """
     size, reported = len(ids), set()
     powers = np.cumprod(np.full(size, _HASH_BASE))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(ids.astype(np.uint64) * powers)])
     known_until = np.zeros(size, np.int64)
 
-    def promising(lags: np.ndarray) -> list[int]:
+    def promising(lags: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         n_blocks = size // lags - 1
         lag = np.repeat(lags, n_blocks)
         first = (np.arange(len(lag)) - np.repeat(np.cumsum(n_blocks) - n_blocks, n_blocks)) * lag
         middle, last = first + lag, first + 2 * lag
         equal = (sums[middle] - sums[first]) * powers[lag - 1] == sums[last] - sums[middle]
-        return np.unique(lag[equal & (known_until[first] < last)]).tolist()
+        unexplained = equal & (known_until[first] < last)
+        found, bounds = np.unique(lag[unexplained], return_index=True)
+        return zip(found.tolist(), np.split(first[unexplained], bounds[1:]))
 
     longest = size // min_repeats
     for lowest in (1 << bit for bit in range(longest.bit_length())):
-        for lag in promising(np.arange(lowest, min(2 * lowest, longest + 1))):
-            edges = np.flatnonzero(np.diff(ids[lag:] == ids[:-lag], prepend=False, append=False))
-            starts, ends = edges[::2], edges[1::2] + lag
+        for lag, blocks in promising(np.arange(lowest, min(2 * lowest, longest + 1))):
+            starts, ends = _stretches(ids, lag, blocks)
             long_enough = ends - starts >= max(min_length, min_repeats * lag)
             for start, end in set(zip(starts[long_enough].tolist(), ends[long_enough].tolist())) - reported:
                 reported.add((start, end))

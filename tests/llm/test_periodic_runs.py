@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchform.llm import jobs
+from matchform.llm import jobs, periodic_runs
 from matchform.llm.periodic_runs import find_runs, stable_segments, with_periodic_runs
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, by_id, corpus, prose, with_clashes
 from tests.support import records
@@ -87,6 +87,28 @@ def test_long_texts_of_the_worst_kinds_take_no_quadratic_time():
     assert find_runs(random.Random(1).choices(range(50), k=size)) == []
 
 
+def test_loops_of_many_periods_in_one_segment_are_compared_only_where_they_lie(monkeypatch):
+    chance, compared, stretches = random.Random(1), [], periodic_runs._stretches
+
+    def counted(ids, lag, blocks):
+        compared.append(lag * len(blocks))
+        return stretches(ids, lag, blocks)
+
+    monkeypatch.setattr(periodic_runs, "_stretches", counted)
+    words = [word for period in range(8, 70) for word in chance.choices(range(50), k=period) * 3]
+    runs = find_runs(words)
+    assert runs == brute_force(words) and [period for _, _, period in runs] == list(range(8, 70))
+    assert sum(compared) < len(words)
+
+
+@given(LOOPING_WORDS, st.sampled_from([0, 1, 1 << 32]))
+@settings(max_examples=200, deadline=None)
+def test_colliding_hashes_change_no_run(words, poor_base):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(periodic_runs, "_HASH_BASE", np.uint64(poor_base))
+        assert find_runs(words, 6) == brute_force(words, 6)
+
+
 def test_collapsing_keeps_the_first_period_and_all_other_spacing(spark):
     texts = ["Title\n\n" + "é  b\tc " * 9 + "é\n\nend ", "go " * 23, "x " + ("a " * 24 + "b ") * 3]
     found = with_periodic_runs(corpus(spark, texts))
