@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -68,18 +68,14 @@ def _plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *found.span(1)) for found in pattern.finditer(text) if len(found[1]) >= shortest)
 
 
-def find_secrets(text: str, room: int = ROOM) -> list[tuple[str, int, int, list[str]]]:
-    """The kind, start, end and layers of every secret, by start and kind. Each comes with its fewest layers."""
-    found, seen, worklist = {}, set(), deque([(text, None)])
+def sightings(text: str, room: int = ROOM) -> Iterator[tuple[str, str | None, int, int, list[str]]]:
+    """The kind, decoded value, start, end and layers of each match in each layer, those with fewest layers first."""
+    seen, worklist = set(), deque([(text, None)])
     room += ROOM_PER_CHARACTER * len(text)
-
-    def note(kind: str, start: int, end: int, decoders: list[str]) -> None:
-        found.setdefault((start, KINDS.index(kind), end), decoders)
-
     while worklist:
         layer, origin = worklist.popleft()
         for kind, start, end in _plain_secrets(layer):
-            note(kind, *_trace(origin, start, end))
+            yield kind, layer[start:end], *_trace(origin, start, end)
         for name, decode in DECODERS.items():
             for piece, locate in decode(layer, max(room, 0)):
                 inner = _Origin(name, locate, origin)
@@ -92,24 +88,34 @@ def find_secrets(text: str, room: int = ROOM) -> list[tuple[str, int, int, list[
                 if room >= 0:
                     worklist.append((piece, inner))
                 else:
-                    note(UNSCANNED, start, end, decoders)
+                    yield UNSCANNED, None, start, end, decoders
+
+
+def find_secrets(text: str, room: int = ROOM) -> list[tuple[str, int, int, list[str]]]:
+    """The kind, start, end and layers of every secret, by start and kind. Each comes with its fewest layers."""
+    found = {}
+    for kind, _, start, end, decoders in sightings(text, room):
+        found.setdefault((start, KINDS.index(kind), end), decoders)
     return [(KINDS[kind], start, end, decoders) for (start, kind, end), decoders in sorted(found.items())]
 
 
-def secrets_in(text: Column, room: int = ROOM) -> Column:
-    """The spans of ``find_secrets`` for a column without nulls. One pass of an automaton clears most texts."""
-    arrow_type = to_arrow_type(DataType.fromDDL(_SPANS))
+def scan_with(find: Callable[[str], list], result_type: str, text: Column) -> Column:
+    """What ``find`` lists in each text of a column without nulls. One pass of an automaton clears most texts."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    @F.arrow_udf(_SPANS)
+    @F.arrow_udf(result_type)
     def scan(texts: pa.Array) -> pa.Array:
         suspect = pc.match_substring_regex(texts, _WORTH_A_SCAN).to_pylist()
-        return pa.array(
-            [find_secrets(text.as_py(), room) if hit else [] for text, hit in zip(texts, suspect)], arrow_type
-        )
+        return pa.array([find(text.as_py()) if hit else [] for text, hit in zip(texts, suspect)], arrow_type)
 
     return scan(text)
 
 
+def secrets_in(text: Column, room: int = ROOM) -> Column:
+    """The spans of ``find_secrets`` for a column without nulls."""
+    return scan_with(lambda one: find_secrets(one, room), _SPANS, text)
+
+
 def with_secrets(docs: DataFrame, room: int = ROOM) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``layers`` of each, by start, then kind, then end.
 
