@@ -21,6 +21,9 @@ from matchform.llm.spectral import EPSILON, leading_eigenpairs
 
 COMPONENTS = 16
 
+# The covariance, and with it the broadcast components, may take this much. That is over 11,000 dimensions.
+MATRIX_BYTES = 1 << 30
+
 # Larger entries count as infinite, since sums of their squares would be.
 _LARGEST_ENTRY = 1e140
 
@@ -33,12 +36,21 @@ class Moments:
     sums: np.ndarray
     covariance: np.ndarray
 
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both lists together: the spread within each, and that between their means."""
+        if not (self.n and other.n):
+            return self if self.n else other
+        n, gap = self.n + other.n, (self.n * other.sums - other.n * self.sums) / self.n / other.n
+        own, theirs = self.n / n, other.n / n
+        covariance = own * self.covariance + theirs * other.covariance + own * theirs * np.outer(gap, gap)
+        return Moments(n, self.sums + other.sums, covariance)
+
 
 @dataclass(frozen=True)
 class Whitening:
     """The leading components of ``vectors``: their unit ``axes`` as columns, and their falling ``variances``.
 
-    A model that was loaded has no vectors.
+    A model that was loaded or extended has no vectors.
     """
 
     vectors: DataFrame | None
@@ -95,25 +107,52 @@ def moments_of(vectors: DataFrame, n: int, dimension: int) -> Moments:
     return Moments(n, sums, lower + np.tril(lower, -1).T)
 
 
-def fit_whitening(rows: DataFrame, column: str = "embedding", components: int = COMPONENTS) -> Whitening:
+def _distinct_vectors(rows: DataFrame, column: str) -> DataFrame:
+    usable = rows.select(F.col(column).cast("array<double>").alias("vector")).where(is_finite(F.col("vector")))
+    return stage(usable.distinct())
+
+
+def _decompose(vectors: DataFrame | None, moments: Moments, components: int) -> Whitening:
+    variances, axes = leading_eigenpairs(moments.covariance, min(components, moments.n - 1))
+    real = variances > 10 * len(moments.sums) * EPSILON * variances.max(initial=0)
+    return Whitening(vectors, moments, axes[:, real], variances[real])
+
+
+def fit_whitening(
+    rows: DataFrame, column: str = "embedding", components: int = COMPONENTS, matrix_bytes: int = MATRIX_BYTES
+) -> Whitening:
     """Find up to ``components`` leading components of all distinct vectors in ``column``.
 
     Each vector counts once, so that copies cannot pull the components their way; they collapse before they are
     shuffled. Vectors that are not ``is_finite`` take no part. Nor do those whose length is not the commonest one, or
     of two such the greater. Directions without variance are left out, so there are fewer components than distinct
     vectors, and none for an empty table. Components of equal variance are some basis of their subspace.
+
+    Fails before any product is summed if the vectors are so long that their covariance exceeds ``matrix_bytes``.
     """
     if components < 1:
         raise ValueError(f"Whitening needs at least one component, not {components}.")
-    usable = rows.select(F.col(column).cast("array<double>").alias("vector")).where(is_finite(F.col("vector")))
-    distinct = stage(usable.distinct())
+    distinct = _distinct_vectors(rows, column)
     n, dimension = max(((n, size) for size, n in distinct.groupBy(F.size("vector")).count().collect()), default=(0, 0))
+    if 8 * dimension**2 > matrix_bytes:
+        raise MemoryError(f"The covariance of {dimension} dimensions needs matrix_bytes of {8 * dimension**2}.")
     vectors = distinct.where(F.size("vector") == dimension)
+    return _decompose(vectors, moments_of(vectors, n, dimension), components)
 
-    moments = moments_of(vectors, n, dimension)
-    variances, axes = leading_eigenpairs(moments.covariance, min(components, n - 1))
-    real = variances > 10 * dimension * EPSILON * variances.max(initial=0)
-    return Whitening(vectors, moments, axes[:, real], variances[real])
+
+def extend_whitening(
+    model: Whitening, rows: DataFrame, column: str = "embedding", components: int = COMPONENTS
+) -> Whitening:
+    """Fit on the vectors behind ``model`` and the distinct ones in ``column`` together, reading only the latter.
+
+    The model keeps no record of single vectors, so one that it has seen before counts again. Vectors that it cannot
+    whiten take no part, and an empty table leaves its moments as they are. A model of no vectors is simply replaced.
+    """
+    if model.moments.n == 0:
+        return fit_whitening(rows, column, components)
+    dimension = len(model.moments.sums)
+    added = _distinct_vectors(rows.where(F.size(column) == dimension), column)
+    return _decompose(None, model.moments + moments_of(added, added.count(), dimension), components)
 
 
 def whitened(vector: Column, model: Whitening) -> Column:
@@ -147,7 +186,7 @@ def with_whitened(rows: DataFrame, model: Whitening, column: str = "embedding")
 def identity_error(model: Whitening) -> float:
     """Whiten the fitted vectors, measure their covariance, and return its largest departure from the identity."""
     if model.vectors is None:
-        raise ValueError("A loaded model has no vectors to measure. Give some to whitening_store.drift.")
+        raise ValueError("This model has no vectors to measure. Give some to whitening_store.drift.")
     width = len(model.variances)
     measured = moments_of(
         model.vectors.select(whitened(F.col("vector"), model).alias("vector")), model.moments.n, width

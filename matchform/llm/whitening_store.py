@@ -1,6 +1,7 @@
 """Keeping a whitening, so that vectors that arrive later land in the same space as those already indexed.
 
-A new fit turns the axes, and all stored vectors would have to be whitened again. ``drift`` tells when that is due.
+A new fit turns the axes, and all stored vectors would have to be whitened again. ``drift`` tells when that is due,
+and ``extend_whitening`` then makes the new fit from the saved moments and the later vectors alone.
 """
 
 from __future__ import annotations

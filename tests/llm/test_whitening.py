@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm import jobs
 from matchform.llm.spectral import leading_eigenpairs, polar_factor
-from matchform.llm.whitening import fit_whitening, identity_error, with_whitened
+from matchform.llm.whitening import extend_whitening, fit_whitening, identity_error, with_whitened
 from matchform.llm.whitening_store import drift, load_whitening, save_whitening
 from matchform.runtime import small_table
 from tests.llm.support import assert_clashes_survive, with_clashes
@@ -134,3 +134,23 @@ def test_a_model_is_saved_to_the_last_bit(spark, out, vectors):
     model = fit_whitening(embeddings(spark, vectors))
     save_whitening(spark, model, out)
     assert numbers(load_whitening(spark, out)) == numbers(model)
+
+
+def test_an_extended_model_is_that_of_both_batches_even_far_from_the_origin(spark):
+    chance = np.random.default_rng(3)
+    vectors = np.floor(50 * chance.standard_normal((120, 5)) @ chance.standard_normal((5, 5))) + 1e9
+    vectors[80:, 0] += 300
+    odd = [None, [], [float("inf")] * 5, *[[float(number)] for number in range(99)], *[vectors[80].tolist()] * 9]
+
+    first = extend_whitening(fit_whitening(embeddings(spark, [])), embeddings(spark, vectors[:80].tolist()))
+    both = extend_whitening(first, with_clashes(embeddings(spark, vectors[80:].tolist() + odd)), components=3)
+    variances, axes = np.linalg.eigh(np.cov((vectors - 1e9).T, bias=True))
+    assert both.moments.n == 120 and both.moments.sums.tolist() == vectors.sum(axis=0).tolist()
+    assert np.allclose(both.variances, variances[:1:-1], rtol=1e-12, atol=0)
+    assert np.allclose(np.abs(both.axes.T @ axes[:, :1:-1]), np.eye(3), rtol=0, atol=1e-12)
+    assert extend_whitening(both, embeddings(spark, []), components=3).axes.tolist() == both.axes.tolist()
+
+
+def test_a_covariance_beyond_its_room_is_refused(spark):
+    with pytest.raises(MemoryError, match="3 dimensions"):
+        fit_whitening(embeddings(spark, [[1.0, 2.0, 3.0]]), matrix_bytes=71)
