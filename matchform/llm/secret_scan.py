@@ -63,19 +63,23 @@ def _trace(origin: _Origin | None, start: int, end: int) -> tuple[int, int, list
     return start, end, decoders[::-1]
 
 
-def _plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
+def _plain_secrets(text: str, whole_matches: bool) -> Iterator[tuple[str, str, int, int]]:
     for kind, (pattern, shortest) in _PATTERNS.items():
-        yield from ((kind, *found.span(1)) for found in pattern.finditer(text) if len(found[1]) >= shortest)
+        for found in pattern.finditer(text):
+            if len(found[1]) >= shortest:
+                yield kind, found[1], *found.span(0 if whole_matches else 1)
 
 
-def sightings(text: str, room: int = ROOM) -> Iterator[tuple[str, str | None, int, int, list[str]]]:
+def sightings(
+    text: str, room: int = ROOM, whole_matches: bool = False
+) -> Iterator[tuple[str, str | None, int, int, list[str]]]:
     """The kind, decoded value, start, end and layers of each match in each layer, those with fewest layers first."""
     seen, worklist = set(), deque([(text, None)])
     room += ROOM_PER_CHARACTER * len(text)
     while worklist:
         layer, origin = worklist.popleft()
-        for kind, start, end in _plain_secrets(layer):
-            yield kind, layer[start:end], *_trace(origin, start, end)
+        for kind, value, start, end in _plain_secrets(layer, whole_matches):
+            yield kind, value, *_trace(origin, start, end)
         for name, decode in DECODERS.items():
             for piece, locate in decode(layer, max(room, 0)):
                 inner = _Origin(name, locate, origin)
@@ -91,10 +95,10 @@ def sightings(text: str, room: int = ROOM) -> Iterator[tuple[str, str | None, in
                     yield UNSCANNED, None, start, end, decoders
 
 
-def find_secrets(text: str, room: int = ROOM) -> list[tuple[str, int, int, list[str]]]:
+def find_secrets(text: str, room: int = ROOM, whole_matches: bool = False) -> list[tuple[str, int, int, list[str]]]:
     """The kind, start, end and layers of every secret, by start and kind. Each comes with its fewest layers."""
     found = {}
-    for kind, _, start, end, decoders in sightings(text, room):
+    for kind, _, start, end, decoders in sightings(text, room, whole_matches):
         found.setdefault((start, KINDS.index(kind), end), decoders)
     return [(KINDS[kind], start, end, decoders) for (start, kind, end), decoders in sorted(found.items())]
 
@@ -111,23 +115,24 @@ def scan_with(find: Callable[[str], list], result_type: str, text: Column) -> Co
     return scan(text)
 
 
-def secrets_in(text: Column, room: int = ROOM) -> Column:
+def secrets_in(text: Column, room: int = ROOM, whole_matches: bool = False) -> Column:
     """The spans of ``find_secrets`` for a column without nulls."""
-    return scan_with(lambda one: find_secrets(one, room), _SPANS, text)
+    return scan_with(lambda one: find_secrets(one, room, whole_matches), _SPANS, text)
 
 
-def with_secrets(docs: DataFrame, room: int = ROOM) -> DataFrame:
+def with_secrets(docs: DataFrame, room: int = ROOM, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``layers`` of each, by start, then kind, then end.
 
-    Places count code points, and the end is exclusive. Of an assignment, the span is the value. A secret in plain
-    sight has no layers; one in a compressed stream spans the whole stream. Spans of different kinds may overlap.
+    Places count code points, and the end is exclusive. Of an assignment, the span is the value; with
+    ``whole_matches`` it starts at the keyword. A secret in plain sight has no layers; one in a compressed stream
+    spans the whole stream. Spans of different kinds may overlap.
 
     A text of any length is scanned whole. One that unfolds to more than ``room`` characters beyond 32 times its
     length is a decompression bomb: what is still packed by then is reported with the kind ``unscanned``, never as
     clean. Null and empty texts have no secrets, repeated rows each get theirs, and an empty table stays empty.
     An input column ``secrets`` is replaced.
     """
-    return unpack(pack(docs), docs.columns, {"secrets": secrets_in(whole_text(), room)})
+    return unpack(pack(docs), docs.columns, {"secrets": secrets_in(whole_text(), room, whole_matches)})
 
 
 def _redacted(text: str, spans: list[dict], marker: str) -> str:
