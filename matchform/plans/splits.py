@@ -8,13 +8,13 @@ from matchform.columns import LABEL, MATCH_KEY, PREDICTORS
 from matchform.operators import sampling
 from matchform.operators.features import labelled_fixtures, labelled_sides
 from matchform.operators.sampling import CUTOFF_ROUND, CUTOFF_SEASON, EXPERIMENT_SEED, FOLDS, SEARCH_SEED, TEST_SHARE
-from matchform.plans.inputs import load_clean_log, load_model_table
+from matchform.plans.inputs import load_clean_seasons, load_model_table
 from matchform.runtime import materialize
 from matchform.sources.tables import OutputFolder
 
 
 def _fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_fixtures(load_clean_log(spark, data_dir))
+    return load_clean_seasons(spark, data_dir).map(labelled_fixtures).rows()
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def time_split(
     spark: SparkSession, data_dir: str, *, season: int = CUTOFF_SEASON, round_no: int = CUTOFF_ROUND
 ) -> DataFrame:
     """Split the model table at the first match day of a round. Fixtures on that day go to neither side."""
-    sides = materialize(labelled_sides(load_clean_log(spark, data_dir)))
+    sides = materialize(load_clean_seasons(spark, data_dir).map(labelled_sides).rows())
     return sampling.with_time_subset(sides.where("is_model_row").select(*MATCH_KEY, LABEL), sides, season, round_no)
 
 
