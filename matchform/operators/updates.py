@@ -5,15 +5,19 @@ Every step gives the same tables when it is repeated, so a stopped run is resume
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.columns import CLEAN_LOG, LEAGUE_SEASON, MATCH_GROUP, MATCH_KEY, TEAM_SEASON
-from matchform.operators.features import compared_sides, model_rows, ranked_teams
+from matchform.operators.features import compared_seasons, model_rows, ranked_teams
 from matchform.operators.keyed import among, latest_per_key, not_among
 from matchform.operators.ranks import alphabetical_ranks
+from matchform.operators.seasons import Seasons
 from matchform.runtime import materialize
-from matchform.sources.stored import StoredTable
+from matchform.sources.stored import StoredTable, Versions
 
 # The latest scrape wins. Rows from the original log have no update_id, so on a tie any update beats them.
 UPDATE_ORDER = ("scraped_at", "update_id")
@@ -21,10 +25,17 @@ UPDATE_ORDER = ("scraped_at", "update_id")
 MERGED_LOG = [*CLEAN_LOG, "origin", "update_id"]
 
 
-def before_updates(clean: DataFrame) -> DataFrame:
-    """The clean log in the shape in which it is stored and merged."""
+def match_versions(usable: Seasons, precedence: Sequence[str]) -> Versions:
+    """Usable rows, to be stored once for each match. Only a large season can hold many copies, which collapse first."""
+    thinned = usable.map(lambda rows: rows, if_large=lambda rows: latest_per_key(rows, MATCH_GROUP, precedence))
+    return Versions(thinned.rows(), MATCH_GROUP, precedence, usable.tasks)
+
+
+def before_updates(log: Versions) -> Versions:
+    """The log in the shape in which it is stored and merged."""
     no_update = F.lit(None).cast("bigint").alias("update_id")
-    return clean.select(*CLEAN_LOG, "scraped_at", no_update, F.lit("kept").alias("origin"))
+    rows = log.rows.select(*CLEAN_LOG, "scraped_at", no_update, F.lit("kept").alias("origin"), "log_id")
+    return replace(log, rows=rows, unstored=["log_id"])
 
 
 def merge_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -38,7 +49,7 @@ def merge_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def apply_updates(log: StoredTable, updates: DataFrame) -> None:
     """Merge usable update rows into the partitions of the stored log that they fall in."""
-    log.rewrite(log.partitions_of(updates), lambda stored: merge_versions(stored, updates))
+    log.rewrite(log.partitions_of(updates), lambda stored: merge_versions(stored, updates), updates.select(MATCH_KEY))
 
 
 def quarantine(rejected: DataFrame, path: str, shards: int) -> None:
@@ -67,7 +78,7 @@ def refresh_features(
     """
     winners = log.matching(updates.select(*MATCH_KEY, "update_id"))
     changed = materialize(winners.select(LEAGUE_SEASON).distinct())
-    sides = materialize(compared_sides(log.matching(changed)))
+    sides = materialize(compared_seasons(log.matching(changed)).rows())
 
     old_ranks = among(ranks.read(), changed.select("comp"))
     teams = not_among(old_ranks, changed).select(TEAM_SEASON).union(ranked_teams(sides))

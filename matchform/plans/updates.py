@@ -7,17 +7,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.operators.cleaning import clean_log, unreadable_rows
+from matchform.operators.cleaning import SCRAPE_ORDER, clean_log, unreadable_rows, usable_rows
 from matchform.operators.features import build_features
+from matchform.operators.seasons import split_seasons
 from matchform.operators.updates import (
     MERGED_LOG,
     UPDATE_ORDER,
     apply_updates,
     before_updates,
+    match_versions,
     quarantine,
     refresh_features,
 )
-from matchform.plans.inputs import load_clean_log
 from matchform.runtime import materialize, run_together
 from matchform.sources.stored import StoredTable, shards_for
 from matchform.sources.tables import OutputFolder, read_table
@@ -28,8 +29,9 @@ def open_stored_log(data_dir: str, out: OutputFolder, shards: int | None = None)
     path = out.table_path("stored_log")
     if stored := StoredTable.open(out.spark, path):
         return stored
-    shards = shards or shards_for(read_table(out.spark, data_dir, "match_log"))
-    return StoredTable.create(before_updates(load_clean_log(out.spark, data_dir)), path, shards, split_by="team")
+    log, aliases = (read_table(out.spark, data_dir, name) for name in ("match_log", "team_aliases"))
+    versions = match_versions(split_seasons(log).map(lambda rows: usable_rows(rows, aliases)), SCRAPE_ORDER)
+    return StoredTable.create(before_updates(versions), path, shards or shards_for(log), split_by="team")
 
 
 def _prepare(

@@ -4,25 +4,44 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchform.operators.keyed import among, not_among
-from matchform.runtime import estimated_bytes, shuffle_partitions, small_table
+from matchform.operators.keyed import among, latest_per_key, not_among, sieve
+from matchform.runtime import estimated_bytes, is_small, shuffle_partitions, small_table, unsorted_writes
 from matchform.sources import files
 
 # Of all periods together. With ten seasons, a partition then has about 100 MB.
 _BYTES_PER_SHARD = 1 << 30
 _FEWEST_SHARDS = 4
 
+# Partitions are gathered anew once they have this many files each, beyond one file for every so many bytes.
+_SPARE_FILES, _BYTES_WORTH_A_FILE = 8, 1 << 20
+
 
 def shards_for(rows: DataFrame) -> int:
     """A number of shards that suits a table the size of ``rows``, which should be a plain scan."""
     return max(_FEWEST_SHARDS, math.ceil(estimated_bytes(rows) / _BYTES_PER_SHARD))
 
 
+@dataclass(frozen=True)
+class Versions:
+    """Rows of which, for each ``key``, only the greatest in ``order`` is to be stored.
+
+    It is picked in the shuffle that lays the rows out in that many ``tasks``. The key must decide the partition,
+    and must not have more versions than suit one task. The columns ``unstored`` serve only to pick it.
+    """
+
+    rows: DataFrame
+    key: Sequence[str]
+    order: Sequence[str]
+    tasks: int
+    unstored: Sequence[str] = ()
+
+
 class StoredTable:
     """The writer of a plain Parquet table in partitions ``<period>=<value>/shard=<hash of some columns>``.
 
@@ -48,7 +67,7 @@ class StoredTable:
     @classmethod
     def create(
         cls,
-        rows: DataFrame,
+        rows: DataFrame | Versions,
         path: str,
         shards: int,
         period: str | None = "season",
@@ -62,7 +81,8 @@ class StoredTable:
         """
         splits = max(math.isqrt(shards // 2), 1) if split_by else 1
         layout = {"period": period, "shard_by": shard_by, "split_by": split_by, "shards": shards, "splits": splits}
-        table = cls(rows.sparkSession, path, {**layout, "schema": rows.schema.jsonValue()})
+        shape = rows.rows.drop(*rows.unstored) if isinstance(rows, Versions) else rows
+        table = cls(shape.sparkSession, path, {**layout, "schema": shape.schema.jsonValue()})
         table._write(table._laid_out(rows), path, "overwrite")
         files.write_json(table._spark, f"{path}/_layout.json", table._layout)
         return table
@@ -90,22 +110,40 @@ class StoredTable:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that equal a row of ``keys`` in all its columns, read from their partitions alone."""
-        return among(self.read(self.partitions_of(keys)), keys)
+        stored = self.read(self.partitions_of(keys))
+        return among(stored if is_small(keys) else sieve(stored, keys)[0], keys)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame | Versions) -> None:
         """Add rows without touching the stored ones. Repeating this after a stop can double some."""
         self._write(self._laid_out(rows), self._path, "append")
 
-    def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``partitions`` by what ``change`` makes of them."""
-        if partitions:
-            self._write(self._laid_out(change(self.read(partitions))), self._staged, "overwrite")
-            files.write_json(self._spark, f"{self._staged}.json", list(partitions))
-            self._publish()
+    def rewrite(
+        self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None
+    ) -> None:
+        """Replace the rows of ``partitions`` by what ``change`` makes of them.
+
+        Give ``keys`` if the change keeps every row that equals none of them as it is. It may then not see such
+        rows, which are copied from file to file without a shuffle.
+        """
+        if not partitions:
+            return
+        stored = self.read(partitions)
+        if keys is None or is_small(stored) or self._is_fragmented(stored, len(partitions)):
+            rows = self._laid_out(change(stored))
+        else:
+            touched, untouched = sieve(stored, keys)
+            rows = self._laid_out(change(touched)).unionByName(self._sharded(untouched))
+        self._write(rows, self._staged, "overwrite")
+        files.write_json(self._spark, f"{self._staged}.json", list(partitions))
+        self._publish()
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``, which must all match one."""
-        self.rewrite(self.partitions_of(keys), lambda stored: not_among(stored, keys).unionByName(rows))
+        self.rewrite(self.partitions_of(keys), lambda stored: not_among(stored, keys).unionByName(rows), keys)
+
+    @staticmethod
+    def _is_fragmented(stored: DataFrame, n_partitions: int) -> bool:
+        return len(stored.inputFiles()) > _SPARE_FILES * n_partitions + estimated_bytes(stored) // _BYTES_WORTH_A_FILE
 
     @property
     def _staged(self) -> str:
@@ -124,7 +162,11 @@ class StoredTable:
                 self.read([]).drop(*self._partition_by).write.mode("overwrite").parquet(f"{self._path}/{name}")
         files.write_json(self._spark, f"{self._staged}.json", [])
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame | Versions) -> DataFrame:
+        if isinstance(rows, Versions):
+            ranges = dict.fromkeys([*self._partition_by, self._layout["shard_by"], *rows.key])
+            ranged = self._sharded(rows.rows).repartitionByRange(rows.tasks, *ranges)
+            return latest_per_key(ranged, [*rows.key, "shard"], rows.order).select(*self._schema.names, "shard")
         # Rebalancing gathers each partition into few files, and splits a large one among many tasks. With few
         # shuffle partitions, several would hash to one task.
         tasks = max(shuffle_partitions(self._spark), 128)
@@ -132,7 +174,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, path: str, mode: str, overwrite_mode: str = "static") -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self._partition_by).parquet(path)
+        with unsorted_writes(rows.sparkSession):
+            writer.partitionBy(*self._partition_by).parquet(path)
 
     def _reader(self, path: str) -> DataFrameReader:
         return self._spark.read.schema(StructType(list(self._schema)).add("shard", "integer")).option("basePath", path)
