@@ -17,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from matchform.columns import LEAGUE_SEASON, MATCH_GROUP, TEAM_SEASON
 from matchform.operators.cleaning import SCRAPE_ORDER, unreadable_rows, usable_rows
 from matchform.operators.form import current_form
-from matchform.operators.keyed import among, latest_per_key
+from matchform.operators.keyed import among, latest_per_key, sieve
 from matchform.operators.pairing import home_pairs
-from matchform.operators.updates import UPDATE_ORDER, apply_updates, quarantine
+from matchform.operators.seasons import by_season, split_seasons
+from matchform.operators.updates import UPDATE_ORDER, apply_updates, match_versions, quarantine
 from matchform.plans.updates import open_stored_log
-from matchform.runtime import cached, run_together
+from matchform.runtime import cached, materialize, run_together, short_lived_scratch
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import OutputFolder, read_table, table_path
 from matchform.streaming.arrivals import Feed, is_compaction_due, no_rows
@@ -87,13 +88,15 @@ def _maintain(
     derived = StoredTable.open(spark, view_path) or StoredTable.create(view.derive(empty), view_path, **layout)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(view.newest(usable_rows(batch, aliases, view.precedence))) as arrived:
-            partitions = versions.partitions_of(arrived)
-            versions.append(arrived)
+        with cached(usable_rows(batch, aliases, view.precedence)) as arrived, short_lived_scratch(spark):
+            touched = materialize(arrived.select(view.scope).distinct())
+            partitions = versions.partitions_of(touched)
+            versions.append(match_versions(split_seasons(arrived), view.precedence))
             if is_compaction_due(batch_id):
                 versions.rewrite(partitions, view.newest)
-            touched = arrived.select(view.scope)
-            derived.replace(touched, view.derive(view.newest(among(versions.read(partitions), touched))))
+            candidates, _ = sieve(versions.read(partitions), touched)
+            fresh = materialize(by_season(candidates).map(view.newest).map(view.derive).rows())
+            derived.replace(touched, among(fresh, touched))
 
     return feed.start(feed.read(spark, view.source), update)
 
