@@ -11,8 +11,8 @@ from matchform.columns import PREDICTORS
 from matchform.functions.outcomes import is_home
 from matchform.functions.parsing import form_integer
 from matchform.operators.cleaning import with_short_name
-from matchform.operators.keyed import earliest_per_key, lookup
-from matchform.runtime import materialize
+from matchform.operators.keyed import earliest_per_key, lookup, sieve
+from matchform.runtime import is_small, materialize
 
 FIXTURE_KEY = ["team", "opponent", "round_no", "season"]
 
@@ -51,13 +51,18 @@ def check_fields(requests: DataFrame) -> DataFrame:
 
 def fixture_index(model_table: DataFrame) -> DataFrame:
     """Store the one fixture that answers each ``FIXTURE_KEY``: the earliest, as a replay shares its round."""
-    fixtures = model_table.select(*FIXTURE_KEY, "comp", "match_date", *PREDICTORS)
-    return materialize(earliest_per_key(fixtures, FIXTURE_KEY, ["match_date", "comp"]))
+    fixtures = materialize(model_table.select(*FIXTURE_KEY, "comp", "match_date", *PREDICTORS))
+    # Few keys repeat. Their hashes find them, so that the other fixtures need not be shuffled.
+    hashed = fixtures.withColumn("_fixture_hash", F.xxhash64(*FIXTURE_KEY))
+    repeated, single = sieve(hashed, hashed.groupBy("_fixture_hash").count().where("count > 1").drop("count"))
+    earliest = earliest_per_key(repeated.select(fixtures.columns), FIXTURE_KEY, ["match_date", "comp"])
+    return materialize(earliest.union(single.select(fixtures.columns)))
 
 
 def with_fixture(checked: DataFrame, index: DataFrame) -> DataFrame:
     """Add each valid request's fixture from the index. Without one, its status becomes ``not_found``."""
-    answerable = index.withColumn("status", F.lit("ok"))
+    asked_for = index if is_small(index) else sieve(index, checked.where(is_ok()).select(FIXTURE_KEY))[0]
+    answerable = asked_for.withColumn("status", F.lit("ok"))
     matched = lookup(checked, answerable, [*FIXTURE_KEY, "status"], ["request_id"])
     status = F.when(is_ok() & F.isnull("match_date"), "not_found").otherwise(F.col("status"))
     return matched.withColumn("status", status)
@@ -76,10 +81,17 @@ def hourly_counts(matched: DataFrame) -> DataFrame:
     return matched.groupBy(hour_start.alias("hour_start"), "status").agg(F.count("*").alias("n_requests"))
 
 
-def _with_match_flag(asked: DataFrame, name: str, fixtures: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    """Add ``name``, true if some fixture has each column of ``on`` equal to the request column mapped to it."""
-    known = fixtures.select(*[F.col(theirs).alias(ours) for theirs, ours in on.items()]).distinct()
-    return asked.join(known.withColumn(name, F.lit(True)), list(on.values()), "left")
+def _with_match_flag(
+    asked: DataFrame, name: str, fixtures: DataFrame, on: Mapping[str, str], questions: DataFrame
+) -> DataFrame:
+    """Add ``name``, true if some fixture has each column of ``on`` equal to the request column mapped to it.
+
+    ``questions`` are the asked rows without any flags. A fixture that none of them could mean is not shuffled.
+    """
+    known = fixtures.select(*[F.col(theirs).alias(ours) for theirs, ours in on.items()])
+    if not is_small(fixtures):
+        known, _ = sieve(known, questions.select(known.columns))
+    return asked.join(known.distinct().withColumn(name, F.lit(True)), list(on.values()), "left")
 
 
 def miss_reasons(matched: DataFrame, index: DataFrame, clean: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -91,6 +103,7 @@ def miss_reasons(matched: DataFrame, index: DataFrame, clean: DataFrame, aliases
     asked = missed.select(FIXTURE_KEY).distinct()
     for side in ("team", "opponent"):
         asked = with_short_name(asked.withColumn(f"short_{side}", F.col(side)), aliases, f"short_{side}", FIXTURE_KEY)
+    asked = questions = materialize(asked)
 
     as_typed = {name: name for name in FIXTURE_KEY}
     explanations = {
@@ -100,7 +113,7 @@ def miss_reasons(matched: DataFrame, index: DataFrame, clean: DataFrame, aliases
         "wrong_round": (index, {name: name for name in FIXTURE_KEY if name != "round_no"}),
     }
     for name, (fixtures, on) in explanations.items():
-        asked = _with_match_flag(asked, name, fixtures, on)
+        asked = _with_match_flag(asked, name, fixtures, on, questions)
     reason = F.coalesce(*[F.when(F.col(name), name) for name in explanations], F.lit("unknown"))
     reasons = asked.select(*FIXTURE_KEY, reason.alias("reason"))
     return lookup(missed, reasons, FIXTURE_KEY, ["request_id"]).select("request_id", "reason")
