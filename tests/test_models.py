@@ -292,3 +292,15 @@ def test_league_forests_beat_chance_on_the_sample(spark, larger_sample_dir, out)
     rows = records(experiments.per_league_forests(spark, larger_sample_dir, out))
     assert mean_recall(rows) >= 0.55
     assert pick(spark.read.parquet(f"{out}/league_scores.parquet"), "comp") == sorted({(row["comp"],) for row in rows})
+
+
+def test_an_experiment_applies_its_forest_to_the_test_rows_alone(spark, tables, monkeypatch):
+    folder, scored = tables(match_features=model_table(60)), []
+
+    def counting(rows, *arguments):
+        scored.append(rows.count())
+        return with_leads(rows, *arguments)
+
+    monkeypatch.setattr(estimators, "with_leads", counting)
+    rows = experiments.experiment_balanced(spark, folder, features_path=f"{folder}/match_features.parquet")
+    assert rows.count() == 60 and scored == [rows.where("subset = 'test'").count()]
