@@ -9,7 +9,7 @@ from matchform.operators.features import compared_sides
 from matchform.plans import audits, evaluation, features, log, shooting
 from matchform.plans.inputs import load_clean_log
 from matchform.sources.stored import StoredTable
-from tests.support import session_settings
+from tests.support import session_settings, written_plans
 
 
 def executed_plan(rows):
@@ -76,3 +76,9 @@ def test_cleaning_with_a_quarantine_scans_the_raw_log_twice(spark, sample_dir, m
     monkeypatch.setattr(DataFrameWriter, "parquet", noting)
     job(spark, sample_dir)
     assert len(re.findall(r"Relation \[log_id#.*round_label#", "\n".join(plans))) == 2
+
+
+def test_features_with_table_ranks_read_the_measures_once(spark, sample_dir, monkeypatch):
+    plans = written_plans(monkeypatch)
+    features.table_rank_features(spark, sample_dir)
+    assert len(re.findall(r"ReadSchema: .*\bposs:", "\n".join(plans))) == 1
