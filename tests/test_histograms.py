@@ -1,6 +1,7 @@
 """Forests grown from histograms, on tables small enough to check every count."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,14 @@ def test_rows_of_one_class_give_single_leaves(rows, as_if_many):
     model = fit(rows.withColumn("target", F.lit(1)), FOREST)
     assert model.blocks[0].depth() == 0
     assert set(pick(with_prediction(rows, model), "predicted")) == {(1,)}
+
+
+@pytest.mark.parametrize("level", [1, 6, 9])
+def test_dividing_sets_of_rows_gives_the_counts_of_following_each_row(monkeypatch, level):
+    chance = np.random.default_rng(level)
+    codes = (2 * chance.integers(32, size=(1001, 9)) + chance.integers(2, size=(1001, 1))).astype(np.uint8)
+    batch = pa.record_batch({"draw": chance.integers(1 << 63, size=1001), CODES: list(map(bytes, codes))})
+    splits = [chance.integers(choices, size=(3, 1 << level), dtype=np.uint8) for choices in (9, 32)]
+    by_sets = list(histograms._count(*splits, 1, level, 3, [batch]))
+    monkeypatch.setattr(histograms, "_LEVELS_BY_SETS", 0)
+    assert by_sets == list(histograms._count(*splits, 1, level, 3, [batch]))
