@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchform.columns import PREDICTORS
-from matchform.models import blocks, estimators
+from matchform.models import blocks, estimators, voting
 from matchform.models.blocks import LEADS, Block, with_leads
 from matchform.models.estimators import TreeParams, fit, with_features
 from matchform.runtime import materialize
@@ -33,3 +35,20 @@ def test_batches_get_the_same_votes_as_single_rows(spark, monkeypatch, params, n
     expected = leads(math.inf)
     monkeypatch.setattr(Block, "with_lead", None)
     assert leads(0) == expected
+
+
+def test_batches_of_any_size_vote_in_order_and_in_slabs_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(voting, "_ROWS_AT_ONCE", 10)
+    rows = pa.array([[float(number), 0.5] for number in range(50)])
+    slabs = list(voting._slabs([rows[:3], rows[3:3], rows[3:9], rows[9:47], rows[47:49], rows[49:]], 2))
+    assert [slab.shape[1] for slab in slabs] == [19, 10, 10, 10, 1]
+    assert np.hstack(slabs).T.tolist() == rows.to_pylist()
+
+
+def test_rows_go_on_to_their_leaves_in_trees_with_more_leaves_than_exits(spark, monkeypatch):
+    monkeypatch.setattr(voting, "_EXITS", 5)
+    table = materialize(frame(spark, "match_features", model_table(600)).coalesce(1))
+    rows, parts = with_features(table, PREDICTORS), fit(table, TreeParams(4, None)).blocks
+    expected = pick(with_leads(rows, parts, [4]), "team", LEADS)
+    monkeypatch.setattr(blocks, "BYTES_FOR_BATCH_VOTES", 0)
+    assert pick(with_leads(rows, parts, [4]), "team", LEADS) == expected
