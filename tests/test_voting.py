@@ -52,3 +52,10 @@ def test_rows_go_on_to_their_leaves_in_trees_with_more_leaves_than_exits(spark,
     expected = pick(with_leads(rows, parts, [4]), "team", LEADS)
     monkeypatch.setattr(blocks, "BYTES_FOR_BATCH_VOTES", 0)
     assert pick(with_leads(rows, parts, [4]), "team", LEADS) == expected
+
+
+def test_batch_votes_build_no_vector_for_each_row(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BYTES_FOR_BATCH_VOTES", 0)
+    rows = materialize(frame(spark, "match_features", model_table(40)))
+    plan = estimators.with_prediction(rows, fit(rows, TreeParams(2, 2)))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "UDF(" not in plan
