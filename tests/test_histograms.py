@@ -99,3 +99,10 @@ def test_dividing_sets_of_rows_gives_the_counts_of_following_each_row(monkeypatc
     by_sets = list(histograms._count(*splits, 1, level, 3, [batch]))
     monkeypatch.setattr(histograms, "_LEVELS_BY_SETS", 0)
     assert by_sets == list(histograms._count(*splits, 1, level, 3, [batch]))
+
+
+def test_a_fit_among_many_takes_fewer_tasks_for_the_same_trees(rows, monkeypatch):
+    monkeypatch.setattr(histograms, "_FEWEST_ROWS_PER_TASK", 500)
+    alone, among_many = binned_set(rows, 1500, 1), binned_set(rows, 1500, 1, one_of_many=True)
+    assert (alone.rdd.getNumPartitions(), among_many.rdd.getNumPartitions()) == (3, 1)
+    assert np.array_equal(*(grow_trees(binned, 3, 2, 3, 1, 1).classes for binned in (alone, among_many)))
