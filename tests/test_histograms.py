@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchform.columns import PREDICTORS
-from matchform.models import estimators, histograms
+from matchform.models import estimators, histograms, validation
 from matchform.models.estimators import TreeParams, fit, predictor_weights, with_features, with_prediction
 from matchform.models.histograms import CODES, binned_set, gini, grow_trees
 from matchform.models.store import load_model, save_model
@@ -106,3 +106,12 @@ def test_a_fit_among_many_takes_fewer_tasks_for_the_same_trees(rows, monkeypatch
     alone, among_many = binned_set(rows, 1500, 1), binned_set(rows, 1500, 1, one_of_many=True)
     assert (alone.rdd.getNumPartitions(), among_many.rdd.getNumPartitions()) == (3, 1)
     assert np.array_equal(*(grow_trees(binned, 3, 2, 3, 1, 1).classes for binned in (alone, among_many)))
+
+
+def test_the_forests_of_a_backtest_share_the_cluster(spark, as_if_many, monkeypatch):
+    asked = []
+    monkeypatch.setattr(estimators, "binned_set", lambda *given: asked.append(given[1:]) or binned_set(*given))
+    rows = frame(spark, "match_features", model_table(91, seasons=(2019, 2020, 2022)))
+    scores = validation.backtest(rows, TreeParams(2, 1))
+    assert pick(scores, "season", "n_train", "n_test") == [(2020, 31, 30), (2022, 61, 30)]
+    assert sorted(asked) == [(31, 1, True), (61, 1, True)]
