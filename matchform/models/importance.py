@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.columns import LABEL, MATCH_KEY
 from matchform.models.blocks import Ensemble
 from matchform.models.estimators import with_prediction
-from matchform.operators.sampling import EXPERIMENT_SEED, with_random_index
+from matchform.operators.ordering import with_dense_index
+from matchform.operators.sampling import EXPERIMENT_SEED, random_order, with_random_index
 from matchform.runtime import small_table, spread
 
 REPEATS = 5
 
+# A task gets enough values to be worth starting, and few enough to sort them in memory.
+_FEWEST_VALUES_PER_TASK, _MOST_VALUES_PER_TASK = 20_000, 2_000_000
+
 _IMPORTANCE = """
     predictor string, n_test bigint, base_accuracy double, shuffled_accuracies array<double>, importance double
 """
@@ -30,8 +36,15 @@ def shuffled_copies(rows: DataFrame, columns: list[str], repeats: int, seed: int
         F.col("row_index").alias("origin"), F.posexplode(F.array(*columns)).alias(copy[0], "value")
     )
     repeated = values.withColumn("repeat", F.explode(F.lit(list(range(repeats)))))
-    dealt = with_random_index(repeated, seed, [*copy, "origin"], within=copy)
-    met = dealt.select(*copy, "value", (F.col("row_index") % n_rows).alias("row_index")).join(numbered, "row_index")
+    n_copies, cores = len(columns) * repeats, rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(n_copies * n_rows / (cores * _MOST_VALUES_PER_TASK))
+    tasks = min(cores * waves, math.ceil(n_copies * n_rows / _FEWEST_VALUES_PER_TASK))
+    order = random_order(F.col("column_no") * repeats + F.col("repeat"), n_copies, seed, [*copy, "origin"])
+    dealt = with_dense_index(repeated, order, "row_index", tasks)
+    moved = dealt.select(*copy, "value", (F.col("row_index") % n_rows).alias("row_index"))
+    # A task has one row for each ``n_copies`` values, so hashing its rows spares sorting the values again.
+    partners = numbered.repartition(tasks, "row_index").hint("shuffle_hash")
+    met = moved.repartition(tasks, "row_index").join(partners, "row_index")
     swapped = {name: F.expr(f"if(column_no = {number}, value, {name})") for number, name in enumerate(columns)}
     return met.withColumns(swapped).select(*rows.columns, *copy)
 
