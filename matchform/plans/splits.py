@@ -12,6 +12,8 @@ from matchform.plans.inputs import load_clean_seasons, load_model_table
 from matchform.runtime import materialize
 from matchform.sources.tables import OutputFolder
 
+_TRAINING_COLUMNS = [*MATCH_KEY, *PREDICTORS, LABEL]
+
 
 def _fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_clean_seasons(spark, data_dir).map(labelled_fixtures).rows()
@@ -63,8 +65,8 @@ def downsample_majority(
     seed: int = SEARCH_SEED,
 ) -> DataFrame:
     """Balance the classes by thinning the commoner one. Stores the kept rows as ``downsampled``."""
-    marked = sampling.with_kept_flag(load_model_table(spark, data_dir, features_path), seed)
-    OutputFolder(spark, output_dir).write("downsampled", marked.where("kept").select(*MATCH_KEY, *PREDICTORS, LABEL))
+    marked = sampling.with_kept_flag(load_model_table(spark, data_dir, features_path, columns=_TRAINING_COLUMNS), seed)
+    OutputFolder(spark, output_dir).write("downsampled", marked.where("kept").select(_TRAINING_COLUMNS))
     return marked.select(*MATCH_KEY, LABEL, "kept")
 
 
@@ -77,7 +79,7 @@ def upsample_minority(
     seed: int = SEARCH_SEED,
 ) -> DataFrame:
     """Balance the classes by redrawing the rarer one with replacement. Stores the result as ``upsampled``."""
-    table = load_model_table(spark, data_dir, features_path).select(*MATCH_KEY, *PREDICTORS, LABEL)
+    table = load_model_table(spark, data_dir, features_path, columns=_TRAINING_COLUMNS)
     counted = sampling.with_copies(table, seed)
     OutputFolder(spark, output_dir).write("upsampled", sampling.repeat_copies(counted))
     return counted.select(*MATCH_KEY, LABEL, "copies")
