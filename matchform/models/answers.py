@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from matchform.functions.outcomes import outcome_text
 from matchform.models.blocks import Ensemble
 from matchform.models.estimators import with_prediction
+from matchform.operators.keyed import sieve
 from matchform.operators.requests import FIXTURE_KEY, check_fields, error_text, is_ok, with_fixture
-from matchform.runtime import spread
+from matchform.runtime import is_small, spread
 
 
 def answer_requests(requests: DataFrame, index: DataFrame, model: Ensemble | None) -> DataFrame:
@@ -18,7 +19,9 @@ def answer_requests(requests: DataFrame, index: DataFrame, model: Ensemble | Non
     Applying a forest costs far more than a join, so each fixture is scored once, and only if someone asks for it.
     """
     checked = check_fields(requests)
-    asked = index.join(checked.where(is_ok()).select(FIXTURE_KEY).distinct(), FIXTURE_KEY, "left_semi")
+    wanted = checked.where(is_ok()).select(FIXTURE_KEY)
+    candidates = index if is_small(index) else sieve(index, wanted)[0]
+    asked = candidates.join(wanted.distinct(), FIXTURE_KEY, "left_semi")
     scored = with_prediction(spread(asked, *FIXTURE_KEY), model)
     predictions = scored.select(*FIXTURE_KEY, "match_date", outcome_text(F.col("predicted")).alias("prediction"))
     answers = with_fixture(checked, predictions).withColumn("error_text", error_text())
