@@ -16,6 +16,8 @@ from matchform.runtime import is_small, materialize
 
 FIXTURE_KEY = ["team", "opponent", "round_no", "season"]
 
+INDEXED = [*FIXTURE_KEY, "comp", "match_date", *PREDICTORS]
+
 # The rounds and seasons that a request may ask about, ends included.
 ROUND_RANGE = (1, 38)
 SEASON_RANGE = (2000, 2100)
@@ -50,8 +52,11 @@ def check_fields(requests: DataFrame) -> DataFrame:
 
 
 def fixture_index(model_table: DataFrame) -> DataFrame:
-    """Store the one fixture that answers each ``FIXTURE_KEY``: the earliest, as a replay shares its round."""
-    fixtures = materialize(model_table.select(*FIXTURE_KEY, "comp", "match_date", *PREDICTORS))
+    """Store the one fixture that answers each ``FIXTURE_KEY``: the earliest, as a replay shares its round.
+
+    The ``model_table`` is scanned several times, so it should be a stored one.
+    """
+    fixtures = model_table.select(INDEXED)
     # Few keys repeat. Their hashes find them, so that the other fixtures need not be shuffled.
     hashed = fixtures.withColumn("_fixture_hash", F.xxhash64(*FIXTURE_KEY))
     repeated, single = sieve(hashed, hashed.groupBy("_fixture_hash").count().where("count > 1").drop("count"))
