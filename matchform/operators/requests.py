@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from matchform.runtime import is_small, materialize
 
 FIXTURE_KEY = ["team", "opponent", "round_no", "season"]
 
-INDEXED = [*FIXTURE_KEY, "comp", "match_date", *PREDICTORS]
+# What an index needs to find a fixture, and what it needs to score it as well.
+LOCATED = [*FIXTURE_KEY, "comp", "match_date"]
+INDEXED = [*LOCATED, *PREDICTORS]
 
 # The rounds and seasons that a request may ask about, ends included.
 ROUND_RANGE = (1, 38)
@@ -51,12 +53,12 @@ def check_fields(requests: DataFrame) -> DataFrame:
     return requests.withColumns(numbers).withColumn("status", status).drop("round_text", "season_text")
 
 
-def fixture_index(model_table: DataFrame) -> DataFrame:
+def fixture_index(model_table: DataFrame, columns: Sequence[str] = INDEXED) -> DataFrame:
     """Store the one fixture that answers each ``FIXTURE_KEY``: the earliest, as a replay shares its round.
 
     The ``model_table`` is scanned several times, so it should be a stored one.
     """
-    fixtures = model_table.select(INDEXED)
+    fixtures = model_table.select(*columns)
     # Few keys repeat. Their hashes find them, so that the other fixtures need not be shuffled.
     hashed = fixtures.withColumn("_fixture_hash", F.xxhash64(*FIXTURE_KEY))
     repeated, single = sieve(hashed, hashed.groupBy("_fixture_hash").count().where("count > 1").drop("count"))

@@ -19,7 +19,7 @@ from matchform.models.store import load_model, save_model
 from matchform.operators.metrics import headline_scores, outcome_counts
 from matchform.operators.requests import (
     FIXTURE_KEY,
-    INDEXED,
+    LOCATED,
     check_fields,
     first_deliveries,
     fixture_index,
@@ -68,7 +68,7 @@ def lookup_fixture_features(
 def request_miss_reasons(spark: SparkSession, data_dir: str, *, requests_path: str | None = None) -> DataFrame:
     """Why valid requests find no fixture: missing features, a long spelling, swapped sides or a wrong round."""
     features = load_features(spark, data_dir)
-    index = fixture_index(materialize(features.model_table.select(INDEXED)))
+    index = fixture_index(materialize(features.model_table.select(LOCATED)), LOCATED)
     matched = with_fixture(check_fields(_requests(spark, data_dir, requests_path)), index)
     return miss_reasons(matched, index, features.sides, read_table(spark, data_dir, "team_aliases"))
 
