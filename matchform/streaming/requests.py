@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchform.models.answers import answer_requests
 from matchform.models.store import load_snapshot
-from matchform.operators.requests import check_fields, first_deliveries, hourly_counts, with_fixture
+from matchform.operators.requests import LOCATED, check_fields, first_deliveries, hourly_counts, with_fixture
 from matchform.plans.inputs import load_fixture_index
 from matchform.runtime import cached, short_lived_scratch, shuffle_partitions
 from matchform.sources.stored import StoredTable
@@ -69,7 +69,7 @@ def stream_request_counts(
     spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed, features_path: str | None = None
 ) -> StreamingQuery:
     """Keep ``request_counts``, the requests per clock hour and status, current. Late ones count in their own hour."""
-    index = load_fixture_index(spark, data_dir, features_path)
+    index = load_fixture_index(spark, data_dir, features_path, LOCATED)
 
     def counts_of(batch: DataFrame, batch_id: int) -> DataFrame:
         counts = hourly_counts(with_fixture(check_fields(batch), index))
