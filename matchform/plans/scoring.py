@@ -16,6 +16,7 @@ from matchform.models.answers import answer_requests
 from matchform.models.blocks import Ensemble
 from matchform.models.estimators import FIXED_FOREST, fit, with_prediction
 from matchform.models.store import load_model, save_model
+from matchform.operators.keyed import sieve
 from matchform.operators.metrics import headline_scores, outcome_counts
 from matchform.operators.requests import (
     FIXTURE_KEY,
@@ -178,7 +179,9 @@ def settle_predictions(
     predictions = read_table(spark, data_dir, name, predictions_path or out.table_path(name))
 
     fixture = [*MATCH_KEY, "opponent"]
-    results = upsert_match_log(spark, data_dir, out.folder, updates_path=updates_path).select(*fixture, "match_result")
+    log = upsert_match_log(spark, data_dir, out.folder, updates_path=updates_path)
+    # Few rows of the log were ever forecast, and the others need not be shuffled.
+    results, _ = sieve(log.select(*fixture, "match_result"), predictions.select(fixture))
     actual = F.when(is_played(), outcome_text(win_label()))
     verdicts = {"actual": actual, "correct": F.col("prediction") == actual}
     settled = out.write("settled_predictions", predictions.join(results, fixture, "left").withColumns(verdicts))

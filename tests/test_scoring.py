@@ -126,3 +126,13 @@ def test_forecasts_are_refreshed_from_new_form_by_the_saved_forest(spark, tables
 def test_updates_alone_never_train_a_forest(spark, tables, out):
     updates = [row for no in range(1, 6) for row in fixture("Ash", "Birch", no, *((1, 0) if no < 5 else (None, None)))]
     assert scoring.refresh_predictions(spark, tables(match_updates=numbered(updates, "update_id")), out).isEmpty()
+
+
+def test_only_the_results_of_forecast_fixtures_are_shuffled_to_settle_them(spark, tables, monkeypatch):
+    log = [side("Ash", "Birch", round_no) for round_no in range(1, 30)]
+    forecast = {**log[4], "match_date": date.fromisoformat(log[4]["match_date"]), "round_no": 5, "prediction": "Win"}
+    folder, parts, sieve = tables(match_log=numbered(log), unplayed_predictions=[forecast]), [], scoring.sieve
+    monkeypatch.setattr(scoring, "sieve", lambda *given: parts.extend(sieve(*given)) or parts)
+    settled = scoring.settle_predictions(spark, folder, predictions_path=f"{folder}/unplayed_predictions.parquet")
+    assert pick(settled, "round_no", "actual", "correct") == [(5, "Win", True)]
+    assert parts[0].count() == 1
