@@ -29,7 +29,7 @@ from matchform.operators.requests import (
     with_fixture,
 )
 from matchform.plans.inputs import load_features, load_fixture_index, load_model_table
-from matchform.plans.updates import refresh_match_features, upsert_match_log
+from matchform.plans.updates import refresh_match_features, store_first_features, upsert_match_log
 from matchform.runtime import materialize
 from matchform.sources import files
 from matchform.sources.tables import OutputFolder, read_table
@@ -147,7 +147,8 @@ def refresh_predictions(
     """
     out = OutputFolder(spark, output_dir)
     if files.read_json(spark, out.path("forecast.json")) is None:
-        predict_unplayed_fixtures(spark, data_dir, out.folder)
+        features_path = store_first_features(data_dir, out, shards)
+        predict_unplayed_fixtures(spark, data_dir, out.folder, features_path=features_path)
     trained = files.read_json(spark, out.path("forecast.json"))["trained"]
     model = load_model(spark, out.path("forecast_forest")) if trained else None
 

@@ -34,6 +34,31 @@ def open_stored_log(data_dir: str, out: OutputFolder, shards: int | None = None)
     return StoredTable.create(before_updates(versions), path, shards or shards_for(log), split_by="team")
 
 
+def _open_stored_features(log: StoredTable, prior_ranks: DataFrame, out: OutputFolder) -> list[StoredTable]:
+    """The tables ``stored_ranks`` and ``stored_features``, made from the stored log unless both are there."""
+    ranks_path, features_path = out.table_path("stored_ranks"), out.table_path("stored_features")
+    stored = [StoredTable.open(out.spark, path) for path in (ranks_path, features_path)]
+    if all(stored):
+        return stored
+    built = build_features(log.read(), prior_ranks)
+    creations = [
+        lambda: StoredTable.create(built.ranks, ranks_path, log.shards),
+        lambda: StoredTable.create(built.model_table, features_path, log.shards),
+    ]
+    return run_together(out.spark, creations)
+
+
+def store_first_features(data_dir: str, out: OutputFolder, shards: int | None = None) -> str | None:
+    """Make the stored tables of a new output folder, and give the path of its model table before any update.
+
+    A folder that already has such tables gives None, as updates may have reached them.
+    """
+    if any(StoredTable.open(out.spark, out.table_path(name)) for name in ("stored_log", "stored_features")):
+        return None
+    _open_stored_features(open_stored_log(data_dir, out, shards), read_table(out.spark, data_dir, "prior_ranks"), out)
+    return out.table_path("stored_features")
+
+
 def _prepare(
     data_dir: str, out: OutputFolder, updates_path: str | None, shards: int | None
 ) -> tuple[StoredTable, DataFrame]:
@@ -81,17 +106,7 @@ def refresh_match_features(
     out = OutputFolder(spark, output_dir)
     prior_ranks = read_table(spark, data_dir, "prior_ranks")
     log, updates = _prepare(data_dir, out, updates_path, shards)
-
-    ranks_path, features_path = out.table_path("stored_ranks"), out.table_path("stored_features")
-    ranks, model_table = StoredTable.open(spark, ranks_path), StoredTable.open(spark, features_path)
-    if ranks is None or model_table is None:
-        built = build_features(log.read(), prior_ranks)
-        creations = [
-            lambda: StoredTable.create(built.ranks, ranks_path, log.shards),
-            lambda: StoredTable.create(built.model_table, features_path, log.shards),
-        ]
-        ranks, model_table = run_together(spark, creations)
-
+    ranks, model_table = _open_stored_features(log, prior_ranks, out)
     apply_updates(log, updates)
     refresh_features(log, ranks, model_table, updates, prior_ranks)
     return model_table.read()

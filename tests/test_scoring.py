@@ -6,7 +6,7 @@ import pytest
 from matchform.columns import PREDICTORS
 from matchform.models.estimators import with_prediction
 from matchform.models.store import load_model
-from matchform.plans import scoring
+from matchform.plans import inputs, scoring
 from tests.support import (
     SCRAPED,
     features_of,
@@ -136,3 +136,13 @@ def test_only_the_results_of_forecast_fixtures_are_shuffled_to_settle_them(spark
     settled = scoring.settle_predictions(spark, folder, predictions_path=f"{folder}/unplayed_predictions.parquet")
     assert pick(settled, "round_no", "actual", "correct") == [(5, "Win", True)]
     assert parts[0].count() == 1
+
+
+def test_a_first_refresh_trains_on_its_stored_table_before_the_updates(spark, tables, monkeypatch, out):
+    log = [row for no in range(1, 6) for row in fixture("Ash", "Birch", no, *((1, 0) if no < 4 else (None, None)))]
+    losses = [row for no in range(1, 5) for row in fixture("Ash", "Birch", no, 0, 1)]
+    folder = tables(match_log=numbered(log), match_updates=numbered(losses, "update_id"))
+    monkeypatch.setattr(inputs, "load_features", None)
+    refreshed = scoring.refresh_predictions(spark, folder, out)
+    assert pick(refreshed, "round_no", "prediction", "previous_prediction") == [(5, "Win", "Win")]
+    assert pick(spark.read.parquet(f"{out}/unplayed_predictions.parquet"), "round_no") == [(4,), (5,)]
