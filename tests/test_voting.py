@@ -59,3 +59,20 @@ def test_batch_votes_build_no_vector_for_each_row(spark, monkeypatch):
     rows = materialize(frame(spark, "match_features", model_table(40)))
     plan = estimators.with_prediction(rows, fit(rows, TreeParams(2, 2)))._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "UDF(" not in plan
+
+
+@pytest.mark.parametrize("params, exits", [(TreeParams(20, None), 256), (TreeParams(20, 6, min_samples_leaf=5), 5)])
+def test_rough_votes_pick_the_same_class_even_in_ties(spark, monkeypatch, params, exits):
+    monkeypatch.setattr(voting, "_EXITS", exits)
+    noise = [{**row, "target": number % 2} for number, row in enumerate(model_table(400))]
+    parts = fit(frame(spark, "match_features", noise), params).blocks
+    rows = with_features(materialize(frame(spark, "match_features", model_table(4000, seed=1))), PREDICTORS)
+
+    def leads(**options):
+        return np.array([found for _, found in pick(with_leads(rows, parts, [20, 1, 8], **options), "team", LEADS)])
+
+    exact = leads()
+    monkeypatch.setattr(blocks, "BYTES_FOR_BATCH_VOTES", 0)
+    rough = leads(signs_only=True)
+    assert (abs(exact) < blocks.VOTE_UNITS / 100).any() and (np.sign(rough) == np.sign(exact)).all()
+    assert abs(rough - exact).max() <= 20 * blocks.VOTE_UNITS / 254
