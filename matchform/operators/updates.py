@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.columns import CLEAN_LOG, LEAGUE_SEASON, MATCH_GROUP, MATCH_KEY, TEAM_SEASON
+from matchform.operators.cleaning import SCRAPE_ORDER, split_repeats, usable_rows
 from matchform.operators.features import compared_seasons, model_rows, ranked_teams
 from matchform.operators.keyed import among, latest_per_key, not_among
 from matchform.operators.ranks import alphabetical_ranks
-from matchform.operators.seasons import Seasons
+from matchform.operators.seasons import Seasons, split_seasons
 from matchform.runtime import materialize
-from matchform.sources.stored import StoredTable, Versions
+from matchform.sources.stored import StoredTable, Versions, direct_writers
 
 # The latest scrape wins. Rows from the original log have no update_id, so on a tie any update beats them.
 UPDATE_ORDER = ("scraped_at", "update_id")
@@ -31,11 +32,21 @@ def match_versions(usable: Seasons, precedence: Sequence[str]) -> Versions:
     return Versions(thinned.rows(), MATCH_GROUP, precedence, usable.tasks)
 
 
+def log_versions(log: DataFrame, aliases: DataFrame, shards: int) -> Versions:
+    """The ``match_versions`` of a scanned log. Where the table allows it, only repeated matches will be shuffled."""
+    writers = direct_writers(log, shards)
+    if not writers:
+        return match_versions(split_seasons(log).map(lambda rows: usable_rows(rows, aliases)), SCRAPE_ORDER)
+    contested, single = split_repeats(log, aliases)
+    return replace(match_versions(split_seasons(contested), SCRAPE_ORDER), single=single.coalesce(writers))
+
+
 def before_updates(log: Versions) -> Versions:
     """The log in the shape in which it is stored and merged."""
     no_update = F.lit(None).cast("bigint").alias("update_id")
-    rows = log.rows.select(*CLEAN_LOG, "scraped_at", no_update, F.lit("kept").alias("origin"), "log_id")
-    return replace(log, rows=rows, unstored=["log_id"])
+    columns = [*CLEAN_LOG, "scraped_at", no_update, F.lit("kept").alias("origin"), "log_id"]
+    single = None if log.single is None else log.single.select(columns)
+    return replace(log, rows=log.rows.select(columns), single=single, unstored=["log_id"])
 
 
 def merge_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -7,15 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.operators.cleaning import SCRAPE_ORDER, clean_log, unreadable_rows, usable_rows
+from matchform.operators.cleaning import clean_log, unreadable_rows
 from matchform.operators.features import build_features
-from matchform.operators.seasons import split_seasons
 from matchform.operators.updates import (
     MERGED_LOG,
     UPDATE_ORDER,
     apply_updates,
     before_updates,
-    match_versions,
+    log_versions,
     quarantine,
     refresh_features,
 )
@@ -30,8 +29,8 @@ def open_stored_log(data_dir: str, out: OutputFolder, shards: int | None = None)
     if stored := StoredTable.open(out.spark, path):
         return stored
     log, aliases = (read_table(out.spark, data_dir, name) for name in ("match_log", "team_aliases"))
-    versions = match_versions(split_seasons(log).map(lambda rows: usable_rows(rows, aliases)), SCRAPE_ORDER)
-    return StoredTable.create(before_updates(versions), path, shards or shards_for(log), split_by="team")
+    shards = shards or shards_for(log)
+    return StoredTable.create(before_updates(log_versions(log, aliases, shards)), path, shards, split_by="team")
 
 
 def _open_stored_features(log: StoredTable, prior_ranks: DataFrame, out: OutputFolder) -> list[StoredTable]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchform.operators.keyed import among, latest_per_key, not_among, sieve
-from matchform.runtime import estimated_bytes, is_small, shuffle_partitions, small_table, unsorted_writes
+from matchform.runtime import OPEN_FILES, estimated_bytes, is_small, shuffle_partitions, small_table, unsorted_writes
 from matchform.sources import files
 
 # Of all periods together. With ten seasons, a partition then has about 100 MB.
@@ -27,12 +27,25 @@ def shards_for(rows: DataFrame) -> int:
     return max(_FEWEST_SHARDS, math.ceil(estimated_bytes(rows) / _BYTES_PER_SHARD))
 
 
+def direct_writers(rows: DataFrame, shards: int, period: str = "season") -> int:
+    """How many tasks may write ``rows``, which should be a plain scan, to their partitions without a shuffle.
+
+    Each task may write a file to every partition. So none may if the table is small, or if it has more partitions
+    than a task keeps files open. Half of the files that the table can bear are left to later changes.
+    """
+    n_partitions = 0 if is_small(rows) else shards * rows.select(period).distinct().count()
+    if not 0 < n_partitions <= OPEN_FILES:
+        return 0
+    return (_SPARE_FILES + estimated_bytes(rows) // (n_partitions * _BYTES_WORTH_A_FILE)) // 2
+
+
 @dataclass(frozen=True)
 class Versions:
     """Rows of which, for each ``key``, only the greatest in ``order`` is to be stored.
 
     It is picked in the shuffle that lays the rows out in that many ``tasks``. The key must decide the partition,
     and must not have more versions than suit one task. The columns ``unstored`` serve only to pick it.
+    Further rows whose key has no other version may come as ``single``. They are written by the tasks that read them.
     """
 
     rows: DataFrame
@@ -40,6 +53,7 @@ class Versions:
     order: Sequence[str]
     tasks: int
     unstored: Sequence[str] = ()
+    single: DataFrame | None = None
 
 
 class StoredTable:
@@ -128,11 +142,14 @@ class StoredTable:
         if not partitions:
             return
         stored = self.read(partitions)
-        if keys is None or is_small(stored) or self._is_fragmented(stored, len(partitions)):
+        if keys is None or is_small(stored):
             rows = self._laid_out(change(stored))
         else:
             touched, untouched = sieve(stored, keys)
-            rows = self._laid_out(change(touched)).unionByName(self._sharded(untouched))
+            if self._is_fragmented(stored, len(partitions)):
+                rows = self._laid_out(change(touched).select(untouched.columns).union(untouched))
+            else:
+                rows = self._laid_out(change(touched)).unionByName(self._sharded(untouched))
         self._write(rows, self._staged, "overwrite")
         files.write_json(self._spark, f"{self._staged}.json", list(partitions))
         self._publish()
@@ -166,7 +183,9 @@ class StoredTable:
         if isinstance(rows, Versions):
             ranges = dict.fromkeys([*self._partition_by, self._layout["shard_by"], *rows.key])
             ranged = self._sharded(rows.rows).repartitionByRange(rows.tasks, *ranges)
-            return latest_per_key(ranged, [*rows.key, "shard"], rows.order).select(*self._schema.names, "shard")
+            newest = latest_per_key(ranged, [*rows.key, "shard"], rows.order)
+            every_row = newest if rows.single is None else self._sharded(rows.single).unionByName(newest)
+            return every_row.select(*self._schema.names, "shard")
         # Rebalancing gathers each partition into few files, and splits a large one among many tasks. With few
         # shuffle partitions, several would hash to one task.
         tasks = max(shuffle_partitions(self._spark), 128)

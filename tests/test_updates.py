@@ -3,6 +3,8 @@ from datetime import timedelta
 
 import pytest
 
+from matchform.operators import updates as update_steps
+from matchform.plans.definitions import definition
 from matchform.plans.inputs import load_model_table
 from matchform.plans.updates import refresh_match_features, upsert_match_log
 from matchform.sources.stored import StoredTable, read_stored
@@ -112,3 +114,12 @@ def test_a_stopped_refresh_is_completed_by_a_rerun(spark, tmp_path, with_updates
     with pytest.raises(Stop):
         refresh_match_features(spark, folder, out)
     assert_same_rows(refresh_match_features(spark, folder, out), rebuilt(folder, tmp_path))
+
+
+def test_only_repeated_matches_are_shuffled_to_store_a_large_log(spark, tables, as_if_large, monkeypatch):
+    again = {**LOG[0], "team": "Long Name", "gf": 9, "log_id": len(LOG)}
+    folder = tables(match_log=[*LOG, again], team_aliases=[{"long_name": "Long Name", "short_name": LOG[0]["team"]}])
+    shuffled, versions = [], update_steps.match_versions
+    monkeypatch.setattr(update_steps, "match_versions", lambda *given: shuffled.append(given[0]) or versions(*given))
+    assert_same_rows(upsert_match_log(spark, folder), run_sql(folder, definition("upsert_match_log")))
+    assert [pick(seasons.rows(), "log_id") for seasons in shuffled] == [[(0,), (len(LOG),)]]
