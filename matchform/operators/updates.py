@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from matchform.columns import CLEAN_LOG, LEAGUE_SEASON, MATCH_GROUP, MATCH_KEY, TEAM_SEASON
 from matchform.operators.cleaning import SCRAPE_ORDER, split_repeats, usable_rows
-from matchform.operators.features import compared_seasons, model_rows, ranked_teams
+from matchform.operators.features import compared_seasons, model_rows, paired_teams
 from matchform.operators.keyed import among, latest_per_key, not_among
+from matchform.operators.packing import gather_packed
 from matchform.operators.ranks import alphabetical_ranks
 from matchform.operators.seasons import Seasons, split_seasons
 from matchform.runtime import materialize
-from matchform.sources.stored import StoredTable, Versions, direct_writers
+from matchform.sources.stored import StoredTable, Versions, direct_writers, unshuffled
 
 # The latest scrape wins. Rows from the original log have no update_id, so on a tie any update beats them.
 UPDATE_ORDER = ("scraped_at", "update_id")
@@ -78,6 +79,13 @@ def quarantine(rejected: DataFrame, path: str, shards: int) -> None:
         table.append(rows.join(table.read(partitions), "update_id", "left_anti"))
 
 
+def first_features(log: StoredTable, prior_ranks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ranks and the model table of the whole stored log, each as a plain scan."""
+    seasons = gather_packed(log.read())
+    ranks = materialize(alphabetical_ranks(materialize(paired_teams(seasons)), prior_ranks))
+    return ranks, materialize(model_rows(compared_seasons(seasons), ranks))
+
+
 def refresh_features(
     log: StoredTable, ranks: StoredTable, model_table: StoredTable, updates: DataFrame, prior_ranks: DataFrame
 ) -> None:
@@ -89,14 +97,15 @@ def refresh_features(
     """
     winners = log.matching(updates.select(*MATCH_KEY, "update_id"))
     changed = materialize(winners.select(LEAGUE_SEASON).distinct())
-    sides = materialize(compared_seasons(log.matching(changed)).rows())
+    seasons = gather_packed(log.matching(changed))
 
     old_ranks = among(ranks.read(), changed.select("comp"))
-    teams = not_among(old_ranks, changed).select(TEAM_SEASON).union(ranked_teams(sides))
+    teams = not_among(old_ranks, changed).select(TEAM_SEASON).union(paired_teams(seasons))
     new_ranks = materialize(alphabetical_ranks(materialize(teams), prior_ranks))
     moved = new_ranks.join(old_ranks, new_ranks.columns, "left_anti").select(LEAGUE_SEASON)
     affected = materialize(moved.union(changed).distinct())
 
     reranked = model_table.matching(affected.join(changed, LEAGUE_SEASON, "left_anti"))
-    model_table.replace(affected, model_rows(sides.unionByName(reranked, allowMissingColumns=True), new_ranks))
+    fresh = model_rows(compared_seasons(seasons), new_ranks).unionByName(model_rows(reranked, new_ranks))
+    model_table.replace(affected, unshuffled(materialize(fresh), model_table.shards))
     ranks.replace(affected, among(new_ranks, affected))

@@ -8,18 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators.cleaning import clean_log, unreadable_rows
-from matchform.operators.features import build_features
 from matchform.operators.updates import (
     MERGED_LOG,
     UPDATE_ORDER,
     apply_updates,
     before_updates,
+    first_features,
     log_versions,
     quarantine,
     refresh_features,
 )
 from matchform.runtime import materialize, run_together
-from matchform.sources.stored import StoredTable, shards_for
+from matchform.sources.stored import StoredTable, shards_for, unshuffled
 from matchform.sources.tables import OutputFolder, read_table
 
 
@@ -39,10 +39,10 @@ def _open_stored_features(log: StoredTable, prior_ranks: DataFrame, out: OutputF
     stored = [StoredTable.open(out.spark, path) for path in (ranks_path, features_path)]
     if all(stored):
         return stored
-    built = build_features(log.read(), prior_ranks)
+    ranks, model_table = first_features(log, prior_ranks)
     creations = [
-        lambda: StoredTable.create(built.ranks, ranks_path, log.shards),
-        lambda: StoredTable.create(built.model_table, features_path, log.shards),
+        lambda: StoredTable.create(ranks, ranks_path, log.shards),
+        lambda: StoredTable.create(unshuffled(model_table, log.shards), features_path, log.shards),
     ]
     return run_together(out.spark, creations)
 

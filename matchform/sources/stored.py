@@ -39,6 +39,19 @@ def direct_writers(rows: DataFrame, shards: int, period: str = "season") -> int:
     return (_SPARE_FILES + estimated_bytes(rows) // (n_partitions * _BYTES_WORTH_A_FILE)) // 2
 
 
+@dataclass(frozen=True)
+class Unshuffled:
+    """Rows that are written to their partitions by the tasks that read them."""
+
+    rows: DataFrame
+
+
+def unshuffled(rows: DataFrame, shards: int) -> DataFrame | Unshuffled:
+    """A plain scan, marked as ``Unshuffled`` if it can have ``direct_writers``."""
+    writers = direct_writers(rows, shards)
+    return Unshuffled(rows.coalesce(writers)) if writers else rows
+
+
 @dataclass(frozen=True)
 class Versions:
     """Rows of which, for each ``key``, only the greatest in ``order`` is to be stored.
@@ -81,7 +94,7 @@ class StoredTable:
     @classmethod
     def create(
         cls,
-        rows: DataFrame | Versions,
+        rows: DataFrame | Unshuffled | Versions,
         path: str,
         shards: int,
         period: str | None = "season",
@@ -95,7 +108,9 @@ class StoredTable:
         """
         splits = max(math.isqrt(shards // 2), 1) if split_by else 1
         layout = {"period": period, "shard_by": shard_by, "split_by": split_by, "shards": shards, "splits": splits}
-        shape = rows.rows.drop(*rows.unstored) if isinstance(rows, Versions) else rows
+        shape = rows if isinstance(rows, DataFrame) else rows.rows
+        if isinstance(rows, Versions):
+            shape = shape.drop(*rows.unstored)
         table = cls(shape.sparkSession, path, {**layout, "schema": shape.schema.jsonValue()})
         table._write(table._laid_out(rows), path, "overwrite")
         files.write_json(table._spark, f"{path}/_layout.json", table._layout)
@@ -132,9 +147,13 @@ class StoredTable:
         self._write(self._laid_out(rows), self._path, "append")
 
     def rewrite(
-        self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None
+        self,
+        partitions: Sequence[str],
+        change: Callable[[DataFrame], DataFrame],
+        keys: DataFrame | None = None,
+        added: Unshuffled | None = None,
     ) -> None:
-        """Replace the rows of ``partitions`` by what ``change`` makes of them.
+        """Replace the rows of ``partitions`` by what ``change`` makes of them, and by the ``added`` ones.
 
         Give ``keys`` if the change keeps every row that equals none of them as it is. It may then not see such
         rows, which are copied from file to file without a shuffle.
@@ -150,13 +169,16 @@ class StoredTable:
                 rows = self._laid_out(change(touched).select(untouched.columns).union(untouched))
             else:
                 rows = self._laid_out(change(touched)).unionByName(self._sharded(untouched))
-        self._write(rows, self._staged, "overwrite")
+        self._write(rows if added is None else self._laid_out(added).unionByName(rows), self._staged, "overwrite")
         files.write_json(self._spark, f"{self._staged}.json", list(partitions))
         self._publish()
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame | Unshuffled) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``, which must all match one."""
-        self.rewrite(self.partitions_of(keys), lambda stored: not_among(stored, keys).unionByName(rows), keys)
+        if isinstance(rows, Unshuffled):
+            self.rewrite(self.partitions_of(keys), lambda stored: not_among(stored, keys), keys, rows)
+        else:
+            self.rewrite(self.partitions_of(keys), lambda stored: not_among(stored, keys).unionByName(rows), keys)
 
     @staticmethod
     def _is_fragmented(stored: DataFrame, n_partitions: int) -> bool:
@@ -179,7 +201,9 @@ class StoredTable:
                 self.read([]).drop(*self._partition_by).write.mode("overwrite").parquet(f"{self._path}/{name}")
         files.write_json(self._spark, f"{self._staged}.json", [])
 
-    def _laid_out(self, rows: DataFrame | Versions) -> DataFrame:
+    def _laid_out(self, rows: DataFrame | Unshuffled | Versions) -> DataFrame:
+        if isinstance(rows, Unshuffled):
+            return self._sharded(rows.rows.select(self._schema.names))
         if isinstance(rows, Versions):
             ranges = dict.fromkeys([*self._partition_by, self._layout["shard_by"], *rows.key])
             ranged = self._sharded(rows.rows).repartitionByRange(rows.tasks, *ranges)
